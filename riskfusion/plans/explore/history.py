@@ -8,10 +8,10 @@ from riskfusion.functions.labels import encode_label
 from riskfusion.ml import features, metrics
 from riskfusion.operators import correlation, joins, profiling
 from riskfusion.operators.splits import temporal_split
-from riskfusion.plans.features.history import area_daily_features, read_history
+from riskfusion.plans.features.history import area_daily_features
 from riskfusion.presets import Period
 from riskfusion.schemas import MEASURES
-from riskfusion.sources.tables import Inputs
+from riskfusion.sources.tables import Inputs, read_history
 
 DAILY_FEATURES = (*MEASURES, *presets.CALENDAR_FEATURES, *presets.TRAILING_MEANS)
 RISK_CODE = "nivel_num"

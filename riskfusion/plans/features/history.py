@@ -6,11 +6,7 @@ from pyspark.sql import functions as F
 from riskfusion.ml import features
 from riskfusion.operators import rules, splits
 from riskfusion.presets import AREA_DAY
-from riskfusion.sources.tables import Inputs, read_table
-
-
-def read_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return read_table(spark, inputs, "area_days")
+from riskfusion.sources.tables import Inputs, read_history
 
 
 def area_daily_features(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -10,10 +10,9 @@ from riskfusion.ml.model import Encoder
 from riskfusion.ml.moments import NoTrainingRows
 from riskfusion.ml.preprocessing import N_COMPONENTS, N_SELECTED, anova_ranking, select_by_anova, standard_scaler
 from riskfusion.operators import profiling
-from riskfusion.plans.features.history import read_history
 from riskfusion.presets import AREA_DAY, LEVELS
 from riskfusion.session import run_concurrently, small_table
-from riskfusion.sources.tables import Inputs
+from riskfusion.sources.tables import Inputs, read_history
 from riskfusion.storage import JobOutput
 
 COMPONENTS = tuple(f"pc{number}" for number in range(1, N_COMPONENTS + 1))

@@ -9,10 +9,9 @@ from riskfusion.ml.ensemble import VERDICT_COLUMNS, Ensemble
 from riskfusion.ml.features import Dataset
 from riskfusion.operators.rules import ALERT_COLUMNS
 from riskfusion.plans.daily.risk import DAILY_TABLE, daily_risk_table
-from riskfusion.plans.features.history import read_history
 from riskfusion.presets import AREA_DAY, SHOCK_FEATURES, STUDY_PERIOD, Period
 from riskfusion.session import run_concurrently
-from riskfusion.sources.tables import Inputs
+from riskfusion.sources.tables import Inputs, read_history
 from riskfusion.storage import JobOutput
 
 STAGES = ("daily", "features", "models", "alerts")

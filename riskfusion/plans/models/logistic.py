@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from riskfusion.ml import explain, metrics, recipes, selection
 from riskfusion.ml.additive import PROBABILITIES
 from riskfusion.ml.features import Dataset
-from riskfusion.plans.features.history import read_history
 from riskfusion.presets import AREA_DAY
 from riskfusion.session import run_concurrently
-from riskfusion.sources.tables import Inputs
+from riskfusion.sources.tables import Inputs, read_history
 from riskfusion.storage import JobOutput
 
 SAVED_MODEL = "logistic"

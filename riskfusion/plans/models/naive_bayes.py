@@ -10,10 +10,9 @@ from riskfusion.ml.features import Dataset
 from riskfusion.ml.model import RiskModel
 from riskfusion.operators.cleaning import dedupe_first, union_tagged
 from riskfusion.operators.splits import TRAIN, in_split
-from riskfusion.plans.features.history import read_history
 from riskfusion.presets import AREA_DAY, ERROR_CONTEXT
 from riskfusion.session import run_concurrently
-from riskfusion.sources.tables import Inputs
+from riskfusion.sources.tables import Inputs, read_history
 from riskfusion.storage import JobOutput, checkpoint
 
 SAVED_MODEL = "complement_nb"

@@ -11,10 +11,9 @@ from riskfusion.ml.clustering import kmeans_sweep
 from riskfusion.ml.moments import Moments
 from riskfusion.ml.preprocessing import standard_scaler
 from riskfusion.operators import profiling, rollups
-from riskfusion.plans.features.history import read_history
 from riskfusion.presets import MONTH_NAMES, REGIME_FEATURES
 from riskfusion.session import small_table
-from riskfusion.sources.tables import Inputs
+from riskfusion.sources.tables import Inputs, read_history
 from riskfusion.storage import JobOutput, checkpoint
 
 AREA_MONTH = ("area_id", "month_start")

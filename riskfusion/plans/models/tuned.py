@@ -9,10 +9,9 @@ from riskfusion.ml.additive import PROBABILITIES
 from riskfusion.ml.features import Dataset
 from riskfusion.ml.model import RiskModel
 from riskfusion.operators.splits import VAL, in_split
-from riskfusion.plans.features.history import read_history
 from riskfusion.presets import AREA_DAY
 from riskfusion.session import run_concurrently
-from riskfusion.sources.tables import Inputs
+from riskfusion.sources.tables import Inputs, read_history
 from riskfusion.storage import JobOutput
 
 

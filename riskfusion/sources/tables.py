@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     return nan_as_null(spark.read.schema(ddl(TABLES[table])).parquet(table_path(inputs, table)))
 
 
+def read_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The labelled daily history of the watch areas, one row per area and day."""
+    return read_table(spark, inputs, "area_days")
+
+
 def stream_table(spark: SparkSession, inputs: Inputs, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its Parquet files, in the order in which they landed."""
     reader = spark.readStream.schema(ddl(TABLES[table]))
