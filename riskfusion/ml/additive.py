@@ -3,11 +3,8 @@
 Their scoring is a generated SQL expression, so it runs inside whole-stage code generation and shuffles nothing.
 """
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
-from operator import getitem
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +46,15 @@ class AdditiveClassifier:
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Add each class's score and probability, and the ``predicted`` class."""
-
-        def literal(name: str, *index: int) -> str:
-            value = reduce(getitem, index, getattr(self, name))
-            return "double(NULL)" if value is None else sql_double(value)
-
-        return _predict(points, len(self.weights[0]), literal)
+        scores = ["double(NULL)"] * len(CLASSES)
+        for code, (bias, weights, centres) in enumerate(zip(self.bias, self.weights, self.centres)):
+            terms = (
+                f"{sql_double(weight)} * pow(point[{at}] - {sql_double(centre)}, {self.power})"
+                for at, (weight, centre) in enumerate(zip(weights, centres))
+            )
+            if bias is not None:
+                scores[code] = f"{sql_double(bias)} + ({' + '.join(terms)})"
+        return _with_scores(points, scores)
 
     def save(self, _folder: str) -> dict:
         return asdict(self)
@@ -64,32 +64,19 @@ class AdditiveClassifier:
         return cls(**settings)
 
 
-def predict_by_row(points: DataFrame, n_features: int) -> DataFrame:
+def predict_by_row(points: DataFrame) -> DataFrame:
     """Like ``AdditiveClassifier.predict``, for rows that carry their own classifier in ``PARAMETER_COLUMNS``."""
-    return _predict(points, n_features, lambda name, *index: name + "".join(f"[{at}]" for at in index))
-
-
-def predict_with_each(classifiers: Sequence[AdditiveClassifier], points: DataFrame, number: str) -> DataFrame:
-    """Score every row with every classifier in one pass; the column ``number`` says which one, from 0."""
-    listed = F.lit(json.dumps([asdict(classifier) for classifier in classifiers]))
-    each = F.posexplode(F.from_json(listed, f"array<struct<{PARAMETER_COLUMNS}>>")).alias(number, "_classifier")
-    paired = points.select("*", each).select(*points.columns, number, "_classifier.*")
-    return predict_by_row(paired, len(classifiers[0].weights[0]))
-
+    terms = "transform(point, (x, at) -> weights[{0}][at] * pow(x - centres[{0}][at], power))"
+    score = f"bias[{{0}}] + aggregate({terms}, 0D, (total, term) -> total + term)"
+    return _with_scores(points, [score.format(code) for code in CLASSES])
 
-def _predict(points: DataFrame, n_features: int, parameter: Callable[..., str]) -> DataFrame:
-    def score(code: int) -> str:
-        terms = (
-            f"{parameter('weights', code, at)} * pow(point[{at}] - {parameter('centres', code, at)}, {parameter('power')})"
-            for at in range(n_features)
-        )
-        return f"{parameter('bias', code)} + ({' + '.join(terms)})"
 
+def _with_scores(points: DataFrame, scores: Sequence[str]) -> DataFrame:
     best = f"greatest({', '.join(SCORES)})"
     odds = [f"coalesce(exp({name} - {best}), 0D)" for name in SCORES]
-    shares = (f"{own} / ({' + '.join(odds)})" for own in odds)
-    return points.withColumns({name: F.expr(score(code)) for code, name in enumerate(SCORES)}).selectExpr(
+    shares = {name: f"{own} / ({' + '.join(odds)})" for name, own in zip(PROBABILITIES, odds)}
+    return points.withColumns({name: F.expr(score) for name, score in zip(SCORES, scores)}).selectExpr(
         "*",
         f"int(array_position(array({', '.join(SCORES)}), {best})) - 1 AS predicted",
-        *(f"if({share} < {NEGLIGIBLE_PROBABILITY}, 0D, {share}) AS {name}" for share, name in zip(shares, PROBABILITIES)),
+        *(f"if({share} < {NEGLIGIBLE_PROBABILITY}, 0D, {share}) AS {name}" for name, share in shares.items()),
     )

@@ -68,7 +68,7 @@ def kmeans_sweep(
         points.sparkSession,
         lambda: points.select("point").distinct().orderBy("point").limit(max(ks) + 1).toArrow()["point"],
         lambda: points.orderBy(seeded_hash(key, seed, "sample")).limit(SILHOUETTE_POINTS).select("point").toArrow()[0],
-        lambda: Blocks.of(points, F.col("point")),
+        lambda: Blocks(points, "point", len(points.first()["point"])).packed(),
     )
     ks = [k for k in ks if k < len(distinct)]
     if not ks:

@@ -17,6 +17,7 @@ def _cell(actual: int, predicted: int) -> str:
 
 
 CELLS = tuple(_cell(actual, predicted) for actual in CLASSES for predicted in CLASSES)
+CELL_COLUMNS = ", ".join(f"{cell} bigint" for cell in CELLS)
 
 
 def support(code: int) -> str:

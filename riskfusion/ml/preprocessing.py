@@ -94,7 +94,7 @@ def fit_projection(rows: DataFrame, scaler: Scaler, k: int = N_COMPONENTS) -> Pr
     An axis has no natural sign, so each is turned to make its largest loading positive; the name settles ties.
     """
     width = len(scaler.features)
-    scatter = Blocks.of(rows, scaler.point()).total(lambda block: block.T @ block).reshape(width, width)
+    scatter = Blocks(rows, scaler.point(), width).total(lambda block: block.T @ block).reshape(width, width)
     variances, vectors = np.linalg.eigh(scatter)
     variances, axes = variances[::-1].clip(0), vectors.T[::-1][:k]
     by_name = axes[:, np.argsort(scaler.features)]

@@ -1,20 +1,18 @@
 """Choosing a classifier's settings on validation days. Test days only ever measure the winner."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfusion.ml import metrics, recipes
-from riskfusion.ml.additive import predict_with_each
 from riskfusion.ml.knn import vote
-from riskfusion.ml.logistic import Penalty
+from riskfusion.ml.logistic import Penalty, confusion_of_each
 from riskfusion.ml.model import RiskModel
 from riskfusion.ml.moments import TrainingSet
-from riskfusion.operators.cleaning import union_sources
 from riskfusion.session import map_concurrently, small_table
-from riskfusion.storage import checkpoint
 
 # The search grids, in the order that settles ties.
 KNN_METRICS = ("euclidean", "manhattan", "chebyshev")
@@ -49,15 +47,16 @@ def knn_search(
 ) -> Search:
     """Try each distance with each neighbour count. One search per distance serves all the counts."""
 
-    def votes(position: int) -> DataFrame:
-        found = recipes.knn(train, max(sizes), distances[position]).score(val).select("target", "neighbours")
-        per_size = found.select("*", F.posexplode(F.lit(list(sizes))).alias("offset", "k"))
-        candidate = F.col("offset") + position * len(sizes)
-        return vote(per_size.withColumns({"neighbours": F.slice("neighbours", 1, F.col("k")), "candidate": candidate}))
+    def confusion_per_size(distance: str) -> list[Sequence[int]]:
+        found = recipes.knn(train, max(sizes), distance).score(val).select("target", "neighbours")
+        per_size = found.withColumn("k", F.explode(F.lit(list(sizes))))
+        voted = vote(per_size.withColumn("neighbours", F.slice("neighbours", 1, F.col("k"))))
+        cells = {k: counts for k, *counts in metrics.confusion_counts(voted, ["k"]).collect()}
+        return [cells.get(k, [0] * len(metrics.CELLS)) for k in sizes]
 
-    scored = union_sources(map_concurrently(val.sparkSession, votes, range(len(distances))))
-    candidates = [(distance, k) for distance in distances for k in sizes]
-    counts, best = _choose(scored, candidates, "metric string, k int")
+    candidates = list(product(distances, sizes))
+    confusions = chain.from_iterable(map_concurrently(val.sparkSession, confusion_per_size, distances))
+    counts, best = _choose(val.sparkSession, candidates, "metric string, k int", confusions)
     distance, k = candidates[best]
     return Search(counts, {"metric": distance, "k": k}, recipes.knn(train, k, distance))
 
@@ -65,16 +64,17 @@ def knn_search(
 def logistic_search(train: TrainingSet, val: DataFrame, penalties: Sequence[Penalty] = PENALTIES) -> Search:
     """Try each penalty. All are fitted in the same passes, and the winner is kept as fitted."""
     models = recipes.logistic_grid(train, penalties)
-    scored = predict_with_each([model.classifier for model in models], models[0].encoder.encode(val), "candidate")
-    counts, best = _choose(scored, penalties, "penalty string, c double")
+    confusions = confusion_of_each([model.classifier for model in models], models[0].encoder.encode(val))
+    counts, best = _choose(val.sparkSession, penalties, "penalty string, c double", confusions)
     return Search(counts, {"penalty": penalties[best].kind, "c": penalties[best].c}, models[best])
 
 
-def _choose(scored: DataFrame, candidates: Sequence[tuple], settings: str) -> tuple[DataFrame, int]:
-    """Confusion counts per ``candidate`` number, and the first candidate with the highest macro F1."""
-    counts = checkpoint(metrics.confusion_counts(scored, ["candidate"]))
-    f1 = dict(metrics.score_summary(counts).select("candidate", F.round("f1_macro", 9)).collect())
-    best = max(range(len(candidates)), key=lambda number: f1.get(number, 0.0))
-    rows = ((number, *candidate, number == best) for number, candidate in enumerate(candidates))
-    listed = small_table(scored.sparkSession, rows, f"candidate int, {settings}, chosen boolean")
-    return listed.join(counts, "candidate", "left").fillna(0, list(metrics.CELLS)).drop("candidate"), best
+def _choose(
+    spark: SparkSession, candidates: Sequence[tuple], settings: str, confusions: Iterable[Sequence[int]]
+) -> tuple[DataFrame, int]:
+    """The candidates' confusion counts as a table, and the position of the first with the highest macro F1."""
+    rows = ((number, *candidate, *cells) for number, (candidate, cells) in enumerate(zip(candidates, confusions)))
+    counts = small_table(spark, rows, f"number int, {settings}, {metrics.CELL_COLUMNS}")
+    f1 = dict(metrics.score_summary(counts).select("number", F.round("f1_macro", 9)).collect())
+    best = max(range(len(candidates)), key=lambda number: f1[number] or 0.0)
+    return counts.withColumn("chosen", F.col("number") == best).drop("number"), best

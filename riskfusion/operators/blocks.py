@@ -1,7 +1,6 @@
 """Sums of array-valued functions over all rows of a table: the one pass that fitting loops repeat."""
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,38 +14,42 @@ from riskfusion.storage import checkpoint
 DIRECT_SUM_TASKS = 64
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long arrays, as a matrix with one row for each."""
-    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """A non-empty Arrow column of arrays as a matrix, by default with one row for each array."""
+    values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    return values.reshape(-1, width or len(values) // len(vectors))
 
 
-@dataclass(frozen=True)
 class Blocks:
-    """A table's vectors, packed into dense blocks and checkpointed, so that a pass has no per-row overhead."""
+    """A table's vectors of one ``width``, which tasks see as dense matrices."""
 
-    packed: DataFrame
-    n_tasks: int
+    def __init__(self, df: DataFrame, vector: Column | str, width: int) -> None:
+        self._vectors, self._width = df.select(vector).toDF("values"), width
+        self._n_tasks = self._vectors.rdd.getNumPartitions()
+
+    def packed(self) -> "Blocks":
+        """The same vectors, checkpointed many to a row, so that each further pass has no per-row overhead."""
 
-    @classmethod
-    def of(cls, df: DataFrame, vector: Column) -> "Blocks":
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                yield pa.record_batch({"n_rows": [len(batch)], "values": [as_matrix(batch[0]).tobytes()]})
+                yield pa.record_batch({"values": [as_matrix(batch["values"]).ravel()]})
 
-        packed = checkpoint(df.select(vector.alias("vector")).mapInArrow(pack, "n_rows bigint, values binary"))
-        return cls(packed, packed.rdd.getNumPartitions())
+        return Blocks(checkpoint(self._vectors.mapInArrow(pack, "values array<double>")), "values", self._width)
 
     def total(self, partial: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The flat sum of ``partial(rows)`` over all blocks. Its size must not depend on the number of rows."""
+        """The flat sum of ``partial(matrix)`` over all blocks, empty if there are none.
+
+        The size of ``partial``'s result must not depend on the number of rows.
+        """
+        width = self._width
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (block for batch in batches for block in batch.to_pylist())
-            total = sum(partial(np.frombuffer(block["values"]).reshape(block["n_rows"], -1)) for block in blocks)
+            total = sum(partial(as_matrix(batch["values"], width)) for batch in batches if len(batch))
             if isinstance(total, np.ndarray):
-                yield pa.record_batch({"total": [total.ravel()]})
+                yield pa.record_batch({"total": [total.ravel().astype(float)]})
 
-        totals = self.packed.mapInArrow(add_up, "total array<double>")
-        if self.n_tasks <= DIRECT_SUM_TASKS:
-            return np.sum([row.total for row in totals.collect()], axis=0)
+        totals = self._vectors.mapInArrow(add_up, "total array<double>")
+        if self._n_tasks <= DIRECT_SUM_TASKS:
+            return np.array([row.total for row in totals.collect()], ndmin=2).sum(axis=0)
         entries = totals.select(F.posexplode("total")).groupBy("pos").sum("col").collect()
         return np.array([value for _, value in sorted(entries)])

@@ -21,7 +21,7 @@ from riskfusion.operators.search import METRICS, KdTree, Metric, PointSet, reach
 from riskfusion.session import spread
 from riskfusion.storage import checkpoint
 
-QUERIES_PER_STEP = 4096
+QUERIES_PER_STEP = 30_000
 SAMPLE_PER_LEAF = 50
 
 
@@ -73,19 +73,29 @@ class _Search:
         labels = [name for name in points.column_names if name != "point"]
         points = points.sort_by([(name, "ascending") for name in labels if not pa.types.is_nested(points[name].type)])
         searched = PointSet(as_matrix(points["point"]), self.k, self.metric)
-        for whole in queries:
-            for start in range(0, len(whole), QUERIES_PER_STEP):
-                batch = whole.slice(start, QUERIES_PER_STEP)
-                radius = batch["_radius"].to_numpy() if "_radius" in batch.schema.names else np.full(len(batch), np.inf)
-                query, point, distance = searched.nearest(as_matrix(batch["point"]), radius, self.slack)
-                columns = [pa.array(distance), *(points[name].take(point).combine_chunks() for name in labels)]
-                found = pa.StructArray.from_arrays(columns, ["distance", *labels])
-                yield batch.append_column("neighbours", _lists(query, len(batch), found))
+        for batch in _in_steps(queries):
+            radius = batch["_radius"].to_numpy() if "_radius" in batch.schema.names else np.full(len(batch), np.inf)
+            query, point, distance = searched.nearest(as_matrix(batch["point"]), radius, self.slack)
+            columns = [pa.array(distance), *(points[name].take(point).combine_chunks() for name in labels)]
+            found = pa.StructArray.from_arrays(columns, ["distance", *labels])
+            yield batch.append_column("neighbours", _lists(query, len(batch), found))
 
     def schema_after(self, queries: DataFrame) -> str:
         return f"{queries.schema.toNullable().toDDL()}, neighbours {self.result_type}"
 
 
+def _in_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches, because the more queries visit a box together, the less each pays for it."""
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= QUERIES_PER_STEP:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _lists(owners: np.ndarray, n_owners: int, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_owners + 1)).astype(np.int32), values)
 
@@ -133,7 +143,7 @@ class _Cells:
         needed = _first(points, "point", points.drop("point").columns, search.k)
         in_leaves = checkpoint(needed.withColumn("_cell", self.home_of("point")))
         share = F.pmod(lot, _parts_per_cell(in_leaves, limits.task_points)[0]).cast("int")
-        self._points = in_leaves.withColumn("_cell", F.col("_cell") + share * len(self._tree.leaves))
+        self._points = in_leaves.withColumn("_cell", F.col("_cell") + share * len(self._tree.rows))
 
         extent = Summarizer.metrics("min", "max").summary(array_to_vector("point")).alias("extent")
         boxes = self._points.groupBy("_cell").agg(extent).select("_cell", "extent.*").collect()
@@ -156,8 +166,8 @@ class _Cells:
 
         @F.arrow_udf("array<int>")
         def others(points: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
-            reach = reach_of(radii.to_numpy()) / search.slack
-            near = np.array([gaps <= reach for gaps in search.metric.to_boxes(as_matrix(points), lows, highs)])
+            asked, reach = as_matrix(points), reach_of(radii.to_numpy()) / search.slack
+            near = np.array([search.metric.to_box(asked, low, high) <= reach for low, high in zip(lows, highs)])
             query, box = np.nonzero(near.T & (numbers != homes.to_numpy()[:, None]))
             return _lists(query, len(points), pa.array(numbers[box]))
 
@@ -174,7 +184,8 @@ class _Cells:
             batches = asked.drop_columns("_batch").combine_chunks().to_batches()
             return pa.Table.from_batches(search.answer(points.drop_columns(task), batches))
 
-        sides = [side.repartition(max(n_tasks, 1), *task).groupBy(*task) for side in (asking, held)]
+        # Both sides may stem from one table; naming their columns afresh keeps Spark from mixing them up.
+        sides = [side.toDF(*side.columns).repartition(max(n_tasks, 1), *task).groupBy(*task) for side in (asking, held)]
         return sides[0].cogroup(sides[1]).applyInArrow(meet, search.schema_after(queries))
 
 

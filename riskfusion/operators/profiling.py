@@ -55,10 +55,21 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("count"), F.count_if(F.isnull("value")).alias("missing"))
     )
     ranked = running_total(counts, ["feature"], ["value"], "count")
-    positions = ranked.groupBy("feature").agg(F.sum("missing").alias("n_missing"), *_exact_quartiles())
-    moments = measure_summary(df.fillna(0, list(columns)), columns).withColumnRenamed("measure", "feature")
-    described = moments.join(positions, "feature", "left").fillna({"n_missing": 0})
-    return described.select("feature", "n_rows", "n_missing", "mean", "deviation", "minimum", *QUARTILES, "maximum")
+    means = ranked.groupBy("feature").agg(F.expr("sum(value * count) / sum(count) AS mean"))
+    return (
+        # One row per column.
+        ranked.join(F.broadcast(means), "feature")
+        .groupBy("feature")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum("missing").alias("n_missing"),
+            F.max("mean").alias("mean"),
+            F.expr("sqrt(try_divide(sum(count * pow(value - mean, 2)), sum(count) - 1)) AS deviation"),
+            F.min("value").alias("minimum"),
+            *_exact_quartiles(),
+            F.max("value").alias("maximum"),
+        )
+    )
 
 
 def box_stats(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:

@@ -5,11 +5,13 @@ ordered slices instead, and each slice only needs to know how much came before i
 rows than there are slices and groups together, whatever the size of the data, so it is broadcast.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskfusion.session import small_table
 from riskfusion.storage import checkpoint
 
 Order = Sequence[Column | str]
@@ -45,7 +47,11 @@ def _ordered_slices(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame
 
 
 def _with_offsets(sliced: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    group = Window.partitionBy(*by)
-    before = F.sum("_total").over(group.orderBy("_slice")) - F.col("_total")
-    offsets = totals.withColumns({"_before": before, "group_size": F.sum("_total").over(group)})
+    """Add the columns of the slices' ``totals``, the group's total ``_before`` the slice, and ``group_size``."""
+    so_far, parts = Counter(), []
+    for part in sorted(totals.collect(), key=lambda part: part["_slice"]):
+        parts.append((*part, so_far[part[: len(by)]]))
+        so_far[part[: len(by)]] += part["_total"]
+    rows = ((*part, so_far[part[: len(by)]]) for part in parts)
+    offsets = small_table(sliced.sparkSession, rows, f"{totals.schema.toDDL()}, _before bigint, group_size bigint")
     return sliced.join(F.broadcast(offsets), [*by, "_slice"])

@@ -1,52 +1,59 @@
 """What one task of a neighbour search does with its bounded share of points and queries."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-
-LEAF_POINTS = 256
-NEAREST_LEAVES = 3
+LEAF_POINTS = 512
+QUERIES_PER_VISIT = 512
 # Distances are compared at this precision, so that floating-point noise never decides a tie.
 DECIMALS = 9
 
 
+def _closeness(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """``q.p - p.p / 2`` per pair, which for one query falls as the Euclidean distance grows."""
+    closeness = queries @ points.T
+    closeness -= np.einsum("ij,ij->i", points, points) / 2
+    return closeness
+
+
 def _screen_euclidean(queries: np.ndarray, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
-    half_norms = [np.einsum("ij,ij->i", side, side) * (0.5 - 1e-14) for side in (queries, points)]
-    return queries @ points.T - half_norms[1] >= (half_norms[0] - reach**2 / 2)[:, None]
+    squares = np.einsum("ij,ij->i", queries, queries) * (1 - 1e-12)
+    return _closeness(queries, points) >= ((squares - reach**2) / 2)[:, None]
 
 
 def _screen_manhattan(queries: np.ndarray, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
-    """Any choice of signs s gives s . (q - p) <= |q - p|, and the signs towards the points make that bound tight."""
+    """Any choice of signs s gives s.(q - p) <= |q - p|, and the signs towards the points make that bound tight."""
     signs = np.sign(queries - points.mean(axis=0))
     return signs @ points.T >= (np.einsum("ij,ij->i", signs, queries) - reach)[:, None]
 
 
 def _screen_chebyshev(queries: np.ndarray, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
-    close = np.ones((len(points), len(queries)), dtype=bool)
-    for asked, held in zip(queries.T, points.T[:, :, None]):
-        close &= (held >= asked - reach) & (held <= asked + reach)
-    return close.T
+    """Rounding to single precision keeps every order but a strict one, so it loses no pair."""
+    varying = np.ptp(points, axis=0) > 0
+    sides = (queries - reach[:, None], points, queries + reach[:, None])
+    close = np.ones((len(queries), len(points)), dtype=bool)
+    for low, held, high in zip(*(side.T[varying].astype(np.float32, order="C") for side in sides)):
+        close &= (low[:, None] <= held) & (held <= high[:, None])
+    return close
 
 
 class Metric(NamedTuple):
-    """A norm, and a cheap test that lets through at least every pair within a query's reach."""
+    """The norm of each row of a matrix, and a cheap test that passes at least every pair within a query's reach."""
 
-    order: float
+    norm: Callable[[np.ndarray], np.ndarray]
     screen: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-    def to_boxes(self, queries: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> Iterator[np.ndarray]:
-        """For one box after the other, the least possible distance from each query."""
-        across = np.ascontiguousarray(queries.T)
-        for low, high in zip(lows, highs):
-            yield np.linalg.norm(across - across.clip(low[:, None], high[:, None]), self.order, axis=0)
+    def to_box(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The least distance from each query to anything inside a box."""
+        return self.norm(queries - np.minimum(np.maximum(queries, low), high))
 
 
 METRICS = {
-    "euclidean": Metric(2, _screen_euclidean),
-    "manhattan": Metric(1, _screen_manhattan),
-    "chebyshev": Metric(np.inf, _screen_chebyshev),
+    "euclidean": Metric(lambda gaps: np.sqrt(np.einsum("ij,ij->i", gaps, gaps)), _screen_euclidean),
+    "manhattan": Metric(lambda gaps: np.einsum("ij->i", np.abs(gaps)), _screen_manhattan),
+    "chebyshev": Metric(lambda gaps: np.abs(gaps).max(axis=1), _screen_chebyshev),
 }
 
 
@@ -56,68 +63,89 @@ def reach_of(radius: np.ndarray) -> np.ndarray:
 
 
 class KdTree:
-    """Cuts space at the mean of the widest dimension until each leaf is small or holds only copies of one point."""
+    """Cuts space at the mean of the widest dimension until each leaf is small or holds only copies of one point.
+
+    Nodes are numbered from the root, 0. Each has its ``rows`` of the points, and a ``lower`` child that the upper one
+    follows; a leaf is its own lower child.
+    """
 
     def __init__(self, points: np.ndarray, leaf_size: int) -> None:
-        self.leaves, cuts = [], []
-        nodes = [np.arange(len(points))]
-        for rows in nodes:
-            if len(rows) > leaf_size and (spreads := (points[rows] - points[rows[0]]).var(axis=0)).any():
-                values = points[rows, spreads.argmax()]
-                threshold = np.clip(values.mean(), values.min(), np.nextafter(values.max(), -np.inf))
-                cuts.append((spreads.argmax(), threshold, len(nodes), -1))
-                nodes += [rows[values <= threshold], rows[values > threshold]]
+        self.rows, self.boxes, cuts = [np.arange(len(points))], [], []
+        for node, rows in enumerate(self.rows):
+            held = points[rows]
+            low, high = held.min(axis=0), held.max(axis=0)
+            self.boxes.append((low, high))
+            if len(rows) > leaf_size and (low < high).any():
+                axis = np.where(low < high, held[:: len(rows) // leaf_size].var(axis=0), -1).argmax()
+                threshold = np.clip(held[:, axis].mean(), low[axis], np.nextafter(high[axis], -np.inf))
+                cuts.append((axis, threshold, len(self.rows)))
+                self.rows += [rows[held[:, axis] <= threshold], rows[held[:, axis] > threshold]]
             else:
-                cuts.append((0, np.inf, len(cuts), len(self.leaves)))
-                self.leaves.append(rows)
-        self._dimension, self._threshold, self._lower_child, self._leaf = map(np.array, zip(*cuts))
+                cuts.append((0, np.inf, node))
+        self._axis, self._threshold, self.lower = map(np.array, zip(*cuts))
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
-        """The number of the leaf that each point falls in."""
+        """The leaf that each point falls in."""
         rows, node = np.arange(len(points)), np.zeros(len(points), dtype=int)
-        while (self._leaf[node] < 0).any():
-            node = self._lower_child[node] + (points[rows, self._dimension[node]] > self._threshold[node])
-        return self._leaf[node]
+        while (self.lower[node] != node).any():
+            node = self.lower[node] + (points[rows, self._axis[node]] > self._threshold[node])
+        return node
 
 
 class PointSet:
-    """Points in tie-breaking order, grouped into small boxes that a search can skip."""
+    """Points in tie-breaking order, grouped into nested boxes that a search can skip."""
 
     def __init__(self, points: np.ndarray, k: int, metric: Metric) -> None:
         self.points, self.k, self.metric = points, k, metric
-        # An oversized leaf holds copies of one point, of which only the first k can be anyone's neighbours.
-        self.leaves = [rows if len(rows) <= LEAF_POINTS else rows[:k] for rows in KdTree(points, LEAF_POINTS).leaves]
-        self.lows = np.array([points[rows].min(axis=0) for rows in self.leaves])
-        self.highs = np.array([points[rows].max(axis=0) for rows in self.leaves])
+        self.tree = KdTree(points, LEAF_POINTS)
 
     def nearest(self, queries: np.ndarray, radius: np.ndarray, slack: float) -> tuple[np.ndarray, ...]:
         """Each query's k nearest points within its radius, as ``(query, point, distance)`` arrays in rank order."""
-        bounds = slack * np.array(list(self.metric.to_boxes(queries, self.lows, self.highs)))
-        n_first = min(NEAREST_LEAVES, len(self.leaves))
-        visit_first = bounds <= np.partition(bounds, n_first - 1, axis=0)[n_first - 1]
-        best = np.repeat(radius[:, None], self.k, axis=1)
-        found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
-        for turn in (visit_first, ~visit_first):
-            for rows, due, bound in zip(self.leaves, turn, bounds):
-                asking = np.flatnonzero(due & (bound <= reach_of(best[:, -1])))
-                if len(asking):
-                    found.append(self._visit(rows, queries, asking, best))
-        query, point, distance = map(np.concatenate, zip(*found))
-        kept = np.flatnonzero(distance <= best[query, -1])
-        kept = kept[np.lexsort((point[kept], distance[kept], query[kept]))]
-        kept = kept[np.arange(len(kept)) - np.searchsorted(query[kept], query[kept]) < self.k]
-        return query[kept], point[kept], distance[kept]
-
-    def _visit(self, rows: np.ndarray, queries: np.ndarray, asking: np.ndarray, best: np.ndarray) -> tuple:
-        """Measure the pairs that pass the screen, and shrink each query's ``best`` k distances (the worst is last)."""
-        passed = self.metric.screen(queries[asking], self.points[rows], reach_of(best[asking, -1]))
-        query, column = np.divmod(np.flatnonzero(passed), len(rows))
-        query, point = asking[query], rows[column]
-        distance = np.linalg.norm(queries[query] - self.points[point], self.metric.order, axis=1).round(DECIMALS)
-        closer = distance < best[query, -1]
-        improved, line = np.unique(query[closer], return_inverse=True)
-        candidates = np.hstack([best[improved], np.full((len(improved), len(rows)), np.inf)])
-        candidates[line, self.k + column[closer]] = distance[closer]
-        best[improved] = np.partition(candidates, self.k - 1, axis=1)[:, : self.k]
-        near = distance <= best[query, -1]
-        return query[near], point[near], distance[near]
+        # Complex numbers sort by real part, then imaginary part: here by distance, then by point.
+        best = np.full((len(queries), self.k), complex(0, len(self.points)))
+        best.real = radius[:, None]
+        home = self.tree.leaf_of(queries)
+        for leaf in np.unique(home):
+            self._visit(leaf, queries, np.flatnonzero(home == leaf), best, first=True)
+        pending = [(0, np.arange(len(queries)))]
+        while pending:
+            node, asking = pending.pop()
+            gap = self.metric.to_box(queries[asking], *self.tree.boxes[node])
+            asking = asking[(slack * gap <= reach_of(best[asking, -1].real)) & (home[asking] != node)]
+            if (lower := self.tree.lower[node]) == node:
+                self._visit(node, queries, asking, best, first=False)
+            elif len(asking):
+                pending += [(lower, asking), (lower + 1, asking)]
+        query, rank = np.nonzero(best.imag < len(self.points))
+        return query, best[query, rank].imag.astype(int), best[query, rank].real
+
+    def _visit(self, leaf: int, queries: np.ndarray, visitors: np.ndarray, best: np.ndarray, first: bool) -> None:
+        """Merge a leaf's points into the ``best`` of some queries."""
+        rows = self.tree.rows[leaf]
+        # An oversized leaf holds copies of one point, of which only the first k can be anyone's neighbours.
+        rows = rows if len(rows) <= LEAF_POINTS else rows[: self.k]
+        for start in range(0, len(visitors), QUERIES_PER_VISIT):
+            asking = visitors[start : start + QUERIES_PER_VISIT]
+            asked, held, radius = queries[asking], self.points[rows], best[asking, -1].real
+            if first and len(rows) > self.k:
+                radius = np.minimum(radius, self._reach_of_k(asked, held))
+            query, column = np.divmod(np.flatnonzero(self.metric.screen(asked, held, reach_of(radius))), len(rows))
+            found = self.metric.norm(asked[query] - held[column]).round(DECIMALS) + 1j * rows[column]
+            better = found < best[asking, -1][query]
+            if better.any():
+                _merge(best, asking[query[better]], found[better])
+
+    def _reach_of_k(self, asked: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """A distance within which each query has k of the held points: that of its k nearest by Euclidean distance."""
+        nearest = _closeness(asked, held).argpartition(-self.k, axis=1)[:, -self.k :]
+        gaps = (held[nearest] - asked[:, None]).reshape(-1, asked.shape[1])
+        return self.metric.norm(gaps).reshape(-1, self.k).max(axis=1)
+
+
+def _merge(best: np.ndarray, owners: np.ndarray, found: np.ndarray) -> None:
+    """Keep the least of each row of ``best`` and the ``found`` values that it owns. ``owners`` is sorted."""
+    improved, starts, line = np.unique(owners, return_index=True, return_inverse=True)
+    place = np.arange(len(owners)) - starts[line]
+    rivals = np.full((len(improved), place.max() + 1), np.inf, dtype=complex)
+    rivals[line, place] = found
+    best[improved] = np.sort(np.hstack([best[improved], rivals]), axis=1)[:, : best.shape[1]]

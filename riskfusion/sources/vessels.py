@@ -5,32 +5,25 @@ from pyspark.sql import functions as F
 
 from riskfusion.functions.payloads import json_object
 from riskfusion.functions.text import strip
-from riskfusion.operators.cleaning import coerce_types
+from riskfusion.operators.cleaning import nan_as_null
 
 POSITION_TYPE = "PositionReport"
 IDENTITY_TYPE = "ShipStaticData"
 
-# Every leaf is read as text, so that one value of the wrong type costs only that value.
 _PAYLOAD = f"""
     MessageType string,
-    Metadata struct<MMSI string, ShipName string, Latitude string, Longitude string>,
+    Metadata struct<MMSI bigint, ShipName string, Latitude double, Longitude double>,
     Message struct<
-        {POSITION_TYPE} struct<Sog string, Cog string, NavigationalStatus string>,
-        {IDENTITY_TYPE} struct<Name string, Type string, Destination string>>
+        {POSITION_TYPE} struct<Sog double, Cog double, NavigationalStatus int>,
+        {IDENTITY_TYPE} struct<Name string, Type int, Destination string>>
 """
-_NUMBERS = {
-    "mmsi": "bigint",
-    "latitude": "double",
-    "longitude": "double",
-    "sog": "double",
-    "cog": "double",
-    "nav_status": "int",
-    "ship_type": "int",
-}
 
 
 def decode_vessels(messages: DataFrame) -> DataFrame:
-    """Position and identity messages as flat rows, in batch or on a stream. Redelivered copies stay."""
+    """Position and identity messages as flat rows, in batch or on a stream.
+
+    A value of the wrong type is null and costs nothing else. Redelivered copies stay.
+    """
     # The generator keeps later filters from being pushed below the parse, where each would repeat it.
     parsed = messages.select("message_id", "received_at", F.inline(F.array(json_object("payload", _PAYLOAD))))
     kind, metadata = F.col("MessageType"), F.col("Metadata")
@@ -50,7 +43,7 @@ def decode_vessels(messages: DataFrame) -> DataFrame:
         "destination": F.when(is_identity, _name(identity["Destination"])),
     }
     flat = parsed.where(is_position | is_identity).withColumns(fields).select("message_id", "received_at", *fields)
-    return coerce_types(flat, _NUMBERS)
+    return nan_as_null(flat)
 
 
 def _name(text: Column) -> Column:

@@ -105,7 +105,7 @@ def test_an_empty_hour_leaves_the_snapshot_in_place(spark, tmp_path):
 
 
 def test_vessel_messages_take_only_their_own_body(spark, tmp_path):
-    both = {"PositionReport": {"Sog": 1.5}, "ShipStaticData": {"Name": "\xa0Heron ", "Type": 80}}
+    both = {"PositionReport": {"Cog": [1, {}], "Sog": 1.5}, "ShipStaticData": {"Name": "\xa0Heron ", "Type": 80}}
     payloads = [
         {"MessageType": "PositionReport", "Metadata": {"MMSI": 7, "ShipName": " Dawn\t"}, "Message": both},
         {"MessageType": "ShipStaticData", "MetaData": {"MMSI": 7}, "Message": both},

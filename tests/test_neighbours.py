@@ -7,6 +7,7 @@ from riskfusion.ml.knn import vote
 from riskfusion.operators.neighbours import SearchLimits, nearest_neighbours
 from riskfusion.operators.search import METRICS, PointSet
 from riskfusion.session import small_table
+from riskfusion.storage import checkpoint
 from tests import brute_force
 from tests.helpers import rows
 
@@ -45,6 +46,14 @@ def test_the_join_is_exact_however_the_work_is_divided(spark, metric, limits):
     assert rows(found.selectExpr("id", "neighbours.id AS ids")) == list(enumerate(expected.tolist()))
 
 
+def test_a_table_can_be_searched_for_its_own_rows(spark):
+    points = cloud(1, 300)
+    both_sides = checkpoint(table(spark, points))
+    found = nearest_neighbours(both_sides, both_sides, 2, limits=MANY_CELLS)
+    expected = brute_force.distances(points, points).argsort(axis=1, kind="stable")[:, :2]
+    assert rows(found.selectExpr("id", "neighbours.id AS ids")) == list(enumerate(expected.tolist()))
+
+
 @pytest.mark.parametrize(("n_points", "limits"), [(0, SearchLimits()), (2, SearchLimits()), (2, MANY_CELLS)])
 def test_fewer_points_than_asked_for(spark, n_points, limits):
     found = nearest_neighbours(table(spark, cloud(1, 4)), table(spark, cloud(2, n_points)), 5, limits=limits)
