@@ -57,6 +57,7 @@ SETTINGS: dict[str, tuple[Callable[[str], object], str]] = {
     "model_dir": (str, "FOLDER"),
     "from_stage": (str, "STAGE"),
     "files_per_batch": (int, "N"),
+    "min_sources": (int, "N"),
     "n_days": (int, "N"),
     "k": (int, "N"),
     "slack": (float, "FACTOR"),
@@ -76,13 +77,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", metavar="FOLDER", help="where to keep tables, reports and models")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         for setting in (known for known in SETTINGS if known in inspect.signature(job).parameters):
-            convert, form = SETTINGS[setting]
-            command.add_argument(f"--{setting.replace('_', '-')}", type=convert, metavar=form, default=argparse.SUPPRESS)
+            (convert, form), option = SETTINGS[setting], setting.replace("_", "-")
+            command.add_argument(f"--{option}", type=convert, metavar=form, default=argparse.SUPPRESS)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job and show the head of its result. With ``--output``, a job that stores nothing has its result stored."""
+    """Run the job and show the head of its result. ``--output`` also stores the result of a plain query."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("riskfusion").setLevel(logging.INFO)

@@ -69,10 +69,10 @@ def utc_day(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
-def is_any_day(day: Column, days: Collection[date]) -> Column:
+def is_any_day(column: str, days: Collection[date]) -> Column:
     """Whether the date is one of ``days``. The list reaches Spark as one expression, not value by value."""
-    literals = ", ".join(f"DATE '{listed}'" for listed in sorted(days))
-    return F.array_contains(F.expr(f"CAST(array({literals}) AS array<date>)"), day)
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({literals})") if days else F.lit(False)
 
 
 def calendar_features(day: Column | str) -> dict[str, Column]:

@@ -16,7 +16,6 @@ from riskfusion.presets import CLASSES, LEVELS
 SCORES = tuple(f"score_{level.lower()}" for level in LEVELS)
 PROBABILITIES = tuple(f"p_{level.lower()}" for level in LEVELS)
 NEGLIGIBLE_PROBABILITY = 1e-12
-PARAMETER_COLUMNS = "power int, bias array<double>, centres array<array<double>>, weights array<array<double>>"
 
 
 @dataclass(frozen=True)
@@ -54,7 +53,20 @@ class AdditiveClassifier:
             )
             if bias is not None:
                 scores[code] = f"{sql_double(bias)} + ({' + '.join(terms)})"
-        return _with_scores(points, scores)
+        best = f"greatest({', '.join(SCORES)})"
+        odds = [f"coalesce(exp({name} - {best}), 0D)" for name in SCORES]
+        shares = {name: f"{own} / ({' + '.join(odds)})" for name, own in zip(PROBABILITIES, odds)}
+        return points.withColumns({name: F.expr(score) for name, score in zip(SCORES, scores)}).selectExpr(
+            "*",
+            f"int(array_position(array({', '.join(SCORES)}), {best})) - 1 AS predicted",
+            *(f"if({share} < {NEGLIGIBLE_PROBABILITY}, 0D, {share}) AS {name}" for name, share in shares.items()),
+        )
+
+    def confusion(self, points: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """A block's number of rows per true and predicted class, for tasks that measure many classifiers at once."""
+        terms = np.array(self.weights) * (points[:, None] - self.centres) ** self.power
+        predicted = np.nanargmax(np.array(self.bias, dtype=float) + terms.sum(axis=2), axis=1)
+        return np.bincount(targets.astype(int) * len(CLASSES) + predicted, minlength=len(CLASSES) ** 2)
 
     def save(self, _folder: str) -> dict:
         return asdict(self)
@@ -62,21 +74,3 @@ class AdditiveClassifier:
     @classmethod
     def load(cls, _spark: SparkSession, _folder: str, settings: dict) -> "AdditiveClassifier":
         return cls(**settings)
-
-
-def predict_by_row(points: DataFrame) -> DataFrame:
-    """Like ``AdditiveClassifier.predict``, for rows that carry their own classifier in ``PARAMETER_COLUMNS``."""
-    terms = "transform(point, (x, at) -> weights[{0}][at] * pow(x - centres[{0}][at], power))"
-    score = f"bias[{{0}}] + aggregate({terms}, 0D, (total, term) -> total + term)"
-    return _with_scores(points, [score.format(code) for code in CLASSES])
-
-
-def _with_scores(points: DataFrame, scores: Sequence[str]) -> DataFrame:
-    best = f"greatest({', '.join(SCORES)})"
-    odds = [f"coalesce(exp({name} - {best}), 0D)" for name in SCORES]
-    shares = {name: f"{own} / ({' + '.join(odds)})" for name, own in zip(PROBABILITIES, odds)}
-    return points.withColumns({name: F.expr(score) for name, score in zip(SCORES, scores)}).selectExpr(
-        "*",
-        f"int(array_position(array({', '.join(SCORES)}), {best})) - 1 AS predicted",
-        *(f"if({share} < {NEGLIGIBLE_PROBABILITY}, 0D, {share}) AS {name}" for name, share in shares.items()),
-    )

@@ -41,7 +41,7 @@ class Clustering:
         return len(self.sites)
 
     def assign(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add ``cluster``, numbered by each cluster's first member in ``key`` order, and the ``distance`` to its mean."""
+        """Add ``cluster``, numbered by first member in ``key`` order, and the ``distance`` to its mean."""
         to_sites = _squared_distances_sql(self.sites)
         placed = points.withColumn("_site", F.expr(f"int(array_position({to_sites}, array_min({to_sites}))) - 1"))
         first_members = dict(placed.groupBy("_site").agg(F.min(F.struct(*key))).collect())
@@ -108,7 +108,7 @@ def _spread_out(pool: np.ndarray, k: int, random: np.random.Generator) -> np.nda
 
 
 def _lloyd(total: Total, starts: Sequence[np.ndarray], settled_move: float) -> list[Clustering]:
-    """Move every run's centres to their clusters' means until they settle. ``total`` sums a function over the points."""
+    """Move every run's centres to their clusters' means until they settle. ``total`` sums over the points."""
     runs, moving = {}, dict(enumerate(starts))
     for _ in range(MAX_STEPS):
         current = list(moving.values())

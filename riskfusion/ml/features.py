@@ -13,6 +13,7 @@ from riskfusion.operators import rules, windows
 from riskfusion.operators.splits import TEST, TRAIN, VAL, in_split, temporal_split
 from riskfusion.presets import AREA_DAY
 from riskfusion.schemas import MEASURES
+from riskfusion.session import spread
 from riskfusion.storage import checkpoint
 
 AREA = ("area_id",)
@@ -71,11 +72,11 @@ class Dataset:
 
     @classmethod
     def base(cls, history: DataFrame) -> "Dataset":
-        return cls(with_split(checkpoint(model_rows(history))), presets.MODEL_FEATURES)
+        return cls(with_split(checkpoint(model_rows(spread(history, *AREA)))), presets.MODEL_FEATURES)
 
     @classmethod
     def shock(cls, history: DataFrame) -> "Dataset":
-        return cls(with_split(checkpoint(shock_rows(history))), presets.SHOCK_FEATURES)
+        return cls(with_split(checkpoint(shock_rows(spread(history, *AREA)))), presets.SHOCK_FEATURES)
 
     @cached_property
     def train(self) -> TrainingSet:

@@ -26,6 +26,21 @@ class ForestSettings:
     seed: int = SEED
 
 
+class _Model(RandomForestClassificationModel):
+    """To list a model's parameters PySpark reads all its attributes, and reading ``trees`` takes it seconds."""
+
+    trees = None
+
+    @classmethod
+    def load(cls, path: str) -> "_Model":
+        return cls(RandomForestClassificationModel.read()._jread.load(path))
+
+
+class _Estimator(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> _Model:
+        return _Model(java_model)
+
+
 @dataclass(frozen=True)
 class Forest:
     model: RandomForestClassificationModel
@@ -50,7 +65,7 @@ class Forest:
                 F.get(F.lit(list(settings.class_weights)), "target").alias("weight"),
             )
         )
-        estimator = RandomForestClassifier(
+        estimator = _Estimator(
             featuresCol="_features",
             weightCol="weight",
             probabilityCol="_probabilities",
@@ -82,4 +97,4 @@ class Forest:
 
     @classmethod
     def load(cls, _spark: SparkSession, folder: str, _settings: dict) -> "Forest":
-        return cls(RandomForestClassificationModel.load(f"{folder}/trees"))
+        return cls(_Model.load(f"{folder}/trees"))

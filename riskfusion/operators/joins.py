@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskfusion.functions.dates import SECONDS_PER_DAY, day_number, epoch_seconds, midnight_stamp, stamp_range
 from riskfusion.functions.geo import region_of, within_box
-from riskfusion.presets import DAYTIME_HOURS, OUTSIDE_REGION, UNKNOWN_REGION, Box, Period
+from riskfusion.presets import DAYTIME_HOURS, Box, Period
 from riskfusion.session import small_table
 
 GRID_DEGREES = 2
@@ -58,6 +58,12 @@ def complete_categories(df: DataFrame, names: Sequence[str], number: str, name:
     )
 
 
+def attach_labels(days: DataFrame, labels: Mapping[date, str]) -> DataFrame:
+    """Add each day's ``label``; a day that has none is labelled with its own date."""
+    named = small_table(days.sparkSession, labels.items(), "fecha date, label string")
+    return days.join(named, "fecha", "left").withColumn("label", F.coalesce("label", F.col("fecha").cast("string")))
+
+
 class BoxGrid:
     """A table of prioritised boxes, filed under the grid squares that they touch.
 
@@ -114,4 +120,5 @@ def probe_windows(
     ).withColumns({"begin_ts": epoch_seconds("fecha", hours[0]), "end_ts": epoch_seconds("fecha", hours[1])})
     same_day = F.floor(F.col(time) / SECONDS_PER_DAY) == F.unix_date("fecha")
     inside = F.col(time).between(F.col("begin_ts"), F.col("end_ts")) & within_box(F.col("_box"))
-    return observations.join(windows, same_day & inside).drop("_box")
+    # One row per date and box of the arguments.
+    return observations.join(F.broadcast(windows), same_day & inside).drop("_box")

@@ -46,7 +46,8 @@ def nearest_neighbours(
     """Add ``neighbours`` to each query: its ``k`` nearest points, nearest first, or all of them if there are fewer.
 
     Both tables hold their coordinates in the array column ``point``, and both are read more than once. A neighbour is
-    a struct of its ``distance``, to nine decimals, and the other columns of ``points``, whose scalars break ties in order.
+    a struct of its ``distance``, to nine decimals, and the other columns of ``points``. Those that are not nested
+    break ties, in their order.
 
     The search is exact unless ``slack`` is above 1. It then skips whatever could bring the k-th distance down by no
     more than that factor, which is much faster and still finds most true neighbours.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskfusion.functions.numbers import seeded_hash
 from riskfusion.functions.text import first_match
 from riskfusion.operators.ranking import number_rows
-from riskfusion.presets import SEED
+from riskfusion.presets import LEVELS, SEED
 
 TRAIN, VAL, TEST = "train", "val", "test"
 
@@ -51,6 +51,13 @@ def in_split(df: DataFrame, *names: str) -> DataFrame:
     return df.where(F.col("split").isin(*names))
 
 
+def describe_splits(df: DataFrame) -> DataFrame:
+    """Per ``split``: its first and last date, its rows, and how many of them have each risk level as ``target``."""
+    levels = (F.count_if(F.col("target") == code).alias(f"n_{level.lower()}") for code, level in enumerate(LEVELS))
+    extent = (F.min("fecha").alias("first_day"), F.max("fecha").alias("last_day"), F.count("*").alias("n_rows"))
+    return df.groupBy("split").agg(*extent, *levels)
+
+
 def expanding_folds(df: DataFrame, n_folds: int = 5, test_days: int = 60) -> list[Fold]:
     """Folds that test the last dates in consecutive runs. A fold with nothing to train on is left out."""
     days = distinct_days(df)

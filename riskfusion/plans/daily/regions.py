@@ -67,7 +67,9 @@ def normalized_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
         "vessels": events(
             feeds.vessels, event_time="received_at", **position, text="ship_name", event_type="msg_type", value="sog"
         ),
-        "hotspots": events(feeds.hotspots, event_time=utc_timestamp("acq_date"), **position, text="source", value="frp"),
+        "hotspots": events(
+            feeds.hotspots, event_time=utc_timestamp("acq_date"), **position, text="source", value="frp"
+        ),
     }
     columns = ("event_time", "source", "country", "lat", "lon", "text", "event_type", "value")
     return union_tagged(sources, "source").select(*columns)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfusion.operators import joins, rollups, rules, windows
+from riskfusion.operators import joins, profiling, rollups, rules, windows
 from riskfusion.operators.splits import distinct_days
 from riskfusion.plans.ingest.media import backfill_store
-from riskfusion.presets import BACKFILL_PERIOD, STUDY_PERIOD, Period
+from riskfusion.presets import BACKFILL_PERIOD, SOURCE_COUNTS, STUDY_PERIOD, Period
 from riskfusion.schemas import MEASURES
 from riskfusion.session import run_concurrently
 from riskfusion.sources import conflict
@@ -36,6 +36,16 @@ def daily_risk_table(
     return daily
 
 
+def active_days(spark: SparkSession, inputs: Inputs, period: Period = STUDY_PERIOD, min_sources: int = 1) -> DataFrame:
+    """Keep the days of the daily risk table on which enough feeds recorded something, leaving out the blind ones."""
+    return fuse_feeds(Feeds(spark, inputs), period).where(rules.is_active(min_sources=min_sources))
+
+
+def daily_feed_coverage(spark: SparkSession, inputs: Inputs, period: Period = STUDY_PERIOD) -> DataFrame:
+    """Show how much of the daily risk table each feed really covers, and which feeds stop before its end."""
+    return profiling.source_coverage(fuse_feeds(Feeds(spark, inputs), period), SOURCE_COUNTS, period)
+
+
 def fuse_feeds(feeds: Feeds, period: Period) -> DataFrame:
     """The daily risk table as one plan. Each feed is rolled up before any join, so only days are ever joined."""
     per_feed = (
@@ -81,7 +91,7 @@ def daily_risk_refresh(
     )
     recounts = []
     for store, rollup in zip(stores, (rollups.conflict_daily, rollups.media_daily)):
-        if touched := distinct_days(store.read().where(F.col("generation") == generation), store.day):
+        if touched := distinct_days(store.read().where(F.col("generation") == generation), "day"):
             recounts.append(rollup(store.on_days(touched)))
     if recounts:
         measures = daily.select("fecha", *MEASURES, F.col("nivel_riesgo").alias("previous_level"))

@@ -11,6 +11,7 @@ WITH dated(name, day) AS (
 )
 SELECT dataset, count(name) AS n_rows, count(name) - count(day) AS n_undated, count(DISTINCT day) AS n_days,
        min(day) AS first_day, max(day) AS last_day
-FROM unnest(['conflict', 'conflict_focus', 'media', 'flights', 'incidents', 'advisories', 'area_days']) AS listed(dataset)
+FROM unnest(['conflict', 'conflict_focus', 'media', 'flights', 'incidents', 'advisories', 'area_days'])
+    AS listed(dataset)
 LEFT JOIN dated ON name = dataset
 GROUP BY dataset

@@ -1,13 +1,16 @@
 """Profiles of the raw feeds."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfusion import presets
 from riskfusion.functions.geo import within_box
-from riskfusion.operators import joins, profiling
+from riskfusion.operators import joins, profiling, rollups, rules
 from riskfusion.operators.cleaning import union_sources, union_tagged
-from riskfusion.operators.ranking import number_rows
+from riskfusion.operators.ranking import number_rows, top_rows
 from riskfusion.session import map_concurrently
 from riskfusion.sources import media
 from riskfusion.sources.advisories import original_advisories
@@ -82,6 +85,21 @@ def violent_events_by_day(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return profiling.count_pivot(violent, F.col("event_date").alias("fecha"), "event_type", presets.VIOLENT_TYPES)
 
 
+def flights_by_key_date(
+    spark: SparkSession, inputs: Inputs, dates: Mapping[date, str] = presets.KEY_DATES
+) -> DataFrame:
+    """Count aircraft observations per requested day, with key dates named, to compare attack and control days."""
+    return joins.attach_labels(rollups.per_day(Feeds(spark, inputs).flights, "fecha", n=F.count("*")), dates)
+
+
+def latest_incidents(spark: SparkSession, inputs: Inputs, k: int = 20) -> DataFrame:
+    """List the most recent maritime incidents, gravest first, each with the risk level that its severity gives."""
+    incidents = Feeds(spark, inputs).incidents.select("fecha", "severidad", "vessel", "tipo", "region")
+    latest = top_rows(incidents, [F.desc("fecha"), F.desc_nulls_last("severidad"), "vessel", "tipo", "region"], k)
+    levelled = rules.label_risk(latest.withColumn("maritime_severidad_max", F.col("severidad")))
+    return levelled.select("rank", *incidents.columns, "nivel_riesgo")
+
+
 def advisory_month_types(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Tabulate original advisories by the archive's month tab and by kind, over a fixed list of months."""
     return month_types(Feeds(spark, inputs))

@@ -46,7 +46,8 @@ def feature_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Bin six key daily features to show their distributions."""
-    return profiling.histogram(read_history(spark, inputs).fillna(0), dict.fromkeys(presets.KEY_FEATURES, HISTOGRAM_BINS))
+    bins = dict.fromkeys(presets.KEY_FEATURES, HISTOGRAM_BINS)
+    return profiling.histogram(read_history(spark, inputs).fillna(0), bins)
 
 
 def feature_box_stats(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -74,4 +75,5 @@ def target_correlations(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def collinear_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the pairs of features that are so strongly correlated that one of them is redundant."""
-    return correlation.collinear_pairs(correlation.correlation_matrix(area_daily_features(spark, inputs), DAILY_FEATURES))
+    matrix = correlation.correlation_matrix(area_daily_features(spark, inputs), DAILY_FEATURES)
+    return correlation.collinear_pairs(matrix)

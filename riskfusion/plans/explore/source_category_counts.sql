@@ -6,7 +6,8 @@ WITH focus AS (
     UNION ALL SELECT 'conflict', 'country', country, 8 FROM conflict_events
     UNION ALL SELECT 'conflict_focus', 'event_type', event_type, NULL FROM focus
     UNION ALL SELECT 'conflict_focus', 'actor1', actor1, 8 FROM focus
-    UNION ALL SELECT 'conflict_focus', 'month', strftime(event_date, '%Y-%m'), NULL FROM focus WHERE event_type IS NOT NULL
+    UNION ALL SELECT 'conflict_focus', 'month', strftime(event_date, '%Y-%m'), NULL FROM focus
+              WHERE event_type IS NOT NULL
     UNION ALL SELECT 'media', 'quad_class', quad_class::TEXT, NULL FROM media_first_sent
     UNION ALL SELECT 'media', 'action_geo_country_code', action_geo_country_code, 8 FROM media_first_sent
     UNION ALL SELECT 'flights', 'origin_country', origin_country, 10 FROM flight_state_flatten

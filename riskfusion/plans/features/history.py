@@ -29,6 +29,11 @@ def model_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return features.with_split(features.model_rows(read_history(spark, inputs)))
 
 
+def split_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Give each split's dates and rows per risk level, which shows at once if a level is missing from one."""
+    return splits.describe_splits(model_features(spark, inputs))
+
+
 def shock_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Add lethality, its sudden rise and previous-day values to the model features, and split the days afresh."""
     return features.with_split(features.shock_rows(read_history(spark, inputs)))

@@ -3,7 +3,8 @@ WITH numbered AS (
     SELECT *, dense_rank() OVER (ORDER BY fecha) AS day_no, count(DISTINCT fecha) OVER () AS n FROM labelled_days
 )
 SELECT area_id, fecha,
-       CASE WHEN day_no <= n * 3 // 5 THEN 'train' WHEN day_no <= n * 3 // 5 + n // 5 THEN 'val' ELSE 'test' END AS split,
+       CASE WHEN day_no <= n * 3 // 5 THEN 'train'
+            WHEN day_no <= n * 3 // 5 + n // 5 THEN 'val' ELSE 'test' END AS split,
        target,
        acled_region_n_eventos::DOUBLE AS acled_region_n_eventos,
        acled_region_n_violentos::DOUBLE AS acled_region_n_violentos,

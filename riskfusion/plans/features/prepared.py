@@ -9,8 +9,8 @@ from riskfusion.ml.features import Dataset
 from riskfusion.ml.model import Encoder
 from riskfusion.ml.moments import NoTrainingRows
 from riskfusion.ml.preprocessing import N_COMPONENTS, N_SELECTED, anova_ranking, select_by_anova, standard_scaler
-from riskfusion.operators import profiling
-from riskfusion.presets import AREA_DAY, LEVELS
+from riskfusion.operators.splits import describe_splits
+from riskfusion.presets import AREA_DAY
 from riskfusion.session import run_concurrently, small_table
 from riskfusion.sources.tables import Inputs, read_history
 from riskfusion.storage import JobOutput
@@ -29,11 +29,10 @@ def model_dataset_prepare(spark: SparkSession, inputs: Inputs, output_dir: str |
         scaler = standard_scaler(data.train.moments)
     except NoTrainingRows:
         return data.rows.where("false")
-    sizes = profiling.count_pivot(data.rows, "split", "target", {level: code for code, level in enumerate(LEVELS)})
     run_concurrently(
         spark,
         lambda: output.table("scaler", scaler.as_table(spark)),
-        lambda: output.report(splits=profiling.date_coverage(data.rows, "fecha", ["split"]).join(sizes, "split")),
+        lambda: output.report(splits=describe_splits(data.rows)),
     )
     return _point_as(Encoder(scaler).encode(data.rows).select(*AREA_DAY, "split", "target", "point"), scaler.features)
 

@@ -5,7 +5,8 @@ WITH indexed AS (
     SELECT *,
            avg(indice_letalidad) OVER (series ROWS 6 PRECEDING) AS letalidad_ma7,
            lag(indice_letalidad) OVER series
-               / (avg(indice_letalidad) OVER (series ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) + 1e-6) AS shock_letalidad,
+               / (avg(indice_letalidad) OVER (series ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) + 1e-6)
+               AS shock_letalidad,
            lag(acled_region_fatalities) OVER series AS acled_region_fatalities_lag1,
            lag(gdelt_n_eventos) OVER series AS gdelt_n_eventos_lag1,
            lag(indice_letalidad, 2) OVER series

@@ -3,7 +3,8 @@ WITH kinds AS (
     SELECT *,
            CASE WHEN regexp_matches(line, 'Advisory|Warning|Incident') AND regexp_matches(line, 'UKMTO #\d+|\d{4}-\d+')
                 THEN 'header'
-                WHEN regexp_matches(line, '^\d\d?[\s\pZ]+(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[\s\pZ]+\d{4}')
+                WHEN regexp_matches(line,
+                                    '^\d\d?[\s\pZ]+(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[\s\pZ]+\d{4}')
                 THEN 'date'
                 WHEN regexp_matches(line, '\d+°\d+''[\s\pZ]*[NS].*\d+°\d+''[\s\pZ]*[EW]') THEN 'position'
                 WHEN len(line) > 30 THEN 'description' END AS kind,
@@ -11,8 +12,8 @@ WITH kinds AS (
     FROM advisory_lines
 )
 SELECT arg_min(line, line_no) AS titulo,
-       CASE WHEN titulo LIKE '%Advisory%' THEN 'Advisory' WHEN titulo LIKE '%Warning%' THEN 'Warning' ELSE 'Incident' END
-           AS tipo,
+       CASE WHEN titulo LIKE '%Advisory%' THEN 'Advisory'
+            WHEN titulo LIKE '%Warning%' THEN 'Warning' ELSE 'Incident' END AS tipo,
        arg_max(line, line_no) FILTER (kind = 'date') AS fecha,
        arg_max(line, line_no) FILTER (kind = 'position') AS coordenadas,
        arg_min(line, line_no) FILTER (kind = 'description') AS descripcion,

@@ -22,7 +22,7 @@ SELECT doc_id, block_no, try_cast(header.number AS BIGINT) AS ukmto_id, header.t
        try_strptime(regexp_replace(fecha_raw, '[\s\pZ]+', ' ', 'g'), '%d %B %Y')::DATE AS fecha,
        fecha_raw,
        left(text, 500) AS descripcion,
-       nullif(regexp_replace(regexp_extract(text, '\d+NM[\s\pZ]+[\pL\pN_]+[\s\pZ]+of[\s\pZ]+[^,.]+'), '[\s\pZ]+$', ''), '')
-           AS location_hint,
+       nullif(regexp_replace(regexp_extract(text, '\d+NM[\s\pZ]+[\pL\pN_]+[\s\pZ]+of[\s\pZ]+[^,.]+'),
+                             '[\s\pZ]+$', ''), '') AS location_hint,
        right(fecha_raw, 4)::INT AS report_year
 FROM blocks

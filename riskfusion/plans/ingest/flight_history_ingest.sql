@@ -1,11 +1,5 @@
--- uses: flight_state_flatten
-WITH key_dates(fecha, label) AS (
-    VALUES (DATE '2024-01-28', 'ataque_torre22_jordan'), (DATE '2024-03-01', 'control_marzo'),
-           (DATE '2024-04-13', 'ataque_iran_israel_dia1'), (DATE '2024-04-14', 'ataque_iran_israel_dia2'),
-           (DATE '2024-04-15', 'post_ataque'), (DATE '2024-06-15', 'control_junio'),
-           (DATE '2024-08-10', 'control_agosto'), (DATE '2024-10-01', 'respuesta_israel_iran'),
-           (DATE '2024-10-02', 'post_respuesta')
-), boxes(region, lat_min, lat_max, lon_min, lon_max) AS (
+-- uses: flight_state_flatten, key_dates
+WITH boxes(region, lat_min, lat_max, lon_min, lon_max) AS (
     VALUES ('hormuz', 25, 27.5, 55.5, 58), ('golfo', 23, 26, 50, 56)
 ), daytimes AS (
     SELECT *, epoch(fecha + INTERVAL 6 HOUR)::BIGINT AS begin_ts, epoch(fecha + INTERVAL 18 HOUR)::BIGINT AS end_ts

@@ -1,7 +1,5 @@
 """Ingest of the news feed: decoding exports, loading the latest ones and backfilling the event store."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +13,9 @@ from riskfusion.sources import archives, media
 from riskfusion.sources.files import read_binary_files
 from riskfusion.sources.stores import SEED_GENERATION, EventStore
 from riskfusion.sources.tables import Inputs, read_table
-from riskfusion.storage import JobOutput, cached, exists
+from riskfusion.storage import JobOutput, cached, checkpoint, exists
 
-FILES_PER_BATCH = 5000
+FILES_PER_BATCH = 20_000
 
 
 def media_archive_decode(
@@ -77,38 +75,49 @@ def backfill_store(
     """Seed the store from ``media_events`` once, then append the pending exports' events in stamp order.
 
     A batch is entered in the ledger after its events are stored. If a stop comes between the two, the batch is read
-    again and adds nothing. Damaged archives are reported and stay pending, so a repaired copy is still picked up.
+    again and adds nothing. Damaged archives are reported and stay pending.
     """
     spark, ledger = output.spark, output.path("media_loaded_files")
     stored = read_table(spark, inputs, "media_events")
     store = EventStore(spark, output.path("media_store"), stored.schema, "global_event_id", media.event_date())
-    store.seed(dedupe_first(stored, ["global_event_id"], ["date_added"]))
-
     exports = media.exports(read_table(spark, inputs, "media_files"))
-    stamp = F.col("file_stamp")
-    pending = exports.where(stamp.between(*stamp_range(*period))).select("file_id", "file_stamp")
-    pending = pending.join(stored.select("date_added").distinct(), stamp == F.col("date_added"), "left_anti")
-    if exists(spark, ledger):
-        pending = pending.join(spark.read.schema(pending.schema).parquet(ledger), "file_id", "left_anti")
-    pending = output.table("media_pending_files", pending)
-
-    for first, last in _stamp_batches(pending, files_per_batch):
-        batch = pending.where(stamp.between(first, last))
-        with cached(archives.inflate(spread(exports).join(batch, "file_id", "left_semi"))) as chunks:
+    _, batches = run_concurrently(
+        spark,
+        lambda: store.seed(dedupe_first(stored, ["global_event_id"], ["date_added"])),
+        lambda: _in_batches(exports, _pending(exports, stored, ledger, period), files_per_batch),
+    )
+    for first_stamp, batch in batches.items():
+        with cached(archives.inflate(batch)) as chunks:
             candidates = media.relevant_events(media.export_events(chunks), BACKFILL_NEWS)
             store.append_new(candidates, ["file_stamp", *media.ARRIVAL], generation)
-            damaged = output.table(f"reports/damaged_archives/batch={first}", archives.damaged(chunks))
-            batch.join(damaged, "file_id", "left_anti").write.parquet(ledger, mode="append")
+            output.table(f"reports/damaged_backfill_archives/batch={first_stamp}", archives.damaged(chunks))
+            chunks.where("first_line = 1").select("file_id", "file_stamp").write.parquet(ledger, mode="append")
     return store
 
 
-def _stamp_batches(pending: DataFrame, files_per_batch: int) -> Iterator[tuple[int, int]]:
-    """Stamp ranges of whole days, in order, that each end as soon as they hold ``files_per_batch`` files."""
-    by_day = pending.groupBy(F.expr("file_stamp div 1000000"))
-    days = sorted(by_day.agg(F.min("file_stamp"), F.max("file_stamp"), F.count("*")).collect())
-    start, n_files = None, 0
-    for day, first, last, n in days:
-        start, n_files = start or first, n_files + n
-        if n_files >= files_per_batch or day == days[-1][0]:
-            yield start, last
-            start, n_files = None, 0
+def _pending(exports: DataFrame, stored: DataFrame, ledger: str, period: Period) -> DataFrame:
+    """Id and stamp of the period's exports that neither the starting events nor the ledger account for."""
+    spark, stamp = exports.sparkSession, F.col("file_stamp")
+    pending = exports.where(stamp.between(*stamp_range(*period))).select("file_id", "file_stamp")
+    pending = pending.join(stored.select("date_added").distinct(), stamp == F.col("date_added"), "left_anti")
+    if exists(spark, ledger):
+        pending = pending.join(spark.read.schema(pending.schema).parquet(ledger), "file_id", "left_anti")
+    return checkpoint(pending)
+
+
+def _in_batches(exports: DataFrame, pending: DataFrame, files_per_batch: int) -> dict[int, DataFrame]:
+    """The pending archives in runs of whole days, by first stamp. A run ends once it has ``files_per_batch`` files."""
+    per_day = pending.groupBy(F.expr("file_stamp div 1000000")).agg(F.min("file_stamp"), F.count("*"))
+    starts, n_files = [], files_per_batch
+    for _, first_stamp, n in sorted(per_day.collect()):
+        if n_files >= files_per_batch:
+            starts.append(first_stamp)
+            n_files = 0
+        n_files += n
+    due = spread(exports).join(pending, "file_id", "left_semi")
+    if len(starts) <= 1:
+        return dict.fromkeys(starts, due)
+    # Archives land in any order. Filing them by batch once spares every batch a scan of all the others.
+    own_start = F.array_max(F.filter(F.lit(starts), lambda start: start <= F.col("file_stamp")))
+    filed = JobOutput(exports.sparkSession).table("archives", due.withColumn("batch", own_start), ["batch"])
+    return {start: filed.where(F.col("batch") == start).drop("batch") for start in starts}

@@ -1,6 +1,7 @@
 -- uses: naive_bayes_margins
 WITH lines AS (
-    SELECT *, unnest([['BAJO', 'MEDIO', 'ALTO'][class + 1], 'macro', 'weighted']) AS label, unnest([1, 1, support]) AS weight
+    SELECT *, unnest([['BAJO', 'MEDIO', 'ALTO'][class + 1], 'macro', 'weighted']) AS label,
+           unnest([1, 1, support]) AS weight
     FROM naive_bayes_margins
 )
 SELECT model, split, label, sum(support)::BIGINT AS support,

@@ -1,10 +1,11 @@
 -- uses: scaled_values
 WITH train AS (
     SELECT * FROM scaled_values WHERE split = 'train'
+), spreads AS (
+    SELECT var_pop(standard) AS spread FROM train GROUP BY feature
 ), normals AS (
     SELECT target AS class, feature, count(*) AS n, avg(standard) AS mean,
-           var_pop(standard) + 1e-9 * (SELECT max(spread) FROM (SELECT var_pop(standard) AS spread FROM train GROUP BY feature))
-               AS variance
+           var_pop(standard) + 1e-9 * (SELECT max(spread) FROM spreads) AS variance
     FROM train
     GROUP BY class, feature
 ), scores AS (

@@ -37,6 +37,11 @@ def class_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return metrics.class_report(_confusion_counts(Dataset.base(read_history(spark, inputs))))
 
 
+def naive_bayes_confusion(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Give the full confusion matrices of both naive Bayes classifiers on the validation and the test days."""
+    return metrics.confusion_matrix(_confusion_counts(Dataset.base(read_history(spark, inputs))))
+
+
 def misclassified_days(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the validation days that complement naive Bayes gets wrong, with some of their features."""
     return _misclassified(Dataset.base(read_history(spark, inputs)))
@@ -76,8 +81,8 @@ def latest_area_scores(
 def per_area_model_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Train and validate both naive Bayes classifiers separately for every area, to see where a local model works."""
     data = Dataset.base(read_history(spark, inputs))
-    scored = bayes.score_per_series(in_split(data.rows, TRAIN), data.later, data.features, "area_id")
-    return metrics.score_summary(metrics.confusion_counts(scored, ["area_id", "model", "split", "n_train"]))
+    counts = bayes.confusion_per_series(in_split(data.rows, TRAIN), data.later, data.features, "area_id")
+    return metrics.score_summary(counts)
 
 
 def _confusion_counts(data: Dataset) -> DataFrame:

@@ -51,4 +51,6 @@ def _publish(
         output.report(**{f"{name}_{title}": report for title, report in reports.items()})
         return stored
 
-    return run_concurrently(output.spark, score_and_report, lambda: model.save(output.spark, output.model_path(name)))[0]
+    spark = output.spark
+    scores, _ = run_concurrently(spark, score_and_report, lambda: model.save(spark, output.model_path(name)))
+    return scores

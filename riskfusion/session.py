@@ -36,13 +36,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores, ahead of CPU-heavy work.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a scan that has far fewer splits than there are cores, ahead of CPU-heavy work.
 
-    A large input already has enough splits and is not shuffled.
+    Rows with equal ``keys`` stay together. A large input already has enough splits and is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
+    return df.repartition(cores, *keys) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -54,10 +54,11 @@ def _chunks(content: bytes | None, chunk_bytes: int) -> Iterator[dict]:
         yield {"error": f"{type(error).__name__}: {error}"}
         return
     with archive.open(archive.infolist()[0]) as member:
-        first_line = 1
-        while block := member.read(chunk_bytes) + member.readline():
+        first_line, more = 1, True
+        while more:
+            block = member.read(chunk_bytes) + member.readline()
             yield {"first_line": first_line, "text": block.decode("utf-8", errors="replace")}
-            first_line += block.count(b"\n")
+            first_line, more = first_line + block.count(b"\n"), member.peek(1)
 
 
 def _with_chunks(batch: pa.RecordBatch, rows: list[int], chunks: list[dict]) -> pa.RecordBatch:

@@ -15,5 +15,6 @@ def successful(responses: DataFrame) -> DataFrame:
 
 def failed(responses: DataFrame, readable: Column) -> DataFrame:
     """The requests that failed or whose body is not ``readable``, with the ``problem`` in place of the body."""
-    problem = F.when(F.col("http_status") != HTTP_OK, "request failed").when(readable, None).otherwise("unreadable body")
+    refused = F.col("http_status") != HTTP_OK
+    problem = F.when(refused, "request failed").when(readable, None).otherwise("unreadable body")
     return responses.withColumn("problem", problem).where("problem IS NOT NULL").drop("body")

@@ -11,17 +11,20 @@ from pyspark.sql.types import StructType
 from riskfusion.functions.dates import is_any_day
 from riskfusion.operators.cleaning import dedupe_first
 from riskfusion.session import small_table
-from riskfusion.storage import exists, is_committed, write_table
+from riskfusion.storage import cached, exists, is_committed, write_table
 
 SEED_GENERATION = 0
+# Up to this many keys of a batch are broadcast, so that the stored keys are filtered in place and not shuffled.
+BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True, eq=False)
 class EventStore:
     """An append-only event table in which a stored ``key`` always wins over a later row with that key.
 
-    It is partitioned by ``generation``, the load that brought a row, and by the month of the row's ``day``. So both
-    "what is new" and "what happened on these days" read a small part of it. One job writes to it at a time.
+    It is partitioned by ``generation``, the load that brought a row, and by the month of the row's ``day``, and each
+    file is sorted by day. So both "what is new" and "what happened on these days" read a small part of it. One job
+    writes to it at a time.
     """
 
     spark: SparkSession
@@ -31,22 +34,21 @@ class EventStore:
     day: Column
 
     def read(self) -> DataFrame:
-        """All stored rows, with their ``generation`` and ``month``."""
-        schema = f"{self.schema.toNullable().toDDL()}, generation int, month date"
+        """All stored rows, with their ``day``, ``generation`` and ``month``."""
+        schema = f"{self.schema.toNullable().toDDL()}, day date, generation int, month date"
         if not exists(self.spark, self.path):
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.path)
 
     def on_days(self, days: Collection[date]) -> DataFrame:
         """The stored rows of some days."""
-        months = {day.replace(day=1) for day in days}
-        return self.read().where(is_any_day(F.col("month"), months) & is_any_day(self.day, days))
+        return self.read().where(is_any_day("month", {day.replace(day=1) for day in days}) & is_any_day("day", days))
 
     def seed(self, rows: DataFrame) -> None:
         """Start the store with ``rows`` as they are, unless an earlier run has done so."""
         folder = f"{self.path}/generation={SEED_GENERATION}"
         if not is_committed(self.spark, folder):
-            self._by_month(rows).write.parquet(folder, mode="overwrite", partitionBy="month")
+            self._dated(rows).sortWithinPartitions("month", "day").write.parquet(folder, "overwrite", "month")
 
     def append_new(
         self, rows: DataFrame, order: Sequence[str], generation: int = 1, among: DataFrame | None = None
@@ -55,15 +57,20 @@ class EventStore:
 
         ``among`` is the part of the store in which those keys could be; by default, all of it.
         """
-        stored_keys = (self.read() if among is None else among).select(self.key)
-        unseen = dedupe_first(rows.dropna(subset=self.key), [self.key], order).join(stored_keys, self.key, "left_anti")
-        self._by_month(unseen).withColumn("generation", F.lit(generation)).write.parquet(
-            self.path, mode="append", partitionBy=["generation", "month"]
-        )
-
-    def _by_month(self, rows: DataFrame) -> DataFrame:
-        """Gather each month's rows into few files; rebalancing splits a month that is too large for one task."""
-        return rows.select(*self.schema.names, F.trunc(self.day, "month").alias("month")).hint("rebalance", "month")
+        with cached(dedupe_first(rows.dropna(subset=self.key), [self.key], order)) as batch:
+            n_keys, lowest, highest = batch.select(F.count("*"), F.min(self.key), F.max(self.key)).first()
+            if not n_keys:
+                return
+            known = (self.read() if among is None else among).where(F.col(self.key).between(lowest, highest))
+            if n_keys <= BROADCAST_KEYS:
+                known = known.join(F.broadcast(batch.select(self.key)), self.key, "left_semi")
+            unseen = self._dated(batch.join(known.select(self.key).distinct(), self.key, "left_anti"))
+            # Rebalancing gathers a month's rows into few files, and splits a month that is too large for one task.
+            by_month = unseen.hint("rebalance", "month").sortWithinPartitions("month", "day")
+            by_month.write.parquet(f"{self.path}/generation={generation}", "append", "month")
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self.day.alias("day")).withColumn("month", F.trunc("day", "month"))
 
 
 @dataclass(frozen=True)

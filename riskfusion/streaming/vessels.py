@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskfusion.functions.dates import is_any_day, utc_day
 from riskfusion.functions.geo import within_box
@@ -52,7 +51,7 @@ def vessels_daily_stream(
 
     def recount(messages: DataFrame, _batch_id: int) -> None:
         if touched := _capture(store, messages, box):
-            untouched = table.read().where(~is_any_day(F.col("fecha"), touched))
+            untouched = table.read().where(~is_any_day("fecha", touched))
             table.replace(untouched.unionByName(rollups.vessels_daily(store.on_days(touched))))
 
     if table.read() is None:

@@ -75,7 +75,8 @@ def run_statement(name: str, folder: str, **replaced: pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns and types and, in any order, the same rows."""
     actual, expected = (_plain(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         for name, left, right in zip(actual.schema.names, got, wanted):

@@ -46,7 +46,8 @@ def test_report_blocks(spark):
         "2NM off of Beta",
         "Advisory UKMTO #15 bulletin",
     ]
-    assert rows(advisories.extract_report_blocks(pages(spark, "\n".join(lines), "", None)).drop("doc_id", "fecha_raw")) == [
+    reports = advisories.extract_report_blocks(pages(spark, "\n".join(lines), "", None))
+    assert rows(reports.drop("doc_id", "fecha_raw")) == [
         (1, 12, "attack", date(2024, 3, 5), "Seen 40NM west of Port Alpha , at dawn.", "40NM west of Port Alpha", 2024),
         (2, 13, "Hijack", None, "", None, None),
         (3, 14, "Warning", None, padding[:500], "2NM off of Beta Advisory UKMTO #15 bulletin", None),
@@ -55,7 +56,8 @@ def test_report_blocks(spark):
 
 def test_loose_bulletins(spark):
     first, second = "The first long line, which describes it.", "A second long line, which comes too late."
-    lines = ["Warning and Advisory 2024-1", "5 Mar 2024", first, "12°30'N 043°10'E", "6 Mar 2024 10:00", "7 March 2024", second]
+    lines = ["Warning and Advisory 2024-1", "5 Mar 2024", first, "12°30'N 043°10'E", "6 Mar 2024 10:00"]
+    lines += ["7 March 2024", second]
     repeat = "Warning and Advisory 2024-1\nIncident\n2024-3\nIncident UKMTO #2"
     assert rows(advisories.extract_loose_blocks(pages(spark, "\n".join(lines), repeat))) == [
         ("Incident UKMTO #2", "Incident", None, None, None, "s1", 1),

@@ -57,7 +57,8 @@ def test_neighbour_search_scores_every_candidate(days, trained):
     }
     found = trained[1]["knn"].set_index(["metric", "k"])
     assert found.f1_macro.to_dict() == pytest.approx(expected)
-    assert found[found.chosen].index.tolist() == found.test_kappa.dropna().index.tolist() == [max(expected, key=expected.get)]
+    best = max(expected, key=expected.get)
+    assert found[found.chosen].index.tolist() == found.test_kappa.dropna().index.tolist() == [best]
 
 
 def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir, shock):
@@ -65,7 +66,8 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir, shock)
     train, later = (points[(points.split == "train") == wanted] for wanted in (True, False))
     apart = brute_force.distances(np.stack(later.point), np.stack(train.point))
     found = brute_force.frame(nearest_days.approximate_neighbours(spark, data_dir), ["area_id", "fecha", "rank"])
-    named = train.set_index(["area_id", "fecha"]).index.get_indexer(list(zip(found.neighbour_area_id, found.neighbour_fecha)))
+    keys = list(zip(found.neighbour_area_id, found.neighbour_fecha))
+    named = train.set_index(["area_id", "fecha"]).index.get_indexer(keys)
     distances = found.distance.to_numpy().reshape(-1, 7)
     np.testing.assert_allclose(distances, np.take_along_axis(apart, named.reshape(-1, 7), axis=1))
     assert (distances <= np.sort(apart, axis=1)[:, [6]] + 1e-9).mean() >= 0.9
@@ -78,7 +80,8 @@ def test_logistic_fits_meet_the_optimality_conditions(spark, tiny_dir, levels):
     x, truth = brute_force.standardised(*[days[FEATURES].to_numpy()] * 2), days[["target"]].to_numpy() == classes
     row_weights = truth @ (len(days) / len(classes) / truth.sum(axis=0))
     for penalty, model in zip(selection.PENALTIES, recipes.logistic_grid(train, selection.PENALTIES)):
-        weights, bias = np.array(model.classifier.weights)[classes], np.array(model.classifier.bias, dtype=float)[classes]
+        weights = np.array(model.classifier.weights)[classes]
+        bias = np.array(model.classifier.bias, dtype=float)[classes]
         odds = np.exp(x @ weights.T + bias)
         residuals = penalty.c * (odds / odds.sum(axis=1, keepdims=True) - truth).T * row_weights
         pull = -residuals @ x
@@ -116,8 +119,10 @@ def test_top_coefficients_are_the_winners(spark, data_dir, trained):
 def test_reloaded_models_score_as_they_did_in_training(spark, data_dir, trained):
     folder, scores = trained
     saved = {"complement_nb": "model == 'complement_nb' and split == 'val'", "knn": "chosen", "logistic": "chosen"}
-    board = brute_force.frame(comparison.saved_model_leaderboard(spark, data_dir, model_dir=f"{folder}/models"), ["rank"])
-    assert dict(zip(board.model, board.kappa)) == {name: scores[name].query(row).kappa.item() for name, row in saved.items()}
+    expected = {name: scores[name].query(row).kappa.item() for name, row in saved.items()}
+    ranked = comparison.saved_model_leaderboard(spark, data_dir, model_dir=f"{folder}/models")
+    board = brute_force.frame(ranked, ["rank"])
+    assert dict(zip(board.model, board.kappa)) == expected
     assert board.f1_macro.is_monotonic_decreasing
 
 

@@ -86,11 +86,13 @@ def test_flight_states_are_typed_by_position(spark, tmp_path):
 
 def test_flight_history_includes_window_ends_and_both_boxes(spark, tmp_path):
     opens, closes = MIDNIGHT + 6 * 3600, MIDNIGHT + 18 * 3600
-    states = [state(opens - 1), state(opens), state(closes, lat=27.5), state(closes + 1), state(None), state(opens, None)]
+    states = [state(opens - 1), state(opens), state(closes, lat=27.5), state(closes + 1)]
+    states += [state(None), state(opens, lat=None)]
     inputs = land(tmp_path, "flight_responses", [answer(1, *states), answer(2, http_status=429)])
     boxes = {"north": Box(25, 27.5, 55.5, 58), "south": Box(23, 26, 50, 56)}
     history = traffic.flight_history_ingest(spark, inputs, str(tmp_path), {DAY: "watched"}, boxes)
-    assert rows(history, "state_no", "region", "label") == [(1, "north", "watched"), (1, "south", "watched"), (2, "north", "watched")]
+    assert rows(history, "state_no", "region") == [(1, "north"), (1, "south"), (2, "north")]
+    assert set(rows(history, "fecha", "label", "begin_ts", "end_ts")) == {(DAY, "watched", opens, closes)}
     assert rows(spark.read.parquet(f"{tmp_path}/reports/failed_requests"), "request_id") == [(2,)]
 
 

@@ -45,7 +45,10 @@ def test_written_dates_ignore_case_but_not_the_calendar(spark):
 
 
 def test_days_and_times_are_utc(spark):
-    cases = {datetime(2024, 6, 1, 23, 59, tzinfo=UTC): date(2024, 6, 1), datetime(1969, 12, 31, 1, tzinfo=UTC): date(1969, 12, 31)}
+    cases = {
+        datetime(2024, 6, 1, 23, 59, tzinfo=UTC): date(2024, 6, 1),
+        datetime(1969, 12, 31, 1, tzinfo=UTC): date(1969, 12, 31),
+    }
     assert results(spark, "timestamp", cases, dates.utc_day("x")) == cases
     clocks = {"01:30": 86400 + 5400, "24:00": None, "12:60": None}
     stamp = dates.utc_timestamp(F.lit(date(1970, 1, 2)), F.col("x"))

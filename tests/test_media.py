@@ -38,7 +38,8 @@ def typed(text, kind):
 def is_relevant(event, relevance):
     places = "|".join(event[field] or "" for field in media.PLACE_FIELDS).lower()
     named = any(event[field] in relevance.country_codes for field in media.COUNTRY_FIELDS)
-    return event["global_event_id"] is not None and (named or any(place.lower() in places for place in relevance.places))
+    placed = any(place.lower() in places for place in relevance.places)
+    return event["global_event_id"] is not None and (named or placed)
 
 
 def first_per_id(events, *order):
@@ -68,7 +69,8 @@ def decoded(files):
             for line_no, line in enumerate(text.replace("\r\n", "\n").split("\n"), 1):
                 fields = zip(MEDIA_EVENTS.items(), line.split("\t") + [""] * len(MEDIA_EVENTS))
                 if line:
-                    events.append(origin | {"line_no": line_no} | {name: typed(raw, kind) for (name, kind), raw in fields})
+                    event = {name: typed(raw, kind) for (name, kind), raw in fields}
+                    events.append(origin | {"line_no": line_no} | event)
     return events
 
 
@@ -98,7 +100,8 @@ def test_latest_ingest(spark, data_dir, files, decoded, tmp_path):
     lines = [line.strip().split(" ") for manifest in manifests for line in manifest.split("\n")]
     announced = {fields[2] for fields in lines if len(fields) == 3 and "export" in fields[2]}
     wanted = [event for event in decoded if event["url"] in announced and is_relevant(event, presets.LATEST_NEWS)]
-    assert_events(jobs.media_latest_ingest(spark, data_dir, str(tmp_path)), first_per_id(wanted, *media.ARRIVAL).values())
+    latest = jobs.media_latest_ingest(spark, data_dir, str(tmp_path))
+    assert_events(latest, first_per_id(wanted, *media.ARRIVAL).values())
     missing = announced - {file["url"] for file in files}
     assert rows(spark.read.parquet(f"{tmp_path}/reports/missing_archives")) == sorted((url,) for url in missing)
 
@@ -122,9 +125,10 @@ def test_file_stream_across_batches_and_a_restart(spark, files, decoded, tmp_pat
     assert_events(media_file_stream(spark, inputs, str(tmp_path), files_per_batch=1), wanted.values())
 
 
-def test_refresh_equals_a_fresh_table_after_a_stop_and_when_repeated(spark, data_dir, backfilled, tmp_path, monkeypatch):
+def test_a_resumed_or_repeated_refresh_equals_a_fresh_table(spark, data_dir, backfilled, tmp_path, monkeypatch):
     conflict, news = (pq.read_table(f"{data_dir}/{table}.parquet") for table in ("conflict_events", "media_events"))
-    landed = run_statement("conflict_page_ingest", data_dir).sort_by([("page_id", "descending"), ("item_no", "descending")])
+    landed = run_statement("conflict_page_ingest", data_dir)
+    landed = landed.sort_by([("page_id", "descending"), ("item_no", "descending")])
     known = {None, *conflict["event_id_cnty"].to_pylist()}
     added = {event["event_id_cnty"]: event for event in landed.to_pylist() if event["event_id_cnty"] not in known}
     grown = {
@@ -151,7 +155,8 @@ def test_a_folder_of_damaged_and_odd_archives(spark, tmp_path):
         (tmp_path / "zips" / f"2024060100000{number}.export.CSV.zip").write_bytes(content)
     (tmp_path / "zips" / "20240601000000.mentions.CSV.zip").write_bytes(good)
     events = jobs.media_archive_decode(spark, {}, str(tmp_path), folder=str(tmp_path / "zips"))
-    assert rows(events, "line_no", "global_event_id", "event_day", "fraction_date", "actor1_code", "actor1_name", "source_url") == [
+    shown = ("line_no", "global_event_id", "event_day", "fraction_date", "actor1_code", "actor1_name", "source_url")
+    assert rows(events, *shown) == [
         (1, 12, None, None, "007", "caf\N{REPLACEMENT CHARACTER}", None),
         (3, None, None, None, "x", "x", "x"),
     ]
@@ -161,8 +166,8 @@ def test_a_folder_of_damaged_and_odd_archives(spark, tmp_path):
 
 def test_line_numbers_do_not_depend_on_the_chunk_size(spark):
     member = "".join(f"{number}\té\r\n" if number % 7 else "\n" for number in range(1, 200)).encode()
-    landed = input_table(spark, "media_files", [{"file_id": 1, "content": zipped(member)}]).select("content")
-    records = archives.tsv_records(archives.inflate(landed.selectExpr("1 AS id", "content"), 10), {"n": "int", "e": "string"})
+    landed = input_table(spark, "media_files", [{"file_id": 1, "content": zipped(member)}]).select("file_id", "content")
+    records = archives.tsv_records(archives.inflate(landed, chunk_bytes=10), {"n": "int", "e": "string"})
     assert rows(records, "line_no", "n", "e") == [(number, number, "é") for number in range(1, 200) if number % 7]
 
 

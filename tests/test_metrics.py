@@ -12,7 +12,8 @@ def counts_of(spark, matrix):
 
 def test_scores_of_a_known_matrix(spark):
     counts = counts_of(spark, [[13, 0, 0], [43, 9, 3], [0, 1, 4]])
-    assert rows(metrics.score_summary(counts))[0] == pytest.approx((73, 0.356164, 0.440134, 0.666667, 0.145667), abs=1e-6)
+    (summary,) = rows(metrics.score_summary(counts))
+    assert summary == pytest.approx((73, 0.356164, 0.440134, 0.666667, 0.145667), abs=1e-6)
     f1 = {"BAJO": 0.376812, "MEDIO": 0.276923, "ALTO": 0.666667, "macro": 0.440134, "weighted": 0.321406}
     assert dict(rows(metrics.class_report(counts), "label", "f1")) == pytest.approx(f1, abs=1e-6)
     assert ("MEDIO", "ALTO", 3, 55) in rows(metrics.confusion_matrix(counts))

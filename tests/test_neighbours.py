@@ -27,7 +27,13 @@ def table(spark, points):
 
 
 @settings(max_examples=40, deadline=None, database=None)
-@given(st.integers(0, 1000), st.integers(1, 1500), st.integers(1, 12), st.integers(1, 15), st.sampled_from(list(METRICS)))
+@given(
+    seed=st.integers(0, 1000),
+    n=st.integers(1, 40) | st.integers(1000, 5000),
+    dimensions=st.integers(1, 12),
+    k=st.integers(1, 15),
+    metric=st.sampled_from(list(METRICS)),
+)
 def test_one_task_finds_what_brute_force_finds(seed, n, dimensions, k, metric):
     points, queries = cloud(seed, n, dimensions), cloud(seed + 1, 30, dimensions)
     all_distances = brute_force.distances(queries, points, metric)

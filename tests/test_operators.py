@@ -71,7 +71,9 @@ def test_trailing_mean_leaves_out_the_day_itself(spark):
     assert [mean for _, mean in rows(means, "fecha", "x_ma7")] == [0, 1, 1.5, 2, 2.5, 3, 3.5, 4, 5, 6]
 
 
-@pytest.mark.parametrize(("n_days", "sizes"), [(366, (219, 73, 74)), (358, (214, 71, 73)), (4, (2, 0, 2)), (1, (0, 0, 1))])
+@pytest.mark.parametrize(
+    ("n_days", "sizes"), [(366, (219, 73, 74)), (358, (214, 71, 73)), (4, (2, 0, 2)), (1, (0, 0, 1))]
+)
 def test_temporal_split_sizes(spark, n_days, sizes):
     found = [split for _, split in rows(splits.temporal_split(series(spark, range(n_days))), "fecha", "split")]
     assert found == [name for name, size in zip(("train", "val", "test"), sizes) for _ in range(size)]
@@ -87,7 +89,8 @@ def test_ranks_and_running_totals_cross_slices(spark, many_slices):
     expected = df.toPandas().sort_values("id", ascending=False)
     by_kind = expected.groupby("kind")
     numbered = ranking.number_rows(df, ["kind"], [F.desc("id")])
-    assert rows(numbered, "id", "row_no", "group_size") == sorted(zip(expected.id, by_kind.cumcount() + 1, by_kind.id.transform("size")))
+    places = zip(expected.id, by_kind.cumcount() + 1, by_kind.id.transform("size"))
+    assert rows(numbered, "id", "row_no", "group_size") == sorted(places)
     totals = ranking.running_total(df, ["kind"], [F.desc("id")], "weight")
     assert rows(totals, "id", "running_total") == sorted(zip(expected.id, by_kind.weight.cumsum()))
 
@@ -102,13 +105,15 @@ def test_holdout_is_exact_spread_out_and_repeatable(spark, many_slices):
 
 def test_stratified_folds_put_the_larger_ones_first(spark):
     df = spark.range(15).selectExpr("id", "int(id >= 12) AS target")
-    assert [fold for *_, fold in rows(splits.stratified_folds(df, ["id"]))] == [0, 0, 0, 1, 1, 1, 2, 2, 3, 3, 4, 4, 0, 1, 2]
+    folds = [fold for *_, fold in rows(splits.stratified_folds(df, ["id"]))]
+    assert folds == [0, 0, 0, 1, 1, 1, 2, 2, 3, 3, 4, 4, 0, 1, 2]
 
 
 @pytest.mark.parametrize("n", [1, 302])
 def test_exact_quartiles(spark, many_slices, n):
     random = np.random.default_rng(n)
-    frame = pd.DataFrame({"smooth": random.normal(size=n), "lumpy": random.choice([np.nan, 0, 1, 9], n), "none": np.nan})
+    lumpy = random.choice([np.nan, 0, 1, 9], n)
+    frame = pd.DataFrame({"smooth": random.normal(size=n), "lumpy": lumpy, "none": np.nan})
     expected = frame.fillna(0).describe().T.assign(missing=frame.isna().sum())
     for found in profiling.describe_columns(numbers(spark, frame), list(frame)).collect():
         wanted = expected.loc[found.feature, ["count", "missing", "mean", "std", "min", "25%", "50%", "75%", "max"]]
@@ -131,9 +136,8 @@ def test_skewness_of_sparse_columns(spark):
 
 def test_correlations_use_the_rows_that_a_pair_shares(spark):
     x = np.random.default_rng(0).normal(size=200)
-    frame = pd.DataFrame(
-        {"x": x, "far": 1e9 + x.round(), "gappy": np.where(x > 0, x**2, np.nan), "step": np.sign(x) / 10, "constant": 0.1}
-    )
+    gappy = np.where(x > 0, x**2, np.nan)
+    frame = pd.DataFrame({"x": x, "far": 1e9 + x.round(), "gappy": gappy, "step": np.sign(x) / 10, "constant": 0.1})
     expected = (frame - frame.median()).corr()
     for a, b, n, r in correlation.correlation_matrix(numbers(spark, frame), list(frame)).collect():
         assert n == (frame[a].notna() & frame[b].notna()).sum()

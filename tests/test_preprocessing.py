@@ -13,6 +13,7 @@ from tests import brute_force
 from tests.helpers import land, rows, run_statement, stored_records
 
 KEY = ["area_id", "fecha"]
+POINTS = "id int, target int, point array<double>"
 
 
 def assert_interpolated(resampled, columns, k):
@@ -68,13 +69,13 @@ def test_borderline_pairs_are_exactly_the_mutual_ones(spark, data_dir):
 
 
 def test_a_class_that_cannot_grow_leaves_everything_as_it_is(spark):
-    days = small_table(spark, [(at, int(at < 2), [float(at)]) for at in range(7)], "id int, target int, point array<double>")
+    days = small_table(spark, [(at, int(at < 2), [float(at)]) for at in range(7)], POINTS)
     cleaned = resampling.smote_tomek(days, ["id"], {0: 5, 1: 2}, k=2)
     assert rows(cleaned, "id", "synthetic", "removed") == [(at, False, False) for at in range(7)]
 
 
 def test_draws_ignore_partitioning_and_cope_with_copies(spark):
-    days = small_table(spark, [(at, int(at < 5), [1.0]) for at in range(30)], "id int, target int, point array<double>")
+    days = small_table(spark, [(at, int(at < 5), [1.0]) for at in range(30)], POINTS)
     one, other = (resampling.smote(part, ["id"], {0: 25, 1: 5}, k=2) for part in (days, days.repartition(4)))
     assert rows(one) == rows(other)
     assert one.where("synthetic AND id != neighbour_id").count() == 20

@@ -29,7 +29,8 @@ def months(spark, data_dir):
 
 
 def test_regimes_are_a_settled_clustering_with_the_reported_scores(spark, data_dir, months):
-    points, labels = brute_force.standardised(*[months[list(REGIME_FEATURES)].to_numpy()] * 2), months.cluster.to_numpy()
+    profiles = months[list(REGIME_FEATURES)].to_numpy()
+    points, labels = brute_force.standardised(profiles, profiles), months.cluster.to_numpy()
     sweep = regimes.regime_k_sweep(spark, data_dir).toPandas()
     (chosen,) = sweep[sweep.chosen].itertuples()
     assert sorted(sweep.k) == [2, 3, 4, 5] and chosen.silhouette == sweep.silhouette.max()

@@ -29,14 +29,15 @@ def test_main_job_takes_a_period_and_an_output_folder(spark, tiny_dir, tmp_path,
 
 
 def test_a_plain_query_is_stored_and_can_read_a_table_elsewhere(spark, tiny_dir, tmp_path, run):
-    run("busiest_media_days", "--table", f"media_events={tiny_dir}/media_events.parquet", "--output", tmp_path, "--n-days", 2)
+    elsewhere = f"media_events={tiny_dir}/media_events.parquet"
+    run("busiest_media_days", "--table", elsewhere, "--output", tmp_path, "--n-days", 2)
     assert rows(spark.read.parquet(f"{tmp_path}/busiest_media_days"), "rank") == [(1,), (2,)]
 
 
-@pytest.mark.parametrize("option", [("--period", "2024-02-01"), ("--period", "2024-02-02..2024-02-01"), ("--table", "x=y")])
+@pytest.mark.parametrize("option", ["--period=2024-02-01", "--period=2024-02-02..2024-02-01", "--table=x=y"])
 def test_bad_options_are_refused(run, option):
     with pytest.raises(SystemExit):
-        run("daily_risk_table", *option)
+        run("daily_risk_table", option)
 
 
 def test_intermediate_data_goes_to_the_named_folder(spark):

@@ -37,7 +37,8 @@ def ensemble(spark, trained):
 def test_tuned_models_beat_the_majority_guess(shock, trained, model, lead):
     scored = trained[1][model]
     assert len(scored) == shock.later.count()
-    assert brute_force.lead_over_majority(brute_force.frame(shock.train.rows).target, scored.target, scored.predicted) > lead
+    train = brute_force.frame(shock.train.rows)
+    assert brute_force.lead_over_majority(train.target, scored.target, scored.predicted) > lead
 
 
 def test_forest_probabilities_and_importances(spark, trained, ensemble):
@@ -93,9 +94,9 @@ def test_backtest_refits_within_each_fold(base, shock):
     dates = sorted(set(days.fecha))
     train, test = days[days.fecha < dates[-120]], days[days.fecha.isin(dates[-120:-60])]
     x, asked = (part[list(MODEL_FEATURES)].to_numpy() for part in (train, test))
+    x, asked = brute_force.minmax_scaled(x, x), brute_force.minmax_scaled(x, asked)
     for name in ("gaussian_nb", "complement_nb"):
-        score = getattr(brute_force, name)
-        predicted = score(brute_force.minmax_scaled(x, x), train.target, brute_force.minmax_scaled(x, asked)).argmax(axis=1)
+        predicted = getattr(brute_force, name)(x, train.target, asked).argmax(axis=1)
         expected = [len(train), len(test), (test.target == 2).sum(), brute_force.macro_f1(test.target, predicted)]
         assert scores.loc[(name, 1), ["n_train", "n_test", "n_alto", "f1_macro"]].tolist() == pytest.approx(expected)
 

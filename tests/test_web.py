@@ -10,13 +10,16 @@ from riskfusion.plans.ingest import web as jobs
 from riskfusion.sources import web
 from tests.helpers import input_table, land, rows, stored_records
 
-DECOYS = '<script>"<article><h2>ship</h2></article>"</script><!-- <table class="wikitable"><tr><td><a href="/ukmto/x"> -->'
+DECOYS = (
+    '<script>"<article><h2>ship</h2></article>"</script>'
+    '<!-- <table class="wikitable"><tr><td><a href="/ukmto/x"> -->'
+)
 BREAKS = set("br p div h1 h2 h3 h4 h5 h6 ul ol li table caption tr nav article section header footer".split())
 
 
 def records(*documents):
     url = "https://notices.example/ukmto/list/1"
-    return [{"page_id": number, "url": url, "site": f"s{number}", "html": html} for number, html in enumerate(documents)]
+    return [{"page_id": at, "url": url, "site": f"s{at}", "html": html} for at, html in enumerate(documents)]
 
 
 class Reader(HTMLParser):
