@@ -10,7 +10,7 @@ from riskfusion.ml.forest import Forest
 from riskfusion.ml.knn import KnnClassifier
 from riskfusion.ml.preprocessing import Projection, Scaler
 from riskfusion.session import small_table
-from riskfusion.storage import is_committed
+from riskfusion.storage import WRITE_OPTIONS, is_committed
 
 _CLASSIFIERS = {kind.__name__: kind for kind in (AdditiveClassifier, KnnClassifier, Forest)}
 
@@ -54,7 +54,7 @@ class RiskModel:
             **asdict(self.encoder),
         }
         document = small_table(spark, [(json.dumps(description),)], "value string")
-        document.write.mode("overwrite").text(f"{folder}/description")
+        document.write.options(**WRITE_OPTIONS).mode("overwrite").text(f"{folder}/description")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":

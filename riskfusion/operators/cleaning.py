@@ -17,7 +17,7 @@ _FROM_TEXT = {
     "double": f"try_cast({_NUMERAL} AS double)",
     "int": _INTEGER,
     "bigint": _INTEGER,
-    "boolean": "CASE lower({0}) WHEN 'true' THEN true WHEN 'false' THEN false END",
+    "boolean": r"CASE WHEN {0} RLIKE r'(?i)^(true|false)\z' THEN boolean({0}) END",
     "date": r"CASE WHEN {0} RLIKE r'^(?!0000)\d\d\d\d-\d\d-\d\d\z' THEN try_cast({0} AS date) END",
     "array<int>": f"transform(from_json({{0}}, 'array<string>'), item -> {_INTEGER.format('item', 'int')})",
 }

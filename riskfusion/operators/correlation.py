@@ -12,54 +12,62 @@ from riskfusion.operators.ranking import top_rows
 
 COLLINEAR_ABOVE = 0.94
 
-_SUMS = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
-_EXTREMES = {"min_a": "min", "max_a": "max", "min_b": "min", "max_b": "max"}
+_PARTIALS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products", "min_a", "max_a", "min_b", "max_b")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns: the number ``n`` of rows that have both, and ``r`` over those rows.
 
     ``r`` is null if either column is constant there. A task reduces its rows to a few matrix products, which is far
-    cheaper than one aggregate function per pair.
+    cheaper than one aggregate function per pair, and passes on one row of centred sums for each pair.
     """
-    values = df.selectExpr(*(f"double({column})" for column in columns))
-    # Sums of squares lose their precision far from zero, so values are measured from one of the rows.
-    origin = np.nan_to_num(np.array(values.first() or [0] * len(columns), dtype=float))
-
-    def pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _pair_sums(np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]).T - origin)
-
-    schema = ", ".join(["a int", "b int", *(f"{name} double" for name in (*_SUMS, *_EXTREMES))])
-    merges = dict.fromkeys(_SUMS, "sum") | _EXTREMES
-    pairs = values.mapInArrow(pair_sums, schema).groupBy("a", "b")
-    return pairs.agg(*(F.expr(f"{merge}({name}) AS {name}") for name, merge in merges.items())).select(
-        decode_label("a", columns).alias("feature_a"),
-        decode_label("b", columns).alias("feature_b"),
-        F.expr("bigint(n) AS n"),
-        F.expr(
-            """CASE WHEN min_a < max_a AND min_b < max_b THEN
-                   try_divide(sum_ab - sum_a * sum_b / n,
-                              sqrt((sum_aa - sum_a * sum_a / n) * (sum_bb - sum_b * sum_b / n)))
-               END AS r"""
-        ),
+
+    def grand_mean(side: str) -> str:
+        return f"try_divide(sum(n * mean_{side}) OVER (PARTITION BY a, b), sum(n) OVER (PARTITION BY a, b))"
+
+    schema = ", ".join(["a int", "b int", *(f"{name} double" for name in _PARTIALS)])
+    return (
+        df.selectExpr(*(f"double({column}) AS {column}" for column in columns))
+        .mapInArrow(_task_partials, schema)
+        .selectExpr("*", *(f"mean_{side} - {grand_mean(side)} AS off_{side}" for side in "ab"))
+        .groupBy("a", "b")
+        .agg(
+            F.expr("bigint(sum(n)) AS n"),
+            F.expr(
+                """CASE WHEN min(min_a) < max(max_a) AND min(min_b) < max(max_b) THEN
+                       try_divide(sum(products + n * (off_a * off_b)),
+                                  sqrt(sum(squares_a + n * (off_a * off_a)) * sum(squares_b + n * (off_b * off_b))))
+                   END AS r"""
+            ),
+        )
+        .select(decode_label("a", columns).alias("feature_a"), decode_label("b", columns).alias("feature_b"), "n", "r")
     )
 
 
-def _pair_sums(values: np.ndarray) -> pa.RecordBatch:
-    """Entry ``[a, b]`` of each matrix covers the rows in which neither column is NaN."""
-    present = ~np.isnan(values)
-    ones, filled = present.astype(float), np.where(present, values, 0.0)
-    sums, squares, products = filled.T @ ones, (filled * filled).T @ ones, filled.T @ filled
-    np.fill_diagonal(products, squares.diagonal())
-    low, high = np.empty_like(sums), np.empty_like(sums)
-    complete = present.all(axis=0)
-    for partners, rows in [(complete, values), *(([b], values[present[:, b]]) for b in np.flatnonzero(~complete))]:
-        low[:, partners] = np.fmin.reduce(rows, initial=np.inf)[:, None]
-        high[:, partners] = np.fmax.reduce(rows, initial=-np.inf)[:, None]
-    a, b = np.indices(sums.shape, dtype=np.int32)
-    matrices = (a, b, ones.T @ ones, sums, sums.T, squares, squares.T, products, low, high, low.T, high.T)
-    return pa.record_batch([matrix.ravel() for matrix in matrices], names=["a", "b", *_SUMS, *_EXTREMES])
+def _task_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entry ``[a, b]`` of each matrix describes column a over the rows in which neither a nor b is missing."""
+    origin, totals, low, high = None, 0.0, np.inf, -np.inf
+    for batch in filter(len, batches):
+        values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        # Sums of squares lose their precision far from zero, so values are measured from within their own range.
+        origin = np.nan_to_num(np.fmin.reduce(values)) if origin is None else origin
+        ones, filled = (~np.isnan(values)).astype(float), np.nan_to_num(values - origin)
+        totals += np.array([ones.T @ ones, filled.T @ ones, (filled**2).T @ ones, filled.T @ filled])
+        low, high = np.minimum(low, _pair_minima(values)), np.maximum(high, -_pair_minima(-values))
+    if origin is not None:
+        n, sums, squares, products = totals
+        means = sums / n.clip(1) + origin[:, None]
+        squares, products = squares - sums**2 / n.clip(1), products - sums * sums.T / n.clip(1)
+        np.fill_diagonal(products, squares.diagonal())
+        matrices = (*np.indices(n.shape, np.int32), n, means, means.T, squares, squares.T, products)
+        flat = [matrix.ravel() for matrix in (*matrices, low, high, low.T, high.T)]
+        yield pa.record_batch(flat, names=["a", "b", *_PARTIALS])
+
+
+def _pair_minima(values: np.ndarray) -> np.ndarray:
+    overall = np.fmin.reduce(values, initial=np.inf)
+    shared = (overall if rows.all() else np.fmin.reduce(values[rows], initial=np.inf) for rows in ~np.isnan(values.T))
+    return np.column_stack(list(shared))
 
 
 def target_correlation(matrix: DataFrame, target: str, n_features: int) -> DataFrame:

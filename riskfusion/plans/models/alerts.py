@@ -33,6 +33,11 @@ def consensus_alerts(
     return _explained(ensemble, data.rows, history).select(*AREA_DAY, "split", *VERDICT_COLUMNS, *ALERT_COLUMNS)
 
 
+def score_features(rows: DataFrame, model_dir: str) -> DataFrame:
+    """Add both saved models' levels and their verdict to any table that has the shock features, labelled or not."""
+    return Ensemble.load(rows.sparkSession, model_dir).score(rows)
+
+
 def feeds_to_alerts(
     spark: SparkSession,
     inputs: Inputs,

@@ -70,12 +70,14 @@ def _with_chunks(batch: pa.RecordBatch, rows: list[int], chunks: list[dict]) ->
 def tsv_records(chunks: DataFrame, schema: Schema) -> DataFrame:
     """One typed row per non-empty inflated line, with its ``line_no``.
 
-    Fields are named by position in ``schema``; extra ones are cut, and missing or empty ones are null.
+    Fields are named by position in ``schema``; extra ones are cut, and missing or empty ones are null. ``chunks``
+    is read twice: first chunks stay where they are, and the further ones of large archives are dealt out over tasks.
     """
+    dealt = chunks.where("first_line = 1").unionByName(chunks.where("first_line > 1").hint("rebalance"))
     carried = [name for name in chunks.columns if name not in _CHUNK.names]
     values = (f"nullif(get(fields, {position}), '') AS {name}" for position, name in enumerate(schema))
     records = (
-        chunks.select(*carried, "first_line", F.posexplode(F.split("text", LINE_END)).alias("offset", "line"))
+        dealt.select(*carried, "first_line", F.posexplode(F.split("text", LINE_END)).alias("offset", "line"))
         .where("line != ''")
         # The generator keeps later filters from being pushed below the split, where each would repeat it.
         .withColumn("fields", F.explode(F.array(F.split("line", "\t"))))

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from xml.etree.ElementTree import Element, SubElement
 
 # What follows a tag's name, up to its end. A quoted value may hold ">". Python and Spark read it alike.
@@ -38,46 +39,61 @@ _ENDS = {
 
 
 def parse_page(markup: str) -> Element:
-    """The element tree of markup that has no comments or scripts left. Names are lower case and entities decoded."""
-    path = [Element("page")]
-    pieces = _TAG.split(markup)
+    """The element tree of markup that has no comments or scripts left. Names are lower case and entities decoded.
+
+    Each piece of text is a node of its own, so that pieces which any tag parts stay apart.
+    """
+    tree, pieces = _Tree(), _TAG.split(markup)
     for slash, name, rest, text in zip(pieces[1::4], pieces[2::4], pieces[3::4], pieces[4::4]):
-        tag = name.lower()
-        if not slash:
-            _start(path, tag, rest)
-        elif tag in _TABLE_PARTS or tag == "table":
-            _close(path, {tag}, {"table", tag})
-        elif tag not in ("body", "html"):
-            ends = _HEADINGS if tag in _HEADINGS else {tag}
-            _close(path, ends, _SCOPE | ends)
+        if slash:
+            tree.end(name.lower())
+        else:
+            tree.start(name.lower(), _attributes(rest) if rest else {})
         if text:
-            _append_text(path[-1], html.unescape(text))
-    return path[0]
+            SubElement(tree.path[-1], "#text").text = html.unescape(text)
+    return tree.path[0]
+
 
+def _attributes(rest: str) -> dict[str, str]:
+    """Of two attributes with one name, the first counts."""
+    return {
+        name.lower(): _ATTRIBUTE_ENTITY.sub(lambda entity: html.unescape(entity[0]), "".join(value))
+        for name, *value in reversed(_ATTRIBUTE.findall(rest))
+    }
 
-def _start(path: list[Element], tag: str, rest: str) -> None:
-    if tag in _TABLE_PARTS and not any(element.tag == "table" for element in reversed(path)):
-        return
-    if tag in _ENDS:
-        _close(path, *_ENDS[tag])
-    if tag in CELLS and (path[-1].tag == "table" or path[-1].tag in ROW_GROUPS):
-        path.append(SubElement(path[-1], "tr"))
-    element = SubElement(path[-1], tag)
-    for name, *value in reversed(_ATTRIBUTE.findall(rest)):
-        element.set(name.lower(), _ATTRIBUTE_ENTITY.sub(lambda entity: html.unescape(entity[0]), "".join(value)))
-    if tag not in _VOID:
-        path.append(element)
 
+class _Tree:
+    """A tree under construction; ``path`` leads from its root to the innermost open element."""
 
-def _close(path: list[Element], ends: set[str], shields: set[str]) -> None:
-    for depth in range(len(path) - 1, 0, -1):
-        tag = path[depth].tag
-        if tag in ends:
-            del path[depth:]
-        if tag in shields:
+    def __init__(self) -> None:
+        self.path = [Element("page")]
+        self._open = Counter()
+
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        if tag in _TABLE_PARTS and not self._open["table"]:
             return
+        if tag in _ENDS:
+            self._close(*_ENDS[tag])
+        if tag in CELLS and (self.path[-1].tag == "table" or self.path[-1].tag in ROW_GROUPS):
+            self.start("tr", {})
+        element = SubElement(self.path[-1], tag, attributes)
+        if tag not in _VOID:
+            self.path.append(element)
+            self._open[tag] += 1
 
+    def end(self, tag: str) -> None:
+        if tag in _TABLE_PARTS or tag == "table":
+            self._close({tag}, {"table", tag})
+        elif tag not in ("body", "html"):
+            ends = _HEADINGS if tag in _HEADINGS else {tag}
+            self._close(ends, _SCOPE | ends)
 
-def _append_text(parent: Element, text: str) -> None:
-    """Give each piece of text a node of its own, so that pieces parted by any tag stay apart."""
-    SubElement(parent, "#text").text = text
+    def _close(self, ends: set[str], shields: set[str]) -> None:
+        if not any(map(self._open.get, ends)):
+            return
+        for depth in range(len(self.path) - 1, 0, -1):
+            tag = self.path[depth].tag
+            while tag in ends and len(self.path) > depth:
+                self._open[self.path.pop().tag] -= 1
+            if tag in shields or not any(map(self._open.get, ends)):
+                return

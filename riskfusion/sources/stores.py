@@ -48,7 +48,7 @@ class EventStore:
         """Start the store with ``rows`` as they are, unless an earlier run has done so."""
         folder = f"{self.path}/generation={SEED_GENERATION}"
         if not is_committed(self.spark, folder):
-            self._dated(rows).sortWithinPartitions("month", "day").write.parquet(folder, "overwrite", "month")
+            write_table(self._by_month(rows), folder, ["month"])
 
     def append_new(
         self, rows: DataFrame, order: Sequence[str], generation: int = 1, among: DataFrame | None = None
@@ -57,20 +57,21 @@ class EventStore:
 
         ``among`` is the part of the store in which those keys could be; by default, all of it.
         """
-        with cached(dedupe_first(rows.dropna(subset=self.key), [self.key], order)) as batch:
-            n_keys, lowest, highest = batch.select(F.count("*"), F.min(self.key), F.max(self.key)).first()
+        with cached(rows):
+            n_keys, lowest, highest = rows.select(F.count(self.key), F.min(self.key), F.max(self.key)).first()
             if not n_keys:
                 return
             known = (self.read() if among is None else among).where(F.col(self.key).between(lowest, highest))
             if n_keys <= BROADCAST_KEYS:
-                known = known.join(F.broadcast(batch.select(self.key)), self.key, "left_semi")
-            unseen = self._dated(batch.join(known.select(self.key).distinct(), self.key, "left_anti"))
-            # Rebalancing gathers a month's rows into few files, and splits a month that is too large for one task.
-            by_month = unseen.hint("rebalance", "month").sortWithinPartitions("month", "day")
-            by_month.write.parquet(f"{self.path}/generation={generation}", "append", "month")
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self.day.alias("day")).withColumn("month", F.trunc("day", "month"))
+                known = known.join(F.broadcast(rows.select(self.key).dropna()), self.key, "left_semi")
+            first = dedupe_first(rows.dropna(subset=self.key), [self.key], order)
+            unseen = first.join(known.select(self.key).distinct(), self.key, "left_anti")
+            self._by_month(unseen).write.parquet(f"{self.path}/generation={generation}", "append", "month")
+
+    def _by_month(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a month's rows into few files, and splits a month that is too large for one task."""
+        dated = rows.select(*self.schema.names, self.day.alias("day")).withColumn("month", F.trunc("day", "month"))
+        return dated.hint("rebalance", "month").sortWithinPartitions("month", "day")
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,9 @@ from riskfusion.session import map_concurrently
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 REPORT_PREVIEW_ROWS = 40
 
+# Whatever the session's defaults: an overwrite replaces all partitions, and a finished write leaves its marker.
+WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 log = logging.getLogger(__name__)
 _folder_lock = threading.Lock()
 
@@ -70,7 +73,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table and return it as stored, so that later steps do not compute it again."""
-    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    df.write.options(**WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

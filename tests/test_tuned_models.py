@@ -61,6 +61,11 @@ def test_alerts_from_the_saved_models_repeat_their_predictions(spark, data_dir,
     assert len(found.merge(run_statement("alert_reasons", data_dir).to_pandas())) == len(found)
 
 
+def test_saved_models_score_a_table_of_features_alone(shock, trained):
+    levels = alerts.score_features(shock.later.select(*SHOCK_FEATURES), f"{trained[0]}/models").toPandas().forest_level
+    assert sorted(levels.map(LEVELS.index)) == sorted(trained[1]["forest_level"].predicted)
+
+
 def test_the_forest_ignores_how_rows_are_divided(spark):
     points = spark.range(5000).selectExpr("id", "int(id % 7 % 3) AS target", "array(double(id % 7), sin(id)) AS point")
     one, other = (Forest.fit(part, ["id"], 5000, FEW_TREES) for part in (points, points.repartition(5)))

@@ -1,13 +1,18 @@
-"""HTML scraping, on made-up pages and against the standard library's tokenizer on the saved ones."""
+"""HTML scraping, on made-up pages and against plain readings of the saved ones."""
 
+import re
 from datetime import date
+from html import unescape
 from html.parser import HTMLParser
+from itertools import count, takewhile
 from urllib.parse import urljoin
 
 import pytest
 
 from riskfusion.plans.ingest import web as jobs
+from riskfusion.presets import HEADLINE_KEYWORDS
 from riskfusion.sources import web
+from riskfusion.sources.markup import parse_page
 from tests.helpers import input_table, land, rows, stored_records
 
 DECOYS = (
@@ -22,6 +27,11 @@ def records(*documents):
     return [{"page_id": at, "url": url, "site": f"s{at}", "html": html} for at, html in enumerate(documents)]
 
 
+def shown_markup(data_dir):
+    for page in stored_records(data_dir, "web_pages"):
+        yield page, re.sub(r"(?s)<!--.*?-->|<script>.*?</script>", "", page["html"] or "")
+
+
 class Reader(HTMLParser):
     """Gathers visible lines and row links in one go, for pages whose tables and rows do not nest."""
 
@@ -73,6 +83,44 @@ def test_links_of_the_saved_pages(spark, data_dir, read_pages):
     assert rows(jobs.advisory_links(spark, data_dir)) == sorted((link,) for link in links if "ukmto" in link.lower())
 
 
+def test_table_cells_of_the_saved_pages(spark, data_dir):
+    expected = []
+    for page, markup in shown_markup(data_dir):
+        tables = re.findall(r"(?is)<table[^>]*wikitable['\"]>(.*?)</table>", markup)
+        for number, table in enumerate(tables):
+            lines, grid = table.split("<tr>")[1:], {}
+            for row_no, line in enumerate(lines):
+                for direction, span, text in re.findall(r'(?s)<t[dh](?: (\w+)span="(\d+)")?>(.*?)(?=<t[dh]|$)', line):
+                    free = next(col_no for col_no in count() if (row_no, col_no) not in grid)
+                    for step in range(int(span or 1)):
+                        position = (row_no + step, free) if direction == "row" else (row_no, free + step)
+                        grid.setdefault(position, " ".join(unescape(re.sub("<[^>]*>", "", text)).split()) or None)
+            top = len(list(takewhile(lambda line: "<td" not in line, lines)))
+            expected += [
+                (page["page_id"], number, row_no - top, col_no, grid.get((top - 1, col_no)), text, page["site"])
+                for (row_no, col_no), text in grid.items()
+                if top <= row_no < len(lines)
+            ]
+    assert rows(jobs.web_table_scrape(spark, data_dir)) == sorted(expected)
+
+
+def test_articles_of_the_saved_pages(spark, data_dir):
+    expected = []
+    for page, markup in shown_markup(data_dir):
+        for number, article in enumerate(re.findall(r"(?s)<article.*?</article>", markup)):
+            heading = re.search(r"(?is)<h2>(.*?)</h2>", article) or re.search(r"(?is)<h3>(.*?)</h3>", article)
+            title = "".join(unescape(piece).strip() for piece in re.split("<[^>]*>", heading[1] if heading else ""))
+            link, day = re.search(r"href=['\"](.*?)['\"]", article), re.search(r'datetime="([-\d]{10})', article)
+            if any(keyword in title.lower() for keyword in HEADLINE_KEYWORDS):
+                found = (day and date.fromisoformat(day[1]), title, link and unescape(link[1]))
+                expected.append((page["page_id"], number, *found, page["site"]))
+    assert rows(jobs.news_article_scrape(spark, data_dir)) == sorted(expected)
+
+
+def test_deep_nesting_is_read_in_linear_time():
+    assert len(list(parse_page("<div><b>x" * 50_000).itertext())) == 50_000
+
+
 def test_body_text_of_odd_pages(spark):
     cases = {
         f"<title>t</title>{DECOYS}a\n b<BR>c<td>d</td><b>e</b>&#10;f": "a b\nc de f",
