@@ -1,4 +1,4 @@
-"""Strict parsing of JSON payloads."""
+"""Parsing of payloads: strictly, and once per row."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false"}
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The same value, as a one-row generator. Later filters cannot be pushed below it, where each would repeat it."""
+    return F.explode(F.array(costly))
+
+
 def json_object(text: Column | str, fields: str) -> Column:
     """The struct of ``fields`` in a JSON object; null unless the whole text is one well-formed object.
 

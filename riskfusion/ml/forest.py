@@ -14,6 +14,8 @@ from riskfusion.presets import CLASSES, SEED
 
 # Every task also builds and ships statistics for all open tree nodes, which costs about as much as this many rows.
 TASK_OVERHEAD_ROWS = 2000
+# MLlib caches two numbers per row and tree, which bounds what one task can take on.
+MAX_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class Forest:
         MLlib's bootstrap depends on how rows are partitioned and ordered, so both are fixed by the rows alone: the
         same rows give the same forest on any cluster. Sorting also sends similar rows down the trees together.
         """
-        n_tasks = math.ceil(math.sqrt(n_rows / TASK_OVERHEAD_ROWS))
+        n_tasks = math.ceil(max(math.sqrt(n_rows / TASK_OVERHEAD_ROWS), n_rows / MAX_TASK_ROWS))
         all_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
         instances = (
             points.repartition(n_tasks, *key)

@@ -42,13 +42,13 @@ def _replace_columns(df: DataFrame, expressions: dict[str, str]) -> DataFrame:
     return df.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
-def dedupe_first(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in ``order``.
+def dedupe_first(df: DataFrame, key: Sequence[str], order: Sequence[Column | str], keep: int = 1) -> DataFrame:
+    """The first row of each key in ``order``, or the first ``keep`` rows.
 
-    Spark applies the rank limit on both sides of the shuffle, so a key with very many rows sends only one per task.
+    Spark applies the limit on both sides of the shuffle, so a key with very many rows sends only those few per task.
     """
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return df.withColumn("_position", position).where("_position = 1").drop("_position")
+    return df.withColumn("_position", position).where(f"_position <= {keep}").drop("_position")
 
 
 def union_sources(frames: Iterable[DataFrame]) -> DataFrame:

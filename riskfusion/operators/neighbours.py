@@ -8,15 +8,17 @@ within that bound. Crowded cells are split on both sides, so no task holds more
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskfusion.operators.blocks import as_matrix
+from riskfusion.operators.cleaning import dedupe_first
 from riskfusion.operators.search import METRICS, KdTree, Metric, PointSet, reach_of
 from riskfusion.session import spread
 from riskfusion.storage import checkpoint
@@ -115,17 +117,13 @@ def _search_by_cell(
     radius = F.coalesce(F.get("neighbours", search.k - 1)["distance"], F.lit(math.inf))
     routed = checkpoint(at_home.withColumns({"_radius": radius, "_others": cells.others_within(radius)}))
     away = cells.search(routed.select("_query", "point", "_radius", F.explode("_others").alias("_cell")))
-    rivals = _first(away.select("_query", F.explode("neighbours").alias("rival")), "_query", ["rival"], search.k)
+    found = away.select("_query", F.explode("neighbours").alias("rival"))
+    rivals = dedupe_first(found, ["_query"], ["rival"], search.k)
     merged = routed.join(rivals.groupBy("_query").agg(F.collect_list("rival").alias("_rivals")), "_query", "left")
     nearest = F.slice(F.sort_array(F.concat("neighbours", "_rivals")), 1, search.k)
     return merged.select(*queries.columns, F.coalesce(nearest, "neighbours").alias("neighbours"))
 
 
-def _first(df: DataFrame, key: str, order: list[str], k: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return df.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
-
-
 class _Cells:
     """The points, divided into cells that each fit one task.
 
@@ -141,9 +139,9 @@ class _Cells:
         self._tree = KdTree(as_matrix(sample["point"]), SAMPLE_PER_LEAF)
 
         # No cut can part the copies of a point, but only the first k of them can be anyone's neighbours.
-        needed = _first(points, "point", points.drop("point").columns, search.k)
+        needed = dedupe_first(points, ["point"], points.drop("point").columns, search.k)
         in_leaves = checkpoint(needed.withColumn("_cell", self.home_of("point")))
-        share = F.pmod(lot, _parts_per_cell(in_leaves, limits.task_points)[0]).cast("int")
+        share = F.pmod(lot, _by_cell(_parts_per_cell(in_leaves, limits.task_points))).cast("int")
         self._points = in_leaves.withColumn("_cell", F.col("_cell") + share * len(self._tree.rows))
 
         extent = Summarizer.metrics("min", "max").summary(array_to_vector("point")).alias("extent")
@@ -176,22 +174,28 @@ class _Cells:
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Add to each query its ``neighbours`` in its ``_cell``. A popular cell is searched by several tasks."""
-        search, task = self._search, ("_cell", "_batch")
-        n_batches, n_tasks = _parts_per_cell(queries, self._limits.task_queries)
-        asking = queries.withColumn("_batch", F.pmod(F.xxhash64("_query"), n_batches).cast("int"))
-        held = self._points.withColumn("_batch", F.explode(F.sequence(F.lit(0), n_batches - 1)))
+        search, parts = self._search, _parts_per_cell(queries, self._limits.task_queries)
+        n_tasks, first_task = _by_cell(parts), _by_cell(dict(zip(parts, accumulate(parts.values(), initial=0))))
+        asking = queries.withColumn("_task", first_task + F.pmod(F.hash("_query"), n_tasks))
+        held = self._points.withColumn("_task", F.explode(F.sequence(first_task, first_task + n_tasks - 1)))
+
+        def by_task(side: DataFrame) -> GroupedData:
+            # Both sides may stem from one table; naming their columns afresh keeps Spark from mixing them up.
+            return side.toDF(*side.columns).repartitionById(sum(parts.values()) or 1, "_task").groupBy("_task")
 
         def meet(asked: pa.Table, points: pa.Table) -> pa.Table:
-            batches = asked.drop_columns("_batch").combine_chunks().to_batches()
-            return pa.Table.from_batches(search.answer(points.drop_columns(task), batches))
+            batches = asked.drop_columns("_task").to_batches()
+            return pa.Table.from_batches(search.answer(points.drop_columns(["_cell", "_task"]), batches))
+
+        return by_task(asking).cogroup(by_task(held)).applyInArrow(meet, search.schema_after(queries))
+
 
-        # Both sides may stem from one table; naming their columns afresh keeps Spark from mixing them up.
-        sides = [side.toDF(*side.columns).repartition(max(n_tasks, 1), *task).groupBy(*task) for side in (asking, held)]
-        return sides[0].cogroup(sides[1]).applyInArrow(meet, search.schema_after(queries))
+def _parts_per_cell(rows: DataFrame, rows_per_part: int) -> dict[int, int]:
+    """Into how many parts the rows of each ``_cell`` must be dealt."""
+    return {cell: math.ceil(n / rows_per_part) for cell, n in rows.groupBy("_cell").count().collect()}
 
 
-def _parts_per_cell(rows: DataFrame, rows_per_part: int) -> tuple[Column, int]:
-    """How many parts a row's ``_cell`` needs (null for a cell without rows), and how many all cells need."""
-    parts = {cell: math.ceil(n / rows_per_part) for cell, n in rows.groupBy("_cell").count().collect()}
-    by_number = ", ".join(str(parts.get(cell, "NULL")) for cell in range(max(parts, default=0) + 1))
-    return F.get(F.expr(f"CAST(array({by_number}) AS array<int>)"), "_cell"), sum(parts.values())
+def _by_cell(values: dict[int, int]) -> Column:
+    """The value for a row's ``_cell``; null for a cell that has none."""
+    listed = ", ".join(str(values.get(cell, "NULL")) for cell in range(max(values, default=0) + 1))
+    return F.get(F.expr(f"CAST(array({listed}) AS array<int>)"), "_cell")

@@ -84,10 +84,11 @@ def daily_risk_refresh(
         daily = table.replace(first.withColumn("generation", F.lit(SEED_GENERATION)))
     generation = daily.select("generation").first()[0] + 1
 
+    kept = JobOutput(spark, output.path("refresh_stores"))
     stores = run_concurrently(
         spark,
-        lambda: _grow_conflict_store(feeds, output, period, generation),
-        lambda: backfill_store(inputs, output, backfill_period, generation=generation),
+        lambda: _grow_conflict_store(feeds, kept, period, generation),
+        lambda: backfill_store(inputs, kept, backfill_period, generation=generation),
     )
     recounts = []
     for store, rollup in zip(stores, (rollups.conflict_daily, rollups.media_daily)):

@@ -9,7 +9,7 @@ from riskfusion.schemas import CONFLICT_EVENTS
 from riskfusion.session import run_concurrently
 from riskfusion.sources import conflict, files
 from riskfusion.sources.tables import Inputs, read_table
-from riskfusion.storage import JobOutput, cached
+from riskfusion.storage import JobOutput
 
 
 def conflict_page_ingest(
@@ -21,15 +21,16 @@ def conflict_page_ingest(
     """
     output = JobOutput(spark, output_dir)
     pages = read_table(spark, inputs, "conflict_pages")
-    with cached(conflict.flatten_pages(pages)) as events:
+
+    def write_tables() -> DataFrame:
+        events = conflict.regional_events(conflict.flatten_pages(pages), period)
         in_focus = F.coalesce(within_box(FOCUS_BOX), F.lit(False))
-        kept = conflict.regional_events(events, period).withColumn("in_focus", in_focus)
-        regional = output.table("conflict_region", kept)
-        run_concurrently(
-            spark,
-            lambda: output.table("conflict_focus", regional.where("in_focus")),
-            lambda: output.report(failed_pages=conflict.failed_pages(pages), undated=conflict.undated_events(events)),
-        )
+        stored = output.table("conflict_region", events.withColumn("in_focus", in_focus))
+        output.table("conflict_focus", stored.where("in_focus"))
+        return stored
+
+    problems = conflict.page_problems(pages)
+    regional, _ = run_concurrently(spark, write_tables, lambda: output.report(conflict_page_problems=problems))
     return regional
 
 

@@ -45,7 +45,7 @@ def select_knn(data: Dataset, output: JobOutput) -> DataFrame:
     return results
 
 
-def approximate_neighbours(spark: SparkSession, inputs: Inputs, k: int = 7, slack: float = 2.0) -> DataFrame:
+def approximate_neighbours(spark: SparkSession, inputs: Inputs, k: int = 7, slack: float = 1.5) -> DataFrame:
     """Find similar training days for every later day in the principal components, trading some recall for speed.
 
     Distances are true ones, and no neighbour is more than ``slack`` times as far as the exact one of its rank.

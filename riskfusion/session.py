@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from operator import call
 from typing import TypeVar
 
 import pyarrow as pa
@@ -47,16 +49,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of independent items side by side, and return the results in the items' order."""
-
-    def run(item: Item) -> Result:
-        SparkSession._get_j_spark_session_class(spark._jvm).setActiveSession(spark._jsparkSession)
-        return work(item)
-
+    steps = [inheritable_thread_target(spark)(partial(work, item)) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
-        return [future.result() for future in futures]
+        return list(pool.map(call, steps))
 
 
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps side by side, and return their results in order."""
-    return map_concurrently(spark, lambda step: step(), steps)
+    return map_concurrently(spark, call, steps)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfusion.functions.dates import parse_date
+from riskfusion.functions.payloads import evaluated_once
 from riskfusion.functions.text import classify_by_keyword, clean_text, first_match, location_hint, strip, text_lines
 from riskfusion.operators.cleaning import dedupe_first
 from riskfusion.presets import ADVISORY_TYPES, DEFAULT_ADVISORY_TYPE, ENGLISH_MONTHS
@@ -34,13 +35,13 @@ SHORT_LINE_LENGTH = 30
 
 def extract_archive_rows(pages: DataFrame) -> DataFrame:
     """One advisory per archive row, updates and repeats included. ``mes`` is the page's month tab."""
-    line = F.col("line")
+    # One pass of the pattern parts the four fields with line feeds, which no line can hold.
+    parts = F.split(F.regexp_replace(strip("line"), ARCHIVE_ROW, "$1\n$2\n$3\n$4"), "\n")
     rows = (
         spread(pages.where(F.col("body").contains("INCIDENT")))
         .select("doc_id", "mes", F.posexplode(F.split("body", "\n")).alias("position", "line"))
-        .where(line.contains("INCIDENT"))
-        # One pass of the pattern marks all four parts with line feeds, which no line can hold.
-        .withColumn("parts", F.split(F.regexp_replace(strip(line), ARCHIVE_ROW, "$1\n$2\n$3\n$4"), "\n"))
+        .where(F.col("line").contains("INCIDENT"))
+        .withColumn("parts", evaluated_once(parts))
         .where("size(parts) = 4")
     )
     identifier, day, clock, name = (F.get("parts", position) for position in range(4))

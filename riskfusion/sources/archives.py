@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskfusion.functions.payloads import evaluated_once
 from riskfusion.functions.text import LINE_END
 from riskfusion.operators.cleaning import coerce_types
 from riskfusion.schemas import Schema
@@ -79,8 +80,7 @@ def tsv_records(chunks: DataFrame, schema: Schema) -> DataFrame:
     records = (
         dealt.select(*carried, "first_line", F.posexplode(F.split("text", LINE_END)).alias("offset", "line"))
         .where("line != ''")
-        # The generator keeps later filters from being pushed below the split, where each would repeat it.
-        .withColumn("fields", F.explode(F.array(F.split("line", "\t"))))
+        .withColumn("fields", evaluated_once(F.split("line", "\t")))
         .selectExpr(*carried, "first_line + offset AS line_no", *values)
     )
     return coerce_types(records, schema)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfusion.functions.payloads import json_object, json_records
+from riskfusion.functions.payloads import evaluated_once, json_records
 from riskfusion.operators.cleaning import coerce_types
 from riskfusion.presets import CONFLICT_COUNTRIES, STUDY_PERIOD, Period
 from riskfusion.schemas import CONFLICT_EVENTS, ddl
@@ -13,28 +13,33 @@ from riskfusion.sources import responses
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
-    """One typed event per element of each readable page's ``data`` array; ``event_date_raw`` is the date as sent."""
+    """One typed event per element of each readable page's ``data`` array."""
     as_text = f"struct<{ddl(dict.fromkeys(CONFLICT_EVENTS, 'string'))}>"
     items = F.posexplode(json_records("body", "data", as_text)).alias("item_no", "item")
     events = responses.successful(pages).select("page_id", items)
-    return coerce_types(
-        events.selectExpr("page_id", "item_no", "item.*", "item.event_date AS event_date_raw"), CONFLICT_EVENTS
-    )
+    return coerce_types(events.select("page_id", "item_no", "item.*"), CONFLICT_EVENTS)
 
 
 def regional_events(
     events: DataFrame, period: Period = STUDY_PERIOD, countries: Sequence[str] = CONFLICT_COUNTRIES
 ) -> DataFrame:
     """The flattened events of the watched countries within the period."""
-    watched = F.col("event_date").between(*period) & F.col("country").isin(*countries)
-    return events.where(watched).drop("event_date_raw")
-
-
-def undated_events(events: DataFrame) -> DataFrame:
-    """Where to find the flattened events whose date is missing or impossible."""
-    return events.where("event_date IS NULL").select("page_id", "item_no", "event_id_cnty", "event_date_raw")
+    return events.where(F.col("event_date").between(*period) & F.col("country").isin(*countries))
 
 
-def failed_pages(pages: DataFrame) -> DataFrame:
-    """The pages that failed or hold no ``data`` array."""
-    return responses.failed(pages, json_object("body", "data array<string>")["data"].isNotNull())
+def page_problems(pages: DataFrame) -> DataFrame:
+    """One row per page that failed or holds no ``data`` array, and per event whose date is missing or impossible."""
+    dates = json_records("body", "data", "struct<event_date string>")["event_date"]
+    answered = F.when(F.isnull("problem"), F.col("dates"))
+    items = (
+        pages.withColumn("dates", evaluated_once(dates))
+        .withColumn("problem", responses.problem(F.isnotnull("dates")))
+        .select("page_id", "problem", F.posexplode_outer(answered).alias("item_no", "sent"))
+    )
+    problems = coerce_types(items.withColumn("day", F.col("sent")), {"day": "date"}).selectExpr(
+        "page_id",
+        "item_no",
+        "sent AS event_date",
+        "if(item_no IS NOT NULL AND day IS NULL, 'impossible date', problem) AS problem",
+    )
+    return problems.where("problem IS NOT NULL")

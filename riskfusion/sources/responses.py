@@ -13,8 +13,11 @@ def successful(responses: DataFrame) -> DataFrame:
     return spread(responses.where(F.col("http_status") == HTTP_OK))
 
 
+def problem(readable: Column) -> Column:
+    """What is wrong with an answer, given whether its body is ``readable``; null if nothing is."""
+    return F.when(F.col("http_status") != HTTP_OK, "request failed").when(readable, None).otherwise("unreadable body")
+
+
 def failed(responses: DataFrame, readable: Column) -> DataFrame:
-    """The requests that failed or whose body is not ``readable``, with the ``problem`` in place of the body."""
-    refused = F.col("http_status") != HTTP_OK
-    problem = F.when(refused, "request failed").when(readable, None).otherwise("unreadable body")
-    return responses.withColumn("problem", problem).where("problem IS NOT NULL").drop("body")
+    """The answers that have a ``problem``, with that in place of their body."""
+    return responses.withColumn("problem", problem(readable)).where("problem IS NOT NULL").drop("body")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfusion.functions.payloads import json_object
+from riskfusion.functions.payloads import evaluated_once, json_object
 from riskfusion.functions.text import strip
 from riskfusion.operators.cleaning import nan_as_null
 
@@ -24,8 +24,7 @@ def decode_vessels(messages: DataFrame) -> DataFrame:
 
     A value of the wrong type is null and costs nothing else. Redelivered copies stay.
     """
-    # The generator keeps later filters from being pushed below the parse, where each would repeat it.
-    parsed = messages.select("message_id", "received_at", F.inline(F.array(json_object("payload", _PAYLOAD))))
+    parsed = messages.withColumn("parts", evaluated_once(json_object("payload", _PAYLOAD))).select("*", "parts.*")
     kind, metadata = F.col("MessageType"), F.col("Metadata")
     is_position, is_identity = kind == POSITION_TYPE, kind == IDENTITY_TYPE
     position = F.when(is_position, F.col(f"Message.{POSITION_TYPE}"))

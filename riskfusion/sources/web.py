@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfusion.functions.dates import parse_date
+from riskfusion.functions.payloads import evaluated_once
 from riskfusion.functions.text import any_column_contains, clean_text, strip, text_lines
 from riskfusion.presets import HEADLINE_KEYWORDS
 from riskfusion.session import spread
@@ -41,7 +42,7 @@ def extract_html_tables(pages: DataFrame, css_class: str = "wikitable") -> DataF
     def tables(page: Element, _url: str) -> list[dict]:
         return [_lay_out(found) for found in page.iter("table") if css_class in found.get("class", "").split()]
 
-    return _extract(pages, "table", tables, table).withColumnRenamed("position", "tabla_idx")
+    return _extract(pages, "<table", tables, table).withColumnRenamed("position", "tabla_idx")
 
 
 def table_cells(tables: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def extract_articles(pages: DataFrame, keywords: Sequence[str] = HEADLINE_KEYWOR
         return [_describe_article(article) for article in page.iter("article")]
 
     return (
-        _extract(pages, "article", articles, "heading array<string>, href string, datetime string")
+        _extract(pages, "<article", articles, "heading array<string>, href string, datetime string")
         .select(
             "page_id",
             F.col("position").alias("article_no"),
@@ -79,7 +80,7 @@ def extract_articles(pages: DataFrame, keywords: Sequence[str] = HEADLINE_KEYWOR
 
 def extract_links(pages: DataFrame, contains: str) -> DataFrame:
     """The distinct absolute addresses linked from table rows that hold the text ``contains``, in any case."""
-    links = _extract(pages, rf"tr|[a-z][^<>]*?\srole(?=\s*=)\s*=[^>]*", _row_links, "link string")
+    links = _extract(pages, r"<table|\srole\s*=", _row_links, "link string")
     return links.select("link").where(any_column_contains(["link"], [contains])).distinct()
 
 
@@ -109,8 +110,8 @@ def _shown_markup() -> Column:
     return F.regexp_replace("html", _HIDDEN, "<wbr>")
 
 
-def _extract(pages: DataFrame, start_tag: str, find: Callable[[Element, str], list[dict]], fields: str) -> DataFrame:
-    """One row per record that ``find`` gives for a page with such a start tag, with its ``position`` in the page."""
+def _extract(pages: DataFrame, sign: str, find: Callable[[Element, str], list[dict]], fields: str) -> DataFrame:
+    """One row per record that ``find`` gives for a page that matches ``sign``, with its ``position`` in the page."""
 
     def find_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -119,8 +120,8 @@ def _extract(pages: DataFrame, start_tag: str, find: Callable[[Element, str], li
 
     return (
         spread(pages)
-        .select("page_id", "site", "url", F.explode(F.array(_shown_markup())).alias("markup"))
-        .where(F.col("markup").rlike(rf"(?i)<(?:{start_tag}){_NAME_END}"))
+        .select("page_id", "site", "url", evaluated_once(_shown_markup()).alias("markup"))
+        .where(F.col("markup").rlike(f"(?i){sign}"))
         .mapInPandas(find_all, f"page_id bigint, site string, found array<struct<{fields}>>")
         .select("page_id", "site", F.posexplode("found").alias("position", "record"))
         .select("page_id", "site", "position", "record.*")

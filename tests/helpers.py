@@ -62,6 +62,10 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in df.select(*columns or ["*"]).collect()), key=_sort_key)
 
 
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def run_statement(name: str, folder: str, **replaced: pa.Table) -> pa.Table:
     """What DuckDB gives for a job's SQL statement over the tables in ``folder``, some perhaps ``replaced``."""
     with duckdb.connect() as database:

@@ -45,11 +45,13 @@ def test_conflict_pages_keep_good_events_and_report_the_rest(spark, tmp_path):
         (1, 5, None, None, None, False),
     ]
     assert rows(spark.read.parquet(f"{tmp_path}/conflict_focus"), "item_no") == [(0,)]
-    assert rows(spark.read.parquet(f"{tmp_path}/reports/undated"), "item_no") == [(1,), (2,)]
-    assert rows(spark.read.parquet(f"{tmp_path}/reports/failed_pages"), "page_id", "problem") == [
-        (2, "unreadable body"),
-        (3, "request failed"),
-        (4, "unreadable body"),
+    problems = spark.read.parquet(f"{tmp_path}/reports/conflict_page_problems")
+    assert rows(problems) == [
+        (1, 1, None, "impossible date"),
+        (1, 2, "2024-02-30", "impossible date"),
+        (2, None, None, "unreadable body"),
+        (3, None, None, "request failed"),
+        (4, None, None, "unreadable body"),
     ]
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from riskfusion.catalog import jobs
 from riskfusion.plans import statements
-from tests.helpers import assert_same_rows, run_statement
+from tests.helpers import assert_same_rows, physical_plan, run_statement
 
 STATED_JOBS = sorted(set(jobs()) & set(statements.names()))
 
@@ -13,5 +13,5 @@ STATED_JOBS = sorted(set(jobs()) & set(statements.names()))
 def test_job_matches_its_statement(spark, data_dir, name):
     result = jobs()[name](spark, data_dir)
     assert_same_rows(result, run_statement(name, data_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result)
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
