@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfusion import presets
-from riskfusion.functions.dates import utc_day
+from riskfusion.functions.dates import date_from_number, utc_day
 from riskfusion.functions.geo import within_box
 from riskfusion.functions.labels import decode_label
 from riskfusion.functions.numbers import sum_or_zero
 from riskfusion.presets import Box
-from riskfusion.sources.media import event_date
 
 
 def per_day(records: DataFrame, day: Column | str, keys: Sequence[str] = (), **measures: Column) -> DataFrame:
@@ -62,7 +61,7 @@ def media_daily(
     """News volume, hostility and coverage. ``events`` holds each event once."""
     return per_day(
         events,
-        event_date(),
+        date_from_number("event_day"),
         keys,
         gdelt_n_eventos=F.count("*"),
         gdelt_goldstein_mean=F.avg("goldstein_scale"),
@@ -77,7 +76,7 @@ def media_tone_daily(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """News tone, its spread, and coverage. ``events`` holds each event once."""
     return per_day(
         events,
-        event_date(),
+        date_from_number("event_day"),
         keys,
         gdelt_n_eventos=F.count("*"),
         gdelt_tono_promedio=F.avg("goldstein_scale"),

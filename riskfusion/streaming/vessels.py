@@ -16,12 +16,15 @@ from riskfusion.sources.vessels import decode_vessels
 from riskfusion.storage import JobOutput, cached
 from riskfusion.streaming.runner import drain
 
+# A backlog is worked off in steps of this size, each of which is kept if a later one fails.
+FILES_PER_BATCH = 1000
+
 
 def vessel_capture_stream(
     spark: SparkSession,
     inputs: Inputs,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     box: Box = FOCUS_BOX,
 ) -> DataFrame:
     """Capture the decoded ship messages inside the box, each once however late or often it comes, across restarts."""
@@ -36,7 +39,7 @@ def vessels_daily_stream(
     spark: SparkSession,
     inputs: Inputs,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     box: Box = FOCUS_BOX,
 ) -> DataFrame:
     """Keep daily counts of ships, tankers and anchored ships inside the box current from the live feed.

@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 from riskfusion.ml.features import Dataset
 from riskfusion.session import build_session
 from riskfusion.sources.tables import read_history
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import land
+from tests.odd_history import odd_history
 
 
 @pytest.fixture(scope="session")
@@ -46,10 +46,21 @@ def data_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def base(spark, data_dir) -> Dataset:
-    return Dataset.base(read_history(spark, data_dir))
+def odd_dir(tmp_path_factory) -> str:
+    return land(tmp_path_factory.mktemp("history"), "area_days", odd_history())
 
 
-@pytest.fixture(scope="session")
-def shock(spark, data_dir) -> Dataset:
-    return Dataset.shock(read_history(spark, data_dir))
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir"])
+def history_dir(request) -> str:
+    """The stored labelled history, and then the odd one that the tests build."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def base(spark, history_dir) -> Dataset:
+    return Dataset.base(read_history(spark, history_dir))
+
+
+@pytest.fixture(scope="module")
+def shock(spark, history_dir) -> Dataset:
+    return Dataset.shock(read_history(spark, history_dir))

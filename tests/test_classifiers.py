@@ -22,13 +22,13 @@ def days(base):
 
 
 @pytest.fixture(scope="module")
-def trained(spark, data_dir, tmp_path_factory):
+def trained(spark, history_dir, tmp_path_factory):
     """The folder that the three training jobs saved their models in, and each job's validation scores."""
     folder = str(tmp_path_factory.mktemp("trained"))
     return folder, {
-        "complement_nb": naive_bayes.naive_bayes_training(spark, data_dir, folder).toPandas(),
-        "knn": nearest_days.knn_model_selection(spark, data_dir, folder).toPandas(),
-        "logistic": logistic.logistic_model_selection(spark, data_dir, folder).toPandas(),
+        "complement_nb": naive_bayes.naive_bayes_training(spark, history_dir, folder).toPandas(),
+        "knn": nearest_days.knn_model_selection(spark, history_dir, folder).toPandas(),
+        "logistic": logistic.logistic_model_selection(spark, history_dir, folder).toPandas(),
     }
 
 
@@ -38,10 +38,10 @@ def distances_to_train(days, asked, metric):
     return brute_force.distances(*scaled, metric)
 
 
-def test_nearest_day_scores(spark, data_dir, days):
+def test_nearest_day_scores(spark, history_dir, days):
     apart = distances_to_train(days, days[days.split != "train"], "manhattan")
     votes = brute_force.knn_votes(apart, days[days.split == "train"].target.to_numpy(), 3)
-    found = brute_force.frame(nearest_days.knn_scores(spark, data_dir))
+    found = brute_force.frame(nearest_days.knn_scores(spark, history_dir))
     assert found.predicted.tolist() == votes.argmax(axis=1).tolist()
     np.testing.assert_allclose(found.vote_share, votes.max(axis=1) / votes.sum(axis=1))
     np.testing.assert_allclose(found[["nearest_distance", "farthest_distance"]], np.sort(apart, axis=1)[:, [0, 2]])
@@ -61,11 +61,11 @@ def test_neighbour_search_scores_every_candidate(days, trained):
     assert found[found.chosen].index.tolist() == found.test_kappa.dropna().index.tolist() == [best]
 
 
-def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir, shock):
+def test_approximate_neighbours_are_mostly_the_true_ones(spark, history_dir, shock):
     points = brute_force.frame(recipes.reducing_encoder(shock.train).encode(shock.rows))
     train, later = (points[(points.split == "train") == wanted] for wanted in (True, False))
     apart = brute_force.distances(np.stack(later.point), np.stack(train.point))
-    found = brute_force.frame(nearest_days.approximate_neighbours(spark, data_dir), ["area_id", "fecha", "rank"])
+    found = brute_force.frame(nearest_days.approximate_neighbours(spark, history_dir), ["area_id", "fecha", "rank"])
     keys = list(zip(found.neighbour_area_id, found.neighbour_fecha))
     named = train.set_index(["area_id", "fecha"]).index.get_indexer(keys)
     distances = found.distance.to_numpy().reshape(-1, 7)
@@ -98,47 +98,47 @@ def test_a_single_training_level_is_always_predicted(base, recipe):
     assert rows(model.score(base.val).select("predicted", *PROBABILITIES, SCORES[0]).distinct()) == [(1, 0, 1, 0, None)]
 
 
-def test_logistic_scores_beat_the_majority_guess(spark, data_dir, days):
-    found = brute_force.frame(logistic.logistic_scores(spark, data_dir))
+def test_logistic_scores_beat_the_majority_guess(spark, history_dir, days):
+    found = brute_force.frame(logistic.logistic_scores(spark, history_dir))
     probabilities = found[list(PROBABILITIES)].to_numpy()
     np.testing.assert_allclose(probabilities.sum(axis=1), 1)
     assert found.predicted.tolist() == probabilities.argmax(axis=1).tolist()
     assert brute_force.lead_over_majority(days[days.split == "train"].target, found.target, found.predicted) > 0.35
 
 
-def test_top_coefficients_are_the_winners(spark, data_dir, trained):
+def test_top_coefficients_are_the_winners(spark, history_dir, trained):
     searched = trained[1]["logistic"]
     (winner,) = searched[searched.chosen].itertuples()
     assert winner.f1_macro == searched.f1_macro.max()
-    top = brute_force.frame(logistic.logistic_top_coefficients(spark, data_dir), ["nivel_riesgo", "rank"])
+    top = brute_force.frame(logistic.logistic_top_coefficients(spark, history_dir), ["nivel_riesgo", "rank"])
     assert set(zip(top.penalty, top.c)) == {(winner.penalty, winner.c)}
     for _, level in top.groupby("nivel_riesgo"):
         assert level.feature.nunique() == 12 and level.coefficient.abs().is_monotonic_decreasing
 
 
-def test_reloaded_models_score_as_they_did_in_training(spark, data_dir, trained):
+def test_reloaded_models_score_as_they_did_in_training(spark, history_dir, trained):
     folder, scores = trained
     saved = {"complement_nb": "model == 'complement_nb' and split == 'val'", "knn": "chosen", "logistic": "chosen"}
     expected = {name: scores[name].query(row).kappa.item() for name, row in saved.items()}
-    ranked = comparison.saved_model_leaderboard(spark, data_dir, model_dir=f"{folder}/models")
+    ranked = comparison.saved_model_leaderboard(spark, history_dir, model_dir=f"{folder}/models")
     board = brute_force.frame(ranked, ["rank"])
     assert dict(zip(board.model, board.kappa)) == expected
     assert board.f1_macro.is_monotonic_decreasing
 
 
-def test_latest_days_and_a_leaderboard_with_missing_models(spark, data_dir, tmp_path):
-    latest = brute_force.frame(naive_bayes.latest_area_scores(spark, data_dir, str(tmp_path)))
-    last_days = run_statement("area_daily_features", data_dir).to_pandas().groupby("area_id").fecha.max()
+def test_latest_days_and_a_leaderboard_with_missing_models(spark, history_dir, tmp_path):
+    latest = brute_force.frame(naive_bayes.latest_area_scores(spark, history_dir, str(tmp_path)))
+    last_days = run_statement("area_daily_features", history_dir).to_pandas().groupby("area_id").fecha.max()
     assert dict(zip(latest.area_id, latest.fecha)) == last_days.to_dict()
-    both = latest.merge(run_statement("complement_nb_scores", data_dir).to_pandas(), on=["area_id", "fecha"])
+    both = latest.merge(run_statement("complement_nb_scores", history_dir).to_pandas(), on=["area_id", "fecha"])
     assert len(both) and np.allclose(both.score_alto_x, both.score_alto_y)
 
-    board = comparison.saved_model_leaderboard(spark, data_dir, str(tmp_path), model_dir=f"{tmp_path}/models")
+    board = comparison.saved_model_leaderboard(spark, history_dir, str(tmp_path), model_dir=f"{tmp_path}/models")
     assert rows(board, "model", "rank") == [("complement_nb", 1)]
     assert rows(spark.read.parquet(f"{tmp_path}/reports/missing_models")) == [("knn",), ("logistic",)]
 
 
-def test_each_area_gets_its_own_models(spark, data_dir, days):
+def test_each_area_gets_its_own_models(spark, history_dir, days):
     variants = {
         "gaussian_nb": (brute_force.standardised, brute_force.gaussian_nb),
         "complement_nb": (brute_force.minmax_scaled, brute_force.complement_nb),
@@ -150,5 +150,5 @@ def test_each_area_gets_its_own_models(spark, data_dir, days):
         for name, (scale, score) in variants.items() if train.target.nunique() > 1 else ():
             scores = score(scale(x, x), train.target.to_numpy(), scale(x, later[FEATURES].to_numpy()))
             expected[area, name, split, len(train)] = brute_force.macro_f1(later.target, scores.argmax(axis=1))
-    found = naive_bayes.per_area_model_scores(spark, data_dir).collect()
+    found = naive_bayes.per_area_model_scores(spark, history_dir).collect()
     assert {tuple(row[:4]): row.f1_macro for row in found} == pytest.approx(expected)

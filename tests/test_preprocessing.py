@@ -36,28 +36,28 @@ def assert_interpolated(resampled, columns, k):
         assert made.gap.between(0, 1).all() and made.gap.mean() == pytest.approx(0.5, abs=0.1)
 
 
-def test_principal_components_match_a_singular_value_decomposition(spark, data_dir, shock):
-    selected = sorted(run_statement("anova_feature_ranking", data_dir).to_pandas().query("selected").feature)
+def test_principal_components_match_a_singular_value_decomposition(spark, history_dir, shock):
+    selected = sorted(run_statement("anova_feature_ranking", history_dir).to_pandas().query("selected").feature)
     days = brute_force.frame(shock.rows)
     is_train = (days.split == "train").to_numpy()
     scaled = brute_force.standardised(days[selected].to_numpy()[is_train], days[selected].to_numpy())
     _, singular, axes = np.linalg.svd(scaled[is_train], full_matrices=False)
     axes = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:10]])
 
-    loadings = brute_force.frame(prepared.pca_loadings(spark, data_dir), ["component", "feature"])
+    loadings = brute_force.frame(prepared.pca_loadings(spark, history_dir), ["component", "feature"])
     np.testing.assert_allclose(loadings.loading, axes.ravel(), atol=1e-8)
     np.testing.assert_allclose(loadings.explained_ratio[::15], (singular**2 / (singular**2).sum())[:10])
-    projected = brute_force.frame(prepared.pca_projection(spark, data_dir))
+    projected = brute_force.frame(prepared.pca_projection(spark, history_dir))
     np.testing.assert_allclose(projected[list(prepared.COMPONENTS)], scaled @ axes.T, atol=1e-7)
 
 
-def test_oversampling(spark, data_dir):
-    resampled = brute_force.frame(prepared.smote_oversample(spark, data_dir), resampling.RESAMPLED_KEY)
+def test_oversampling(spark, history_dir):
+    resampled = brute_force.frame(prepared.smote_oversample(spark, history_dir), resampling.RESAMPLED_KEY)
     assert_interpolated(resampled, list(prepared.COMPONENTS), k=2)
 
 
-def test_borderline_pairs_are_exactly_the_mutual_ones(spark, data_dir):
-    cleaned = brute_force.frame(prepared.smote_tomek_clean(spark, data_dir), resampling.RESAMPLED_KEY)
+def test_borderline_pairs_are_exactly_the_mutual_ones(spark, history_dir):
+    cleaned = brute_force.frame(prepared.smote_tomek_clean(spark, history_dir), resampling.RESAMPLED_KEY)
     assert_interpolated(cleaned, list(prepared.SELECTED), k=5)
     points, targets = cleaned[list(prepared.SELECTED)].to_numpy(), cleaned.target.to_numpy()
     apart = brute_force.distances(points, points)
@@ -88,8 +88,8 @@ def test_later_days_never_reach_what_is_fitted(spark, tiny_dir):
     assert one == other
 
 
-def test_holdout_takes_a_fifth_of_each_level(spark, data_dir):
-    drawn = brute_force.frame(history.stratified_holdout(spark, data_dir)).groupby("target").held_out
+def test_holdout_takes_a_fifth_of_each_level(spark, history_dir):
+    drawn = brute_force.frame(history.stratified_holdout(spark, history_dir)).groupby("target").held_out
     assert drawn.sum().tolist() == [round(size / 5) for size in drawn.size()]
 
 

@@ -22,16 +22,16 @@ def table(spark, points):
 
 
 @pytest.fixture(scope="module")
-def months(spark, data_dir):
-    members = brute_force.frame(regimes.monthly_regimes(spark, data_dir), regimes.AREA_MONTH)
-    profiles = run_statement("monthly_profiles", data_dir).to_pandas().drop(columns=["pct_alto", "pct_medio"])
+def months(spark, history_dir):
+    members = brute_force.frame(regimes.monthly_regimes(spark, history_dir), regimes.AREA_MONTH)
+    profiles = run_statement("monthly_profiles", history_dir).to_pandas().drop(columns=["pct_alto", "pct_medio"])
     return members.merge(profiles, how="outer", validate="one_to_one")
 
 
-def test_regimes_are_a_settled_clustering_with_the_reported_scores(spark, data_dir, months):
+def test_regimes_are_a_settled_clustering_with_the_reported_scores(spark, history_dir, months):
     profiles = months[list(REGIME_FEATURES)].to_numpy()
     points, labels = brute_force.standardised(profiles, profiles), months.cluster.to_numpy()
-    sweep = regimes.regime_k_sweep(spark, data_dir).toPandas()
+    sweep = regimes.regime_k_sweep(spark, history_dir).toPandas()
     (chosen,) = sweep[sweep.chosen].itertuples()
     assert sorted(sweep.k) == [2, 3, 4, 5] and chosen.silhouette == sweep.silhouette.max()
     assert months.cluster.unique().tolist() == list(range(chosen.k))
@@ -44,10 +44,10 @@ def test_regimes_are_a_settled_clustering_with_the_reported_scores(spark, data_d
     assert (chosen.n_points, chosen.inertia, chosen.silhouette, chosen.davies_bouldin) == pytest.approx(expected)
 
 
-def test_profiles_describe_the_regimes(spark, data_dir, months):
+def test_profiles_describe_the_regimes(spark, history_dir, months):
     means = months.groupby("cluster")[list(REGIME_FEATURES)].mean()
     z_scores = (means - means.mean()) / (means.std() + 1e-9)
-    profiles = regimes.regime_profiles(spark, data_dir).collect()
+    profiles = regimes.regime_profiles(spark, history_dir).collect()
     assert len(profiles) == means.size
     for found in profiles:
         members, at = months[months.cluster == found.cluster], (found.cluster, found.feature)

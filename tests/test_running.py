@@ -1,6 +1,7 @@
 """The command line, and where jobs keep their intermediate data."""
 
 import inspect
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -34,6 +35,12 @@ def test_a_plain_query_is_stored_and_can_read_a_table_elsewhere(spark, tiny_dir,
     assert rows(spark.read.parquet(f"{tmp_path}/busiest_media_days"), "rank") == [(1,), (2,)]
 
 
+def test_dates_and_boxes_are_read_from_the_command_line():
+    options = ["flight_history_ingest", "--dates=2024-01-02=a;2024-01-03=b", "--boxes=x=-1,2,3,4.5"]
+    parsed = cli.build_parser().parse_args(options)
+    assert (parsed.dates, parsed.boxes) == ({date(2024, 1, 2): "a", date(2024, 1, 3): "b"}, {"x": (-1, 2, 3, 4.5)})
+
+
 @pytest.mark.parametrize("option", ["--period=2024-02-01", "--period=2024-02-02..2024-02-01", "--table=x=y"])
 def test_bad_options_are_refused(run, option):
     with pytest.raises(SystemExit):
