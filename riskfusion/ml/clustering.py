@@ -11,8 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfusion.functions.numbers import seeded_hash, sql_double
+from riskfusion.functions.numbers import sql_double
 from riskfusion.operators.blocks import Blocks, as_matrix
+from riskfusion.operators.splits import bounded_sample
 from riskfusion.presets import SEED
 from riskfusion.session import run_concurrently
 
@@ -67,7 +68,7 @@ def kmeans_sweep(
     distinct, sample, blocks = run_concurrently(
         points.sparkSession,
         lambda: points.select("point").distinct().orderBy("point").limit(max(ks) + 1).toArrow()["point"],
-        lambda: points.orderBy(seeded_hash(key, seed, "sample")).limit(SILHOUETTE_POINTS).select("point").toArrow()[0],
+        lambda: bounded_sample(points, key, SILHOUETTE_POINTS, points.count(), seed).select("point").toArrow()["point"],
         lambda: Blocks(points, "point", len(points.first()["point"])).packed(),
     )
     ks = [k for k in ks if k < len(distinct)]

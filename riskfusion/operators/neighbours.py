@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from riskfusion.operators.blocks import as_matrix
 from riskfusion.operators.cleaning import dedupe_first
 from riskfusion.operators.search import METRICS, KdTree, Metric, PointSet, reach_of
+from riskfusion.operators.splits import bounded_sample
 from riskfusion.session import spread
 from riskfusion.storage import checkpoint
 
@@ -34,7 +35,7 @@ class SearchLimits:
     broadcast_points: int = 250_000
     task_points: int = 100_000
     task_queries: int = 25_000
-    leaves: int = 4096
+    leaves: int = 10_000
 
 
 def nearest_neighbours(
@@ -133,21 +134,19 @@ class _Cells:
 
     def __init__(self, points: DataFrame, n_points: int, search: _Search, limits: SearchLimits) -> None:
         self._search, self._limits = search, limits
-        lot = F.xxhash64(*points.columns)
         sample_size = SAMPLE_PER_LEAF * min(limits.leaves, n_points // limits.task_points + 2)
-        sample = points.orderBy(lot).limit(sample_size).select("point").toArrow()
+        sample = bounded_sample(points, points.columns, sample_size, n_points).select("point").toArrow()
         self._tree = KdTree(as_matrix(sample["point"]), SAMPLE_PER_LEAF)
 
         # No cut can part the copies of a point, but only the first k of them can be anyone's neighbours.
         needed = dedupe_first(points, ["point"], points.drop("point").columns, search.k)
         in_leaves = checkpoint(needed.withColumn("_cell", self.home_of("point")))
-        share = F.pmod(lot, _by_cell(_parts_per_cell(in_leaves, limits.task_points))).cast("int")
-        self._points = in_leaves.withColumn("_cell", F.col("_cell") + share * len(self._tree.rows))
-
-        extent = Summarizer.metrics("min", "max").summary(array_to_vector("point")).alias("extent")
-        boxes = self._points.groupBy("_cell").agg(extent).select("_cell", "extent.*").collect()
-        self._numbers = np.array([box["_cell"] for box in boxes], dtype=np.int32)
-        self._lows, self._highs = (np.array([box[side].toArray() for box in boxes]) for side in ("min", "max"))
+        extent = Summarizer.metrics("count", "min", "max").summary(array_to_vector("point")).alias("extent")
+        leaves = dict(in_leaves.groupBy("_cell").agg(extent).collect())
+        self._tree.fit_boxes({leaf: (held["min"].toArray(), held["max"].toArray()) for leaf, held in leaves.items()})
+        self._n_cells = {leaf: math.ceil(held["count"] / limits.task_points) for leaf, held in leaves.items()}
+        share = F.pmod(F.hash(*points.columns), _by_cell(self._n_cells))
+        self._points = in_leaves.withColumn("_cell", F.col("_cell") + share * len(self._tree.lower))
 
     def home_of(self, point: str) -> Column:
         """The cell that a position falls in."""
@@ -161,20 +160,24 @@ class _Cells:
 
     def others_within(self, radius: Column) -> Column:
         """The cells, other than its ``_cell``, that come within the radius of a query's ``point``."""
-        search, numbers, lows, highs = self._search, self._numbers, self._lows, self._highs
+        search, tree, n_cells = self._search, self._tree, self._n_cells
 
         @F.arrow_udf("array<int>")
-        def others(points: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
-            asked, reach = as_matrix(points), reach_of(radii.to_numpy()) / search.slack
-            near = np.array([search.metric.to_box(asked, low, high) <= reach for low, high in zip(lows, highs)])
-            query, box = np.nonzero(near.T & (numbers != homes.to_numpy()[:, None]))
-            return _lists(query, len(points), pa.array(numbers[box]))
+        def within(points: pa.Array, radii: pa.Array) -> pa.Array:
+            reach = reach_of(radii.to_numpy()) / search.slack
+            near = [[] for _ in reach]
+            for leaf, asking in tree.leaves_near(as_matrix(points), search.metric, reach.take):
+                cells = [int(leaf) + share * len(tree.lower) for share in range(n_cells[leaf])]
+                for query in asking:
+                    near[query] += cells
+            return pa.array(near, pa.list_(pa.int32()))
 
-        return others("point", "_cell", radius)
+        return F.array_remove(within("point", radius), F.col("_cell"))
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Add to each query its ``neighbours`` in its ``_cell``. A popular cell is searched by several tasks."""
-        search, parts = self._search, _parts_per_cell(queries, self._limits.task_queries)
+        search, demand = self._search, queries.groupBy("_cell").count().collect()
+        parts = {cell: math.ceil(n / self._limits.task_queries) for cell, n in demand}
         n_tasks, first_task = _by_cell(parts), _by_cell(dict(zip(parts, accumulate(parts.values(), initial=0))))
         asking = queries.withColumn("_task", first_task + F.pmod(F.hash("_query"), n_tasks))
         held = self._points.withColumn("_task", F.explode(F.sequence(first_task, first_task + n_tasks - 1)))
@@ -190,11 +193,6 @@ class _Cells:
         return by_task(asking).cogroup(by_task(held)).applyInArrow(meet, search.schema_after(queries))
 
 
-def _parts_per_cell(rows: DataFrame, rows_per_part: int) -> dict[int, int]:
-    """Into how many parts the rows of each ``_cell`` must be dealt."""
-    return {cell: math.ceil(n / rows_per_part) for cell, n in rows.groupBy("_cell").count().collect()}
-
-
 def _by_cell(values: dict[int, int]) -> Column:
     """The value for a row's ``_cell``; null for a cell that has none."""
     listed = ", ".join(str(values.get(cell, "NULL")) for cell in range(max(values, default=0) + 1))

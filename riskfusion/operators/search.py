@@ -1,6 +1,6 @@
 """What one task of a neighbour search does with its bounded share of points and queries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -65,8 +65,8 @@ def reach_of(radius: np.ndarray) -> np.ndarray:
 class KdTree:
     """Cuts space at the mean of the widest dimension until each leaf is small or holds only copies of one point.
 
-    Nodes are numbered from the root, 0. Each has its ``rows`` of the points, and a ``lower`` child that the upper one
-    follows; a leaf is its own lower child.
+    Nodes are numbered from the root, 0. Each has its ``rows`` of the points, their bounding box, and a ``lower`` child
+    that the upper one follows; a leaf is its own lower child.
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int) -> None:
@@ -91,6 +91,25 @@ class KdTree:
             node = self.lower[node] + (points[rows, self._axis[node]] > self._threshold[node])
         return node
 
+    def fit_boxes(self, leaf_boxes: Mapping[int, tuple[np.ndarray, np.ndarray]]) -> None:
+        """Take the leaves' boxes from more points than the tree was cut for, and widen the other boxes to match."""
+        for node, lower in reversed(list(enumerate(self.lower))):
+            lows, highs = zip(*([leaf_boxes[node]] if lower == node else self.boxes[lower : lower + 2]))
+            self.boxes[node] = (np.min(lows, axis=0), np.max(highs, axis=0))
+
+    def leaves_near(
+        self, queries: np.ndarray, metric: Metric, reach: Callable[[np.ndarray], np.ndarray]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the queries that its box is within ``reach`` of. A reach may shrink from leaf to leaf."""
+        pending = [(0, np.arange(len(queries)))]
+        while pending:
+            node, asking = pending.pop()
+            asking = asking[metric.to_box(queries[asking], *self.boxes[node]) <= reach(asking)]
+            if self.lower[node] == node:
+                yield node, asking
+            elif len(asking):
+                pending += [(self.lower[node], asking), (self.lower[node] + 1, asking)]
+
 
 class PointSet:
     """Points in tie-breaking order, grouped into nested boxes that a search can skip."""
@@ -107,15 +126,8 @@ class PointSet:
         home = self.tree.leaf_of(queries)
         for leaf in np.unique(home):
             self._visit(leaf, queries, np.flatnonzero(home == leaf), best, first=True)
-        pending = [(0, np.arange(len(queries)))]
-        while pending:
-            node, asking = pending.pop()
-            gap = self.metric.to_box(queries[asking], *self.tree.boxes[node])
-            asking = asking[(slack * gap <= reach_of(best[asking, -1].real)) & (home[asking] != node)]
-            if (lower := self.tree.lower[node]) == node:
-                self._visit(node, queries, asking, best, first=False)
-            elif len(asking):
-                pending += [(lower, asking), (lower + 1, asking)]
+        for leaf, asking in self.tree.leaves_near(queries, self.metric, lambda of: reach_of(best[of, -1].real) / slack):
+            self._visit(leaf, queries, asking[home[asking] != leaf], best, first=False)
         query, rank = np.nonzero(best.imag < len(self.points))
         return query, best[query, rank].imag.astype(int), best[query, rank].real
 

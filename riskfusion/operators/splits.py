@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfusion.functions.numbers import seeded_hash
+from riskfusion.functions.numbers import seeded_hash, seeded_uniform
 from riskfusion.functions.text import first_match
 from riskfusion.operators.ranking import number_rows
 from riskfusion.presets import LEVELS, SEED
@@ -75,6 +75,12 @@ def fold_roles(df: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     return df.withColumn("fold", F.explode(numbers)).withColumn("role", role).where("role IS NOT NULL")
 
 
+def bounded_sample(df: DataFrame, key: Sequence[str], size: int, n_rows: int, seed: int = SEED) -> DataFrame:
+    """At most ``size`` of the ``n_rows`` rows, in a random order that a hash of ``key`` fixes."""
+    lot = seeded_uniform(key, seed, "sample")
+    return df.where(lot < 2 * size / max(n_rows, 1)).orderBy(lot).limit(size)
+
+
 def stratified_split(
     df: DataFrame, key: Sequence[str], label: str = "target", percent: int = 20, seed: int = SEED
 ) -> DataFrame:

@@ -1,10 +1,11 @@
 """The labelled daily risk table: building it from the five feeds, and keeping it current as late events land."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfusion.operators import joins, profiling, rollups, rules, windows
-from riskfusion.operators.splits import distinct_days
 from riskfusion.plans.ingest.media import backfill_store
 from riskfusion.presets import BACKFILL_PERIOD, SOURCE_COUNTS, STUDY_PERIOD, Period
 from riskfusion.schemas import MEASURES
@@ -78,30 +79,31 @@ def daily_risk_refresh(
     """
     output, feeds = JobOutput(spark, output_dir), Feeds(spark, inputs)
     table = Snapshot(spark, output.path("daily_risk_current"))
-    daily = table.read()
-    if daily is None:
-        first = fuse_feeds(feeds, period).withColumn("previous_level", F.col("nivel_riesgo"))
-        daily = table.replace(first.withColumn("generation", F.lit(SEED_GENERATION)))
-    generation = daily.select("generation").first()[0] + 1
-
-    kept = JobOutput(spark, output.path("refresh_stores"))
-    stores = run_concurrently(
+    stored, kept = table.read(), JobOutput(spark, output.path("refresh_stores"))
+    generation = 1 + (SEED_GENERATION if stored is None else stored.select("generation").first()[0])
+    daily, conflict_store, media_store = run_concurrently(
         spark,
+        lambda: table.replace(_starting_table(feeds, period)) if stored is None else stored,
         lambda: _grow_conflict_store(feeds, kept, period, generation),
         lambda: backfill_store(inputs, kept, backfill_period, generation=generation),
     )
-    recounts = []
-    for store, rollup in zip(stores, (rollups.conflict_daily, rollups.media_daily)):
-        if touched := distinct_days(store.read().where(F.col("generation") == generation), "day"):
-            recounts.append(rollup(store.on_days(touched)))
+    recounts = [
+        rollup(store.on_days(touched)).fillna(0)
+        for store, rollup in ((conflict_store, rollups.conflict_daily), (media_store, rollups.media_daily))
+        if (touched := store.days_of(generation))
+    ]
     if recounts:
         measures = daily.select("fecha", *MEASURES, F.col("nivel_riesgo").alias("previous_level"))
-        for recount in recounts:
-            measures = joins.overwrite_days(measures, recount.fillna(0))
-        daily = table.replace(_labelled(measures).withColumn("generation", F.lit(generation)).select(*daily.columns))
+        updated = _labelled(reduce(joins.overwrite_days, recounts, measures))
+        daily = table.replace(updated.withColumn("generation", F.lit(generation)).select(*daily.columns))
     return daily.drop("generation")
 
 
+def _starting_table(feeds: Feeds, period: Period) -> DataFrame:
+    bookkeeping = {"previous_level": F.col("nivel_riesgo"), "generation": F.lit(SEED_GENERATION)}
+    return fuse_feeds(feeds, period).withColumns(bookkeeping)
+
+
 def _grow_conflict_store(feeds: Feeds, output: JobOutput, period: Period, generation: int) -> EventStore:
     stored = feeds.conflict
     store = EventStore(feeds.spark, output.path("conflict_store"), stored.schema, "event_id_cnty", F.col("event_date"))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from riskfusion.functions.dates import is_any_day
 from riskfusion.operators.cleaning import dedupe_first
+from riskfusion.operators.splits import distinct_days
 from riskfusion.session import small_table
 from riskfusion.storage import cached, exists, is_committed, write_table
 
@@ -44,6 +45,10 @@ class EventStore:
         """The stored rows of some days."""
         return self.read().where(is_any_day("month", {day.replace(day=1) for day in days}) & is_any_day("day", days))
 
+    def days_of(self, generation: int) -> list[date]:
+        """The days for which a load brought rows."""
+        return distinct_days(self.read().where(F.col("generation") == generation), "day")
+
     def seed(self, rows: DataFrame) -> None:
         """Start the store with ``rows`` as they are, unless an earlier run has done so."""
         folder = f"{self.path}/generation={SEED_GENERATION}"
