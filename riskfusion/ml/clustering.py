@@ -15,17 +15,18 @@ from riskfusion.functions.numbers import sql_double
 from riskfusion.operators.blocks import Blocks, as_matrix
 from riskfusion.operators.splits import bounded_sample
 from riskfusion.presets import SEED
-from riskfusion.session import run_concurrently
+from riskfusion.session import map_concurrently
 
 MAX_STEPS = 300
 # A run on standardised points has settled when its centres' squared moves add up to less than this.
 SETTLED_MOVE = 1e-4
 SEEDING_POINTS = 2000
+OUTLYING_POINTS = 100
 # The silhouette is exact up to this many points, and beyond it the mean over a sample of this size.
 SILHOUETTE_POINTS = 10_000
 _DISTANCE_ROWS = 128
 
-Total = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
+ClusterSums = Callable[[Sequence[np.ndarray]], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -65,22 +66,28 @@ def kmeans_sweep(
     points: DataFrame, key: Sequence[str], ks: Sequence[int], restarts: int = 10, seed: int = SEED
 ) -> list[ScoredClustering]:
     """For each k below the number of distinct ``point`` values: the restart with the lowest inertia, and its scores."""
-    distinct, sample, blocks = run_concurrently(
-        points.sparkSession,
-        lambda: points.select("point").distinct().orderBy("point").limit(max(ks) + 1).toArrow()["point"],
-        lambda: bounded_sample(points, key, SILHOUETTE_POINTS, points.count(), seed).select("point").toArrow()["point"],
-        lambda: Blocks(points, "point", len(points.first()["point"])).packed(),
+    n_points, width = points.select(F.count("*"), F.max(F.size("point"))).first()
+    from_origin = F.expr(f"{_squared_distances_sql(np.zeros((1, width)))}[0]")
+    bounded = (
+        points.select("point").distinct().orderBy("point").limit(max(ks) + 1),
+        points.orderBy(from_origin.desc(), *key).limit(OUTLYING_POINTS),
+        bounded_sample(points, key, SILHOUETTE_POINTS, n_points, seed),
+    )
+    distinct, outlying, sample = map_concurrently(
+        points.sparkSession, lambda few: as_matrix(few.select("point").toArrow()["point"]), bounded
     )
     ks = [k for k in ks if k < len(distinct)]
     if not ks:
         return []
-    sample, random = as_matrix(sample), np.random.default_rng(seed)
+
+    # A sample can miss a few far points that deserve a cluster, or hold too few different points, so those are added.
     pool = sample[:SEEDING_POINTS]
-    if len(np.unique(pool, axis=0)) < max(ks):
-        pool = np.vstack([pool, as_matrix(distinct)])
-    seeded = [_spread_out(pool, k, random) for k in ks for _ in range(restarts)]
-    tuned = _lloyd(lambda partial: partial(pool), seeded, settled_move=0.0)
-    runs = _lloyd(blocks.total, [run.means for run in tuned], SETTLED_MOVE)
+    extra = np.vstack([outlying, distinct]) if len(pool) < n_points else pool[:0]
+    weights = np.concatenate([np.full(len(pool), n_points / len(pool)), np.ones(len(extra))])
+    starts = _tuned_starts(np.vstack([pool, extra]), weights, np.repeat(ks, restarts), seed)
+
+    blocks = Blocks(points, "point", width).packed()
+    runs = _lloyd(lambda sites: blocks.total(lambda block: _cluster_sums(block, sites)), starts, SETTLED_MOVE)
     best = [min((run for run in runs if run.k == k), key=lambda run: (not run.sizes.all(), run.inertia)) for k in ks]
     return _score(blocks, best, sample)
 
@@ -99,22 +106,25 @@ def _membership(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
     return np.eye(len(sites))[(points @ sites.T - (sites**2).sum(axis=1) / 2).argmax(axis=1)]
 
 
-def _spread_out(pool: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding (Arthur and Vassilvitskii, 2007)."""
-    centres = pool[[random.integers(len(pool))]]
-    while len(centres) < k:
-        weights = ((pool[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-        centres = np.vstack([centres, pool[random.choice(len(pool), p=weights / weights.sum())]])
-    return centres
+def _tuned_starts(pool: np.ndarray, weights: np.ndarray, ks: Sequence[int], seed: int) -> list[np.ndarray]:
+    """Per run, k-means++ centres (Arthur and Vassilvitskii, 2007) that have then settled on a weighted pool."""
+    random, starts = np.random.default_rng(seed), []
+    for k in ks:
+        centres, odds = [], weights
+        while len(centres) < k:
+            centres.append(random.choice(pool, p=odds / odds.sum()))
+            odds = weights * ((pool[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+        starts.append(np.array(centres))
+    return [run.means for run in _lloyd(lambda sites: _cluster_sums(pool, sites, weights), starts, settled_move=0.0)]
 
 
-def _lloyd(total: Total, starts: Sequence[np.ndarray], settled_move: float) -> list[Clustering]:
-    """Move every run's centres to their clusters' means until they settle. ``total`` sums over the points."""
+def _lloyd(sums_for: ClusterSums, starts: Sequence[np.ndarray], settled_move: float) -> list[Clustering]:
+    """Move every run's centres to their clusters' means until they settle."""
     runs, moving = {}, dict(enumerate(starts))
     for _ in range(MAX_STEPS):
         current = list(moving.values())
-        sums = total(lambda block: _cluster_sums(block, current)).reshape(sum(map(len, current)), -1)
-        for number, sites, own in zip(moving, current, np.split(sums, np.cumsum([len(sites) for sites in current]))):
+        ends = np.cumsum([len(sites) for sites in current])
+        for number, sites, own in zip(moving, current, np.split(sums_for(current).reshape(ends[-1], -1), ends)):
             sizes, squares = own[:, 0], own[:, 1]
             means = np.where(sizes[:, None] > 0, own[:, 2:] / sizes[:, None].clip(1), sites)
             runs[number] = Clustering(sites, means, sizes, float(squares.sum() - sizes @ (means**2).sum(axis=1)))
@@ -124,9 +134,9 @@ def _lloyd(total: Total, starts: Sequence[np.ndarray], settled_move: float) -> l
     return list(runs.values())
 
 
-def _cluster_sums(block: np.ndarray, runs: Sequence[np.ndarray]) -> np.ndarray:
+def _cluster_sums(block: np.ndarray, runs: Sequence[np.ndarray], weights: np.ndarray | float = 1.0) -> np.ndarray:
     """One row per run and cluster: its members' number, their squared norms' sum and their coordinate sums."""
-    terms = np.column_stack([np.ones(len(block)), (block**2).sum(axis=1), block])
+    terms = np.column_stack([np.ones(len(block)), (block**2).sum(axis=1), block]) * np.reshape(weights, (-1, 1))
     return np.vstack([_membership(block, sites).T @ terms for sites in runs])
 
 

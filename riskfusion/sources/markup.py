@@ -10,7 +10,8 @@ TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+)({TAG_REST})(?:>|\Z)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # In an attribute, "&region=" is part of an address and not the entity "&reg".
-_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
+_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w{1,32};?|\w+;)")
+_TEXT_ENTITY = re.compile(r"&[#\w]{1,32};?")
 
 # Element groups of the HTML standard.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -50,10 +51,15 @@ def parse_page(markup: str) -> Element:
         else:
             tree.start(name.lower(), _attributes(rest) if rest else {})
         if text:
-            SubElement(tree.path[-1], "#text").text = html.unescape(text)
+            SubElement(tree.path[-1], "#text").text = decode_entities(text)
     return tree.path[0]
 
 
+def decode_entities(text: str) -> str:
+    """The text with its entities decoded. An encoded line feed is only white space, so it becomes a space."""
+    return _TEXT_ENTITY.sub(lambda entity: html.unescape(entity[0]).replace("\n", " "), text)
+
+
 def _attributes(rest: str) -> dict[str, str]:
     """Of two attributes with one name, the first counts."""
     return {
@@ -74,6 +80,8 @@ class _Tree:
             return
         if tag in _ENDS:
             self._close(*_ENDS[tag])
+        while tag in _TABLE_PARTS and self.path[-1].tag != "table" and self.path[-1].tag not in _TABLE_PARTS:
+            self._pop()
         if tag in CELLS and (self.path[-1].tag == "table" or self.path[-1].tag in ROW_GROUPS):
             self.start("tr", {})
         element = SubElement(self.path[-1], tag, attributes)
@@ -94,6 +102,9 @@ class _Tree:
         for depth in range(len(self.path) - 1, 0, -1):
             tag = self.path[depth].tag
             while tag in ends and len(self.path) > depth:
-                self._open[self.path.pop().tag] -= 1
+                self._pop()
             if tag in shields or not any(map(self._open.get, ends)):
                 return
+
+    def _pop(self) -> None:
+        self._open[self.path.pop().tag] -= 1

@@ -4,7 +4,6 @@ Spark first strips what is never shown and skips the pages that cannot hold a ma
 how elements nest runs in Python, one page at a time; cleaning, filtering and de-duplication are Spark's again.
 """
 
-import html
 import re
 from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import urljoin
@@ -19,7 +18,7 @@ from riskfusion.functions.payloads import evaluated_once
 from riskfusion.functions.text import any_column_contains, clean_text, strip, text_lines
 from riskfusion.presets import HEADLINE_KEYWORDS
 from riskfusion.session import spread
-from riskfusion.sources.markup import CELLS, ROW_GROUPS, TAG_REST, parse_page
+from riskfusion.sources.markup import CELLS, ROW_GROUPS, TAG_REST, decode_entities, parse_page
 
 EXCERPT_LENGTH = 2000
 # The largest spans that the HTML standard allows.
@@ -28,6 +27,7 @@ MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
 LINE_BREAKERS = "br|p|div|h[1-6]|ul|ol|li|table|caption|tr|nav|article|section|header|footer"
 
 _NAME_END = r"(?=[\s/>])"
+# Comments, scripts, styles and declarations; then all that may come before a page's body.
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^>]*>|\z)|[!?][^>]*>?)"
 _HEAD = (
     rf"(?is)\A(?:[\s\ufeff]|</?(?:html|head|meta|link|base|wbr){_NAME_END}{TAG_REST}>"
@@ -88,8 +88,8 @@ def extract_body_text(pages: DataFrame, excerpt_length: int = EXCERPT_LENGTH) ->
     """Each page's whole visible text as trimmed, non-blank lines in ``body_text``, and its opening as ``excerpt``."""
 
     @F.pandas_udf("string")
-    def decode_entities(texts: pd.Series) -> pd.Series:
-        return texts.str.replace(r"&[#\w]+;?", lambda entity: html.unescape(entity[0]).replace("\n", " "), regex=True)
+    def decoded(texts: pd.Series) -> pd.Series:
+        return texts.map(decode_entities)
 
     text = F.coalesce(_shown_markup(), F.lit(""))
     for pattern, replacement in (
@@ -100,7 +100,7 @@ def extract_body_text(pages: DataFrame, excerpt_length: int = EXCERPT_LENGTH) ->
         (rf"</?[A-Za-z]{TAG_REST}>?", ""),
     ):
         text = F.regexp_replace(text, pattern, replacement)
-    lines = text_lines(F.regexp_replace(decode_entities(text), r"(?U)[^\S\n]+", " "))
+    lines = text_lines(F.regexp_replace(decoded(text), r"(?U)[^\S\n]+", " "))
     texts = spread(pages).select("page_id", F.array_join(lines, "\n").alias("body_text"))
     return texts.withColumn("excerpt", F.substring("body_text", 1, excerpt_length))
 
@@ -137,9 +137,10 @@ def _lay_out(table: Element) -> dict:
         for cell in (child for child in row if child.tag in CELLS):
             while col_no in grid[row_no]:
                 col_no += 1
-            covered = dict.fromkeys(range(col_no, col_no + (_span(cell, "colspan") or 1)), "".join(cell.itertext()))
+            text, width = "".join(cell.itertext()), _span(cell, "colspan") or 1
             for below in grid[row_no : row_no + (_span(cell, "rowspan") or len(rows))]:
-                below.update(covered | below)
+                for covered in range(col_no, col_no + width):
+                    below.setdefault(covered, text)
     n_headers = next((row_no for row_no, row in enumerate(rows) if row.find("td") is not None), len(rows))
     return {
         "header": grid[n_headers - 1] if n_headers else {},

@@ -66,6 +66,13 @@ def test_planted_clusters_are_found_beyond_the_sample(spark, monkeypatch):
     assert two.silhouette < three.silhouette == pytest.approx(silhouette(points, labels), abs=0.01)
 
 
+def test_a_few_far_points_get_their_own_cluster_though_the_sample_misses_them(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "SEEDING_POINTS", 30)
+    points = np.vstack([np.random.default_rng(0).normal(size=(2000, 3)) * [1, 1, 0], [[0, 0, 40]] * 2])
+    (found,) = clustering.kmeans_sweep(table(spark, points), ["id"], [2])
+    assert sorted(found.clustering.sizes) == [2, 2000]
+
+
 def test_k_stays_below_the_number_of_distinct_points(spark):
     points = np.array([[0.0]] * 20 + [[1.0], [9.0]])
     (found,) = clustering.kmeans_sweep(table(spark, points), ["id"], [2, 3, 4])

@@ -121,6 +121,11 @@ def test_deep_nesting_is_read_in_linear_time():
     assert len(list(parse_page("<div><b>x" * 50_000).itertext())) == 50_000
 
 
+def test_stray_wrappers_and_endless_entities_do_not_hide_a_row():
+    page = parse_page(f"<table><form><tr><b><td title='&#{'9' * 5000};'>&#{'9' * 5000};")
+    assert page.find("table/tr/td") is not None
+
+
 def test_body_text_of_odd_pages(spark):
     cases = {
         f"<title>t</title>{DECOYS}a\n b<BR>c<td>d</td><b>e</b>&#10;f": "a b\nc de f",
