@@ -18,6 +18,8 @@ REPORT_PREVIEW_ROWS = 40
 
 # Whatever the session's defaults: an overwrite replaces all partitions, and a finished write leaves its marker.
 WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Small row groups, measured from the first row on, keep tasks lean even where a row is megabytes wide.
+SCRATCH_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 log = logging.getLogger(__name__)
 _folder_lock = threading.Lock()
@@ -60,10 +62,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for ``path``. PySpark has no public way to reach them."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -77,6 +85,35 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+class Scratch:
+    """A new folder inside the shared one, for the intermediate tables of one computation.
+
+    As a context manager it removes that folder, which nothing else knows, when the block ends.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, location = _locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once into a table of this folder, and return it as stored."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        df.write.options(**SCRATCH_OPTIONS).parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a compressed table whose readers get column pruning and cheap counts."""
+    return Scratch(df.sparkSession).store(df)
+
+
 class JobOutput:
     """One job's output folder: tables at the top, reports under ``reports`` and models under ``models``.
 
