@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskfusion.functions.dates import SECONDS_PER_DAY, day_number, epoch_seconds, midnight_stamp, stamp_range
 from riskfusion.functions.geo import region_of, within_box
+from riskfusion.operators.lookup import Lookup
 from riskfusion.presets import DAYTIME_HOURS, Box, Period
 from riskfusion.session import small_table
 
@@ -67,28 +68,26 @@ def attach_labels(days: DataFrame, labels: Mapping[date, str]) -> DataFrame:
 class BoxGrid:
     """A table of prioritised boxes, filed under the grid squares that they touch.
 
-    Placing points is then an equi-join that never multiplies a point and tests it against nearby boxes only. Spark
-    broadcasts the grid when it finds it small enough.
+    Placing points is then an equi-join that never multiplies a point and tests it against nearby boxes only. The grid
+    is measured and broadcast. If it is too large for that, the points of a busy square are spread over all tasks.
     """
 
     def __init__(self, boxes: DataFrame) -> None:
-        self._squares = (
+        squares = (
             boxes.where("lat_min <= lat_max AND lon_min <= lon_max")
-            .withColumn("_row", F.explode(F.sequence(_grid_line("lat_min", 90), _grid_line("lat_max", 90))))
-            .withColumn("_column", F.explode(F.sequence(_grid_line("lon_min", 180), _grid_line("lon_max", 180))))
-            .groupBy("_row", "_column")
-            .agg(F.sort_array(F.collect_list(F.struct("priority", "region", *Box._fields))).alias("_boxes"))
+            .withColumn("row", F.explode(F.sequence(_grid_line("lat_min", 90), _grid_line("lat_max", 90))))
+            .withColumn("column", F.explode(F.sequence(_grid_line("lon_min", 180), _grid_line("lon_max", 180))))
+            .groupBy(_square(F.col("row"), F.col("column")).alias("key"))
+            .agg(F.sort_array(F.collect_list(F.struct("priority", "region", *Box._fields))).alias("value"))
         )
+        self._squares = Lookup(squares, F.octet_length(F.to_json("value")))
 
     def place(self, points: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
         """Set ``region`` to the box with the lowest priority, then name, that holds the point; null if none does."""
+        square = _square(_grid_line(lat, 90), _grid_line(lon, 180))
         winner = F.get(F.filter("_boxes", lambda box: within_box(box, lat, lon)), 0)
-        return (
-            points.withColumns({"_row": _grid_line(lat, 90), "_column": _grid_line(lon, 180)})
-            .join(self._squares, ["_row", "_column"], "left")
-            .withColumn("region", winner["region"])
-            .drop("_row", "_column", "_boxes")
-        )
+        nearby = self._squares.attach(points, square, "_boxes", F.struct(*points.columns))
+        return nearby.withColumn("region", winner["region"]).drop("_boxes")
 
 
 def assign_region(points: DataFrame, boxes: DataFrame, lat: str, lon: str) -> DataFrame:
@@ -97,6 +96,10 @@ def assign_region(points: DataFrame, boxes: DataFrame, lat: str, lon: str) -> Da
     return placed.withColumn("region", F.coalesce("region", region_of({}, lat, lon)))
 
 
+def _square(row: Column, column: Column) -> Column:
+    return row * (360 // GRID_DEGREES + 1) + column
+
+
 def _grid_line(degrees: str, limit: int) -> Column:
     """Coordinates beyond the globe share its outermost squares, which keeps the grid finite."""
     return F.expr(f"floor(least(greatest({degrees}, {-limit}), {limit}) / {GRID_DEGREES})")

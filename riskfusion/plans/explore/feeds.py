@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfusion import presets
-from riskfusion.functions.geo import within_box
 from riskfusion.operators import joins, profiling, rollups, rules
 from riskfusion.operators.cleaning import union_sources, union_tagged
 from riskfusion.operators.ranking import number_rows, top_rows
@@ -44,7 +43,7 @@ def category_counts(feeds: Feeds) -> DataFrame:
     month = F.when(F.isnotnull("event_type"), F.date_format("event_date", "yyyy-MM"))
     datasets = {
         "conflict": feeds.conflict,
-        "conflict_focus": feeds.conflict.where(within_box(presets.FOCUS_BOX)).withColumn("month", month),
+        "conflict_focus": feeds.conflict_within(presets.FOCUS_BOX).withColumn("month", month),
         "media": feeds.media,
         "flights": feeds.flights,
         "incidents": feeds.incidents,

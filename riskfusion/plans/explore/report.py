@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfusion.functions.geo import within_box
 from riskfusion.operators import profiling, rollups
 from riskfusion.operators.cleaning import union_tagged
 from riskfusion.plans.explore import feeds as feed_profiles
@@ -63,7 +62,7 @@ def exploratory_report(spark: SparkSession, inputs: Inputs, output_dir: str | No
 def _overview(feeds: Feeds) -> DataFrame:
     datasets = {
         "conflict": (feeds.conflict, "event_date"),
-        "conflict_focus": (feeds.conflict.where(within_box(FOCUS_BOX)), "event_date"),
+        "conflict_focus": (feeds.conflict_within(FOCUS_BOX), "event_date"),
         "media": (feeds.media, event_date()),
         "flights": (feeds.flights, "fecha"),
         "incidents": (feeds.incidents, "fecha"),

@@ -4,6 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskfusion.functions.geo import within_box
+from riskfusion.presets import Box
 from riskfusion.session import spread
 from riskfusion.sources import advisories, flights, hotspots, media, vessels
 from riskfusion.sources.tables import Inputs, read_table
@@ -24,6 +26,10 @@ class Feeds:
         """Every stored conflict event, repeats included."""
         return self.table("conflict_events")
 
+    def conflict_within(self, box: Box) -> DataFrame:
+        """The stored conflict events inside a box, which the scan itself selects."""
+        return read_table(self.spark, self.inputs, "conflict_events", within_box(box))
+
     @cached_property
     def media(self) -> DataFrame:
         """Each stored news event once, as first sent."""

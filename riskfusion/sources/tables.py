@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskfusion.operators.cleaning import nan_as_null
 from riskfusion.schemas import TABLES, ddl
@@ -10,14 +10,21 @@ from riskfusion.schemas import TABLES, ddl
 Inputs = str | Mapping[str, str]
 """Where a job's tables are: one folder that holds ``<table>.parquet`` for each, or a location per table."""
 
+# By default a stream ignores files that are a week older than the newest it has seen, as a copied file can be.
+NO_EXPIRY = "36500d"
+
 
 def table_path(inputs: Inputs, table: str) -> str:
     return inputs[table] if isinstance(inputs, Mapping) else f"{inputs}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
-    """An input table under its declared schema, with NaN read as null."""
-    return nan_as_null(spark.read.schema(ddl(TABLES[table])).parquet(table_path(inputs, table)))
+def read_table(spark: SparkSession, inputs: Inputs, table: str, where: Column | None = None) -> DataFrame:
+    """An input table under its declared schema, with NaN read as null.
+
+    A later filter on a double cannot reach the scan, but ``where`` does. It sees NaN, which lies in no closed range.
+    """
+    stored = spark.read.schema(ddl(TABLES[table])).parquet(table_path(inputs, table))
+    return nan_as_null(stored if where is None else stored.where(where))
 
 
 def read_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -27,7 +34,7 @@ def read_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def stream_table(spark: SparkSession, inputs: Inputs, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its Parquet files, in the order in which they landed."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFileAge", NO_EXPIRY)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, whereas a glob may also match a table that is a single file.

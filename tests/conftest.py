@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from riskfusion.ml.features import Dataset
-from riskfusion.session import build_session
+from riskfusion.operators import lookup
+from riskfusion.session import build_session, overridden
 from riskfusion.sources.tables import read_history
 from tests.helpers import land
 from tests.odd_history import odd_history
@@ -35,14 +36,28 @@ def many_slices(spark) -> Iterator[None]:
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch) -> Iterator[None]:
+    """Treat every lookup table as too large to broadcast."""
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def _tables(scale: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(folder, scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

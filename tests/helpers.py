@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
+import os
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -30,13 +32,14 @@ def input_table(spark: SparkSession, table: str, records: Iterable[Mapping]) ->
     return small_table(spark, (list(record.values()) for record in _complete(table, records)), ddl(TABLES[table]))
 
 
-def land(folder: Path, table: str, records: Iterable[Mapping]) -> str:
-    """Add one Parquet file to an input table below ``folder``, and return the folder."""
+def land(folder: Path, table: str, records: Iterable[Mapping], days_old: float = 0) -> str:
+    """Add one Parquet file, last modified ``days_old``, to an input table below ``folder``, and return the folder."""
     location = folder / f"{table}.parquet"
     location.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(ddl(TABLES[table])))
     part = location / f"part-{len(list(location.iterdir())):03d}.parquet"
     pq.write_table(pa.Table.from_pylist(_complete(table, records), schema), part)
+    os.utime(part, (time.time() - days_old * 86_400,) * 2)
     return str(folder)
 
 
