@@ -14,12 +14,15 @@ def evaluated_once(costly: Column) -> Column:
 def json_object(text: Column | str, fields: str) -> Column:
     """The struct of ``fields`` in a JSON object; null unless the whole text is one well-formed object.
 
-    ``from_json`` alone accepts trailing junk and the readable head of a truncated text. So the payload is parsed as
-    the first member of an envelope, and only counts if the parser goes on to reach the envelope's last member.
+    ``from_json`` alone accepts trailing junk and the readable head of a truncated text. So the payload is parsed as the
+    first element of an array, and only counts if the very next element is the seal that was put behind it. The seal is
+    the text's own hash, which the text cannot imitate.
     """
-    envelope = F.concat(F.lit('{"payload":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"payload struct<{fields}>, complete boolean", _STRICT)
-    return F.get(F.filter(F.array(parsed), lambda found: found["complete"]), 0)["payload"]
+    seal = F.xxhash64(text)
+    envelope = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.from_json(envelope, f"array<struct<{fields}, _seal bigint>>", _STRICT)
+    sealed = F.filter(F.array(parsed), lambda found: F.get(found, 1)["_seal"] == seal)
+    return F.get(F.transform(sealed, lambda found: found[0].dropFields("_seal")), 0)
 
 
 def json_records(text: Column | str, member: str, record_type: str) -> Column:

@@ -97,6 +97,10 @@ def test_only_one_whole_json_object_is_read(spark):
         '{"a": [[1], [2]]': None,
         '{"a": [[1]]} trailing': None,
         '{"a": [[1]]}}': None,
+        '{"a": [[1]]},"count":1': None,
+        '{"a": [[1]]},{"a": [[2]]}': None,
+        '{"a": [[1]]},{"_seal": 0}]': None,
+        '{"a": [[1]]}]': None,
         "{'a': [[1]]}": None,
         '[{"a": [[1]]}]': None,
         '{"a": "text"}': None,
