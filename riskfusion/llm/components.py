@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfusion.llm.batches import whole_groups
-from riskfusion.llm.frames import lookup
+from riskfusion.operators.lookup import Lookup
 from riskfusion.storage import Scratch
 
 LINKS = "node long, parent long"
@@ -44,7 +44,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         parents = scratch.store(
             stars.groupBy(F.col("node").alias("key")).agg(F.min("parent").alias("value"), F.max("parent").alias("last"))
         )
-        traced = lookup(stars, F.col("parent"), parents, "grandparent", F.col("node"))
+        traced = Lookup(parents).attach(stars, F.col("parent"), "grandparent", F.col("node"))
         unsettled = traced.filter("grandparent IS NOT NULL").select("node")
         if unsettled.union(parents.filter("value != last").select("key")).isEmpty():
             return parents.select(F.col("key").alias("node"), F.col("value").alias("root"))

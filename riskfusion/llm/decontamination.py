@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskfusion.llm.arrays import covered, let, merge_spans
 from riskfusion.llm.batches import per_text
-from riskfusion.llm.frames import fresh_name
+from riskfusion.operators.lookup import fresh_name
 from riskfusion.storage import Scratch, store
 
 # Words are runs of digits, ASCII letters and all characters beyond ASCII. Only A to Z are lower-cased.
@@ -51,8 +51,8 @@ def find_contamination(
 ) -> DataFrame:
     """Every row, with what it shares with the ``fields`` of the benchmark's items, such as question and answer.
 
-    Adds ``n_words``; ``n_hit``, the words inside any occurrence of a window; ``item_ids``, as sorted strings; ``spans``,
-    where the occurrences stand in the original text, in code points, overlapping ones merged; and ``contaminated``.
+    Adds ``n_words``; ``n_hit``, the words inside any occurrence of a window; ``item_ids``, as sorted strings;
+    ``spans``, where the occurrences stand in the original text, in code points and merged; and ``contaminated``.
     An item counts once however often it is listed. One without an id hits words but is not named.
 
     The windows are measured before they are fetched. Beyond ``automaton_bytes``, each of which takes up to about 60

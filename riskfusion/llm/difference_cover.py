@@ -5,8 +5,8 @@
 3. The remaining suffixes are merged in: any two suffixes reach sampled positions after at most two symbols.
 4. Neighbours in the merged order are compared, to see whether they share their whole prefix.
 
-The recursion covers a multiple of 3 symbols, and the few that are missing to the depth travel as a tail. So suffixes tie
-exactly when their prefixes of that depth are equal, and no hash is involved.
+The recursion covers a multiple of 3 symbols, and the few that are missing to the depth travel as a tail. So suffixes
+tie exactly when their prefixes of that depth are equal, and no hash is involved.
 """
 
 from collections.abc import Callable, Iterator
@@ -126,7 +126,8 @@ def _sort(level: Level, depth: int, sizes: Sizes, scratch: Scratch) -> SampleSor
                 ranks = sample.names(answers)
             blocks = scratch.store(blocks.join(ranks, "block"))
         layout = Layout(level.width, sample.name_bytes, (depth - 3 * inner_depth) * level.width)
-    return SampleSort(blocks, partial(BlockSuffixes, level.decode, layout, depth), layout, level.size, sizes.bucket_rows)
+    read = partial(BlockSuffixes, level.decode, layout, depth)
+    return SampleSort(blocks, read, layout, level.size, sizes.bucket_rows)
 
 
 def _named_triples(level: Level, inner_depth: int, sizes: Sizes, scratch: Scratch) -> Level:

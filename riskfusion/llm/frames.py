@@ -1,12 +1,9 @@
-"""Table helpers that the corpus operators share: row identity, result columns and a join that hot keys cannot stall."""
-
-import uuid
+"""Table helpers that the corpus operators share: the text of a row, its identity and its result columns."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 16 << 20
-ROW_BYTES = 96
+from riskfusion.operators.lookup import fresh_name
 
 
 def text_or_empty() -> Column:
@@ -18,36 +15,8 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def fresh_name() -> str:
-    """A name for a working column that no column of the caller has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct``, which is computed once per row, as columns."""
     name = fresh_name()
     packed = df.withColumn(name, struct)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
-
-
-def lookup(
-    rows: DataFrame, key: Column, table: DataFrame, into: str, spread_by: Column | None, extra_bytes: Column | int = 0
-) -> DataFrame:
-    """Add as ``into`` the ``value`` that a stored ``table`` has for each row's ``key``, or null if it has none.
-
-    The table has one row per ``key``. It is measured, counting ``extra_bytes`` for whatever varies in width, and
-    broadcast if it is within ``BROADCAST_BYTES``. Otherwise the rows of every key are dealt over all partitions by
-    ``spread_by``, and each value is copied to just the partitions that ask for it. Pass None where keys are
-    documents, which need no spreading.
-    """
-    key_name, salt = fresh_name(), fresh_name()
-    keyed = rows.withColumn(key_name, key).drop(into)
-    values = table.select(F.col("key").alias(key_name), F.col("value").alias(into))
-    if (table.agg(F.sum(F.lit(extra_bytes) + ROW_BYTES)).first()[0] or 0) <= BROADCAST_BYTES:
-        return keyed.join(F.broadcast(values), key_name, "left").drop(key_name)
-    if spread_by is None:
-        return keyed.join(values, key_name, "left").drop(key_name)
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = keyed.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
-    asked_for = salted.select(key_name, salt).distinct().join(values, key_name)
-    return salted.join(asked_for, [key_name, salt], "left").drop(key_name, salt)

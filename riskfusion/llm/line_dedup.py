@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfusion.llm.arrays import let, sorted_contains
-from riskfusion.llm.frames import fresh_name, lookup, text_or_empty, with_fields
+from riskfusion.llm.frames import text_or_empty, with_fields
+from riskfusion.operators.lookup import Lookup, fresh_name
 from riskfusion.storage import store
 
 MAX_RATIO = 0.01
@@ -29,7 +30,7 @@ def boilerplate_lines(
         .agg(F.count("*").alias("n_pages"))
         .filter(F.col("n_pages") >= min_pages)
     )
-    counted = lookup(frequent, _site(F.col("host")), totals, "n_host_pages", F.col("line_hash"), _site_bytes())
+    counted = Lookup(totals, _site_bytes()).attach(frequent, _site(F.col("host")), "n_host_pages", F.col("line_hash"))
     ratio = (F.col("n_pages") / F.col("n_host_pages")).alias("ratio")
     return counted.select("host", "line_hash", "n_pages", ratio).filter(F.col("ratio") > max_ratio)
 
@@ -51,7 +52,7 @@ def drop_boilerplate(
         .agg(F.sort_array(F.collect_list("line_hash")).alias("value"))
     )
     banned, page = fresh_name(), F.struct("doc_id", "text")
-    listed = lookup(docs, _site(F.col(host)), lists, banned, page, _site_bytes() + 8 * F.size("value"))
+    listed = Lookup(lists, _site_bytes() + 8 * F.size("value")).attach(docs, _site(F.col(host)), banned, page)
 
     def stays(line: Column) -> Column:
         found = let(_line_hash(line), lambda line_hash: sorted_contains(F.col(banned), line_hash))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfusion.llm.batches import per_text
-from riskfusion.llm.frames import fresh_name, lookup, row_key, with_fields
+from riskfusion.llm.frames import row_key, with_fields
+from riskfusion.operators.lookup import Lookup, fresh_name
 from riskfusion.storage import store
 
 LEVELS = ("domain", "lang", "source")
@@ -110,7 +111,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
         F.struct(*LEVELS).alias("key"), F.struct("budget", "supply", "n_docs").alias("value")
     )
     leaf_bytes = F.octet_length(F.concat_ws("", *(F.col("key")[level] for level in LEVELS)))
-    granted = lookup(units, F.col("leaf"), store(budgets), "grant", F.col("doc"), leaf_bytes)
+    granted = Lookup(store(budgets), leaf_bytes).attach(units, F.col("leaf"), "grant", F.col("doc"))
 
     unit_name, use = fresh_name(), fresh_name()
     uses = _stream_prefixes(granted.select(*units.columns, "grant.*"), recipe.seed).select(

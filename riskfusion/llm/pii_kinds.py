@@ -146,7 +146,7 @@ KINDS = {
     "phone": Kind(
         strict=r"\+[0-9][\x20().0-9-]+[0-9]",
         check=is_phone_number,
-        loose=r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])",
+        loose=r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)",
         labelers={
             "length": _votes_by(is_phone_number),
             "layout": _votes_for(r"\([0-9]+\)|^[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}$"),

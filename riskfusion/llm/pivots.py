@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskfusion.llm.batches import whole_groups
 from riskfusion.llm.components import LINKS, local_stars
-from riskfusion.llm.frames import lookup
+from riskfusion.operators.lookup import Lookup
 from riskfusion.storage import Scratch
 
 N_BITS = 64
@@ -64,7 +64,7 @@ def _cells(
         if n_free < n_sections or (crowded := scratch.store(sizes.filter(F.col("value") > cell_rows))).isEmpty():
             yield rows.select("cell", "fingerprint")
             return
-        marked = scratch.store(lookup(rows, F.col("cell"), crowded, "crowd", F.col("fingerprint")))
+        marked = scratch.store(Lookup(crowded).attach(rows, F.col("cell"), "crowd", F.col("fingerprint")))
         yield marked.filter("crowd IS NULL").select("cell", "fingerprint")
         rows = marked.filter("crowd IS NOT NULL")
 

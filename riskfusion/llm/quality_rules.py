@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfusion.llm.arrays import let
-from riskfusion.llm.frames import lookup, text_or_empty
+from riskfusion.llm.frames import text_or_empty
+from riskfusion.operators.lookup import Lookup
 from riskfusion.storage import store
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -110,7 +111,7 @@ def judge_quality(
         F.struct("host").alias("key"), F.struct("host_failure_rate", "host_blocked").alias("value")
     )
     host_bytes = F.coalesce(F.octet_length("key.host"), F.lit(0))
-    judged = lookup(checked, F.struct("host"), verdicts, "verdict", F.struct("carried", "word_chars"), host_bytes)
+    judged = Lookup(verdicts, host_bytes).attach(checked, F.struct("host"), "verdict", F.col("carried"))
     kept = (F.size("failed_rules") == 0) & ~F.col("verdict.host_blocked")
     results = judged.select("*", "verdict.*", kept.alias("kept")).drop("verdict")
     own = results.columns[1:]

@@ -5,8 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfusion.llm import decontamination, language_id, line_dedup, mixing, pii, quality_classifier, quality_rules
-from riskfusion.llm import secret_scan, simhash, substring_dedup
+from riskfusion.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    mixing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    simhash,
+    substring_dedup,
+)
 from riskfusion.llm.arrays import covered
 from riskfusion.llm.pii_kinds import KINDS
 from riskfusion.sources.tables import Inputs, table_path
@@ -114,7 +124,8 @@ def repeated_passage_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def _span_report(scanned: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        entries = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(entries, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from riskfusion.llm.batches import bundles, rows_of
-from riskfusion.llm.frames import lookup
+from riskfusion.operators.lookup import Lookup
 from riskfusion.storage import Scratch
 
 WORD_BYTES = 8
@@ -53,8 +53,8 @@ def copied_segments(texts: DataFrame, length: int, scratch: Scratch) -> DataFram
     schema = f"doc {doc_type.simpleString()}, start int, end int, digest binary"
     with Scratch(texts.sparkSession) as own:
         segments, place = own.store(texts.mapInArrow(cut, schema)), F.struct("doc", "start")
-        tallies = segments.groupBy(F.col("digest").alias("key")).agg(F.min(place).alias("value"), F.count("*").alias("n"))
-        placed = lookup(segments, F.col("digest"), own.store(tallies.filter("n > 1")), "earliest", place)
+        tallies = segments.groupBy("digest").agg(F.min(place), F.count("*")).toDF("key", "value", "n")
+        placed = Lookup(own.store(tallies.filter("n > 1"))).attach(segments, F.col("digest"), "earliest", place)
         return scratch.store(placed.filter(place > F.col("earliest")).select("doc", "start", "end"))
 
 

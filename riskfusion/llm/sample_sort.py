@@ -23,7 +23,7 @@ MAX_WAVES = 3
 BUCKETS_PER_WAVE = 32
 COMMON_LANE = -1
 
-# For suffixes at positions i and j, the least shift that takes both to positions not divisible by 3: SHIFT[i % 3, j % 3].
+# SHIFT[i % 3, j % 3] is the least shift that takes the positions i and j both to positions not divisible by 3.
 SHIFT = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]], np.uint8)
 
 

@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfusion.llm.frames import fresh_name, lookup, text_or_empty
+from riskfusion.llm.frames import text_or_empty
 from riskfusion.llm.spans import matches
 from riskfusion.llm.trigrams import ANYTHING, build_index, required_trigrams, search_index, text_key
+from riskfusion.operators.lookup import Lookup, fresh_name
 from riskfusion.storage import store
 
 
@@ -22,7 +23,7 @@ class Rule(NamedTuple):
 
 
 GENERIC_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -44,15 +45,15 @@ def find_secrets(
     """Every row, with its secrets as ``spans`` of ``kind``, ``start`` and ``end``, by start and then in rule order.
 
     Each rule gives its leftmost non-overlapping matches, and spans of different rules may overlap. A rule runs only on
-    the texts whose postings satisfy its trigram query, or on all texts if it has no mandatory trigram. Pass an ``index``
-    of all trigrams, from ``build_index``, to share it between rule sets. By default just these rules' are indexed.
+    the texts whose postings satisfy its trigram query, or on all texts if it has no mandatory trigram. By default
+    just these rules' trigrams are indexed. Pass an ``index`` of all, from ``build_index``, to share it among rule sets.
     """
     derived = {str(number): required_trigrams(rule.pattern) for number, rule in enumerate(rules)}
     queries = {name: query for name, query in derived.items() if query != ANYTHING}
     if index is None:
         index = build_index(docs, {trigram for query in queries.values() for trigram in query.trigrams()})
     candidates, due = store(search_index(index, queries).toDF("key", "value")), fresh_name()
-    marked = lookup(docs, text_key(), candidates, due, F.col("doc_id"), 16 * F.size("value"))
+    marked = Lookup(candidates, 16 * F.size("value")).attach(docs, text_key(), due, F.col("doc_id"))
 
     def verified(number: int) -> Column:
         runs = F.array_contains(due, str(number)) if str(number) in queries else F.lit(True)

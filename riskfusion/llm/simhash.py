@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from riskfusion.llm.batches import per_text
 from riskfusion.llm.components import connected_components
-from riskfusion.llm.frames import fresh_name, lookup, row_key
+from riskfusion.llm.frames import row_key
 from riskfusion.llm.pivots import N_BITS, near_links
+from riskfusion.operators.lookup import Lookup, fresh_name
 from riskfusion.storage import Scratch, store
 
 SHINGLE_WORDS = 3
@@ -75,8 +76,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
         members = tree.union(tree.select("root", "root").distinct()).toDF("fingerprint", "root")
         linked = scratch.store(distinct.join(members, "fingerprint"))
         of_root = scratch.store(linked.groupBy(F.col("root").alias("key")).agg(F.min("doc").alias("value")))
-        near = lookup(linked, F.col("root"), of_root, "doc", F.col("fingerprint")).select("fingerprint", "doc")
+        near = Lookup(of_root).attach(linked, F.col("root"), "doc", F.col("fingerprint")).select("fingerprint", "doc")
         equal = distinct.filter("n > 1").select("fingerprint", "doc")
         leaders = store(near.union(equal).groupBy(F.col("fingerprint").alias("key")).agg(F.min("doc").alias("value")))
-    led = lookup(prints, F.col("fingerprint"), leaders, "leader", F.col("doc"))
+    led = Lookup(leaders).attach(prints, F.col("fingerprint"), "leader", F.col("doc"))
     return led.withColumn("leader", F.coalesce("leader", "doc"))

@@ -43,7 +43,8 @@ def redact(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
 
     def cut(wide: Column) -> Column:
         parts = let(merge_spans(spans), lambda merged: outside(wide, merged, unit=4))
-        return F.array_join(F.transform(parts, lambda part: F.decode(F.concat(F.lit(UTF32_MARK), part), "UTF-32")), mask)
+        decoded = F.transform(parts, lambda part: F.decode(F.concat(F.lit(UTF32_MARK), part), "UTF-32"))
+        return F.array_join(decoded, mask)
 
     # In a fixed-width encoding, a part is cut out without walking the text up to it.
     return F.when(F.size(spans) > 0, let(F.encode(F.make_valid_utf8(text), "UTF-32"), cut)).otherwise(text)

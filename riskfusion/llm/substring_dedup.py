@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from riskfusion.llm.arrays import let, merge_spans, outside
 from riskfusion.llm.batches import text_bytes
 from riskfusion.llm.difference_cover import Sizes, repeated_windows
-from riskfusion.llm.frames import lookup, row_key
+from riskfusion.llm.frames import row_key
 from riskfusion.llm.repeat_sieve import WORD_BYTES, contested_windows, copied_segments
+from riskfusion.operators.lookup import Lookup
 from riskfusion.session import overridden
 from riskfusion.storage import Scratch, store
 
@@ -80,4 +81,4 @@ def _spans_by(ranges: DataFrame, document: Column, gap: int = 0) -> DataFrame:
 
 
 def _attach(rows: DataFrame, document: Column, spans: DataFrame, name: str) -> DataFrame:
-    return lookup(rows, document, spans, name, None, SPAN_BYTES * F.size("value"))
+    return Lookup(spans, SPAN_BYTES * F.size("value")).attach(rows, document, name, spread_by=None)

@@ -33,7 +33,7 @@ class Query(NamedTuple):
 
     def holds(self, present: Column) -> Column:
         """Whether the trigrams in the array ``present`` satisfy the query."""
-        terms = (F.array_contains(present, part) if isinstance(part, str) else part.holds(present) for part in self.parts)
+        terms = (F.array_contains(present, one) if isinstance(one, str) else one.holds(present) for one in self.parts)
         return reduce(operator.and_ if self.needs_all else operator.or_, terms, F.lit(self.needs_all))
 
 
