@@ -13,9 +13,7 @@ from riskfusion.sources import archives, media
 from riskfusion.sources.files import read_binary_files
 from riskfusion.sources.stores import SEED_GENERATION, EventStore
 from riskfusion.sources.tables import Inputs, read_table
-from riskfusion.storage import JobOutput, cached, checkpoint, exists
-
-FILES_PER_BATCH = 20_000
+from riskfusion.storage import JobOutput, Scratch, checkpoint, exists
 
 
 def media_archive_decode(
@@ -27,9 +25,9 @@ def media_archive_decode(
     """
     output = JobOutput(spark, output_dir)
     files = read_binary_files(spark, folder) if folder else read_table(spark, inputs, "media_files")
-    with cached(archives.inflate(spread(media.exports(files)))) as chunks:
-        output.report(damaged_archives=archives.damaged(chunks))
-        return output.table("media_decoded", media.export_events(chunks))
+    decoded = output.table("media_decoded", media.decode(spread(media.exports(files))), partition_by=["damaged"])
+    output.report(damaged_archives=media.damaged_exports(decoded))
+    return media.export_events(decoded)
 
 
 def media_latest_ingest(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
@@ -40,12 +38,13 @@ def media_latest_ingest(spark: SparkSession, inputs: Inputs, output_dir: str | N
     output = JobOutput(spark, output_dir)
     files = read_table(spark, inputs, "media_files")
     announced = output.table("media_announced", media.manifest_exports(files))
-    with cached(archives.inflate(spread(media.exports(files)).join(announced, "url", "left_semi"))) as chunks:
+    wanted = spread(media.exports(files)).join(announced, "url", "left_semi")
+    with Scratch(spark) as scratch:
+        decoded = scratch.store(media.decode(wanted, LATEST_NEWS))
         output.report(
-            missing_archives=announced.join(files, "url", "left_anti"), damaged_archives=archives.damaged(chunks)
+            missing_archives=announced.join(files, "url", "left_anti"), damaged_archives=media.damaged_exports(decoded)
         )
-        relevant = media.relevant_events(media.export_events(chunks), LATEST_NEWS)
-        first = dedupe_first(relevant, ["global_event_id"], media.ARRIVAL)
+        first = dedupe_first(media.export_events(decoded), ["global_event_id"], media.ARRIVAL)
         return output.table("media_latest", first.select(*MEDIA_EVENTS, *media.ARRIVAL))
 
 
@@ -59,7 +58,7 @@ def media_backfill(
     inputs: Inputs,
     output_dir: str | None = None,
     period: Period = BACKFILL_PERIOD,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int = media.FILES_PER_BATCH,
 ) -> DataFrame:
     """Backfill the news event store under ``output_dir`` from the period's exports that are not loaded yet.
 
@@ -70,7 +69,7 @@ def media_backfill(
 
 
 def backfill_store(
-    inputs: Inputs, output: JobOutput, period: Period, files_per_batch: int = FILES_PER_BATCH, generation: int = 1
+    inputs: Inputs, output: JobOutput, period: Period, files_per_batch: int = media.FILES_PER_BATCH, generation: int = 1
 ) -> EventStore:
     """Seed the store from ``media_events`` once, then append the pending exports' events in stamp order.
 
@@ -81,17 +80,20 @@ def backfill_store(
     stored = read_table(spark, inputs, "media_events")
     store = EventStore(spark, output.path("media_store"), stored.schema, "global_event_id", media.event_date())
     exports = media.exports(read_table(spark, inputs, "media_files"))
-    _, batches = run_concurrently(
+    _, pending = run_concurrently(
         spark,
         lambda: store.seed(dedupe_first(stored, ["global_event_id"], ["date_added"])),
-        lambda: _in_batches(exports, _pending(exports, stored, ledger, period), files_per_batch),
+        lambda: _pending(exports, stored, ledger, period),
     )
-    for first_stamp, batch in batches.items():
-        with cached(archives.inflate(batch)) as chunks:
-            candidates = media.relevant_events(media.export_events(chunks), BACKFILL_NEWS)
-            store.append_new(candidates, ["file_stamp", *media.ARRIVAL], generation)
-            output.table(f"reports/damaged_backfill_archives/batch={first_stamp}", archives.damaged(chunks))
-            chunks.where("first_line = 1").select("file_id", "file_stamp").write.parquet(ledger, mode="append")
+    with Scratch(spark) as filing:
+        due = spread(exports).join(pending, "file_id", "left_semi")
+        for first_stamp, batch in archives.in_batches(due, "file_stamp", files_per_batch, filing).items():
+            with Scratch(spark) as scratch:
+                decoded = scratch.store(media.decode(batch, BACKFILL_NEWS))
+                store.append_new(media.export_events(decoded), ["file_stamp", *media.ARRIVAL], generation)
+                report = f"reports/damaged_backfill_archives/batch={first_stamp}"
+                loaded = batch.join(output.table(report, media.damaged_exports(decoded)), "file_id", "left_anti")
+                loaded.select("file_id", "file_stamp").write.parquet(ledger, mode="append")
     return store
 
 
@@ -103,21 +105,3 @@ def _pending(exports: DataFrame, stored: DataFrame, ledger: str, period: Period)
     if exists(spark, ledger):
         pending = pending.join(spark.read.schema(pending.schema).parquet(ledger), "file_id", "left_anti")
     return checkpoint(pending)
-
-
-def _in_batches(exports: DataFrame, pending: DataFrame, files_per_batch: int) -> dict[int, DataFrame]:
-    """The pending archives in runs of whole days, by first stamp. A run ends once it has ``files_per_batch`` files."""
-    per_day = pending.groupBy(F.expr("file_stamp div 1000000")).agg(F.min("file_stamp"), F.count("*"))
-    starts, n_files = [], files_per_batch
-    for _, first_stamp, n in sorted(per_day.collect()):
-        if n_files >= files_per_batch:
-            starts.append(first_stamp)
-            n_files = 0
-        n_files += n
-    due = spread(exports).join(pending, "file_id", "left_semi")
-    if len(starts) <= 1:
-        return dict.fromkeys(starts, due)
-    # Archives land in any order. Filing them by batch once spares every batch a scan of all the others.
-    own_start = F.array_max(F.filter(F.lit(starts), lambda start: start <= F.col("file_stamp")))
-    filed = JobOutput(exports.sparkSession).table("archives", due.withColumn("batch", own_start), ["batch"])
-    return {start: filed.where(F.col("batch") == start).drop("batch") for start in starts}

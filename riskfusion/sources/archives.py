@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from riskfusion.functions.payloads import evaluated_once
 from riskfusion.functions.text import LINE_END
 from riskfusion.operators.cleaning import coerce_types
+from riskfusion.operators.ranking import number_rows
 from riskfusion.schemas import Schema
+from riskfusion.storage import Scratch
 
 CHUNK_BYTES = 4 << 20
 _CHUNK = pa.struct([("first_line", pa.int32()), ("text", pa.string()), ("error", pa.string())])
@@ -69,23 +71,30 @@ def _with_chunks(batch: pa.RecordBatch, rows: list[int], chunks: list[dict]) ->
 
 
 def tsv_records(chunks: DataFrame, schema: Schema) -> DataFrame:
-    """One typed row per non-empty inflated line, with its ``line_no``.
+    """One typed row per non-empty inflated line, with its ``line_no``, and one with the ``error`` per damaged archive.
 
-    Fields are named by position in ``schema``; extra ones are cut, and missing or empty ones are null. ``chunks``
-    is read twice: first chunks stay where they are, and the further ones of large archives are dealt out over tasks.
+    Fields are named by position in ``schema``; extra ones are cut, and missing or empty ones are null. Lines and errors
+    come from one pass, so inflated text never needs to be kept.
     """
-    dealt = chunks.where("first_line = 1").unionByName(chunks.where("first_line > 1").hint("rebalance"))
-    carried = [name for name in chunks.columns if name not in _CHUNK.names]
+    carried = [name for name in chunks.columns if name not in ("first_line", "text")]
     values = (f"nullif(get(fields, {position}), '') AS {name}" for position, name in enumerate(schema))
     records = (
-        dealt.select(*carried, "first_line", F.posexplode(F.split("text", LINE_END)).alias("offset", "line"))
-        .where("line != ''")
+        chunks.select(*carried, "first_line", F.posexplode_outer(F.split("text", LINE_END)).alias("offset", "line"))
+        .where("line != '' OR error IS NOT NULL")
         .withColumn("fields", evaluated_once(F.split("line", "\t")))
         .selectExpr(*carried, "first_line + offset AS line_no", *values)
     )
     return coerce_types(records, schema)
 
 
-def damaged(chunks: DataFrame) -> DataFrame:
-    """The archives that could not be inflated, each with its ``error``."""
-    return chunks.where("error IS NOT NULL").drop("first_line", "text")
+def in_batches(archives: DataFrame, order: str, size: int, scratch: Scratch) -> dict[int, DataFrame]:
+    """The archives in runs of about ``size`` by the column ``order``, each under its first value. No tie is cut."""
+    n_archives, first = archives.select(F.count("*"), F.min(order)).first()
+    if n_archives <= size:
+        return {first: archives} if n_archives else {}
+    openers = number_rows(archives.select(order, "file_id").toDF("start", "tie"), [], ["start", "tie"])
+    starts = sorted({opener["start"] for opener in openers.where(f"(row_no - 1) % {size} = 0").collect()})
+    # Archives land in any order. Filing them by batch once spares every batch a scan of all the others.
+    own_start = F.array_max(F.filter(F.lit(starts), lambda start: start <= F.col(order)))
+    filed = scratch.store(archives.withColumn("batch", own_start), partition_by=["batch"])
+    return {start: filed.where(F.col("batch") == start).drop("batch") for start in starts}

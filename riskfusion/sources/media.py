@@ -11,6 +11,8 @@ from riskfusion.sources import archives
 
 EXPORT_NAME = r"([0-9]{14})\.export\.CSV\.zip\z"
 MANIFEST_NAME = "lastupdate.txt"
+# A backlog of archives is worked off in steps of this size, each of which is kept if a later one fails.
+FILES_PER_BATCH = 20_000
 
 # The order in which decoded rows landed, and where an event happened.
 ARRIVAL = ("file_id", "line_no")
@@ -41,18 +43,33 @@ def exports(files: DataFrame) -> DataFrame:
     return files.where(F.col("url").rlike(EXPORT_NAME)).select("file_id", "url", stamp.alias("file_stamp"), "content")
 
 
-def export_events(chunks: DataFrame) -> DataFrame:
-    """The typed events of inflated exports, each with the file and line it came from."""
-    return archives.tsv_records(chunks, MEDIA_EVENTS).select("file_id", "line_no", "file_stamp", *MEDIA_EVENTS)
+def decode(landed: DataFrame, relevance: Relevance | None = None) -> DataFrame:
+    """The typed events of exports, perhaps only the relevant ones, and a row with the ``error`` of each damaged one."""
+    records = archives.tsv_records(archives.inflate(landed), MEDIA_EVENTS).withColumn("damaged", F.isnotnull("error"))
+    return records if relevance is None else records.where(F.col("damaged") | _is_relevant(relevance))
+
+
+def export_events(decoded: DataFrame) -> DataFrame:
+    """The events among decoded rows, each with the file and line it came from."""
+    return decoded.where("NOT damaged").select("file_id", "line_no", "file_stamp", *MEDIA_EVENTS)
+
+
+def damaged_exports(decoded: DataFrame) -> DataFrame:
+    """The archives among decoded rows that could not be inflated, each with its ``error``."""
+    return decoded.where("damaged").select("file_id", "url", "file_stamp", "error")
 
 
 def relevant_events(events: DataFrame, relevance: Relevance) -> DataFrame:
     """The events that have an id and name a watched country, place or actor."""
-    return events.where(
+    return events.where(_is_relevant(relevance))
+
+
+def _is_relevant(relevance: Relevance) -> Column:
+    return F.isnotnull("global_event_id") & (
         any_column_in(COUNTRY_FIELDS, relevance.country_codes)
         | any_column_contains(PLACE_FIELDS, relevance.places)
         | any_column_contains(ACTOR_FIELDS, relevance.actors)
-    ).dropna(subset="global_event_id")
+    )
 
 
 def as_first_sent(events: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskfusion.functions.dates import is_any_day
+from riskfusion.functions.text import any_of
 from riskfusion.operators.cleaning import dedupe_first
 from riskfusion.operators.splits import distinct_days
 from riskfusion.session import small_table
@@ -17,6 +18,9 @@ from riskfusion.storage import cached, exists, is_committed, write_table
 SEED_GENERATION = 0
 # Up to this many keys of a batch are broadcast, so that the stored keys are filtered in place and not shuffled.
 BROADCAST_KEYS = 1_000_000
+# Keys that start with the same characters form a range. A scan is given up to this many ranges, or else their span.
+KEY_PREFIX = 4
+MAX_KEY_RANGES = 64
 
 
 @dataclass(frozen=True, eq=False)
@@ -24,8 +28,8 @@ class EventStore:
     """An append-only event table in which a stored ``key`` always wins over a later row with that key.
 
     It is partitioned by ``generation``, the load that brought a row, and by the month of the row's ``day``, and each
-    file is sorted by day. So both "what is new" and "what happened on these days" read a small part of it. One job
-    writes to it at a time.
+    file is sorted by key, which makes Parquet's statistics an index of the keys. So "what is new", "what happened on
+    these days" and "which of these keys are known" all read a small part of it. One job writes to it at a time.
     """
 
     spark: SparkSession
@@ -45,6 +49,15 @@ class EventStore:
         """The stored rows of some days."""
         return self.read().where(is_any_day("month", {day.replace(day=1) for day in days}) & is_any_day("day", days))
 
+    def near_keys(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the ranges of keys that ``rows`` occupy, so that a stray old key widens no range."""
+        text = F.col(self.key).cast("string")
+        ranges = rows.groupBy(F.length(text), F.substring(text, 1, KEY_PREFIX)).agg(F.min(self.key), F.max(self.key))
+        found = ranges.dropna().take(MAX_KEY_RANGES + 1)
+        if len(found) > MAX_KEY_RANGES:
+            return self.read()
+        return self.read().where(any_of(F.col(self.key).between(lowest, highest) for *_, lowest, highest in found))
+
     def days_of(self, generation: int) -> list[date]:
         """The days for which a load brought rows."""
         return distinct_days(self.read().where(F.col("generation") == generation), "day")
@@ -66,7 +79,8 @@ class EventStore:
             n_keys, lowest, highest = rows.select(F.count(self.key), F.min(self.key), F.max(self.key)).first()
             if not n_keys:
                 return
-            known = (self.read() if among is None else among).where(F.col(self.key).between(lowest, highest))
+            known = self.near_keys(rows) if among is None else among
+            known = known.where(F.col(self.key).between(lowest, highest))
             if n_keys <= BROADCAST_KEYS:
                 known = known.join(F.broadcast(rows.select(self.key).dropna()), self.key, "left_semi")
             first = dedupe_first(rows.dropna(subset=self.key), [self.key], order)
@@ -76,7 +90,7 @@ class EventStore:
     def _by_month(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gathers a month's rows into few files, and splits a month that is too large for one task."""
         dated = rows.select(*self.schema.names, self.day.alias("day")).withColumn("month", F.trunc("day", "month"))
-        return dated.hint("rebalance", "month").sortWithinPartitions("month", "day")
+        return dated.hint("rebalance", "month").sortWithinPartitions("month", self.key)
 
 
 @dataclass(frozen=True)

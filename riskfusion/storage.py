@@ -102,10 +102,10 @@ class Scratch:
         file_system, location = _locate(self._spark, self._folder)
         file_system.delete(location, True)
 
-    def store(self, df: DataFrame) -> DataFrame:
+    def store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``df`` once into a table of this folder, and return it as stored."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        df.write.options(**SCRATCH_OPTIONS).parquet(path)
+        df.write.options(**SCRATCH_OPTIONS).parquet(path, partitionBy=list(partition_by))
         return self._spark.read.schema(df.schema).parquet(path)
 
 

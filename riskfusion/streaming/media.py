@@ -9,27 +9,30 @@ from riskfusion.session import spread
 from riskfusion.sources import archives, media
 from riskfusion.sources.stores import EventStore
 from riskfusion.sources.tables import Inputs, stream_table
-from riskfusion.storage import JobOutput, cached
+from riskfusion.storage import JobOutput, Scratch
 from riskfusion.streaming.runner import drain
 
 
 def media_file_stream(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, files_per_batch: int = media.FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a table of relevant news events current as export archives land, each event once, across restarts.
 
-    The first row to arrive wins. Archives arrive in the order of their ``file_id``, so a Parquet file of
-    ``media_files`` that lands later must hold higher ids. Damaged archives are reported.
+    Whatever has landed is worked off in the order of ``file_id``, ``files_per_batch`` archives at a time, however it is
+    spread over Parquet files and however old those are. The first row of an event wins. Damaged archives are reported.
     """
     output = JobOutput(spark, output_dir)
     schema = StructType.fromDDL(f"{ddl(MEDIA_EVENTS)}, file_id bigint, line_no int")
     store = EventStore(spark, output.path("media_live"), schema, "global_event_id", media.event_date())
 
-    def store_new_events(files: DataFrame, batch_id: int) -> None:
-        with cached(archives.inflate(spread(media.exports(files)))) as chunks:
-            store.append_new(media.relevant_events(media.export_events(chunks), LATEST_NEWS), media.ARRIVAL)
-            output.table(f"reports/damaged_live_archives/batch={batch_id}", archives.damaged(chunks))
+    def store_new_events(files: DataFrame, _batch_id: int) -> None:
+        with Scratch(spark) as filing:
+            batches = archives.in_batches(media.exports(files), "file_id", files_per_batch, filing)
+            for first_id, batch in batches.items():
+                with Scratch(spark) as scratch:
+                    decoded = scratch.store(media.decode(spread(batch), LATEST_NEWS))
+                    store.append_new(media.export_events(decoded), media.ARRIVAL)
+                    output.table(f"reports/damaged_live_archives/batch={first_id}", media.damaged_exports(decoded))
 
-    landed = stream_table(spark, inputs, "media_files", files_per_batch)
-    drain(landed, store_new_events, output.path("progress/media_live"))
+    drain(stream_table(spark, inputs, "media_files"), store_new_events, output.path("progress/media_live"))
     return store.read().select(*schema.names)

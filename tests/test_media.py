@@ -116,13 +116,21 @@ def test_backfill_resumes_and_then_adds_nothing(spark, data_dir, backfilled, tmp
     assert set(tmp_path.glob("media_store/*/*/*.parquet")) == before
 
 
-def test_file_stream_across_batches_and_a_restart(spark, files, decoded, tmp_path):
+@pytest.mark.parametrize("files_per_batch", [15, 1000])
+def test_file_stream_resumes_with_old_parts_that_are_out_of_id_order(spark, files, decoded, tmp_path, files_per_batch):
     inputs = land(tmp_path, "media_files", files[:30])
     media_file_stream(spark, inputs, str(tmp_path))
+    land(tmp_path, "media_files", files[55:], days_old=30)
     land(tmp_path, "media_files", files[30:55])
-    land(tmp_path, "media_files", files[55:])
     wanted = first_per_id((event for event in decoded if is_relevant(event, presets.LATEST_NEWS)), *media.ARRIVAL)
-    assert_events(media_file_stream(spark, inputs, str(tmp_path), files_per_batch=1), wanted.values())
+    assert_events(media_file_stream(spark, inputs, str(tmp_path), files_per_batch), wanted.values())
+
+
+def test_the_lower_file_id_wins_though_its_part_is_the_newer(spark, tmp_path):
+    export = {"url": "20240601000000.export.CSV.zip", "content": zipped(b"7" + b"\t" * 7 + b"IRN")}
+    land(tmp_path, "media_files", [export | {"file_id": 2}], days_old=1)
+    inputs = land(tmp_path, "media_files", [export | {"file_id": 1}])
+    assert rows(media_file_stream(spark, inputs, files_per_batch=1), "global_event_id", "file_id") == [(7, 1)]
 
 
 def test_a_resumed_or_repeated_refresh_equals_a_fresh_table(spark, data_dir, backfilled, tmp_path, monkeypatch):

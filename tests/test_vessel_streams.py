@@ -14,13 +14,21 @@ def test_late_and_repeated_messages_across_a_stop(spark, tiny_dir, tmp_path, mon
     with pytest.raises(StreamingQueryException):
         vessels.vessels_daily_stream(spark, inputs, str(tmp_path), files_per_batch=1)
 
-    land(tmp_path, "vessel_messages", messages[:350])
+    land(tmp_path, "vessel_messages", messages[:350], days_old=30)
     daily = vessels.vessels_daily_stream(spark, inputs, str(tmp_path), files_per_batch=1)
     assert_same_rows(daily, run_statement("vessels_daily_stream", tiny_dir))
     captured = vessels.vessel_capture_stream(spark, inputs, str(tmp_path))
     assert_same_rows(captured, run_statement("vessel_capture_stream", tiny_dir))
 
 
+def test_a_resumed_capture_takes_a_file_that_is_a_month_old(spark, tiny_dir, tmp_path):
+    messages = stored_records(tiny_dir, "vessel_messages")
+    vessels.vessel_capture_stream(spark, land(tmp_path, "vessel_messages", messages[::2]), str(tmp_path))
+    inputs = land(tmp_path, "vessel_messages", messages[1::2], days_old=30)
+    resumed = vessels.vessel_capture_stream(spark, inputs, str(tmp_path))
+    assert_same_rows(resumed, run_statement("vessel_capture_stream", tiny_dir))
+
+
 def test_a_feed_without_usable_messages_gives_an_empty_table(spark, tmp_path):
     inputs = land(tmp_path, "vessel_messages", [{"message_id": 1, "payload": "ping"}])
     assert vessels.vessels_daily_stream(spark, inputs).isEmpty()
