@@ -1,12 +1,19 @@
 """Scraping of saved HTML pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskfusion.sources import web
+from riskfusion.operators.cleaning import dedupe_first, union_tagged
+from riskfusion.session import run_concurrently
+from riskfusion.sources import advisories, web
 from riskfusion.sources.tables import Inputs, read_table
 from riskfusion.storage import JobOutput, checkpoint
 
 ADVISORY_LINK_MARK = "ukmto"
+RECORD_COLUMNS = (
+    "doc_id", "layout", "line_no", "source_label", "mes", "referencia", "ukmto_id", "titulo", "tipo", "fecha",
+    "fecha_raw", "hora", "report_year", "nombre", "es_update", "descripcion", "location_hint", "coordenadas",
+)
 
 
 def web_table_scrape(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
@@ -36,3 +43,50 @@ def advisory_links(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def page_body_text(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reduce each saved page to its visible lines of text, ready for the advisory extractors."""
     return web.extract_body_text(read_table(spark, inputs, "web_pages"))
+
+
+def advisory_detail_ingest(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+    """Follow the advisory links to their saved pages, store the opening of each, and show which are still missing.
+
+    A link leads to the latest page with its address, less any fragment, that has visible text. Only pages that some
+    link names are read for their text.
+    """
+    links = checkpoint(advisory_links(spark, inputs).withColumn("url", F.substring_index("link", "#", 1)))
+    named = read_table(spark, inputs, "web_pages").join(links.select("url").distinct(), "url", "left_semi")
+    texts = web.extract_body_text(checkpoint(named), carry=["url", "fetched_at"]).drop("body_text")
+    latest = dedupe_first(texts, ["url"], [F.col("excerpt") == "", F.desc("fetched_at"), F.desc("page_id")])
+    details = links.join(latest.where("excerpt != ''"), "url", "left").selectExpr(
+        "link", "page_id IS NOT NULL AS found", "page_id", "fetched_at", "coalesce(excerpt, '') AS detail"
+    )
+    return JobOutput(spark, output_dir).table("advisory_details", details)
+
+
+def web_advisory_ingest(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+    """Go from the saved HTML pages to stored advisory records of all three layouts."""
+    return ingest_advisory_html(read_table(spark, inputs, "web_pages"), JobOutput(spark, output_dir))
+
+
+def ingest_advisory_html(pages: DataFrame, output: JobOutput) -> DataFrame:
+    """Store the archive rows, reports and bulletins in the visible text of any HTML pages, and return them all.
+
+    ``pages`` has ``page_id``, ``site``, ``fetched_at`` and ``html``, and may name an archive's month tab in ``mes``.
+    The text is stored too, in the shape of ``advisory_pages``. Pages without any are reported.
+    """
+    tabbed = pages if "mes" in pages.columns else pages.withColumn("mes", F.lit(None).cast("string"))
+    visible = web.extract_body_text(tabbed, carry=["site", "mes", "fetched_at"]).selectExpr(
+        "page_id AS doc_id", "site AS source_label", "mes", "fetched_at", "body_text AS body"
+    )
+    texts, origin = output.table("advisory_pages", visible), ["line_no", "source_label", "mes"]
+    archive, reports, bulletins = run_concurrently(
+        output.spark,
+        lambda: output.table("advisory_archive", advisories.extract_archive_rows(texts, ["source_label"])),
+        lambda: output.table("advisory_reports", advisories.extract_report_blocks(texts, origin)),
+        lambda: output.table("advisory_bulletins", advisories.extract_loose_blocks(texts, ["line_no", "mes"])),
+    )
+    layouts = {"archive": archive, "report": reports, "bulletin": bulletins.withColumnRenamed("fecha", "fecha_raw")}
+    records = union_tagged(layouts, "layout").select(*RECORD_COLUMNS)
+    output.report(
+        unreadable_pages=texts.where("body = ''").select("doc_id", "source_label", "fetched_at"),
+        records_per_layout=records.groupBy("source_label", "layout").count(),
+    )
+    return records

@@ -1,9 +1,12 @@
 """Maritime advisories from the visible text of saved pages.
 
 Pages come in three layouts: one-line archive rows, report blocks and loose bulletins. Each page is cut up within its
-own row, so extraction needs no shuffle; only dropping repeats across pages does.
+own row, so extraction needs no shuffle; only dropping repeats across pages does. ``carry`` names further columns of the
+page to put on its records, or a block's ``line_no``: that of its header among the page's non-blank lines.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from riskfusion.presets import ADVISORY_TYPES, DEFAULT_ADVISORY_TYPE, ENGLISH_MO
 from riskfusion.session import spread
 
 _GAP = r"[^\S\n]+"
+_BLOCK_COLUMNS = ("block_no", "line_no", "lines")
 
 # Archive rows: identifier, date, time and name. An identifier that ends in a slash and digits marks an update.
 ARCHIVE_ROW = r"(?Us)^(UKMTO\s+INCIDENT\s+[\w/]+)\s+(\d{2}/\d{2}/\d{4})\s+(\d{2}:\d{2})\s+(.+)"
@@ -33,13 +37,13 @@ BULLETIN_POSITION = r"(?Us)\d+°\d+'\s*[NS].*\d+°\d+'\s*[EW]"
 SHORT_LINE_LENGTH = 30
 
 
-def extract_archive_rows(pages: DataFrame) -> DataFrame:
+def extract_archive_rows(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One advisory per archive row, updates and repeats included. ``mes`` is the page's month tab."""
     # One pass of the pattern parts the four fields with line feeds, which no line can hold.
     parts = F.split(F.regexp_replace(strip("line"), ARCHIVE_ROW, "$1\n$2\n$3\n$4"), "\n")
     rows = (
         spread(pages.where(F.col("body").contains("INCIDENT")))
-        .select("doc_id", "mes", F.posexplode(F.split("body", "\n")).alias("position", "line"))
+        .select("doc_id", "mes", *carry, F.posexplode(F.split("body", "\n")).alias("position", "line"))
         .where(F.col("line").contains("INCIDENT"))
         .withColumn("parts", evaluated_once(parts))
         .where("size(parts) = 4")
@@ -55,6 +59,7 @@ def extract_archive_rows(pages: DataFrame) -> DataFrame:
         name.alias("nombre"),
         "mes",
         identifier.rlike(UPDATE_SUFFIX).alias("es_update"),
+        *carry,
     )
 
 
@@ -69,7 +74,7 @@ def original_advisories(archive: DataFrame) -> DataFrame:
     return dedupe_first(originals, ["referencia"], ["doc_id", "line_no"])
 
 
-def extract_report_blocks(pages: DataFrame) -> DataFrame:
+def extract_report_blocks(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One report per header. Only the line right after the header can date it, and the rest is its text.
 
     The location hint is looked for in the whole text, before that is shortened to a description.
@@ -87,10 +92,11 @@ def extract_report_blocks(pages: DataFrame) -> DataFrame:
         F.substring(text, 1, DESCRIPTION_LENGTH).alias("descripcion"),
         location_hint(text).alias("location_hint"),
         F.expr("try_cast(right(fecha_raw, 4) AS int)").alias("report_year"),
+        *carry,
     )
 
 
-def extract_loose_blocks(pages: DataFrame) -> DataFrame:
+def extract_loose_blocks(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One bulletin per distinct title, as first saved: its last date, its last position and its first long line."""
 
     def is_date(line: Column) -> Column:
@@ -112,13 +118,22 @@ def extract_loose_blocks(pages: DataFrame) -> DataFrame:
         "source_label",
         "doc_id",
         "block_no",
+        *carry,
     )
     return dedupe_first(bulletins, ["titulo"], ["doc_id", "block_no"]).drop("block_no")
 
 
 def _blocks(pages: DataFrame, header: str) -> DataFrame:
     """Cut each page before every line that ``header`` matches, into ``lines`` arrays numbered from 1."""
-    text = F.concat(F.lit("\n"), F.array_join(text_lines("body"), "\n"))
-    pieces = F.posexplode(F.split(text, rf"\n(?={header})")).alias("block_no", "block")
-    blocks = spread(pages).select("doc_id", "source_label", pieces).where("block_no > 0")
-    return blocks.withColumn("lines", F.split("block", "\n"))
+
+    def block(start: Column, position: Column) -> Column:
+        end = F.coalesce(F.get("_starts", position + 1), F.size("_lines") + 1)
+        return F.struct(position + 1, start, F.slice("_lines", start, end - start))
+
+    headers = F.transform("_lines", lambda line, position: F.when(line.rlike(rf"\A{header}"), position + 1))
+    return (
+        spread(pages)
+        .withColumn("_lines", evaluated_once(text_lines("body")))
+        .withColumn("_starts", evaluated_once(F.array_compact(headers)))
+        .select(*pages.drop("body").columns, F.inline(F.transform("_starts", block)).alias(*_BLOCK_COLUMNS))
+    )

@@ -24,6 +24,8 @@ CELLS = {"td", "th"}
 ROW_GROUPS = {"thead", "tbody", "tfoot"}
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"tr", "caption", "colgroup"}
 _SCOPE = CELLS | {"table", "caption"}
+# The end tag of any other element, such as a span, cannot close one of these.
+_STRUCTURE = _BLOCKS | {"button", "center", "dd", "details", "dt", "figcaption", "li", "summary"}
 
 # Per start tag: the open elements that it ends, and those that shield everything around them from it.
 _ENDS = {
@@ -94,7 +96,7 @@ class _Tree:
             self._close({tag}, {"table", tag})
         elif tag not in ("body", "html"):
             ends = _HEADINGS if tag in _HEADINGS else {tag}
-            self._close(ends, _SCOPE | ends)
+            self._close(ends, _SCOPE | ends if tag in _STRUCTURE else _SCOPE | _STRUCTURE | ends)
 
     def _close(self, ends: set[str], shields: set[str]) -> None:
         if not any(map(self._open.get, ends)):

@@ -6,7 +6,8 @@ how elements nest runs in Python, one page at a time; cleaning, filtering and de
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from urllib.parse import urljoin
+from itertools import groupby
+from typing import NamedTuple
 from xml.etree.ElementTree import Element
 
 import pandas as pd
@@ -18,6 +19,7 @@ from riskfusion.functions.payloads import evaluated_once
 from riskfusion.functions.text import any_column_contains, clean_text, strip, text_lines
 from riskfusion.presets import HEADLINE_KEYWORDS
 from riskfusion.session import spread
+from riskfusion.sources.addresses import resolve
 from riskfusion.sources.markup import CELLS, ROW_GROUPS, TAG_REST, decode_entities, parse_page
 
 EXCERPT_LENGTH = 2000
@@ -27,34 +29,56 @@ MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
 LINE_BREAKERS = "br|p|div|h[1-6]|ul|ol|li|table|caption|tr|nav|article|section|header|footer"
 
 _NAME_END = r"(?=[\s/>])"
-# Comments, scripts, styles and declarations; then all that may come before a page's body.
-_HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^>]*>|\z)|[!?][^>]*>?)"
+# Text and whole tags, so that nothing inside a quoted value counts, up to a comment, script, style or declaration.
+_SHOWN = rf"(?:[^<]++|<(?![!?]|(?:script|style){_NAME_END})(?:/?[a-z]{TAG_REST})?+)*+"
+_HIDDEN = rf"(?is)\G({_SHOWN})<(?:!(?=--).*?(?:--!?>|\z)|(script|style).*?(?:</\2{_NAME_END}[^>]*>|\z)|[^>]*>?)"
+# All that may come before a page's body.
 _HEAD = (
     rf"(?is)\A(?:[\s\ufeff]|</?(?:html|head|meta|link|base|wbr){_NAME_END}{TAG_REST}>"
     rf"|<(title|noscript|template){_NAME_END}.*?</\1\s*>)*+"
 )
 
 
+class _Block(NamedTuple):
+    """The rectangle of a table's grid that one cell fills, edges included."""
+
+    top: int
+    bottom: int
+    left: int
+    right: int
+    text: str
+
+
 def extract_html_tables(pages: DataFrame, css_class: str = "wikitable") -> DataFrame:
-    """One row per table of the class: its last ``header`` row by position, its data ``cells`` and any ``problem``."""
-    table = "header map<int, string>, cells array<struct<row_no int, col_no int, text string>>, problem string"
+    """One row per table of the class: the cells of its last ``header`` row, its data ``cells`` and any ``problem``.
+
+    A cell is listed once, with the rectangle that it spans. A table that cannot be read has no cells and stops nothing.
+    """
+    blocks = "array<struct<top int, bottom int, left int, right int, text string>>"
+
+    def read(table: Element) -> dict:
+        try:
+            return _lay_out(table)
+        except Exception as error:
+            return {"header": [], "cells": [], "problem": f"{type(error).__name__}: {error}"}
 
     def tables(page: Element, _url: str) -> list[dict]:
-        return [_lay_out(found) for found in page.iter("table") if css_class in found.get("class", "").split()]
+        return [read(found) for found in page.iter("table") if css_class in found.get("class", "").split()]
 
-    return _extract(pages, "<table", tables, table).withColumnRenamed("position", "tabla_idx")
+    found = _extract(pages, "<table", tables, f"header {blocks}, cells {blocks}, problem string")
+    return found.withColumnRenamed("position", "tabla_idx")
 
 
 def table_cells(tables: DataFrame) -> DataFrame:
     """One row per covered position of the tables' data rows, named by the header above it."""
-    return tables.select("page_id", "tabla_idx", "site", "header", F.inline("cells")).select(
-        "page_id",
-        "tabla_idx",
-        "row_no",
-        "col_no",
-        clean_text(F.try_element_at("header", "col_no")).alias("column_name"),
-        clean_text("text").alias("cell"),
-        "site",
+    above = F.get(F.filter("header", lambda cell: F.col("col_no").between(cell["left"], cell["right"])), 0)
+    return (
+        tables.select("page_id", "tabla_idx", "site", "header", F.inline("cells"))
+        .withColumn("cell", clean_text("text"))
+        .withColumn("col_no", F.explode(F.sequence("left", "right")))
+        .withColumn("column_name", clean_text(above["text"]))
+        .withColumn("row_no", F.explode(F.sequence("top", "bottom")))
+        .select("page_id", "tabla_idx", "row_no", "col_no", "column_name", "cell", "site")
     )
 
 
@@ -84,30 +108,36 @@ def extract_links(pages: DataFrame, contains: str) -> DataFrame:
     return links.select("link").where(any_column_contains(["link"], [contains])).distinct()
 
 
-def extract_body_text(pages: DataFrame, excerpt_length: int = EXCERPT_LENGTH) -> DataFrame:
-    """Each page's whole visible text as trimmed, non-blank lines in ``body_text``, and its opening as ``excerpt``."""
+def extract_body_text(pages: DataFrame, excerpt_length: int = EXCERPT_LENGTH, carry: Sequence[str] = ()) -> DataFrame:
+    """Each page's whole visible text as trimmed, non-blank lines in ``body_text``, and its opening as ``excerpt``.
+
+    The page's ``carry`` columns come along. Only texts that may hold an entity pass through Python.
+    """
 
     @F.pandas_udf("string")
     def decoded(texts: pd.Series) -> pd.Series:
-        return texts.map(decode_entities)
+        return texts.map(decode_entities, na_action="ignore")
 
     text = F.coalesce(_shown_markup(), F.lit(""))
     for pattern, replacement in (
         (_HEAD, ""),
         ("\n", " "),
-        (rf"(?i)</?(?:{LINE_BREAKERS}){_NAME_END}{TAG_REST}>", "\n"),
-        (rf"(?i)<t[dh]{_NAME_END}{TAG_REST}>", " "),
-        (rf"</?[A-Za-z]{TAG_REST}>?", ""),
+        (rf"(</?[A-Za-z][^\s/>]*+){TAG_REST}>?", "$1>"),
+        (rf"(?i)</?(?:{LINE_BREAKERS})>", "\n"),
+        (r"(?i)<t[dh]>", " "),
+        (r"</?[A-Za-z][^\s>]*+>?", ""),
     ):
         text = F.regexp_replace(text, pattern, replacement)
-    lines = text_lines(F.regexp_replace(decoded(text), r"(?U)[^\S\n]+", " "))
-    texts = spread(pages).select("page_id", F.array_join(lines, "\n").alias("body_text"))
+    bare = spread(pages).select("page_id", *carry, evaluated_once(text).alias("_bare"))
+    plain = F.coalesce(decoded(F.when(F.col("_bare").contains("&"), F.col("_bare"))), "_bare")
+    lines = text_lines(F.regexp_replace(plain, r"(?U)[^\S\n]+", " "))
+    texts = bare.select("page_id", *carry, F.array_join(lines, "\n").alias("body_text"))
     return texts.withColumn("excerpt", F.substring("body_text", 1, excerpt_length))
 
 
 def _shown_markup() -> Column:
     """The html without comments, scripts and styles. An empty element takes their place, to keep text apart."""
-    return F.regexp_replace("html", _HIDDEN, "<wbr>")
+    return F.regexp_replace(F.make_valid_utf8("html"), _HIDDEN, "$1<wbr>")
 
 
 def _extract(pages: DataFrame, sign: str, find: Callable[[Element, str], list[dict]], fields: str) -> DataFrame:
@@ -129,30 +159,41 @@ def _extract(pages: DataFrame, sign: str, find: Callable[[Element, str], list[di
 
 
 def _lay_out(table: Element) -> dict:
-    """Place a table's cells on its grid, repeating a cell wherever its spans reach."""
-    rows = [row for part in table for row in (part if part.tag in ROW_GROUPS else [part]) if row.tag == "tr"]
-    grid = [{} for _ in rows]
-    for row_no, row in enumerate(rows):
-        col_no = 0
-        for cell in (child for child in row if child.tag in CELLS):
-            while col_no in grid[row_no]:
-                col_no += 1
-            text, width = "".join(cell.itertext()), _span(cell, "colspan") or 1
-            for below in grid[row_no : row_no + (_span(cell, "rowspan") or len(rows))]:
-                for covered in range(col_no, col_no + width):
-                    below.setdefault(covered, text)
+    """Place a table's cells on its grid. Rows that stand directly in the table form a group of their own."""
+    rows, blocks = [], []
+    children = (child for child in table if child.tag == "tr" or child.tag in ROW_GROUPS)
+    for is_loose, parts in groupby(children, lambda child: child.tag == "tr"):
+        for group in [list(parts)] if is_loose else [part.findall("tr") for part in parts]:
+            blocks += _place(group, len(rows))
+            rows += group
     n_headers = next((row_no for row_no, row in enumerate(rows) if row.find("td") is not None), len(rows))
+    below = (block for block in blocks if block.bottom >= n_headers)
     return {
-        "header": grid[n_headers - 1] if n_headers else {},
-        "cells": [
-            {"row_no": row_no, "col_no": col_no, "text": text}
-            for row_no, positions in enumerate(grid[n_headers:])
-            for col_no, text in positions.items()
-        ],
+        "header": [block._asdict() for block in blocks if block.top < n_headers <= block.bottom + 1],
+        "cells": [b._asdict() | {"top": max(b.top - n_headers, 0), "bottom": b.bottom - n_headers} for b in below],
         "problem": None if n_headers < len(rows) else "no data rows",
     }
 
 
+def _place(group: list[Element], first_row: int) -> Iterator[_Block]:
+    """The blocks of one group of rows, which no span leaves. Where spans collide, the earlier cell keeps its place."""
+    free_from, group_end = [], first_row + len(group)
+    for row_no, row in enumerate(group, first_row):
+        left = 0
+        for cell in (child for child in row if child.tag in CELLS):
+            while left < len(free_from) and free_from[left] > row_no:
+                left += 1
+            text, width = "".join(cell.itertext()), _span(cell, "colspan") or 1
+            end = min(row_no + (_span(cell, "rowspan") or len(group)), group_end)
+            free_from += [0] * (left + width - len(free_from))
+            for top, columns in groupby([max(free, row_no) for free in free_from[left : left + width]]):
+                right = left + len(list(columns))
+                if top < end:
+                    free_from[left:right] = [end] * (right - left)
+                    yield _Block(top, end - 1, left, right - 1, text)
+                left = right
+
+
 def _span(cell: Element, attribute: str) -> int:
     digits = re.match(r"\s*\+?0*([0-9]{1,6})", cell.get(attribute, "1"))
     return min(int(digits[1]), MAX_SPAN[attribute]) if digits else 1
@@ -170,11 +211,4 @@ def _describe_article(article: Element) -> dict:
 def _row_links(page: Element, url: str) -> list[dict]:
     rows = (element for element in page.iter() if element.tag == "tr" or element.get("role") == "row")
     targets = {link.get("href") for row in rows for link in row.iter("a") if link.get("href")}
-    return [{"link": _resolve(url, target)} for target in sorted(targets)]
-
-
-def _resolve(url: str, target: str) -> str | None:
-    try:
-        return urljoin(url, target.strip(" \t\n\f\r"))
-    except ValueError:
-        return None
+    return [{"link": resolve(url, target)} for target in sorted(targets)]

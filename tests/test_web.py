@@ -1,7 +1,7 @@
 """HTML scraping, on made-up pages and against plain readings of the saved ones."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 from html import unescape
 from html.parser import HTMLParser
 from itertools import count, takewhile
@@ -11,9 +11,11 @@ import pytest
 
 from riskfusion.plans.ingest import web as jobs
 from riskfusion.presets import HEADLINE_KEYWORDS
+from riskfusion.schemas import TABLES
 from riskfusion.sources import web
+from riskfusion.sources.addresses import resolve
 from riskfusion.sources.markup import parse_page
-from tests.helpers import input_table, land, rows, stored_records
+from tests.helpers import FETCHED, input_table, land, rows, stored_records
 
 DECOYS = (
     '<script>"<article><h2>ship</h2></article>"</script>'
@@ -175,3 +177,91 @@ def test_only_links_inside_rows_count(spark):
     assert rows(web.extract_links(input_table(spark, "web_pages", records(html, html, None)), "ukmto")) == [
         (f"{site}/UKMTO/2?a=1&b",), (f"{site}/ukmto/3",), (f"{site}/ukmto/list/4",), (f"{site}/ukmto/list/item-1",),
     ]
+
+
+def test_markup_inside_a_quoted_value_hides_nothing(spark):
+    cases = {
+        '<p title="a <!-- b">one<p>two': "one\ntwo",
+        '<p><img alt="<script>">one<p>two': "one\ntwo",
+        """<b title='<p a="'>one</b> "two" <!--><i>three""": 'one "two" three',
+        "<b>x" * 20_000 + "<!-- y -->z": "x" * 20_000 + "z",
+    }
+    found = web.extract_body_text(input_table(spark, "web_pages", records(*cases)))
+    assert [text for _, text in rows(found, "page_id", "body_text")] == list(cases.values())
+    table = records('<table><tr title="<!--"><td><a href="1"></a><td><a href="2"></a></table>')
+    assert web.extract_links(input_table(spark, "web_pages", table), "ukmto").count() == 2
+
+
+def test_an_inline_end_tag_does_not_close_a_block():
+    assert parse_page("<span><article></span><h2>Iran</h2></article>").find(".//article/h2") is not None
+
+
+@pytest.mark.parametrize(
+    ("link", "address"),
+    [
+        ("x//y", "https://a.example/b/x//y"),
+        ("r?", "https://a.example/b/r?"),
+        ("https://ukmto.example/p/../q", "https://ukmto.example/q"),
+        ("..\\up\\x?a\\b", "https://a.example/up/x?a\\b"),
+        ("#", "https://a.example/b/c?q#"),
+        ("//Other.example/%2E%2e/X/.", "https://Other.example/X/"),
+        ("\tit\nem ", "https://a.example/b/item"),
+        ("mailto:desk@a.example", "mailto:desk@a.example"),
+        ("http://[broken/x", None),
+    ],
+)
+def test_links_resolve_as_in_a_browser(link, address):
+    assert resolve("https://a.example/b/c?q#f", link) == address
+
+
+def test_spans_stay_in_their_row_group_and_are_expanded_by_spark(spark):
+    clipped = "<table class=wikitable><thead><tr><th rowspan=2>A<th>B<tbody><tr><td>1<td>2</table>"
+    colliding = "<table class=wikitable><tr><td>a<td rowspan=2>b<tr><td colspan=3 rowspan=2>c<tr></table>"
+    vast = f"<table class=wikitable><tr><td colspan=1000 rowspan=0>x{'<tr>' * 999}</table>"
+    tables = web.extract_html_tables(input_table(spark, "web_pages", records(clipped + colliding + vast)))
+    assert rows(tables.selectExpr("tabla_idx", "size(cells)")) == [(0, 2), (1, 5), (2, 1)]
+    cells = web.table_cells(tables)
+    assert rows(cells.where("tabla_idx = 0"), "col_no", "column_name", "cell") == [(0, "A", "1"), (1, "B", "2")]
+    assert "".join(cell for *_, cell in rows(cells.where("tabla_idx = 1"), "row_no", "col_no", "cell")) == "abcbcccc"
+    assert cells.where("tabla_idx = 2").count() == 1_000_000
+
+
+def test_a_table_that_raises_is_reported_and_the_others_survive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web, "_span", lambda cell, _attribute: int(cell.get("width", "1")))
+    html = "<table class=wikitable><tr><td width=wide>a</table><table class=wikitable><tr><td>b</table>"
+    cells = jobs.web_table_scrape(spark, land(tmp_path, "web_pages", records(html)), str(tmp_path))
+    assert rows(cells, "tabla_idx", "cell") == [(1, "b")]
+    ((number, problem),) = rows(spark.read.parquet(f"{tmp_path}/reports/skipped_tables"), "tabla_idx", "problem")
+    assert number == 0 and problem.startswith("ValueError")
+
+
+def test_a_link_leads_to_the_latest_readable_copy_of_its_page(spark, tmp_path):
+    index = records('<table><tr><td><a href="a#top"><a href="a"><a href="A"><a href="blank"></table>')
+    copies = [("a", 1, "old"), ("a", 2, "tied"), ("a", 2, "é" * 3000), ("a", 3, "<p> "), ("blank", 1, None)]
+    site = "https://notices.example/ukmto/list/"
+    saved = [
+        {"page_id": at, "url": site + name, "site": "s", "fetched_at": FETCHED + timedelta(day), "html": html}
+        for at, (name, day, html) in enumerate(copies, 1)
+    ]
+    details = jobs.advisory_detail_ingest(spark, land(tmp_path, "web_pages", index + saved))
+    assert rows(details, "link", "found", "page_id", "detail") == [
+        (f"{site}A", False, None, ""),
+        (f"{site}a", True, 3, "é" * 2000),
+        (f"{site}a#top", True, 3, "é" * 2000),
+        (f"{site}blank", False, None, ""),
+    ]
+
+
+def test_all_three_layouts_are_read_from_html(spark, tmp_path):
+    html = """<script>Attack UKMTO #9</script><nav>Menu</nav>
+        <table><tr><td>UKMTO INCIDENT 007/2<td>03/02/2024<td>10:30<td>Fire &amp; smoke</table>
+        <h2>Warning   UKMTO #12</h2><p>5 March 2024<p>Skiffs seen 40NM west of Port Alpha, moving north."""
+    found = jobs.web_advisory_ingest(spark, land(tmp_path, "web_pages", records(html, None)), str(tmp_path))
+    text = "Skiffs seen 40NM west of Port Alpha, moving north."
+    assert rows(found, "layout", "line_no", "source_label", "fecha", "nombre", "ukmto_id", "titulo", "descripcion") == [
+        ("archive", 2, "s0", date(2024, 2, 3), "Fire & smoke", None, None, None),
+        ("bulletin", 3, "s0", None, None, None, "Warning UKMTO #12", text),
+        ("report", 3, "s0", date(2024, 3, 5), None, 12, None, text),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/advisory_pages").columns == list(TABLES["advisory_pages"])
+    assert rows(spark.read.parquet(f"{tmp_path}/reports/unreadable_pages"), "doc_id") == [(1,)]
