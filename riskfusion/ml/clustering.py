@@ -1,30 +1,34 @@
 """K-means for several k with restarts, and the Euclidean scores that choose between them.
 
 Four values of k with ten restarts are forty runs. MLlib would scan the points for each step of each of them; here all
-runs take their next step in the same pass. They start from centres tuned on a bounded sample, so few passes are needed.
+runs take their next step in the same pass. Their starts come from k-means|| (Bahmani et al., 2012), whose passes they
+share too: candidates are drawn from all points by squared distance, so a rare, far group is found however small it is.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfusion.functions.numbers import sql_double
-from riskfusion.operators.blocks import Blocks, as_matrix
-from riskfusion.operators.splits import bounded_sample
+from riskfusion.functions.numbers import seeded_uniform, sql_double
+from riskfusion.operators.blocks import Blocks
 from riskfusion.presets import SEED
-from riskfusion.session import map_concurrently
 
 MAX_STEPS = 300
-# A run on standardised points has settled when its centres' squared moves add up to less than this.
-SETTLED_MOVE = 1e-4
-SEEDING_POINTS = 2000
-OUTLYING_POINTS = 100
-# The silhouette is exact up to this many points, and beyond it the mean over a sample of this size.
-SILHOUETTE_POINTS = 10_000
-_DISTANCE_ROWS = 128
+# On standardised points, runs are compared once their centres' squared moves add up to less than the first number. The
+# best of each k goes on until they are below the second.
+COMPARABLE_MOVE = 1e-2
+SETTLED_MOVE = 1e-5
+SEEDING_ROUNDS = 3
+CANDIDATES_PER_CENTRE = 16
+TRIALS_PER_CENTRE = 6
+# An estimated silhouette's tolerance spans at least this many of its standard errors.
+STANDARD_ERRORS = 4
+_DISTANCE_CELLS = 1 << 20
 
 ClusterSums = Callable[[Sequence[np.ndarray]], np.ndarray]
 
@@ -57,39 +61,102 @@ class Clustering:
 
 @dataclass(frozen=True)
 class ScoredClustering:
+    """``silhouette_error`` is the silhouette's standard error, and 0 if it is exact."""
+
     clustering: Clustering
     silhouette: float
+    silhouette_error: float
     davies_bouldin: float
 
 
 def kmeans_sweep(
-    points: DataFrame, key: Sequence[str], ks: Sequence[int], restarts: int = 10, seed: int = SEED
+    points: DataFrame,
+    key: Sequence[str],
+    ks: Sequence[int],
+    restarts: int = 10,
+    seed: int = SEED,
+    silhouette_tolerance: float = 0.01,
 ) -> list[ScoredClustering]:
-    """For each k below the number of distinct ``point`` values: the restart with the lowest inertia, and its scores."""
+    """For each k below the number of distinct ``point`` values: the restart with the lowest inertia, and its scores.
+
+    The silhouette is exact up to ``1 / silhouette_tolerance ** 2`` points. Beyond, it is the mean over a sample that is
+    measured against all points, and that grows until its standard error is small enough for the tolerance.
+    """
     n_points, width = points.select(F.count("*"), F.max(F.size("point"))).first()
-    from_origin = F.expr(f"{_squared_distances_sql(np.zeros((1, width)))}[0]")
-    bounded = (
-        points.select("point").distinct().orderBy("point").limit(max(ks) + 1),
-        points.orderBy(from_origin.desc(), *key).limit(OUTLYING_POINTS),
-        bounded_sample(points, key, SILHOUETTE_POINTS, n_points, seed),
-    )
-    distinct, outlying, sample = map_concurrently(
-        points.sparkSession, lambda few: as_matrix(few.select("point").toArrow()["point"]), bounded
-    )
-    ks = [k for k in ks if k < len(distinct)]
-    if not ks:
+    if not n_points:
         return []
+    blocks = Blocks(points, F.array_append("point", seeded_uniform(key, seed, "lot")), width + 1).packed()
 
-    # A sample can miss a few far points that deserve a cluster, or hold too few different points, so those are added.
-    pool = sample[:SEEDING_POINTS]
-    extra = np.vstack([outlying, distinct]) if len(pool) < n_points else pool[:0]
-    weights = np.concatenate([np.full(len(pool), n_points / len(pool)), np.ones(len(extra))])
-    starts = _tuned_starts(np.vstack([pool, extra]), weights, np.repeat(ks, restarts), seed)
+    def sums_for(runs: Sequence[np.ndarray]) -> np.ndarray:
+        return blocks.total(lambda block: _cluster_sums(block[:, :-1], runs))
 
-    blocks = Blocks(points, "point", width).packed()
-    runs = _lloyd(lambda sites: blocks.total(lambda block: _cluster_sums(block, sites)), starts, SETTLED_MOVE)
+    candidates = _candidates(blocks, width, max(ks))
+    if not (ks := [k for k in ks if k < len(candidates)]):
+        return []
+    (fine,) = _lloyd(sums_for, [candidates], math.inf)
+    runs = _lloyd(sums_for, _starts(fine, ks, restarts, seed), COMPARABLE_MOVE)
     best = [min((run for run in runs if run.k == k), key=lambda run: (not run.sizes.all(), run.inertia)) for k in ks]
-    return _score(blocks, best, sample)
+    best = _lloyd(sums_for, [run.means for run in best], SETTLED_MOVE)
+
+    n_exact = round(silhouette_tolerance**-2)
+    n_sampled = n_points if n_points <= n_exact else n_exact // 10 + 2
+    while True:
+        scored = _score(blocks, best, _draw(blocks, width, n_sampled, turn=0), n_points)
+        shortfall = (STANDARD_ERRORS * max(one.silhouette_error for one in scored) / silhouette_tolerance) ** 2
+        if not shortfall > 1:
+            return scored
+        n_sampled = min(math.ceil(1.1 * shortfall * n_sampled), n_points)
+
+
+def _draw(blocks: Blocks, width: int, size: int, turn: int, away_from: np.ndarray | None = None) -> np.ndarray:
+    """Up to ``size`` of all points, with equal odds or by squared distance ``away_from`` others, in one pass.
+
+    Each point gets a random waiting time that its odds shorten, and the earliest win. The times follow from the rows'
+    lots and the ``turn``, so the draw does not depend on partitioning.
+    """
+
+    def earliest(*entries: np.ndarray) -> np.ndarray:
+        rows = np.concatenate(entries, axis=None).reshape(-1, width + 1)
+        return rows[np.argsort(rows[:, 0])[:size]].ravel()
+
+    def race(block: np.ndarray) -> np.ndarray:
+        held, bits = block[:, :-1], (block[:, -1] * 2**53).astype(np.uint64)
+        for _ in range(turn + 1):
+            bits = (bits ^ bits >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+        odds = 1.0 if away_from is None else ((held - away_from[_nearest(held, away_from)]) ** 2).sum(axis=1)
+        with np.errstate(divide="ignore"):
+            return earliest(np.column_stack([-np.log((bits + 0.5) / 2.0**64) / odds, held]))
+
+    winners = blocks.reduce(race, earliest).reshape(-1, width + 1)
+    return winners[np.isfinite(winners[:, 0]), 1:]
+
+
+def _candidates(blocks: Blocks, width: int, max_k: int) -> np.ndarray:
+    """Distinct points that cover all others well: more than ``max_k``, unless there are no more."""
+    size = CANDIDATES_PER_CENTRE * max_k
+    found, turn = np.unique(_draw(blocks, width, size, turn=1), axis=0), 1
+    while turn < SEEDING_ROUNDS or len(found) <= max_k:
+        n_before, turn = len(found), turn + 1
+        found = np.unique(np.vstack([found, _draw(blocks, width, size, turn, found)]), axis=0)
+        if len(found) == n_before:
+            break
+    return found
+
+
+def _starts(fine: Clustering, ks: Sequence[int], restarts: int, seed: int) -> list[np.ndarray]:
+    """The distinct starting centres of all restarts, by greedy k-means++ on the weighted means of a fine clustering."""
+    random, starts = np.random.default_rng(seed), {}
+    sums_for = partial(_cluster_sums, fine.means, weights=fine.sizes)
+    for _ in range(restarts):
+        centres = random.choice(fine.means, 1, p=fine.sizes / fine.sizes.sum())
+        while len(centres) < max(ks):
+            odds = fine.sizes.clip(1) * ((fine.means[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+            added = np.unique(random.choice(fine.means, TRIALS_PER_CENTRE, p=odds / odds.sum()), axis=0)
+            trials = _lloyd(sums_for, [np.vstack([centres, one]) for one in added], COMPARABLE_MOVE)
+            centres = min(trials, key=lambda trial: trial.inertia).means
+            if len(centres) in ks:
+                starts.setdefault(np.unique(centres.round(9), axis=0).tobytes(), centres)
+    return list(starts.values())
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -101,21 +168,13 @@ def _squared_distances_sql(centres: np.ndarray) -> str:
     return f"array({', '.join(sums)})"
 
 
-def _membership(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
-    """One row per point, with a 1 in the column of its nearest site."""
-    return np.eye(len(sites))[(points @ sites.T - (sites**2).sum(axis=1) / 2).argmax(axis=1)]
+def _nearest(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
+    return (points @ sites.T - (sites**2).sum(axis=1) / 2).argmax(axis=1)
 
 
-def _tuned_starts(pool: np.ndarray, weights: np.ndarray, ks: Sequence[int], seed: int) -> list[np.ndarray]:
-    """Per run, k-means++ centres (Arthur and Vassilvitskii, 2007) that have then settled on a weighted pool."""
-    random, starts = np.random.default_rng(seed), []
-    for k in ks:
-        centres, odds = [], weights
-        while len(centres) < k:
-            centres.append(random.choice(pool, p=odds / odds.sum()))
-            odds = weights * ((pool[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-        starts.append(np.array(centres))
-    return [run.means for run in _lloyd(lambda sites: _cluster_sums(pool, sites, weights), starts, settled_move=0.0)]
+def _membership(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
+    """One row per point, with a 1 in the column of its nearest site."""
+    return np.eye(len(sites))[_nearest(points, sites)]
 
 
 def _lloyd(sums_for: ClusterSums, starts: Sequence[np.ndarray], settled_move: float) -> list[Clustering]:
@@ -140,29 +199,32 @@ def _cluster_sums(block: np.ndarray, runs: Sequence[np.ndarray], weights: np.nda
     return np.vstack([_membership(block, sites).T @ terms for sites in runs])
 
 
-def _score(blocks: Blocks, clusterings: Sequence[Clustering], sample: np.ndarray) -> list[ScoredClustering]:
+def _score(blocks: Blocks, found: Sequence[Clustering], sample: np.ndarray, n_points: int) -> list[ScoredClustering]:
     """One pass sums, per cluster, its members' distances to each sampled point and to its own mean."""
 
     def distance_sums(block: np.ndarray) -> np.ndarray:
-        members = np.hstack([_membership(block, clustering.sites) for clustering in clusterings])
-        means = np.vstack([clustering.means for clustering in clusterings])
-        steps = (slice(start, start + _DISTANCE_ROWS) for start in range(0, len(block), _DISTANCE_ROWS))
-        to_sample = sum(members[rows].T @ np.sqrt(_squared_distances(block[rows], sample)) for rows in steps)
-        return np.column_stack([(members * np.sqrt(_squared_distances(block, means))).sum(axis=0), to_sample])
+        held, n_rows = block[:, :-1], _DISTANCE_CELLS // len(sample) + 1
+        members = np.hstack([_membership(held, clustering.sites) for clustering in found])
+        means = np.vstack([clustering.means for clustering in found])
+        steps = (slice(start, start + n_rows) for start in range(0, len(held), n_rows))
+        to_sample = sum(members[rows].T @ np.sqrt(_squared_distances(held[rows], sample)) for rows in steps)
+        return np.column_stack([(members * np.sqrt(_squared_distances(held, means))).sum(axis=0), to_sample])
+
+    def scored(clustering: Clustering, sums: np.ndarray) -> ScoredClustering:
+        widths = _silhouettes(clustering, sample, sums[:, 1:].T)
+        error = math.sqrt(widths.var(ddof=1) * max(1 / len(sample) - 1 / n_points, 0))
+        return ScoredClustering(clustering, float(widths.mean()), error, _davies_bouldin(clustering, sums[:, 0]))
 
-    sums = blocks.total(distance_sums).reshape(-1, 1 + len(sample))
-    return [
-        ScoredClustering(found, _silhouette(found, sample, own[:, 1:].T), _davies_bouldin(found, own[:, 0]))
-        for found, own in zip(clusterings, np.split(sums, np.cumsum([found.k for found in clusterings])))
-    ]
+    all_sums = blocks.total(distance_sums).reshape(-1, 1 + len(sample))
+    return list(map(scored, found, np.split(all_sums, np.cumsum([clustering.k for clustering in found]))))
 
 
-def _silhouette(clustering: Clustering, sample: np.ndarray, distance_sums: np.ndarray) -> float:
+def _silhouettes(clustering: Clustering, sample: np.ndarray, distance_sums: np.ndarray) -> np.ndarray:
     is_own = _membership(sample, clustering.sites).astype(bool)
     companions = is_own @ clustering.sizes - 1
     within = distance_sums[is_own] / companions.clip(1)
     between = np.where(is_own, np.inf, distance_sums / clustering.sizes).min(axis=1)
-    return float(np.where(companions > 0, (between - within) / np.maximum(within, between), 0.0).mean())
+    return np.where(companions > 0, (between - within) / np.maximum(within, between), 0.0)
 
 
 def _davies_bouldin(clustering: Clustering, distance_sums: np.ndarray) -> float:

@@ -1,17 +1,17 @@
 """Sums of array-valued functions over all rows of a table: the one pass that fitting loops repeat."""
 
-from collections.abc import Callable, Iterator
+import functools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from riskfusion.storage import checkpoint
 
-# Up to this many tasks, their sums are fetched and added up directly; beyond it Spark adds them first.
-DIRECT_SUM_TASKS = 64
+# The results of this many tasks meet in one place. Beyond that they are combined in a tree.
+FAN_IN = 64
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -41,15 +41,25 @@ class Blocks:
 
         The size of ``partial``'s result must not depend on the number of rows.
         """
-        width = self._width
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(partial(as_matrix(batch["values"], width)) for batch in batches if len(batch))
-            if isinstance(total, np.ndarray):
-                yield pa.record_batch({"total": [total.ravel().astype(float)]})
-
-        totals = self._vectors.mapInArrow(add_up, "total array<double>")
-        if self._n_tasks <= DIRECT_SUM_TASKS:
-            return np.array([row.total for row in totals.collect()], ndmin=2).sum(axis=0)
-        entries = totals.select(F.posexplode("total")).groupBy("pos").sum("col").collect()
-        return np.array([value for _, value in sorted(entries)])
+        return self.reduce(partial, np.add)
+
+    def reduce(self, partial: Callable[[np.ndarray], np.ndarray], combine: Callable[..., np.ndarray]) -> np.ndarray:
+        """Like ``total``, with any associative and commutative way to ``combine`` two flat results."""
+        width, schema = self._width, "total array<double>"
+
+        def combined(results: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            results = iter(results)
+            if (first := next(results, None)) is not None:
+                yield pa.record_batch({"total": [functools.reduce(combine, results, first).astype(float)]})
+
+        def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return combined(partial(as_matrix(batch["values"], width)).ravel() for batch in batches if len(batch))
+
+        def of_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return combined(total.values.to_numpy() for batch in batches for total in batch["total"])
+
+        totals, n_tasks = self._vectors.mapInArrow(of_blocks, schema), self._n_tasks
+        while n_tasks > FAN_IN:
+            n_tasks = -(-n_tasks // FAN_IN)
+            totals = totals.repartition(n_tasks, "total").mapInArrow(of_totals, schema)
+        return functools.reduce(combine, [np.array(row.total) for row in totals.collect()] or [np.empty(0)])

@@ -18,6 +18,7 @@ from riskfusion.storage import JobOutput, checkpoint
 
 AREA_MONTH = ("area_id", "month_start")
 REGIME_COUNTS = (2, 3, 4, 5)
+SILHOUETTE_TOLERANCE = 0.01
 DEVIATION_FLOOR = 1e-9
 
 
@@ -26,14 +27,19 @@ def monthly_profiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return rollups.period_profile(features.model_rows(read_history(spark, inputs)), REGIME_FEATURES, features.AREA)
 
 
-def regime_k_sweep(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Compare clusterings of the area-months into two to five regimes by inertia, silhouette and Davies-Bouldin."""
-    return Regimes(monthly_profiles(spark, inputs)).sweep()
+def regime_k_sweep(spark: SparkSession, inputs: Inputs, tolerance: float = SILHOUETTE_TOLERANCE) -> DataFrame:
+    """Compare clusterings of the area-months into two to five regimes by inertia, silhouette and Davies-Bouldin.
 
+    With many months the silhouette is an estimate, within ``tolerance``.
+    """
+    return Regimes(monthly_profiles(spark, inputs), tolerance=tolerance).sweep().drop("silhouette_error")
 
-def monthly_regimes(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+
+def monthly_regimes(
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, tolerance: float = SILHOUETTE_TOLERANCE
+) -> DataFrame:
     """Group the area-months into conflict regimes, choosing their number by silhouette. Risk labels play no part."""
-    regimes = Regimes(monthly_profiles(spark, inputs))
+    regimes = Regimes(monthly_profiles(spark, inputs), tolerance=tolerance)
     JobOutput(spark, output_dir).report(regime_k_sweep=regimes.sweep(), regime_summary=regimes.summary())
     return regimes.members.select(*AREA_MONTH, "k", "cluster", "distance", "pct_alto", "pct_medio")
 
@@ -51,22 +57,25 @@ def regime_profiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
 class Regimes:
     """The best clustering of standardised monthly profiles for each number of regimes, and the chosen one."""
 
-    def __init__(self, profiles: DataFrame, counts: Sequence[int] = REGIME_COUNTS) -> None:
+    def __init__(
+        self, profiles: DataFrame, counts: Sequence[int] = REGIME_COUNTS, tolerance: float = SILHOUETTE_TOLERANCE
+    ) -> None:
         profiles = checkpoint(profiles)
         scaler = standard_scaler(Moments.of(profiles.withColumn("target", F.lit(0)), REGIME_FEATURES))
         self._points = profiles.withColumn("point", scaler.point())
-        self._candidates = kmeans_sweep(self._points, AREA_MONTH, counts)
+        self._candidates = kmeans_sweep(self._points, AREA_MONTH, counts, silhouette_tolerance=tolerance)
         self._chosen = max(self._candidates, key=lambda candidate: candidate.silhouette, default=None)
 
     def sweep(self) -> DataFrame:
         """One row per number of regimes, with its scores."""
         rows = (
             (found.k, int(found.sizes.sum()), found.inertia, one.silhouette, one.davies_bouldin, one is self._chosen)
+            + (one.silhouette_error,)
             for one in self._candidates
             for found in [one.clustering]
         )
         schema = "k int, n_points bigint, inertia double, silhouette double, davies_bouldin double, chosen boolean"
-        return small_table(self._points.sparkSession, rows, schema)
+        return small_table(self._points.sparkSession, rows, f"{schema}, silhouette_error double")
 
     @cached_property
     def members(self) -> DataFrame:

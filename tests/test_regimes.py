@@ -11,7 +11,8 @@ from tests.helpers import run_statement
 
 
 def silhouette(points, labels):
-    sums = brute_force.distances(points, points) @ np.eye(labels.max() + 1)[labels]
+    members, parts = np.eye(labels.max() + 1)[labels], np.array_split(points, len(points) // 100 + 1)
+    sums = np.vstack([brute_force.distances(part, points) @ members for part in parts])
     sizes, is_own = np.bincount(labels), np.eye(labels.max() + 1, dtype=bool)[labels]
     within, between = sums[is_own] / (sizes[labels] - 1).clip(1), np.where(is_own, np.inf, sums / sizes).min(axis=1)
     return np.where(sizes[labels] > 1, (between - within) / np.maximum(within, between), 0).mean()
@@ -55,24 +56,32 @@ def test_profiles_describe_the_regimes(spark, history_dir, months):
         assert found.months == ", ".join(name for name in MONTH_NAMES if name in set(members.mes_nombre))
 
 
-def test_planted_clusters_are_found_beyond_the_sample(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "SEEDING_POINTS", 60)
-    monkeypatch.setattr(clustering, "SILHOUETTE_POINTS", 800)
-    monkeypatch.setattr(blocks, "DIRECT_SUM_TASKS", 1)
-    labels = np.arange(1500) % 3
-    points = np.array([[0, 0], [9, 0], [0, 9]])[labels] + np.random.default_rng(0).normal(size=(1500, 2))
-    two, three = clustering.kmeans_sweep(table(spark, points), ["id"], [2, 3], restarts=3)
-    assert three.clustering.sizes.tolist() == [500] * 3
+def test_planted_clusters_are_found_and_scored_within_the_tolerance(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
+    labels = np.arange(12_000) % 3
+    points = np.array([[0, 0], [12, 0], [0, 12]])[labels] + np.random.default_rng(0).normal(size=(12_000, 2))
+    two, three = clustering.kmeans_sweep(table(spark, points).repartition(3), ["id"], [2, 3], restarts=3)
+    assert three.clustering.sizes.tolist() == [4000] * 3
     assert two.silhouette < three.silhouette == pytest.approx(silhouette(points, labels), abs=0.01)
+    assert 0 < three.silhouette_error < two.silhouette_error <= 0.01 / clustering.STANDARD_ERRORS
 
 
-def test_a_few_far_points_get_their_own_cluster_though_the_sample_misses_them(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "SEEDING_POINTS", 30)
+def test_a_few_far_points_get_their_own_cluster(spark):
     points = np.vstack([np.random.default_rng(0).normal(size=(2000, 3)) * [1, 1, 0], [[0, 0, 40]] * 2])
     (found,) = clustering.kmeans_sweep(table(spark, points), ["id"], [2])
     assert sorted(found.clustering.sizes) == [2, 2000]
 
 
+def test_two_rare_groups_among_very_many_points_are_both_found(spark):
+    points = np.random.default_rng(0).normal(size=(300_000, 4)) * [1, 1, 0, 0]
+    points[:100, 2] = points[100:210, 3] = 1
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    planted = sum(len(group) * group.var(axis=0).sum() for group in np.split(points, [100, 210]))
+    (found,) = clustering.kmeans_sweep(table(spark, points), ["id"], [3], silhouette_tolerance=0.1)
+    assert found.clustering.inertia <= 1.05 * planted
+    assert sorted(found.clustering.sizes) == [100, 110, 299_790]
+
+
 def test_k_stays_below_the_number_of_distinct_points(spark):
     points = np.array([[0.0]] * 20 + [[1.0], [9.0]])
     (found,) = clustering.kmeans_sweep(table(spark, points), ["id"], [2, 3, 4])
