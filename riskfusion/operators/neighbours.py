@@ -1,8 +1,8 @@
 """The k-nearest-neighbour join.
 
-Few enough points are broadcast, and the queries are not shuffled at all. Otherwise space is cut into cells. A query
-first searches its own cell, which bounds the distance of its k-th neighbour, and then only the other cells that come
-within that bound. Crowded cells are split on both sides, so no task holds more than a fixed number of rows.
+Few enough points are broadcast, and the queries are not shuffled at all. Otherwise space is cut into the leaves of a
+tree. A query first searches its own leaf, which bounds the distance of its k-th neighbour, and then only the other
+leaves that come within that bound. Crowded leaves are split on both sides, so a task holds a bounded number of rows.
 """
 
 import math
@@ -26,16 +26,20 @@ from riskfusion.storage import checkpoint
 
 QUERIES_PER_STEP = 30_000
 SAMPLE_PER_LEAF = 50
+MAX_LEAVES = 10_000
 
 
 @dataclass(frozen=True)
 class SearchLimits:
-    """Size bounds. They decide how the work is divided, never which neighbours an exact search finds."""
+    """Size bounds. They decide how the work is divided, never which neighbours are found.
+
+    A query is shuffled once per ``task_points`` in its reach, and a point once per ``task_queries`` that reach it.
+    """
 
     broadcast_points: int = 250_000
-    task_points: int = 100_000
-    task_queries: int = 25_000
-    leaves: int = 10_000
+    task_points: int = 250_000
+    task_queries: int = 250_000
+    leaves: int = MAX_LEAVES
 
 
 def nearest_neighbours(
@@ -44,6 +48,7 @@ def nearest_neighbours(
     k: int,
     metric: str = "euclidean",
     slack: float = 1.0,
+    leaf_points: int = 100_000,
     limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
     """Add ``neighbours`` to each query: its ``k`` nearest points, nearest first, or all of them if there are fewer.
@@ -52,24 +57,28 @@ def nearest_neighbours(
     a struct of its ``distance``, to nine decimals, and the other columns of ``points``. Those that are not nested
     break ties, in their order.
 
-    The search is exact unless ``slack`` is above 1. It then skips whatever could bring the k-th distance down by no
-    more than that factor, which is much faster and still finds most true neighbours.
+    The search is exact unless ``slack`` is above 1. Space is then cut into leaves of about ``leaf_points``, and a query
+    skips every leaf that could improve on the k-th distance in its own leaf by no more than that factor. This one rule
+    holds at every size: while all points fit one leaf, it skips nothing.
     """
     fields = f"distance double, {points.drop('point').schema.toNullable().toDDL()}"
-    search = _Search(k, METRICS[metric], slack, f"array<struct<{fields}>>")
+    search = _Search(k, METRICS[metric], f"array<struct<{fields}>>")
     n_points = points.count()
     if n_points == 0:
-        return queries.withColumn("neighbours", F.array().cast(search.result_type))
+        return search.unanswered(queries)
+    if slack > 1 and n_points > leaf_points:
+        n_leaves = min(MAX_LEAVES, n_points // leaf_points + 1)
+        return _search_by_leaf(queries, _Leaves(points, n_points, n_leaves, search, limits), search, slack)
     if n_points <= limits.broadcast_points:
         return _search_broadcast(queries, points, search)
-    return _search_by_cell(queries, points, n_points, search, limits)
+    n_leaves = min(limits.leaves, n_points // limits.task_points + 2)
+    return _search_by_leaf(queries, _Leaves(points, n_points, n_leaves, search, limits), search, slack=1.0)
 
 
 @dataclass(frozen=True)
 class _Search:
     k: int
     metric: Metric
-    slack: float
     result_type: str
 
     def answer(self, points: pa.Table, queries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +88,7 @@ class _Search:
         searched = PointSet(as_matrix(points["point"]), self.k, self.metric)
         for batch in _in_steps(queries):
             radius = batch["_radius"].to_numpy() if "_radius" in batch.schema.names else np.full(len(batch), np.inf)
-            query, point, distance = searched.nearest(as_matrix(batch["point"]), radius, self.slack)
+            query, point, distance = searched.nearest(as_matrix(batch["point"]), radius)
             columns = [pa.array(distance), *(points[name].take(point).combine_chunks() for name in labels)]
             found = pa.StructArray.from_arrays(columns, ["distance", *labels])
             yield batch.append_column("neighbours", _lists(query, len(batch), found))
@@ -87,6 +96,17 @@ class _Search:
     def schema_after(self, queries: DataFrame) -> str:
         return f"{queries.schema.toNullable().toDDL()}, neighbours {self.result_type}"
 
+    def unanswered(self, queries: DataFrame) -> DataFrame:
+        return queries.withColumn("neighbours", F.array().cast(self.result_type))
+
+    def improved(self, answered: DataFrame, visits: DataFrame) -> DataFrame:
+        """Merge into the ``neighbours`` of each ``_query`` those that its visits to further cells found."""
+        found = visits.select("_query", F.explode("neighbours").alias("rival"))
+        best = dedupe_first(found, ["_query"], ["rival"], self.k)
+        rivals = best.groupBy("_query").agg(F.collect_list("rival").alias("_rivals"))
+        nearest = F.coalesce(F.slice(F.sort_array(F.concat("neighbours", "_rivals")), 1, self.k), "neighbours")
+        return answered.join(rivals, "_query", "left").withColumn("neighbours", nearest).drop("_rivals")
+
 
 def _in_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join small batches, because the more queries visit a box together, the less each pays for it."""
@@ -109,47 +129,42 @@ def _search_broadcast(queries: DataFrame, points: DataFrame, search: _Search) ->
     return spread(queries).mapInArrow(lambda asked: search.answer(shared.value, asked), search.schema_after(queries))
 
 
-def _search_by_cell(
-    queries: DataFrame, points: DataFrame, n_points: int, search: _Search, limits: SearchLimits
-) -> DataFrame:
-    cells = _Cells(points, n_points, search, limits)
-    homes = {"_query": F.monotonically_increasing_id(), "_cell": cells.home_of("point")}
-    at_home = cells.search(checkpoint(spread(queries).withColumns(homes)))
+def _search_by_leaf(queries: DataFrame, leaves: "_Leaves", search: _Search, slack: float) -> DataFrame:
+    homes = {"_query": F.monotonically_increasing_id(), "_leaf": leaves.home_of("point")}
+    asking = checkpoint(spread(queries).withColumns(homes))
+    if leaves.any_split:
+        at_home = search.improved(search.unanswered(asking), leaves.search(asking.select("_query", "point", "_leaf")))
+    else:
+        at_home = leaves.search(asking)
     radius = F.coalesce(F.get("neighbours", search.k - 1)["distance"], F.lit(math.inf))
-    routed = checkpoint(at_home.withColumns({"_radius": radius, "_others": cells.others_within(radius)}))
-    away = cells.search(routed.select("_query", "point", "_radius", F.explode("_others").alias("_cell")))
-    found = away.select("_query", F.explode("neighbours").alias("rival"))
-    rivals = dedupe_first(found, ["_query"], ["rival"], search.k)
-    merged = routed.join(rivals.groupBy("_query").agg(F.collect_list("rival").alias("_rivals")), "_query", "left")
-    nearest = F.slice(F.sort_array(F.concat("neighbours", "_rivals")), 1, search.k)
-    return merged.select(*queries.columns, F.coalesce(nearest, "neighbours").alias("neighbours"))
+    routed = checkpoint(at_home.withColumns({"_radius": radius, "_others": leaves.others_within(radius / slack)}))
+    away = leaves.search(routed.select("_query", "point", "_radius", F.explode("_others").alias("_leaf")))
+    return search.improved(routed, away).select(*queries.columns, "neighbours")
 
 
-class _Cells:
-    """The points, divided into cells that each fit one task.
+class _Leaves:
+    """The points, by leaf of a tree that is built on a bounded sample.
 
-    Cells are the leaves of a tree built on a bounded sample. A leaf that turns out too full is dealt into several
-    cells, of which the first is the home of the queries that fall there.
+    A leaf that turns out too full for one task is dealt into several cells, and a visit to it goes to them all.
     """
 
-    def __init__(self, points: DataFrame, n_points: int, search: _Search, limits: SearchLimits) -> None:
+    def __init__(self, points: DataFrame, n_points: int, n_leaves: int, search: _Search, limits: SearchLimits) -> None:
         self._search, self._limits = search, limits
-        sample_size = SAMPLE_PER_LEAF * min(limits.leaves, n_points // limits.task_points + 2)
-        sample = bounded_sample(points, points.columns, sample_size, n_points).select("point").toArrow()
+        sample = bounded_sample(points, points.columns, SAMPLE_PER_LEAF * n_leaves, n_points).select("point").toArrow()
         self._tree = KdTree(as_matrix(sample["point"]), SAMPLE_PER_LEAF)
 
         # No cut can part the copies of a point, but only the first k of them can be anyone's neighbours.
         needed = dedupe_first(points, ["point"], points.drop("point").columns, search.k)
-        in_leaves = checkpoint(needed.withColumn("_cell", self.home_of("point")))
+        in_leaves = checkpoint(needed.withColumn("_leaf", self.home_of("point")))
         extent = Summarizer.metrics("count", "min", "max").summary(array_to_vector("point")).alias("extent")
-        leaves = dict(in_leaves.groupBy("_cell").agg(extent).collect())
+        leaves = dict(in_leaves.groupBy("_leaf").agg(extent).collect())
         self._tree.fit_boxes({leaf: (held["min"].toArray(), held["max"].toArray()) for leaf, held in leaves.items()})
         self._n_cells = {leaf: math.ceil(held["count"] / limits.task_points) for leaf, held in leaves.items()}
-        share = F.pmod(F.hash(*points.columns), _by_cell(self._n_cells))
-        self._points = in_leaves.withColumn("_cell", F.col("_cell") + share * len(self._tree.lower))
+        self._points = in_leaves.withColumn("_cell", F.pmod(F.hash(*points.columns), _by_leaf(self._n_cells)))
+        self.any_split = max(self._n_cells.values()) > 1
 
     def home_of(self, point: str) -> Column:
-        """The cell that a position falls in."""
+        """The leaf that a position falls in."""
         tree = self._tree
 
         @F.arrow_udf("int")
@@ -159,41 +174,49 @@ class _Cells:
         return home(point)
 
     def others_within(self, radius: Column) -> Column:
-        """The cells, other than its ``_cell``, that come within the radius of a query's ``point``."""
-        search, tree, n_cells = self._search, self._tree, self._n_cells
+        """The leaves, other than its ``_leaf``, that come within the radius of a query's ``point``."""
+        metric, tree = self._search.metric, self._tree
 
         @F.arrow_udf("array<int>")
         def within(points: pa.Array, radii: pa.Array) -> pa.Array:
-            reach = reach_of(radii.to_numpy()) / search.slack
-            near = [[] for _ in reach]
-            for leaf, asking in tree.leaves_near(as_matrix(points), search.metric, reach.take):
-                cells = [int(leaf) + share * len(tree.lower) for share in range(n_cells[leaf])]
-                for query in asking:
-                    near[query] += cells
-            return pa.array(near, pa.list_(pa.int32()))
+            near = dict(tree.leaves_near(as_matrix(points), metric, reach_of(radii.to_numpy()).take))
+            asking = np.concatenate([np.empty(0, int), *near.values()])
+            leaves = np.repeat(np.fromiter(near, np.int32), np.fromiter(map(len, near.values()), int))
+            order = np.argsort(asking, kind="stable")
+            return _lists(asking[order], len(points), pa.array(leaves[order]))
 
-        return F.array_remove(within("point", radius), F.col("_cell"))
+        return F.array_remove(within("point", radius), F.col("_leaf"))
 
     def search(self, queries: DataFrame) -> DataFrame:
-        """Add to each query its ``neighbours`` in its ``_cell``. A popular cell is searched by several tasks."""
-        search, demand = self._search, queries.groupBy("_cell").count().collect()
-        parts = {cell: math.ceil(n / self._limits.task_queries) for cell, n in demand}
-        n_tasks, first_task = _by_cell(parts), _by_cell(dict(zip(parts, accumulate(parts.values(), initial=0))))
-        asking = queries.withColumn("_task", first_task + F.pmod(F.hash("_query"), n_tasks))
-        held = self._points.withColumn("_task", F.explode(F.sequence(first_task, first_task + n_tasks - 1)))
+        """Each query once per cell of its ``_leaf``, with its ``neighbours`` there.
+
+        A cell is copied to several tasks only as far as their limit, or the wish to keep every core busy, demands.
+        """
+        search, demand = self._search, dict(queries.groupBy("_leaf").count().collect())
+        per_core = sum(demand.values()) / queries.sparkSession.sparkContext.defaultParallelism
+        per_task = min(self._limits.task_queries, max(per_core, QUERIES_PER_STEP))
+        copies = {leaf: math.ceil(n_queries / per_task) for leaf, n_queries in demand.items()}
+        starts = list(accumulate((copies[leaf] * self._n_cells[leaf] for leaf in copies), initial=0))
+        n_copies = _by_leaf(copies)
+        first_task = _by_leaf(dict(zip(copies, starts))) + F.col("_cell") * n_copies
+
+        visits = queries.withColumn("_cell", F.explode(F.sequence(F.lit(0), _by_leaf(self._n_cells) - 1)))
+        asking = visits.withColumn("_task", first_task + F.pmod(F.hash("_query"), n_copies)).drop("_cell")
+        held = self._points.withColumn("_task", F.explode(F.sequence(first_task, first_task + n_copies - 1)))
 
         def by_task(side: DataFrame) -> GroupedData:
             # Both sides may stem from one table; naming their columns afresh keeps Spark from mixing them up.
-            return side.toDF(*side.columns).repartitionById(sum(parts.values()) or 1, "_task").groupBy("_task")
+            return side.toDF(*side.columns).repartitionById(starts[-1] or 1, "_task").groupBy("_task")
 
         def meet(asked: pa.Table, points: pa.Table) -> pa.Table:
-            batches = asked.drop_columns("_task").to_batches()
-            return pa.Table.from_batches(search.answer(points.drop_columns(["_cell", "_task"]), batches))
+            batches = asked.drop_columns("_task").to_batches(QUERIES_PER_STEP)
+            return pa.Table.from_batches(search.answer(points.drop_columns("_task"), batches))
 
-        return by_task(asking).cogroup(by_task(held)).applyInArrow(meet, search.schema_after(queries))
+        meeting = by_task(asking).cogroup(by_task(held.drop("_leaf", "_cell")))
+        return meeting.applyInArrow(meet, search.schema_after(queries))
 
 
-def _by_cell(values: dict[int, int]) -> Column:
-    """The value for a row's ``_cell``; null for a cell that has none."""
-    listed = ", ".join(str(values.get(cell, "NULL")) for cell in range(max(values, default=0) + 1))
-    return F.get(F.expr(f"CAST(array({listed}) AS array<int>)"), "_cell")
+def _by_leaf(values: dict[int, int]) -> Column:
+    """The value for a row's ``_leaf``; null for a leaf that has none."""
+    listed = ", ".join(str(values.get(leaf, "NULL")) for leaf in range(max(values, default=0) + 1))
+    return F.get(F.expr(f"CAST(array({listed}) AS array<int>)"), "_leaf")

@@ -118,7 +118,7 @@ class PointSet:
         self.points, self.k, self.metric = points, k, metric
         self.tree = KdTree(points, LEAF_POINTS)
 
-    def nearest(self, queries: np.ndarray, radius: np.ndarray, slack: float) -> tuple[np.ndarray, ...]:
+    def nearest(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each query's k nearest points within its radius, as ``(query, point, distance)`` arrays in rank order."""
         # Complex numbers sort by real part, then imaginary part: here by distance, then by point.
         best = np.full((len(queries), self.k), complex(0, len(self.points)))
@@ -126,7 +126,7 @@ class PointSet:
         home = self.tree.leaf_of(queries)
         for leaf in np.unique(home):
             self._visit(leaf, queries, np.flatnonzero(home == leaf), best, first=True)
-        for leaf, asking in self.tree.leaves_near(queries, self.metric, lambda of: reach_of(best[of, -1].real) / slack):
+        for leaf, asking in self.tree.leaves_near(queries, self.metric, lambda of: reach_of(best[of, -1].real)):
             self._visit(leaf, queries, asking[home[asking] != leaf], best, first=False)
         query, rank = np.nonzero(best.imag < len(self.points))
         return query, best[query, rank].imag.astype(int), best[query, rank].real

@@ -6,10 +6,11 @@ from hypothesis import strategies as st
 from riskfusion.ml.knn import vote
 from riskfusion.operators.neighbours import SearchLimits, nearest_neighbours
 from riskfusion.operators.search import METRICS, PointSet
+from riskfusion.presets import MODEL_FEATURES
 from riskfusion.session import small_table
 from riskfusion.storage import checkpoint
 from tests import brute_force
-from tests.helpers import rows
+from tests.helpers import rows, run_statement
 
 MANY_CELLS = SearchLimits(broadcast_points=0, task_points=100, task_queries=60)
 CROWDED_CELLS = SearchLimits(broadcast_points=0, task_points=100, task_queries=200, leaves=2)
@@ -37,7 +38,7 @@ def table(spark, points):
 def test_one_task_finds_what_brute_force_finds(seed, n, dimensions, k, metric):
     points, queries = cloud(seed, n, dimensions), cloud(seed + 1, 30, dimensions)
     all_distances = brute_force.distances(queries, points, metric)
-    _, found, distance = PointSet(points, k, METRICS[metric]).nearest(queries, np.full(len(queries), np.inf), 1.0)
+    _, found, distance = PointSet(points, k, METRICS[metric]).nearest(queries, np.full(len(queries), np.inf))
     assert found.tolist() == all_distances.argsort(axis=1, kind="stable")[:, :k].ravel().tolist()
     assert distance.tolist() == np.sort(all_distances, axis=1)[:, :k].ravel().tolist()
 
@@ -66,14 +67,30 @@ def test_fewer_points_than_asked_for(spark, n_points, limits):
     assert rows(found.selectExpr("size(neighbours)")) == [(n_points,)] * 4
 
 
-def test_slack_bounds_the_error(spark):
+def test_slack_bounds_the_error_and_finds_the_same_rows_under_any_limits(spark):
     points, queries = cloud(1, 1500), cloud(2, 200) + 0.01
-    limits = SearchLimits(broadcast_points=0, task_points=500)
-    found = nearest_neighbours(table(spark, queries), table(spark, points), 7, slack=2.0, limits=limits)
-    distances = np.array([near for _, near in rows(found.selectExpr("id", "neighbours.distance"))])
+
+    def search(limits):
+        found = nearest_neighbours(table(spark, queries), table(spark, points), 7, "euclidean", 2.0, 300, limits)
+        return rows(found.selectExpr("id", "neighbours.id AS ids", "neighbours.distance"))
+
+    found = search(SearchLimits())
+    assert found == search(CROWDED_CELLS)
+    distances = np.array([near for *_, near in found])
     exact = np.sort(brute_force.distances(queries, points), axis=1)[:, :7]
     assert (distances <= 2 * exact + 1e-9).all()
-    assert (distances <= exact[:, -1:]).mean() > 0.9
+    assert 0.9 < (distances <= exact[:, -1:]).mean() < 1
+
+
+def test_the_search_by_leaves_is_exact_on_the_model_features(spark, data_dir):
+    days = run_statement("model_features", data_dir).to_pandas().sort_values(["area_id", "fecha"])
+    values = days[list(MODEL_FEATURES)].to_numpy()
+    values = (values - values.mean(axis=0)) / values.std(axis=0).clip(1e-9)
+    points, queries = values[days.split == "train"], values[days.split != "train"][::4]
+    limits = SearchLimits(broadcast_points=0, task_points=300)
+    found = nearest_neighbours(table(spark, queries), table(spark, points), 3, "manhattan", limits=limits)
+    expected = brute_force.distances(queries, points, "manhattan").argsort(axis=1, kind="stable")[:, :3]
+    assert rows(found.selectExpr("id", "neighbours.id AS ids")) == list(enumerate(expected.tolist()))
 
 
 def test_voting_rules(spark):
