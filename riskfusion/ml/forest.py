@@ -14,6 +14,7 @@ from riskfusion.presets import CLASSES, SEED
 
 # Every task also builds and ships statistics for all open tree nodes, which costs about as much as this many rows.
 TASK_OVERHEAD_ROWS = 2000
+MIN_TASK_ROWS = 5 * TASK_OVERHEAD_ROWS
 # MLlib caches two numbers per row and tree, which bounds what one task can take on.
 MAX_TASK_ROWS = 250_000
 
@@ -49,20 +50,15 @@ class Forest:
 
     @classmethod
     def fit(
-        cls,
-        points: DataFrame,
-        key: Sequence[str],
-        n_rows: int,
-        settings: ForestSettings = ForestSettings(),
-        side_by_side: int = 1,
+        cls, points: DataFrame, key: Sequence[str], n_rows: int, settings: ForestSettings = ForestSettings()
     ) -> "Forest":
         """Grow bootstrapped Gini trees on the ``point`` and ``target`` of ``n_rows`` rows that ``key`` tells apart.
 
         MLlib's bootstrap depends on how rows are partitioned and ordered, so both are fixed by the rows alone: the
         same rows give the same forest on any cluster. Sorting also sends similar rows down the trees together.
-        Forests that are grown ``side_by_side`` keep the cluster busy between them, and each takes fewer tasks.
         """
-        n_tasks = math.ceil(max(math.sqrt(n_rows / TASK_OVERHEAD_ROWS / side_by_side), n_rows / MAX_TASK_ROWS))
+        n_tasks = math.ceil(max(math.sqrt(n_rows / TASK_OVERHEAD_ROWS), n_rows / MAX_TASK_ROWS))
+        n_tasks = max(min(n_tasks, n_rows // MIN_TASK_ROWS), 1)
         all_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
         instances = (
             points.repartition(n_tasks, *key)

@@ -1,5 +1,7 @@
 """Backtests, the learning curve, the holdout comparison and the stress audit."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from riskfusion.ml import validation
 from riskfusion.ml.forest import ForestSettings
 from riskfusion.plans.models import comparison, tuned
 from riskfusion.presets import LEVELS, MODEL_FEATURES, SHOCK_FEATURES
+from riskfusion.session import small_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows, run_statement
 
@@ -22,11 +25,11 @@ def history_dir(data_dir):
 def test_backtest_refits_within_each_fold(base, shock):
     line_ups = [
         validation.LineUp(base.rows, MODEL_FEATURES, validation.BASE_RECIPES),
-        validation.LineUp(shock.rows, SHOCK_FEATURES, {"reduced_knn": validation.TUNED_RECIPES["reduced_knn"]}),
+        validation.LineUp(shock.rows, SHOCK_FEATURES, validation.TUNED_RECIPES),
     ]
     scores = validation.temporal_cv(line_ups, n_folds=2).toPandas().set_index(["model", "fold"])
-    assert len(scores) == 10 and not scores.fell_back.any()
-    assert scores.kappa[["logistic", "reduced_knn"]].min() > 0.4
+    assert len(scores) == 12 and not scores.fell_back.any()
+    assert scores.kappa[["logistic", "reduced_knn", "forest"]].min() > 0.4
 
     days = brute_force.frame(base.rows)
     dates = sorted(set(days.fecha))
@@ -50,13 +53,36 @@ def test_learning_curve_trains_on_leading_shares(shock):
     assert last.gap == pytest.approx(last.train_accuracy - last.test_accuracy)
 
 
-def test_holdout_comparison_accounts_for_every_held_out_day(spark, tiny_dir):
-    cells = comparison.holdout_model_comparison(spark, tiny_dir).toPandas()
-    sizes = run_statement("shock_features", tiny_dir).to_pandas().target.value_counts()
+def test_each_share_is_exactly_its_leading_rows(spark):
+    days = [(area, date(2024, 1, day), (area + day) % 3) for day in range(1, 8) for area in range(5)]
+    folded = small_table(spark, days, "area_id int, fecha date, fold int")
+    shares = validation._leading_shares(folded, (1, 30, 100), 3)
+    assert len(shares) == 6
+    for size, percent, fold, leading in shares:
+        others = [day for day in days if day[2] != fold]
+        assert rows(folded.where(leading).where(f"fold != {fold}")) == sorted(others[:size])
+        assert size == len(others) * percent // 100
+
+
+def test_the_whole_learning_curve(spark, tiny_dir):
+    targets = run_statement("shock_features", tiny_dir).to_pandas().target
+    curve = brute_force.frame(comparison.forest_learning_curve(spark, tiny_dir), ["train_percent"])
+    assert curve.train_percent.tolist() == list(range(10, 101, 10))
+    assert curve.mean_train_rows.tolist() == pytest.approx(0.008 * len(targets) * curve.train_percent, abs=1)
+    assert curve.test_accuracy.iloc[-1] >= targets.value_counts(normalize=True).max() + 0.2
+
+
+def test_holdout_comparison_accounts_for_every_held_out_day(spark, data_dir):
+    cells = comparison.holdout_model_comparison(spark, data_dir).toPandas()
+    sizes = run_statement("shock_features", data_dir).to_pandas().target.value_counts()
     assert len(cells) == 18
     for (_, actual), line in cells.groupby(["model", "actual"]):
         assert {line.n.sum(), *line.support} == {round(sizes[LEVELS.index(actual)] / 5)}
     assert cells[cells.actual == cells.predicted].n.sum() > 0.7 * cells.n.sum()
+    for _, matrix in cells.groupby("model"):
+        actual, predicted = (matrix[side].map(LEVELS.index).repeat(matrix.n).values for side in ("actual", "predicted"))
+        commonest = np.full(len(actual), sizes.idxmax())
+        assert brute_force.macro_f1(actual, predicted) >= brute_force.macro_f1(actual, commonest) + 0.3
 
 
 def test_a_short_history_gives_fewer_folds_and_an_agreeing_summary(spark, odd_dir, tmp_path):
