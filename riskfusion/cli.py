@@ -3,11 +3,13 @@
 import argparse
 import inspect
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from riskfusion.catalog import jobs
-from riskfusion.presets import Box, Period
+from riskfusion.presets import FOCUS_NEWS, Box, Period, Relevance, Thresholds, Watch
 from riskfusion.schemas import TABLES
 from riskfusion.session import build_session
 from riskfusion.sources.tables import table_path
@@ -35,6 +37,33 @@ def labelled_dates(text: str) -> dict[date, str]:
     return {date.fromisoformat(day): label for day, label in _pairs(text)}
 
 
+def names(text: str) -> tuple[str, ...]:
+    return tuple(filter(None, text.split(",")))
+
+
+def relevance(text: str) -> Relevance:
+    return FOCUS_NEWS._replace(**{field: names(listed) for field, listed in _pairs(text)})
+
+
+def thresholds(text: str) -> Thresholds:
+    by_level = {}
+    for condition, value in _pairs(text):
+        level, measure = condition.split(".")
+        by_level.setdefault(level, {})[measure] = float(value)
+    return by_level
+
+
+def profiles(path: str) -> dict[str, Watch]:
+    """A TOML file with one table per profile, whose values are written as on the command line."""
+    tables = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    if unknown := {setting for table in tables.values() for setting in table} - set(Watch._fields):
+        raise argparse.ArgumentTypeError(f"a profile has no settings {sorted(unknown)}")
+    return {
+        name: Watch(**{setting: SETTINGS[setting][0](text) for setting, text in table.items()})
+        for name, table in tables.items()
+    }
+
+
 def table_location(text: str) -> tuple[str, str]:
     name, location = text.split("=", 1)
     if name not in TABLES:
@@ -53,6 +82,11 @@ SETTINGS: dict[str, tuple[Callable[[str], object], str]] = {
     "box": (box, "LAT_MIN,LAT_MAX,LON_MIN,LON_MAX"),
     "boxes": (named_boxes, "NAME=LAT_MIN,LAT_MAX,LON_MIN,LON_MAX;..."),
     "dates": (labelled_dates, "DATE=LABEL;..."),
+    "countries": (names, "NAME,..."),
+    "focus_region": (str, "NAME"),
+    "relevance": (relevance, "country_codes=A,...;places=B,...;actors=C,..."),
+    "thresholds": (thresholds, "LEVEL.MEASURE=VALUE;..."),
+    "profiles": (profiles, "FILE"),
     "folder": (str, "FOLDER"),
     "model_dir": (str, "FOLDER"),
     "from_stage": (str, "STAGE"),
@@ -61,6 +95,7 @@ SETTINGS: dict[str, tuple[Callable[[str], object], str]] = {
     "n_days": (int, "N"),
     "k": (int, "N"),
     "slack": (float, "FACTOR"),
+    "tolerance": (float, "ERROR"),
 }
 
 

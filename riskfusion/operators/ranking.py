@@ -1,4 +1,4 @@
-"""Ranks and running totals over a few groups that may each be far too large for one task.
+"""Ranks, running totals and carried values over groups that may each be far too large for one task.
 
 A window partitioned by such a group would sort all of it in one place. Here the rows are range-partitioned into
 ordered slices instead, and each slice only needs to know how much came before it. That table of offsets has fewer
@@ -34,6 +34,24 @@ def running_total(df: DataFrame, by: Sequence[str], order: Order, weight: str) -
     return _with_offsets(sliced, totals, by).select(*df.columns, running, "group_size")
 
 
+def carry_forward(df: DataFrame, by: Sequence[str], order: Order, column: str) -> DataFrame:
+    """Fill each null in ``column`` with its group's latest value before it. On a union, this is an as-of join.
+
+    A slice inherits at most one value, the last one before it, and only for the group which that value belongs to.
+    """
+    sliced, group = _ordered_slices(df, by, order), F.struct(*by)
+    known = F.when(F.isnotnull(column), F.struct("_position", group.alias("group"), F.col(column).alias("value")))
+    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = sliced.groupBy("_slice").agg(F.max(known).alias("_last"))
+    inherited = inherited.select("_slice", F.last("_last", ignorenulls=True).over(earlier_slices).alias("_inherited"))
+    so_far = Window.partitionBy("_slice", *by).orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
+    filled = F.coalesce(
+        F.last(column, ignorenulls=True).over(so_far),
+        F.when(F.col("_inherited.group") == group, F.col("_inherited.value")),
+    )
+    return sliced.join(F.broadcast(inherited), "_slice").withColumn(column, filled).select(*df.columns)
+
+
 def top_rows(df: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, with their ``rank``. Each task passes on only its own best ``k``."""
     return df.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))

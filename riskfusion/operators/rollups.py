@@ -102,7 +102,7 @@ def flights_daily(observations: DataFrame, keys: Sequence[str] = ()) -> DataFram
     )
 
 
-def incidents_daily(incidents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def incidents_daily(incidents: DataFrame, keys: Sequence[str] = (), region: str = presets.FOCUS_REGION) -> DataFrame:
     """Incidents and their severity. The focus count goes by the region as typed, not by position."""
     return per_day(
         incidents,
@@ -111,7 +111,7 @@ def incidents_daily(incidents: DataFrame, keys: Sequence[str] = ()) -> DataFrame
         maritime_n_incidentes=F.count("tipo"),
         maritime_severidad_max=F.max("severidad"),
         maritime_severidad_sum=sum_or_zero("severidad"),
-        maritime_n_hormuz=F.count_if(F.col("region") == presets.FOCUS_REGION),
+        maritime_n_hormuz=F.count_if(F.col("region") == region),
         maritime_n_ataques_directos=F.count_if(F.col("tipo").isin(*presets.DIRECT_ATTACKS)),
     )
 

@@ -7,19 +7,23 @@ from riskfusion.functions.geo import region_of
 from riskfusion.operators import profiling, rollups
 from riskfusion.operators.cleaning import dedupe_first
 from riskfusion.operators.ranking import top_rows
-from riskfusion.presets import FOCUS_NEWS, NEWS_BOXES
+from riskfusion.presets import FOCUS_NEWS, NEWS_BOXES, Relevance
 from riskfusion.session import run_concurrently
 from riskfusion.sources import media
 from riskfusion.sources.tables import Inputs, read_table
 from riskfusion.storage import JobOutput
 
+FOCUS_TABLE = "media_focus_events"
 
-def media_focus_events(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+
+def media_focus_events(
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, relevance: Relevance = FOCUS_NEWS
+) -> DataFrame:
     """Narrow the stored news to the conflict of interest, date and place it, and publish it with its daily tone."""
     output = JobOutput(spark, output_dir)
-    first_sent = dedupe_first(_relevant(spark, inputs), ["global_event_id"], ["date_added"])
+    first_sent = dedupe_first(_relevant(spark, inputs, relevance), ["global_event_id"], ["date_added"])
     placed = first_sent.withColumns({"fecha": media.event_date(), "region": region_of(NEWS_BOXES, *media.POSITION)})
-    events = output.table("media_focus_events", placed)
+    events = output.table(FOCUS_TABLE, placed)
     regions = events.rollup("region").agg(
         F.count("*").alias("n_events"),
         F.avg("goldstein_scale").alias("mean_goldstein"),
@@ -35,9 +39,9 @@ def media_focus_events(spark: SparkSession, inputs: Inputs, output_dir: str | No
     return events
 
 
-def media_tone_daily(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def media_tone_daily(spark: SparkSession, inputs: Inputs, relevance: Relevance = FOCUS_NEWS) -> DataFrame:
     """Track the daily tone of the news about the conflict of interest."""
-    return _tone(media.as_first_sent(_relevant(spark, inputs)))
+    return _tone(media.as_first_sent(_relevant(spark, inputs, relevance)))
 
 
 def busiest_media_days(spark: SparkSession, inputs: Inputs, n_days: int = 5) -> DataFrame:
@@ -46,8 +50,8 @@ def busiest_media_days(spark: SparkSession, inputs: Inputs, n_days: int = 5) ->
     return busiest.select("rank", "fecha", "gdelt_n_eventos", "gdelt_tono_promedio")
 
 
-def _relevant(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return media.relevant_events(read_table(spark, inputs, "media_events"), FOCUS_NEWS)
+def _relevant(spark: SparkSession, inputs: Inputs, relevance: Relevance) -> DataFrame:
+    return media.relevant_events(read_table(spark, inputs, "media_events"), relevance)
 
 
 def _tone(events: DataFrame) -> DataFrame:

@@ -1,16 +1,27 @@
 """All feeds on one map: a common event table, and features per watch box and day."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfusion.functions.dates import from_epoch_seconds, utc_timestamp
+from riskfusion.functions.dates import from_epoch_seconds, utc_day, utc_timestamp
+from riskfusion.functions.geo import region_of
 from riskfusion.operators import joins, rollups
 from riskfusion.operators.cleaning import union_tagged
-from riskfusion.presets import STUDY_PERIOD, Period
+from riskfusion.operators.ranking import carry_forward
+from riskfusion.presets import STUDY_PERIOD, Box, Period
+from riskfusion.session import run_concurrently
 from riskfusion.sources import media
 from riskfusion.sources.advisories import advisory_type
 from riskfusion.sources.feeds import Feeds
 from riskfusion.sources.tables import Inputs
+from riskfusion.sources.vessels import POSITION_TYPE
+from riskfusion.storage import JobOutput
+
+POSITION_COLUMNS = (
+    "message_id", "received_at", "mmsi", "ship_name", "latitude", "longitude", "sog", "cog", "nav_status",
+)
 
 
 def normalized_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -82,26 +93,57 @@ def media_region_assignment(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return placed.select("global_event_id", "region")
 
 
+def vessel_position_table(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+    """Give every ship position its watch box and day, and the ship's type and destination as known at that moment.
+
+    Those come from the ship's latest identity message up to the report's own time. A ship that sends a large share of
+    all messages is spread over as many tasks as it needs.
+    """
+    feeds, is_position = Feeds(spark, inputs), F.col("msg_type") == POSITION_TYPE
+    identity = F.struct("ship_type", "destination", F.col("received_at").alias("identity_at"))
+    messages = feeds.vessels.withColumn("identity", F.when(~is_position & F.isnotnull("mmsi"), identity))
+    informed = carry_forward(messages, ["mmsi"], ["received_at", is_position, "message_id"], "identity")
+    table = joins.BoxGrid(feeds.table("watch_boxes")).place(informed.where(is_position)).select(
+        *POSITION_COLUMNS,
+        "identity.*",
+        F.coalesce("region", region_of({}, "latitude", "longitude")).alias("region"),
+        _window_id(utc_day("received_at")),
+    )
+    return JobOutput(spark, output_dir).table("vessel_positions", table)
+
+
+def _window_id(day: Column) -> Column:
+    """Names a watch box on a day; null outside all boxes."""
+    return F.concat(day.cast("string"), F.lit("_"), "region").alias("ventana_id")
+
+
 def region_day_features(spark: SparkSession, inputs: Inputs, period: Period = STUDY_PERIOD) -> DataFrame:
     """Fuse conflict, news, flight, ship and heat records into one feature row per watch box and day.
 
-    Each record counts in the one box that its own position falls to; records in no box are left out.
+    Each record counts in the one box that its own position falls to. Records outside the period or in no box are
+    dropped before any rollup, and by the scan itself where a table stores dates or positions as columns.
     """
-    feeds, region = Feeds(spark, inputs), ["region"]
+    feeds = Feeds(spark, inputs)
     boxes = feeds.table("watch_boxes")
-    grid = joins.BoxGrid(boxes)
+    extent = boxes.agg(F.min("lat_min"), F.max("lat_max"), F.min("lon_min"), F.max("lon_max"))
+    grid, covered = run_concurrently(spark, lambda: joins.BoxGrid(boxes), lambda: Box(*extent.first()))
+
+    def per_box(rollup: Callable[..., DataFrame], records: DataFrame, *position: str) -> DataFrame:
+        placed = grid.place(records, *position).where("region IS NOT NULL")
+        return rollup(placed, ["region"]).where(F.col("fecha").between(*period))
+
     fused = joins.fuse_daily(
         joins.date_spine(spark, period, boxes.select("region")),
         (
-            rollups.conflict_types_daily(grid.place(feeds.conflict), region),
-            rollups.media_tone_daily(grid.place(feeds.media, *media.POSITION), region),
-            rollups.flights_daily(grid.place(feeds.flights), region),
-            rollups.vessels_daily(grid.place(feeds.vessels), region),
-            rollups.hotspots_daily(grid.place(feeds.hotspots), region),
+            per_box(rollups.conflict_types_daily, feeds.conflict_within(covered)),
+            per_box(rollups.media_tone_daily, feeds.media, *media.POSITION),
+            per_box(rollups.flights_daily, feeds.flights),
+            per_box(rollups.vessels_daily, feeds.vessels),
+            per_box(rollups.hotspots_daily, feeds.hotspots),
         ),
     )
-    return fused.selectExpr(
-        "concat(string(fecha), '_', region) AS ventana_id",
+    return fused.select("*", _window_id(F.col("fecha"))).selectExpr(
+        "ventana_id",
         "fecha",
         "region",
         "acled_n_eventos",

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from riskfusion.operators import joins, profiling, rollups, rules, windows
 from riskfusion.plans.ingest.media import backfill_store
-from riskfusion.presets import BACKFILL_PERIOD, SOURCE_COUNTS, STUDY_PERIOD, Period
+from riskfusion.presets import (
+    BACKFILL_PERIOD,
+    FOCUS_BOX,
+    FOCUS_REGION,
+    SOURCE_COUNTS,
+    STUDY_PERIOD,
+    Box,
+    Period,
+    Thresholds,
+)
 from riskfusion.schemas import MEASURES
 from riskfusion.session import run_concurrently
 from riskfusion.sources import conflict
@@ -21,14 +30,20 @@ DAILY_TABLE = "daily_risk"
 
 
 def daily_risk_table(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    period: Period = STUDY_PERIOD,
+    box: Box = FOCUS_BOX,
+    focus_region: str = FOCUS_REGION,
+    thresholds: Thresholds | None = None,
 ) -> DataFrame:
     """Fuse five feeds into one labelled row per day, with calendar columns and trailing means.
 
     Also stores the days on which anything was recorded, and reports the number of days per risk level.
     """
     output = JobOutput(spark, output_dir)
-    daily = output.table(DAILY_TABLE, fuse_feeds(Feeds(spark, inputs), period))
+    daily = output.table(DAILY_TABLE, fuse_feeds(Feeds(spark, inputs), period, box, focus_region, thresholds))
     run_concurrently(
         spark,
         lambda: output.table("active_days", daily.where(rules.is_active())),
@@ -47,22 +62,28 @@ def daily_feed_coverage(spark: SparkSession, inputs: Inputs, period: Period = ST
     return profiling.source_coverage(fuse_feeds(Feeds(spark, inputs), period), SOURCE_COUNTS, period)
 
 
-def fuse_feeds(feeds: Feeds, period: Period) -> DataFrame:
+def fuse_feeds(
+    feeds: Feeds,
+    period: Period,
+    box: Box = FOCUS_BOX,
+    focus_region: str = FOCUS_REGION,
+    thresholds: Thresholds | None = None,
+) -> DataFrame:
     """The daily risk table as one plan. Each feed is rolled up before any join, so only days are ever joined."""
     per_feed = (
-        rollups.conflict_daily(feeds.conflict),
+        rollups.conflict_daily(feeds.conflict, box=box),
         rollups.media_daily(feeds.media),
         rollups.flights_daily(feeds.flights),
-        rollups.incidents_daily(feeds.incidents),
+        rollups.incidents_daily(feeds.incidents, region=focus_region),
         rollups.advisories_daily(original_advisories(feeds.advisories)),
     )
     in_period = F.col("fecha").between(*period)
     spine = joins.date_spine(feeds.spark, period)
-    return _labelled(joins.fuse_daily(spine, (rollup.where(in_period) for rollup in per_feed)))
+    return _labelled(joins.fuse_daily(spine, (rollup.where(in_period) for rollup in per_feed)), thresholds)
 
 
-def _labelled(measures: DataFrame) -> DataFrame:
-    return windows.daily_features(rules.label_risk(measures))
+def _labelled(measures: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
+    return windows.daily_features(rules.label_risk(measures, rules=rules.with_thresholds(thresholds or {})))
 
 
 def daily_risk_refresh(

@@ -1,19 +1,28 @@
 """Ingest and hand-over of conflict events."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfusion.functions.geo import within_box
-from riskfusion.presets import FOCUS_BOX, STUDY_PERIOD, Period
+from riskfusion.presets import CONFLICT_COUNTRIES, FOCUS_BOX, STUDY_PERIOD, Box, Period
 from riskfusion.schemas import CONFLICT_EVENTS
 from riskfusion.session import run_concurrently
 from riskfusion.sources import conflict, files
 from riskfusion.sources.tables import Inputs, read_table
 from riskfusion.storage import JobOutput
 
+REGIONAL_TABLE = "conflict_region"
+
 
 def conflict_page_ingest(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    period: Period = STUDY_PERIOD,
+    countries: Sequence[str] = CONFLICT_COUNTRIES,
+    box: Box = FOCUS_BOX,
 ) -> DataFrame:
     """Turn landed conflict API pages into the regional event table and its focus-box subset.
 
@@ -23,9 +32,9 @@ def conflict_page_ingest(
     pages = read_table(spark, inputs, "conflict_pages")
 
     def write_tables() -> DataFrame:
-        events = conflict.regional_events(conflict.flatten_pages(pages), period)
-        in_focus = F.coalesce(within_box(FOCUS_BOX), F.lit(False))
-        stored = output.table("conflict_region", events.withColumn("in_focus", in_focus))
+        events = conflict.regional_events(conflict.flatten_pages(pages), period, countries)
+        in_focus = F.coalesce(within_box(box), F.lit(False))
+        stored = output.table(REGIONAL_TABLE, events.withColumn("in_focus", in_focus))
         output.table("conflict_focus", stored.where("in_focus"))
         return stored
 

@@ -3,6 +3,7 @@
 Operators take these values as arguments, so another watch only needs other values.
 """
 
+from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -132,6 +133,38 @@ RISK_RULES = {
     ),
 }
 
+Thresholds = Mapping[str, Mapping[str, float]]
+"""Other thresholds for conditions of the risk rule, by level and measure."""
+
+
+class Watch(NamedTuple):
+    """All that tells the watch of one sea lane from that of another."""
+
+    period: Period = STUDY_PERIOD
+    countries: tuple[str, ...] = CONFLICT_COUNTRIES
+    box: Box = FOCUS_BOX
+    focus_region: str = FOCUS_REGION
+    relevance: Relevance = FOCUS_NEWS
+    thresholds: Thresholds | None = None
+
+
+# The standing watches. The one of the Persian Gulf looks for the same keywords in places and in actors.
+GULF_KEYWORDS = ("Hormuz", "Iran", "Persian Gulf", "Yemen", "Red Sea", "United States", "Iraq", "IRGC", "Houthi")
+WATCHES = {
+    "default": Watch(),
+    "gulf": Watch(
+        countries=("Iran", "Iraq", "United Arab Emirates"),
+        box=GULF_BOX,
+        focus_region="golfo_persico",
+        relevance=Relevance(
+            country_codes=("IRN", "US", "YEM", "IRQ", "SAU", "UAE", "OMN", "ISR", "JOR"),
+            places=GULF_KEYWORDS,
+            actors=GULF_KEYWORDS,
+        ),
+        thresholds={"ALTO": {"maritime_severidad_max": 5, "ukmto_n_attacks": 5}, "MEDIO": {"gdelt_n_conflicto": 50}},
+    ),
+}
+
 # Above these values a lethality ratio is a shock and a day's news count is a surge.
 SHOCK_THRESHOLD = 1.5
 MEDIA_SURGE_THRESHOLD = 200

@@ -8,6 +8,7 @@ import pytest
 
 from riskfusion import cli, storage
 from riskfusion.catalog import jobs
+from riskfusion.presets import FOCUS_NEWS, RED_SEA_BOX, Watch
 from tests.helpers import rows
 
 
@@ -58,3 +59,21 @@ def test_intermediate_data_goes_to_the_named_folder(spark):
 def test_a_cluster_gets_no_local_scratch_folder():
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage._local_scratch("yarn")
+
+
+def test_scratch_tables_go_with_their_block_and_take_nothing_else_along(spark):
+    lasting = storage.store(spark.range(2))
+    with storage.Scratch(spark) as scratch:
+        (part, *_) = scratch.store(spark.range(3)).inputFiles()
+        assert storage.exists(spark, part)
+    assert not storage.exists(spark, part) and lasting.count() == 2
+
+
+def test_profiles_are_read_from_a_file_and_keep_the_defaults_that_they_leave_out(tmp_path):
+    settings = tmp_path / "profiles.toml"
+    settings.write_text('[red_sea]\nbox = "11,20,41,45"\nrelevance = "actors="\nthresholds = "ALTO.ukmto_n_attacks=3"')
+    assert cli.profiles(str(settings)) == {
+        "red_sea": Watch(
+            box=RED_SEA_BOX, relevance=FOCUS_NEWS._replace(actors=()), thresholds={"ALTO": {"ukmto_n_attacks": 3}}
+        )
+    }
