@@ -1,6 +1,7 @@
 """Pearson correlations of many columns at once, in one pass over the rows."""
 
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskfusion.functions.labels import decode_label
 from riskfusion.operators.ranking import top_rows
+from riskfusion.session import small_table
 
 COLLINEAR_ABOVE = 0.94
 
@@ -26,9 +28,13 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         return f"try_divide(sum(n * mean_{side}) OVER (PARTITION BY a, b), sum(n) OVER (PARTITION BY a, b))"
 
     schema = ", ".join(["a int", "b int", *(f"{name} double" for name in _PARTIALS)])
+    # An empty partial per pair gives a table without rows its whole matrix too.
+    positions = range(len(columns))
+    empty = small_table(df.sparkSession, product(positions, positions, [0.0]), "a int, b int, n double").coalesce(1)
     return (
         df.selectExpr(*(f"double({column}) AS {column}" for column in columns))
         .mapInArrow(_task_partials, schema)
+        .unionByName(empty, allowMissingColumns=True)
         .selectExpr("*", *(f"mean_{side} - {grand_mean(side)} AS off_{side}" for side in "ab"))
         .groupBy("a", "b")
         .agg(

@@ -56,7 +56,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     ranked = running_total(counts, ["feature"], ["value"], "count")
     means = ranked.groupBy("feature").agg(F.expr("sum(value * count) / sum(count) AS mean"))
-    return (
+    described = (
         # One row per column.
         ranked.join(F.broadcast(means), "feature")
         .groupBy("feature")
@@ -70,6 +70,13 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max("value").alias("maximum"),
         )
     )
+    return _for_each(columns, described).fillna(0, ["n_rows", "n_missing"])
+
+
+def _for_each(columns: Sequence[str], results: DataFrame) -> DataFrame:
+    """One row per ``feature`` of ``columns``, with nulls where an empty table gave no result."""
+    names = small_table(results.sparkSession, zip(columns), "feature string")
+    return names.join(F.broadcast(results), "feature", "left")
 
 
 def box_stats(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
@@ -155,15 +162,12 @@ def feature_audit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its share of zeros, whether it is constant, and its sample-size adjusted skewness."""
     n, is_constant = F.count("*").cast("double"), F.min("value") == F.max("value")
     skewness = F.when(~is_constant & (n > 2), F.skewness("value") * F.sqrt(n * (n - 1)) / (n - 2))
-    return (
-        long_form(df, columns)
-        .groupBy("feature")
-        .agg(
-            (F.count_if(F.col("value") == 0) / n).alias("zero_share"),
-            is_constant.alias("is_constant"),
-            F.when(F.abs(skewness) <= TOLERANCE, 0.0).otherwise(skewness).alias("skewness"),
-        )
+    audited = long_form(df, columns).groupBy("feature").agg(
+        (F.count_if(F.col("value") == 0) / n).alias("zero_share"),
+        is_constant.alias("is_constant"),
+        F.when(F.abs(skewness) <= TOLERANCE, 0.0).otherwise(skewness).alias("skewness"),
     )
+    return _for_each(columns, audited)
 
 
 def value_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:

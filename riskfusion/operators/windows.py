@@ -64,3 +64,21 @@ def lethality_shock(
     )
     warm_up = WEEK + 1 if lagged else WEEK
     return lag_features(shocks, lag_columns, keys).where(f"_day_no > {warm_up}").drop("_day_no")
+
+
+def runs_of(days: DataFrame, holds: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """The days on which ``holds`` is true, each with the ``run_start`` of its unbroken run of calendar days."""
+    series, day = _series(keys), F.col("fecha")
+    opens = ~F.datediff(day, F.lag(day).over(series)).eqNullSafe(1)
+    return days.where(holds).withColumn("run_start", F.max(F.when(opens, day)).over(series))
+
+
+def next_day(column: str, keys: Sequence[str] = ()) -> Column:
+    """The column's value on the following calendar day; null if the series has no row for that day."""
+    series = _series(keys)
+    return F.when(F.datediff(F.lead("fecha").over(series), "fecha") == 1, F.lead(column).over(series))
+
+
+def mean_so_far(value: Column, keys: Sequence[str] = (), n: int | None = None) -> Column:
+    """The mean over the current row and the ones before it: up to ``n`` rows in all, or else the whole past."""
+    return F.avg(value).over(_series(keys).rowsBetween(Window.unboundedPreceding if n is None else 1 - n, 0))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from riskfusion import presets
 from riskfusion.functions.labels import encode_label
+from riskfusion.functions.numbers import sum_or_zero
 from riskfusion.ml import features, metrics
-from riskfusion.operators import correlation, joins, profiling
+from riskfusion.operators import correlation, joins, profiling, windows
 from riskfusion.operators.splits import temporal_split
 from riskfusion.plans.features.history import area_daily_features
 from riskfusion.presets import Period
@@ -77,3 +78,24 @@ def collinear_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the pairs of features that are so strongly correlated that one of them is redundant."""
     matrix = correlation.correlation_matrix(area_daily_features(spark, inputs), DAILY_FEATURES)
     return correlation.collinear_pairs(matrix)
+
+
+def escalation_episodes(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find each area's unbroken runs of days at medium or high risk, with their length, peak and toll.
+
+    An episode only ``ended_calm`` if the next day is known to be low. All steps share one shuffle, by area.
+    """
+    level, is_alto = F.col("level"), F.col("level") == presets.ALTO
+    days = read_history(spark, inputs).withColumn("level", encode_label("nivel_riesgo"))
+    days = days.withColumn("calm_follows", windows.next_day("level", features.AREA).eqNullSafe(presets.BAJO))
+    raised = windows.runs_of(days, level > presets.BAJO, features.AREA)
+    return raised.groupBy(*features.AREA, F.col("run_start").alias("start_day")).agg(
+        F.max("fecha").alias("end_day"),
+        F.count("*").alias("n_days"),
+        F.count_if(is_alto).alias("n_alto"),
+        F.min(F.when(is_alto, F.col("fecha"))).alias("first_alto_day"),
+        sum_or_zero("acled_region_fatalities").alias("fatalities"),
+        sum_or_zero("maritime_n_incidentes").alias("incidents"),
+        sum_or_zero("ukmto_n_attacks").alias("attacks"),
+        F.bool_or("calm_follows").alias("ended_calm"),
+    )

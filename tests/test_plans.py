@@ -5,13 +5,16 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from riskfusion.plans.daily import feeds
+from riskfusion.plans.daily import feeds, regions
 from riskfusion.plans.explore.feeds import violent_events_by_day
+from riskfusion.plans.explore.history import escalation_episodes
 from riskfusion.plans.features.history import shock_features
 from riskfusion.plans.ingest.media import media_pending_days
-from riskfusion.session import small_table, spread
+from riskfusion.presets import FOCUS_BOX
+from riskfusion.session import overridden, small_table, spread
 from riskfusion.sources import stores
-from tests.helpers import physical_plan, rows
+from riskfusion.sources.feeds import Feeds
+from tests.helpers import assert_same_rows, physical_plan, rows, run_statement
 
 
 def test_rollups_read_only_their_columns_and_aggregate_before_shuffling(spark, tiny_dir):
@@ -51,3 +54,32 @@ def test_a_store_reads_only_the_days_asked_for_and_needs_no_broadcast(spark, tmp
     assert rows(store.read(), "id", "generation") == [(1, 0), (2, 0), (3, 1)]
     plan = physical_plan(store.on_days([date(2024, 2, 9)]))
     assert re.search(r"PartitionFilters: \[.*2024-02-01.*\], PushedFilters: \[.*2024-02-09", plan)
+
+
+def test_a_store_is_asked_only_for_the_key_ranges_of_a_batch(spark, tmp_path):
+    events = spark.range(1000, 9000, 500).withColumn("at", F.lit(date(2024, 1, 9)))
+    store = stores.EventStore(spark, str(tmp_path), events.schema, "id", F.col("at"))
+    store.seed(events)
+    near = store.near_keys(events.where("id IN (1000, 8500)"))
+    assert rows(near, "id") == [(1000,), (8500,)]
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(id" in physical_plan(near)
+
+
+def test_period_and_box_reach_the_scan_and_the_grid_is_broadcast_on_any_session(spark, tiny_dir):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        plan = physical_plan(regions.region_day_features(spark, tiny_dir))
+        in_focus = physical_plan(Feeds(spark, tiny_dir).conflict_within(FOCUS_BOX))
+    pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", plan))
+    assert all(f"GreaterThanOrEqual({column}," in pushed for column in ("event_date", "fecha", "latitude", "longitude"))
+    assert plan.count("BroadcastHashJoin") == 5
+    assert "GreaterThanOrEqual(latitude,25.0)" in in_focus
+
+
+def test_a_grid_that_is_too_large_to_broadcast_places_points_alike(spark, tiny_dir, no_broadcasts):
+    placed = regions.media_region_assignment(spark, tiny_dir)
+    assert "Broadcast" not in physical_plan(placed)
+    assert_same_rows(placed, run_statement("media_region_assignment", tiny_dir))
+
+
+def test_episodes_need_one_shuffle(spark, tiny_dir):
+    assert physical_plan(escalation_episodes(spark, tiny_dir)).count("Exchange") == 1
