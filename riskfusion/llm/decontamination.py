@@ -53,7 +53,9 @@ def find_contamination(
 
     Adds ``n_words``; ``n_hit``, the words inside any occurrence of a window; ``item_ids``, as sorted strings;
     ``spans``, where the occurrences stand in the original text, in code points and merged; and ``contaminated``.
-    An item counts once however often it is listed. One without an id hits words but is not named.
+    An item counts once however often it is listed. One without an id hits words but is not named. A null or empty
+    text, of a document or an item, has no words. Each row is scanned alone and whole, an empty benchmark hits nothing,
+    an empty table stays empty, and the result columns replace their namesakes.
 
     The windows are measured before they are fetched. Beyond ``automaton_bytes``, each of which takes up to about 60
     bytes of a task's memory, they are dealt to several automata that scan in turn, with the same result.

@@ -42,7 +42,7 @@ def drop_boilerplate(
 
     The other lines keep their order and padding. A page of nothing but boilerplate becomes empty. A null text stays
     null and has no lines, but counts as a page. So does every repeat of a row. Rows without a host form one site. A
-    line at exactly ``max_ratio`` stays.
+    line at exactly ``max_ratio`` stays. An empty table stays empty, and the result columns replace their namesakes.
 
     However many pages a host has, its list is no longer than its mean number of lines per page over ``max_ratio``.
     """

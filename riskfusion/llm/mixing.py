@@ -74,7 +74,8 @@ def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
 
     A node's budget is shared among its children by weight, none getting more than its subtree can deliver. So what a
     source lacks goes to the other sources of its language and domain, and moves up only when all of them are spent.
-    Budgets are whole numbers that add up to the total, or to all there is. Leaves of weight 0 are left out.
+    Budgets are whole numbers that add up to the total, or to all there is. Ties in rounding go by name. Leaves of
+    weight 0 are left out.
     """
     wanted = F.least(*map(recipe.weight, LEVELS)) > 0
     able = leaves.withColumn("capacity", F.when(wanted, F.col("supply") * recipe.max_epochs).otherwise(0))
@@ -99,8 +100,9 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
 
     A leaf's stream is its documents in one seeded order per epoch, and the mixture takes the prefix of that stream that
     ``allocate`` grants. Texts stay whole: ``n_taken`` is below ``n_tokens`` only where the prefix ends, and its sum is
-    exactly the budget. ``tokens`` measures a document, by default in words. One without tokens is never drawn. A null
-    language or source is a branch of its own. Rows equal in id, text, language and source count once.
+    exactly the budget. ``tokens`` measures a document, by default in words. A null or empty text is never drawn. A
+    null language or source is a branch of its own. Rows equal in id, text, language and source count once. An empty
+    table gives an empty mixture, and the result columns replace their namesakes.
     """
     unit = F.struct(recipe.leaf().alias("leaf"), row_key().alias("doc"))
     n_tokens = (word_tokens() if tokens is None else tokens).cast("long").alias("n_tokens")

@@ -62,7 +62,8 @@ def find_pii(docs: DataFrame, model: Model | None = None, min_probability: float
 
     Spans are ordered by kind, as in ``KINDS``, and then by start. Certain ones always stay. The others need a vote in
     their favour and more than ``min_probability`` from the ``model``, which by default is fitted on ``docs``, repeated
-    rows included. Spans may overlap.
+    rows included. Spans may overlap. A null or empty text has none, and a long one is scanned whole. An empty table
+    stays empty, and ``spans`` replaces a column of that name.
     """
     model = fit_pii_model(docs) if model is None else model
 

@@ -137,7 +137,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, drop_share: float | None =
 
     The score is the chance of being preferred to a document at the ``drop_share`` quantile of the corpus, by default
     the ``poor_share``. ``predicted`` is 1 from a score of one half. Scores depend on the text alone, so equal texts tie
-    and fall on the same side. Unless both labels occur, every score is one half.
+    and fall on the same side. A null text scores as an empty one, and a long one counts whole. Unless both labels
+    occur, every score is one half. An empty table stays empty, and no other column is read.
     """
     described = describe(docs)
     weights = fit_ranker(described, preference_pairs(labels))

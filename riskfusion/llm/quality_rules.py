@@ -99,9 +99,11 @@ def judge_quality(
 ) -> DataFrame:
     """Per row: the ``carry`` columns, the ``measures``, ``failed_rules``, the host's verdict and ``kept``.
 
-    A document is kept if it breaks no rule and its host is not blocked. A value at a limit passes. An empty text is
-    too short, rows without a host form one host, and every repeat of a row counts. Texts are read once: what later
-    steps read is a stored table of the measures and the ``carry`` columns.
+    A document is kept if it breaks no rule and its host is not blocked. A value at a limit passes. A null or empty
+    text is too short, rows without a host form one host, and every repeat of a row counts. An empty table stays empty,
+    and a carried column gives way to a result column of its name.
+
+    Texts are read once, and whole. What later steps read is a stored table of the measures and the ``carry`` columns.
     """
     measured = docs.select(
         F.struct(*carry).alias("carried"), F.col(host).alias("host"), measures(text_or_empty()).alias("measures")

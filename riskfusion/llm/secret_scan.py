@@ -47,6 +47,9 @@ def find_secrets(
     Each rule gives its leftmost non-overlapping matches, and spans of different rules may overlap. A rule runs only on
     the texts whose postings satisfy its trigram query, or on all texts if it has no mandatory trigram. By default
     just these rules' trigrams are indexed. Pass an ``index`` of all, from ``build_index``, to share it among rule sets.
+
+    A null or empty text has no spans, a long one is scanned whole, and repeated rows get equal results. An empty table
+    stays empty, and ``spans`` replaces a column of that name.
     """
     derived = {str(number): required_trigrams(rule.pattern) for number, rule in enumerate(rules)}
     queries = {name: query for name, query in derived.items() if query != ANYTHING}

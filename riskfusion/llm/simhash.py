@@ -44,7 +44,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. A group is all that links reach,
     ``component_id`` is its smallest id, and ``is_first`` marks the document that has it. The id is null only if all ids
-    of the group are. Texts without words are linked like any others.
+    of the group are. Null, empty and wordless texts have fingerprint 0 and are linked like any others. Long texts count
+    whole, repeated rows get equal results, an empty table stays empty, and no other column is read.
     """
     return _with_leaders(docs, shingle_words, max_distance).select(
         "doc.doc_id",
