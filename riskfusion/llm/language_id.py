@@ -66,9 +66,9 @@ def identify_language(docs: DataFrame, profiles: Profiles, n_grams: int = 300) -
 
     The distance to a language sums, over the text's ``n_grams`` commonest n-grams, how far each is out of its place in
     the profile. One that the profile lacks costs the length of the longest profile, and none costs more. The score is
-    the share of the greatest possible distance that is avoided. Ties go to the first language by name. A null text or one
-    without letters is ``und`` with score 0, and so is every text when there are no profiles. Each row is judged alone
-    and on its whole text, an empty table stays empty, and the result columns replace their namesakes.
+    the share of the greatest possible distance that is avoided. Ties go to the first language by name. A null text or
+    one without letters is ``und`` with score 0, and so is every text when there are no profiles. Each row is judged
+    alone and on its whole text, an empty table stays empty, and the result columns replace their namesakes.
     """
     languages = sorted(profiles)
     penalty = max(map(len, profiles.values()), default=0)
