@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskfusion.storage import checkpoint
 
@@ -61,5 +62,6 @@ class Blocks:
         totals, n_tasks = self._vectors.mapInArrow(of_blocks, schema), self._n_tasks
         while n_tasks > FAN_IN:
             n_tasks = -(-n_tasks // FAN_IN)
-            totals = totals.repartition(n_tasks, "total").mapInArrow(of_totals, schema)
+            gathered = totals.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
+            totals = gathered.mapInArrow(of_totals, schema)
         return functools.reduce(combine, [np.array(row.total) for row in totals.collect()] or [np.empty(0)])
