@@ -15,7 +15,7 @@ VOTES = np.array([-1, 0, 1])
 
 # Imagined votes against, abstaining and for, on false and on true candidates. They tell the two classes apart.
 PRIOR_VOTES = np.array([[0.8, 3.1, 0.1], [0.1, 2.1, 1.8]])
-MAX_ROUNDS = 500
+MAX_STEPS = 500
 TOLERANCE = 1e-9
 RIDGE = 1.0
 
@@ -39,7 +39,7 @@ def fit_span_classifier(
     cast = (votes[:, :, None] == VOTES).astype(float)
     is_open = ~certain & (votes > 0).any(axis=1)
     truth = np.where(is_open, sigmoid(votes.sum(axis=1)), certain)
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_STEPS):
         masses = counts * np.stack([1 - truth, truth])
         tallies = np.einsum("cp,plv->clv", masses, cast) + PRIOR_VOTES[:, None]
         reliability = tallies / tallies.sum(axis=2, keepdims=True)

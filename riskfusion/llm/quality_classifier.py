@@ -30,6 +30,9 @@ BYTE_CLASSES = (
 )
 _MEMBERSHIP = np.array([[byte in members for byte in range(256)] for members in BYTE_CLASSES], float)
 
+# The bound on what the ranker is fitted on: documents of each label, and pairs per document.
+MAX_PER_LABEL = 10_000
+RIVALS = 4
 RIDGE = 0.1
 SEED = 42
 STRENGTH_STEP = 0.01
@@ -62,7 +65,7 @@ def describe(docs: DataFrame) -> DataFrame:
     return store(docs.select("doc_id", per_text(lambda: text_features, "array<float>").alias("features")))
 
 
-def preference_pairs(labels: DataFrame, max_per_label: int = 10_000, rivals: int = 4) -> DataFrame:
+def preference_pairs(labels: DataFrame, max_per_label: int = MAX_PER_LABEL, rivals: int = RIVALS) -> DataFrame:
     """``winner`` and ``loser`` ids that pit documents of ``quality`` 1 against documents of quality 0.
 
     At most ``max_per_label`` documents of each label take part, picked by a hash of their ids. There are ``rivals``
@@ -82,7 +85,7 @@ def preference_pairs(labels: DataFrame, max_per_label: int = 10_000, rivals: int
     return fixtures.join(F.broadcast(winners), "winner_no").join(F.broadcast(losers), "loser_no")["winner", "loser"]
 
 
-def fit_ranker(described: DataFrame, pairs: DataFrame, max_pairs: int = 40_000) -> list[float]:
+def fit_ranker(described: DataFrame, pairs: DataFrame, max_pairs: int = RIVALS * MAX_PER_LABEL) -> list[float]:
     """The feature weights of least logistic loss on the differences between ``winner`` and ``loser``.
 
     At most ``max_pairs`` pairs are fetched, picked by hash. Pairs that name an unknown document are ignored, and
@@ -132,16 +135,20 @@ def strength_quantile(ranked: DataFrame, share: float) -> float:
     return float(cuts[np.abs(np.concatenate([[0], counts.cumsum()]) - share * counts.sum()).argmin()])
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, drop_share: float | None = None) -> DataFrame:
+def score_quality(
+    docs: DataFrame, labels: DataFrame, drop_share: float | None = None, max_per_label: int = MAX_PER_LABEL
+) -> DataFrame:
     """Per row: ``doc_id``, ``score``, ``predicted`` and ``strength``, learned from the ``quality`` in ``labels``.
 
     The score is the chance of being preferred to a document at the ``drop_share`` quantile of the corpus, by default
     the ``poor_share``. ``predicted`` is 1 from a score of one half. Scores depend on the text alone, so equal texts tie
     and fall on the same side. A null text scores as an empty one, and a long one counts whole. Unless both labels
     occur, every score is one half. An empty table stays empty, and no other column is read.
+
+    The weights are fitted on at most ``max_per_label`` documents of each label. The threshold comes from all documents.
     """
     described = describe(docs)
-    weights = fit_ranker(described, preference_pairs(labels))
+    weights = fit_ranker(described, preference_pairs(labels, max_per_label), RIVALS * max_per_label)
     ranked = store(described.select("doc_id", strength(weights).alias("strength")))
     threshold = strength_quantile(ranked, poor_share(ranked, labels) if drop_share is None else drop_share)
     score = 1 / (1 + F.exp(threshold - F.col("strength")))

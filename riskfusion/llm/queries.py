@@ -24,8 +24,8 @@ from riskfusion.sources.tables import Inputs, table_path
 # Half of the tokens from the open web and the rest from two groups of chosen sources, with English at twice the weight
 # of any other language.
 STANDARD_RECIPE = mixing.Recipe(
-    domains={"src1": "reference", "src2": "reference", "src3": "news", "src4": "news", "src5": "news", "src6": "news"},
-    weights={"domain": {"web": 0.5, "news": 0.3, "reference": 0.2}, "lang": {"en": 2.0}},
+    domains={"src1": "books", "src2": "books", "src3": "news", "src4": "news", "src5": "news", "src6": "news"},
+    weights={"domain": {"web": 0.5, "news": 0.3, "books": 0.2}, "lang": {"en": 2.0}},
 )
 
 

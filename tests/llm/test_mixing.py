@@ -10,7 +10,7 @@ from tests.helpers import rows
 from tests.llm.corpus import documents, prose
 
 WEIGHTS = {"lang": {"en": 3}, "source": {"spam": 0}}
-RECIPE = mixing.Recipe({"wiki": "reference"}, WEIGHTS, total_tokens=800, max_epochs=1)
+RECIPE = mixing.Recipe({"wiki": "books"}, WEIGHTS, total_tokens=800, max_epochs=1)
 
 
 def budgets(spark, recipe, blog, forum, diary):
@@ -19,7 +19,7 @@ def budgets(spark, recipe, blog, forum, diary):
         ("web", "en", "forum", forum),
         ("web", None, "diary", diary),
         ("web", "en", "spam", 999),
-        ("reference", "en", "wiki", 999),
+        ("books", "en", "wiki", 999),
     ]
     table = small_table(spark, leaves, "domain string, lang string, source string, supply long")
     return dict(rows(mixing.allocate(table, recipe), "source", "budget"))
