@@ -11,7 +11,7 @@ from riskfusion.schemas import CONFLICT_EVENTS
 from riskfusion.session import run_concurrently
 from riskfusion.sources import conflict, files
 from riskfusion.sources.tables import Inputs, read_table
-from riskfusion.storage import JobOutput
+from riskfusion.storage import JobOutput, Scratch
 
 REGIONAL_TABLE = "conflict_region"
 
@@ -29,17 +29,16 @@ def conflict_page_ingest(
     Pages that cannot be read and events without a real date are reported and stop nothing.
     """
     output = JobOutput(spark, output_dir)
-    pages = read_table(spark, inputs, "conflict_pages")
-
-    def write_tables() -> DataFrame:
-        events = conflict.regional_events(conflict.flatten_pages(pages), period, countries)
+    with Scratch(spark) as scratch:
+        parsed = scratch.store(conflict.flatten_pages(read_table(spark, inputs, "conflict_pages")))
         in_focus = F.coalesce(within_box(box), F.lit(False))
-        stored = output.table(REGIONAL_TABLE, events.withColumn("in_focus", in_focus))
-        output.table("conflict_focus", stored.where("in_focus"))
-        return stored
-
-    problems = conflict.page_problems(pages)
-    regional, _ = run_concurrently(spark, write_tables, lambda: output.report(conflict_page_problems=problems))
+        events = conflict.regional_events(parsed, period, countries).withColumn("in_focus", in_focus)
+        regional, *_ = run_concurrently(
+            spark,
+            lambda: output.table(REGIONAL_TABLE, events),
+            lambda: output.table("conflict_focus", events.where("in_focus")),
+            lambda: output.report(conflict_page_problems=conflict.page_problems(parsed)),
+        )
     return regional
 
 

@@ -9,37 +9,36 @@ from riskfusion.functions.payloads import evaluated_once, json_records
 from riskfusion.operators.cleaning import coerce_types
 from riskfusion.presets import CONFLICT_COUNTRIES, STUDY_PERIOD, Period
 from riskfusion.schemas import CONFLICT_EVENTS, ddl
+from riskfusion.session import spread
 from riskfusion.sources import responses
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
-    """One typed event per element of each readable page's ``data`` array."""
+    """One typed event per element of each readable page's ``data`` array, and one empty row for every other page.
+
+    ``problem`` says what is wrong with such a page, or that an event's date is missing or impossible.
+    """
     as_text = f"struct<{ddl(dict.fromkeys(CONFLICT_EVENTS, 'string'))}>"
-    items = F.posexplode(json_records("body", "data", as_text)).alias("item_no", "item")
-    events = responses.successful(pages).select("page_id", items)
-    return coerce_types(events.select("page_id", "item_no", "item.*"), CONFLICT_EVENTS)
+    items = F.when(F.col("http_status") == responses.HTTP_OK, json_records("body", "data", as_text))
+    listed = (
+        spread(pages)
+        .withColumn("items", evaluated_once(items))
+        .withColumn("problem", responses.problem(F.isnotnull("items")))
+        .select("page_id", "problem", F.posexplode_outer("items").alias("item_no", "item"))
+        .select("page_id", "item_no", "item.*", "problem", F.col("item.event_date").alias("sent_date"))
+    )
+    problem = F.expr("if(item_no IS NOT NULL AND event_date IS NULL, 'impossible date', problem)")
+    return coerce_types(listed, CONFLICT_EVENTS).withColumn("problem", problem)
 
 
 def regional_events(
     events: DataFrame, period: Period = STUDY_PERIOD, countries: Sequence[str] = CONFLICT_COUNTRIES
 ) -> DataFrame:
     """The flattened events of the watched countries within the period."""
-    return events.where(F.col("event_date").between(*period) & F.col("country").isin(*countries))
+    regional = events.where(F.col("event_date").between(*period) & F.col("country").isin(*countries))
+    return regional.drop("problem", "sent_date")
 
 
-def page_problems(pages: DataFrame) -> DataFrame:
-    """One row per page that failed or holds no ``data`` array, and per event whose date is missing or impossible."""
-    dates = json_records("body", "data", "struct<event_date string>")["event_date"]
-    answered = F.when(F.isnull("problem"), F.col("dates"))
-    items = (
-        pages.withColumn("dates", evaluated_once(dates))
-        .withColumn("problem", responses.problem(F.isnotnull("dates")))
-        .select("page_id", "problem", F.posexplode_outer(answered).alias("item_no", "sent"))
-    )
-    problems = coerce_types(items.withColumn("day", F.col("sent")), {"day": "date"}).selectExpr(
-        "page_id",
-        "item_no",
-        "sent AS event_date",
-        "if(item_no IS NOT NULL AND day IS NULL, 'impossible date', problem) AS problem",
-    )
-    return problems.where("problem IS NOT NULL")
+def page_problems(events: DataFrame) -> DataFrame:
+    """The flattened rows that have a problem, with the date as it was sent."""
+    return events.where("problem IS NOT NULL").selectExpr("page_id", "item_no", "sent_date AS event_date", "problem")
