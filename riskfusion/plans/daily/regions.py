@@ -76,7 +76,12 @@ def normalized_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
             event_type=advisory_type(),
         ),
         "vessels": events(
-            feeds.vessels, event_time="received_at", **position, text="ship_name", event_type="msg_type", value="sog"
+            feeds.whole_vessel_messages,
+            event_time="received_at",
+            **position,
+            text="ship_name",
+            event_type="msg_type",
+            value="sog",
         ),
         "hotspots": events(
             feeds.hotspots, event_time=utc_timestamp("acq_date"), **position, text="source", value="frp"
@@ -101,7 +106,7 @@ def vessel_position_table(spark: SparkSession, inputs: Inputs, output_dir: str |
     """
     feeds, is_position = Feeds(spark, inputs), F.col("msg_type") == POSITION_TYPE
     identity = F.struct("ship_type", "destination", F.col("received_at").alias("identity_at"))
-    messages = feeds.vessels.withColumn("identity", F.when(~is_position & F.isnotnull("mmsi"), identity))
+    messages = feeds.whole_vessel_messages.withColumn("identity", F.when(~is_position & F.isnotnull("mmsi"), identity))
     informed = carry_forward(messages, ["mmsi"], ["received_at", is_position, "message_id"], "identity")
     table = joins.BoxGrid(feeds.table("watch_boxes")).place(informed.where(is_position)).select(
         *POSITION_COLUMNS,

@@ -14,7 +14,7 @@ from riskfusion.schemas import FLIGHT_STATE
 from riskfusion.sources import flights, hotspots
 from riskfusion.sources.feeds import Feeds
 from riskfusion.sources.tables import Inputs
-from riskfusion.storage import JobOutput, checkpoint
+from riskfusion.storage import JobOutput, cached
 
 
 def flight_state_flatten(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -52,13 +52,13 @@ def flight_latest_snapshot(spark: SparkSession, inputs: Inputs, output_dir: str
     feeds = Feeds(spark, inputs)
     now = F.lit(feeds.table("flight_responses").select(F.unix_seconds(F.max("requested_at"))).first()[0]).cast("bigint")
     recent = F.col("last_contact").between(now - SECONDS_PER_HOUR, now)
-    seen = checkpoint(feeds.flights.where(recent & within_box(FOCUS_BOX)).drop("fecha", "region"))
-    return seen if seen.isEmpty() else JobOutput(spark, output_dir).table("flight_snapshot", seen)
+    with cached(feeds.flights.where(recent & within_box(FOCUS_BOX)).drop("fecha", "region")) as seen:
+        return seen if seen.isEmpty() else JobOutput(spark, output_dir).table("flight_snapshot", seen)
 
 
 def vessel_message_decode(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Decode the logged ship position and identity messages into one flat table, each message once."""
-    return Feeds(spark, inputs).vessels
+    return Feeds(spark, inputs).whole_vessel_messages
 
 
 def hotspot_ingest(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:

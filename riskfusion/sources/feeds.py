@@ -52,8 +52,17 @@ class Feeds:
 
     @cached_property
     def vessels(self) -> DataFrame:
-        """Each ship position or identity message once."""
-        return vessels.decode_vessels(spread(self.table("vessel_messages"))).dropDuplicates(["message_id"])
+        """Each ship position or identity message once. Spark shuffles only the columns that a query uses."""
+        return self._delivered_messages.dropDuplicates(["message_id"])
+
+    @cached_property
+    def whole_vessel_messages(self) -> DataFrame:
+        """The same rows for queries that use their text. Copies are equal throughout, so hashing replaces a sort."""
+        return self._delivered_messages.distinct()
+
+    @cached_property
+    def _delivered_messages(self) -> DataFrame:
+        return vessels.decode_vessels(spread(self.table("vessel_messages")))
 
     @cached_property
     def hotspots(self) -> DataFrame:
