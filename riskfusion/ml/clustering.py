@@ -23,7 +23,7 @@ MAX_STEPS = 300
 # best of each k goes on until they are below the second.
 COMPARABLE_MOVE = 1e-2
 SETTLED_MOVE = 1e-5
-SEEDING_ROUNDS = 3
+SEEDING_PASSES = 3
 CANDIDATES_PER_CENTRE = 16
 TRIALS_PER_CENTRE = 6
 # An estimated silhouette's tolerance spans at least this many of its standard errors.
@@ -135,7 +135,7 @@ def _candidates(blocks: Blocks, width: int, max_k: int) -> np.ndarray:
     """Distinct points that cover all others well: more than ``max_k``, unless there are no more."""
     size = CANDIDATES_PER_CENTRE * max_k
     found, turn = np.unique(_draw(blocks, width, size, turn=1), axis=0), 1
-    while turn < SEEDING_ROUNDS or len(found) <= max_k:
+    while turn < SEEDING_PASSES or len(found) <= max_k:
         n_before, turn = len(found), turn + 1
         found = np.unique(np.vstack([found, _draw(blocks, width, size, turn, found)]), axis=0)
         if len(found) == n_before:

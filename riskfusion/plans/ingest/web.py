@@ -61,7 +61,7 @@ def advisory_detail_ingest(spark: SparkSession, inputs: Inputs, output_dir: str
     return JobOutput(spark, output_dir).table("advisory_details", details)
 
 
-def web_advisory_ingest(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def advisory_html_ingest(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Go from the saved HTML pages to stored advisory records of all three layouts."""
     return ingest_advisory_html(read_table(spark, inputs, "web_pages"), JobOutput(spark, output_dir))
 

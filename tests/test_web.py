@@ -256,7 +256,7 @@ def test_all_three_layouts_are_read_from_html(spark, tmp_path):
     html = """<script>Attack UKMTO #9</script><nav>Menu</nav>
         <table><tr><td>UKMTO INCIDENT 007/2<td>03/02/2024<td>10:30<td>Fire &amp; smoke</table>
         <h2>Warning   UKMTO #12</h2><p>5 March 2024<p>Skiffs seen 40NM west of Port Alpha, moving north."""
-    found = jobs.web_advisory_ingest(spark, land(tmp_path, "web_pages", records(html, None)), str(tmp_path))
+    found = jobs.advisory_html_ingest(spark, land(tmp_path, "web_pages", records(html, None)), str(tmp_path))
     text = "Skiffs seen 40NM west of Port Alpha, moving north."
     assert rows(found, "layout", "line_no", "source_label", "fecha", "nombre", "ukmto_id", "titulo", "descripcion") == [
         ("archive", 2, "s0", date(2024, 2, 3), "Fire & smoke", None, None, None),
