@@ -23,7 +23,7 @@ MAX_STEPS = 300
 # best of each k goes on until they are below the second.
 COMPARABLE_MOVE = 1e-2
 SETTLED_MOVE = 1e-5
-SEEDING_PASSES = 3
+SEEDING_PASSES = 2
 CANDIDATES_PER_CENTRE = 16
 TRIALS_PER_CENTRE = 6
 # An estimated silhouette's tolerance spans at least this many of its standard errors.
@@ -90,7 +90,9 @@ def kmeans_sweep(
     def sums_for(runs: Sequence[np.ndarray]) -> np.ndarray:
         return blocks.total(lambda block: _cluster_sums(block[:, :-1], runs))
 
-    candidates = _candidates(blocks, width, max(ks))
+    n_exact = round(silhouette_tolerance**-2)
+    sample = _draw(blocks, width, n_points if n_points <= n_exact else n_exact // 10 + 2, turn=0)
+    candidates = _candidates(blocks, sample, max(ks))
     if not (ks := [k for k in ks if k < len(candidates)]):
         return []
     (fine,) = _lloyd(sums_for, [candidates], math.inf)
@@ -98,14 +100,12 @@ def kmeans_sweep(
     best = [min((run for run in runs if run.k == k), key=lambda run: (not run.sizes.all(), run.inertia)) for k in ks]
     best = _lloyd(sums_for, [run.means for run in best], SETTLED_MOVE)
 
-    n_exact = round(silhouette_tolerance**-2)
-    n_sampled = n_points if n_points <= n_exact else n_exact // 10 + 2
     while True:
-        scored = _score(blocks, best, _draw(blocks, width, n_sampled, turn=0), n_points)
+        scored = _score(blocks, best, sample, n_points)
         shortfall = (STANDARD_ERRORS * max(one.silhouette_error for one in scored) / silhouette_tolerance) ** 2
         if not shortfall > 1:
             return scored
-        n_sampled = min(math.ceil(1.1 * shortfall * n_sampled), n_points)
+        sample = _draw(blocks, width, math.ceil(1.1 * shortfall * len(sample)), turn=0)
 
 
 def _draw(blocks: Blocks, width: int, size: int, turn: int, away_from: np.ndarray | None = None) -> np.ndarray:
@@ -131,10 +131,10 @@ def _draw(blocks: Blocks, width: int, size: int, turn: int, away_from: np.ndarra
     return winners[np.isfinite(winners[:, 0]), 1:]
 
 
-def _candidates(blocks: Blocks, width: int, max_k: int) -> np.ndarray:
+def _candidates(blocks: Blocks, random_points: np.ndarray, max_k: int) -> np.ndarray:
     """Distinct points that cover all others well: more than ``max_k``, unless there are no more."""
-    size = CANDIDATES_PER_CENTRE * max_k
-    found, turn = np.unique(_draw(blocks, width, size, turn=1), axis=0), 1
+    size, width = CANDIDATES_PER_CENTRE * max_k, random_points.shape[1]
+    found, turn = np.unique(random_points[:size], axis=0), 0
     while turn < SEEDING_PASSES or len(found) <= max_k:
         n_before, turn = len(found), turn + 1
         found = np.unique(np.vstack([found, _draw(blocks, width, size, turn, found)]), axis=0)

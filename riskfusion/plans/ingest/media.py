@@ -41,11 +41,14 @@ def media_latest_ingest(spark: SparkSession, inputs: Inputs, output_dir: str | N
     wanted = spread(media.exports(files)).join(announced, "url", "left_semi")
     with Scratch(spark) as scratch:
         decoded = scratch.store(media.decode(wanted, LATEST_NEWS))
-        output.report(
-            missing_archives=announced.join(files, "url", "left_anti"), damaged_archives=media.damaged_exports(decoded)
-        )
         first = dedupe_first(media.export_events(decoded), ["global_event_id"], media.ARRIVAL)
-        return output.table("media_latest", first.select(*MEDIA_EVENTS, *media.ARRIVAL))
+        missing = announced.join(files, "url", "left_anti")
+        latest, _ = run_concurrently(
+            spark,
+            lambda: output.table("media_latest", first.select(*MEDIA_EVENTS, *media.ARRIVAL)),
+            lambda: output.report(missing_archives=missing, damaged_archives=media.damaged_exports(decoded)),
+        )
+    return latest
 
 
 def media_pending_days(spark: SparkSession, inputs: Inputs, period: Period = BACKFILL_PERIOD) -> DataFrame:

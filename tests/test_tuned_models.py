@@ -68,8 +68,8 @@ def test_saved_models_score_a_table_of_features_alone(shock, trained):
 
 
 def test_the_forest_ignores_how_rows_are_divided(spark):
-    points = spark.range(5000).selectExpr("id", "int(id % 7 % 3) AS target", "array(double(id % 7), sin(id)) AS point")
-    one, other = (Forest.fit(part, ["id"], 5000, FEW_TREES) for part in (points, points.repartition(5)))
+    points = spark.range(25000).selectExpr("id", "int(id % 7 % 3) AS target", "array(double(id % 7), sin(id)) AS point")
+    one, other = (Forest.fit(part, ["id"], 25000, FEW_TREES) for part in (points, points.repartition(5)))
     assert rows(one.predict(points)) == rows(other.predict(points))
 
 
