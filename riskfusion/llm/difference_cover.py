@@ -25,7 +25,8 @@ from riskfusion.llm.batches import bundles, rows_of
 from riskfusion.llm.sample_sort import Layout, SampleSort
 from riskfusion.storage import Scratch
 
-DIRECT_DEPTH = 4
+# Prefixes of up to this many symbols are sorted as they are, which ends the recursion.
+DIRECT_DEPTH = 10
 SHORTEST_NAME_BYTES = 4
 
 
@@ -37,40 +38,53 @@ class Sizes(NamedTuple):
 
 
 class Level(NamedTuple):
-    """A string of about ``size`` symbols of ``width`` bytes. ``decode`` gives a block's part of it from ``data``."""
+    """A string of about ``size`` symbols of ``width`` bytes, after ``n_samplings`` steps of the recursion.
+
+    ``decode`` gives a block's part of it from its ``data``. Its ``ends`` stay those of its texts, in bytes.
+    """
 
     blocks: DataFrame
     decode: Callable[[bytes], np.ndarray]
     width: int
     size: int
+    n_samplings: int = 0
 
 
 class BlockSuffixes:
-    """The suffixes of one block that have ``depth`` symbols before the end of the block, or of their own text."""
+    """The suffixes of one block that have ``depth`` symbols before the end of their own text."""
 
-    def __init__(self, decode: Callable[[bytes], np.ndarray], layout: Layout, depth: int, row: dict) -> None:
+    def __init__(
+        self, decode: Callable[[bytes], np.ndarray], n_samplings: int, layout: Layout, depth: int, row: dict
+    ) -> None:
         self._symbols, self._layout, self._depth, self._ranks = decode(row["data"]), layout, depth, row.get("answers")
+        ends = np.array(row["ends"])
+        for _ in range(n_samplings):
+            n_triples = -(-ends[-1] // 3)
+            ends = np.hstack([(ends - 1) // 3, n_triples, n_triples + (ends - 2) // 3, 2 * n_triples])
         fits = np.ones(len(self._symbols), bool)
-        for end in row.get("ends") or [len(fits)]:
-            fits[max(end - depth + 1, 0) : end] = False
+        fits[(ends[:, None] - np.arange(1, depth)).clip(0)] = False
         self.positions = np.flatnonzero(fits)
 
     def leads(self) -> np.ndarray:
-        return _bytes_at(self._symbols, self.positions, 2).view(">u2").ravel()
+        return _windows(self._symbols, ">u2").astype(np.uint16).take(self.positions)
 
     def records(self, positions: np.ndarray) -> np.ndarray:
         layout = self._layout
+        records = np.ones((len(positions), layout.width), np.uint8)
+
+        def fill(start: int, n_bytes: int, source: np.ndarray) -> None:
+            records[:, start : start + n_bytes].view(f"V{n_bytes}")[:, 0] = _windows(source, f"V{n_bytes}")[positions]
+
         tail_start = self._depth - layout.tail_bytes // self._symbols.shape[1]
-        tails = _bytes_at(self._symbols, positions + tail_start, layout.tail_bytes)
-        if not layout.rank_bytes:
-            return np.hstack([tails, np.ones((len(positions), 1), np.uint8)])
-        n_triples = -(-len(self._symbols) // 3)
-        halves = _symbols(layout.rank_bytes, self._ranks.ljust(2 * n_triples * layout.rank_bytes, b"\0"))
-        ranks = np.zeros((3 * n_triples, layout.rank_bytes), np.uint8)
-        ranks[1::3], ranks[2::3] = np.split(halves, 2)
-        heads = _bytes_at(self._symbols, positions, 2 * layout.symbol_bytes)
-        residues = (positions % 3).astype(np.uint8)[:, None]
-        return np.hstack([heads, _bytes_at(ranks, positions, 3 * layout.rank_bytes), tails, residues])
+        fill(layout.width - 1 - layout.tail_bytes, layout.tail_bytes, self._symbols[tail_start:])
+        if layout.rank_bytes:
+            ranks = np.zeros((-(-len(self._symbols) // 3), 3), f"V{layout.rank_bytes}")
+            halves = np.frombuffer(self._ranks.ljust(ranks[:, 1:].nbytes, b"\0"), ranks.dtype)
+            ranks[:, 1], ranks[:, 2] = halves.reshape(2, -1)
+            fill(0, 2 * layout.symbol_bytes, self._symbols)
+            fill(2 * layout.symbol_bytes, 3 * layout.rank_bytes, ranks.reshape(-1, 1).view(np.uint8))
+            records[:, -1] = positions - positions // 3 * 3
+        return records
 
 
 def repeated_windows(texts: DataFrame, length: int, scratch: Scratch, sizes: Sizes = Sizes()) -> DataFrame:
@@ -122,27 +136,28 @@ def _sort(level: Level, depth: int, sizes: Sizes, scratch: Scratch) -> SampleSor
         inner_depth = (depth - 2) // 3
         with Scratch(blocks.sparkSession) as answers:
             with Scratch(blocks.sparkSession) as inner:
-                sample = _sort(_named_triples(level, inner_depth, sizes, inner), inner_depth, sizes, inner)
+                sample = _sort(_named_triples(level, sizes, inner), inner_depth, sizes, inner)
                 ranks = sample.names(answers)
             blocks = scratch.store(blocks.join(ranks, "block"))
         layout = Layout(level.width, sample.name_bytes, (depth - 3 * inner_depth) * level.width)
-    read = partial(BlockSuffixes, level.decode, layout, depth)
+    read = partial(BlockSuffixes, level.decode, level.n_samplings, layout, depth)
     return SampleSort(blocks, read, layout, level.size, sizes.bucket_rows)
 
 
-def _named_triples(level: Level, inner_depth: int, sizes: Sizes, scratch: Scratch) -> Level:
+def _named_triples(level: Level, sizes: Sizes, scratch: Scratch) -> Level:
     """The names of each block's triples at positions 1, 4, 7 and so on, followed by those at 2, 5, 8 and so on.
 
-    Triples are their own names while they are no wider than a name, or if they are about to be sorted directly.
+    Triples that are no wider than a name are their own names.
     """
-    blocks, size = level.blocks.select("block", "data"), 2 * level.size // 3 + 1
-    triples = Level(blocks, partial(_sampled_triples, level.decode), 3 * level.width, size)
-    if triples.width <= SHORTEST_NAME_BYTES or inner_depth <= DIRECT_DEPTH:
+    decode = partial(_sampled_triples, level.decode)
+    triples = Level(level.blocks, decode, 3 * level.width, 2 * level.size // 3 + 1, level.n_samplings + 1)
+    if triples.width <= SHORTEST_NAME_BYTES:
         return triples
-    with Scratch(blocks.sparkSession) as answers:
+    with Scratch(level.blocks.sparkSession) as answers:
         order = _sort(triples, 1, sizes, answers)
-        names = scratch.store(order.names(answers).withColumnRenamed("answers", "data"))
-    return Level(names, partial(_symbols, order.name_bytes), order.name_bytes, size)
+        names = order.names(answers).withColumnRenamed("answers", "data")
+        blocks = scratch.store(level.blocks.drop("data").join(names, "block"))
+    return triples._replace(blocks=blocks, decode=partial(_symbols, order.name_bytes), width=order.name_bytes)
 
 
 def _symbols(width: int, data: bytes) -> np.ndarray:
@@ -155,8 +170,7 @@ def _sampled_triples(decode: Callable[[bytes], np.ndarray], data: bytes) -> np.n
     return np.vstack([padded[1:-1], padded[2:]]).reshape(-1, 3 * symbols.shape[1])
 
 
-def _bytes_at(symbols: np.ndarray, positions: np.ndarray, n_bytes: int) -> np.ndarray:
-    """A matrix of the ``n_bytes`` bytes that start at each of the symbols at ``positions``."""
+def _windows(symbols: np.ndarray, dtype: str) -> np.ndarray:
+    """A view of the bytes that start at each symbol, as overlapping values of ``dtype``."""
     width = symbols.shape[1]
-    windows = np.ndarray((symbols.size - n_bytes) // width + 1, f"V{n_bytes}", symbols, strides=width)
-    return windows[positions].view(np.uint8).reshape(-1, n_bytes)
+    return np.ndarray((symbols.size - np.dtype(dtype).itemsize) // width + 1, dtype, symbols, strides=width)

@@ -42,37 +42,43 @@ class Layout(NamedTuple):
     def width(self) -> int:
         return 2 * self.symbol_bytes + 3 * self.rank_bytes + self.tail_bytes + 1
 
-    def keys(self, records: np.ndarray, shift: int) -> np.ndarray:
-        """Byte strings that order all records that have a rank at ``shift``."""
-        rank = 2 * self.symbol_bytes + shift * self.rank_bytes
-        columns = np.r_[: shift * self.symbol_bytes, rank : rank + self.rank_bytes, -1 - self.tail_bytes : -1]
-        return records.take(columns, axis=1).view(f"S{len(columns)}").ravel()
+    def keys(self, records: np.ndarray, rows: np.ndarray, shift: int) -> np.ndarray:
+        """Byte strings, at least a word long, that order some ``rows`` of records which have a rank at ``shift``."""
+        sizes = [shift * self.symbol_bytes, self.rank_bytes, self.tail_bytes]
+        offsets = [0, 2 * self.symbol_bytes + shift * self.rank_bytes, self.width - 1 - self.tail_bytes]
+        fields = {"names": ["head", "rank", "tail"], "formats": [f"V{size}" for size in sizes]}
+        keys = np.zeros(len(rows), fields | {"itemsize": max(sum(sizes), 8)})
+        keys[:] = records.take(rows, axis=0).view(fields | {"offsets": offsets, "itemsize": self.width}).ravel()
+        return keys.view(f"S{keys.itemsize}")
 
     def count_not_above(self, ordered: np.ndarray, records: np.ndarray) -> np.ndarray:
         """For each of ``records``, how many of the ``ordered`` ones are smaller or equal."""
         counts = np.zeros(len(records), np.int64)
         for residue, shifts in enumerate(SHIFT):
-            members = np.flatnonzero(records[:, -1] == residue)
-            own = records.take(members, axis=0)
+            own = np.flatnonzero(records[:, -1] == residue)
             for shift in set(shifts.tolist()):
-                if len(own) and len(others := ordered.compress(shifts[ordered[:, -1]] == shift, axis=0)):
-                    counts[members] += np.searchsorted(self.keys(others, shift), self.keys(own, shift), side="right")
+                if len(own) and len(others := np.flatnonzero(shifts.take(ordered[:, -1]) == shift)):
+                    counts[own] += _search(self.keys(ordered, others, shift), self.keys(records, own, shift))
         return counts
 
     def order(self, records: np.ndarray) -> np.ndarray:
         """The permutation that sorts the sampled suffixes and the remaining ones apart, and merges the two."""
-        sampled, remaining = np.flatnonzero(records[:, -1]), np.flatnonzero(records[:, -1] == 0)
-        sampled = sampled[np.argsort(self.keys(records.take(sampled, axis=0), 0), kind="stable")]
-        remaining = remaining[np.argsort(self.keys(records.take(remaining, axis=0), 1), kind="stable")]
+        sampled, remaining = np.flatnonzero(records[:, -1] != 0), np.flatnonzero(records[:, -1] == 0)
+        sampled = sampled[_argsort(self.keys(records, sampled, 0))]
+        if not len(remaining):
+            return sampled
+        remaining = remaining[_argsort(self.keys(records, remaining, 1))]
         places = self.count_not_above(records.take(sampled, axis=0), records.take(remaining, axis=0))
         return np.insert(sampled, places, remaining)
 
     def same(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether the suffixes, pair by pair, agree as far as the records reach."""
-        shifts, equal = SHIFT[left[:, -1], right[:, -1]], np.empty(len(left), bool)
+        """Whether the suffixes, pair by pair, agree as far as the records reach. Most differ in their last byte."""
+        equal = left[:, -2] == right[:, -2]
+        alike = np.flatnonzero(equal)
+        shifts = SHIFT[left[alike, -1], right[alike, -1]]
         for shift in range(3):
-            pairs = np.flatnonzero(shifts == shift)
-            equal[pairs] = self.keys(left.take(pairs, axis=0), shift) == self.keys(right.take(pairs, axis=0), shift)
+            pairs = alike[shifts == shift]
+            equal[pairs] = self.keys(left, pairs, shift) == self.keys(right, pairs, shift)
         return equal
 
 
@@ -136,8 +142,9 @@ class SampleSort:
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in rows_of(batches):
                 suffixes, random = read(row), np.random.default_rng(row["block"])
-                drawn = random.choice(suffixes.positions, random.poisson(rate * len(suffixes.positions)))
-                yield pa.record_batch({"records": [suffixes.records(drawn).tobytes()]})
+                if n_drawn := random.poisson(rate * len(suffixes.positions)):
+                    drawn = suffixes.records(random.choice(suffixes.positions, n_drawn))
+                    yield pa.record_batch({"records": [drawn.tobytes()]})
 
         parts = self._blocks.mapInArrow(draw, "records binary").collect()
         sample = _matrix([part["records"] for part in parts], self._layout.width)
@@ -215,6 +222,25 @@ class SampleSort:
         return self._blocks.mapInArrow(deal, "bucket long, lane long, block long, gaps binary, records binary")
 
 
+def _first_words(keys: np.ndarray) -> np.ndarray:
+    """The keys' first eight bytes as numbers, which compare several times faster than strings and mostly decide."""
+    return keys.view({"names": ["word"], "formats": [">u8"], "itemsize": keys.itemsize})["word"].astype(np.uint64)
+
+
+def _argsort(keys: np.ndarray) -> np.ndarray:
+    nearly = np.argsort(_first_words(keys))
+    return nearly[np.argsort(keys.take(nearly), kind="stable")]
+
+
+def _search(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each key, how many of the ``ordered`` ones are smaller or equal."""
+    ordered_words, words = _first_words(ordered), _first_words(keys)
+    places = np.searchsorted(ordered_words, words, side="right")
+    undecided = np.flatnonzero(ordered_words[places - 1] == words)
+    places[undecided] = np.searchsorted(ordered, keys.take(undecided), side="right")
+    return places
+
+
 def _matrix(parts: list[bytes], width: int) -> np.ndarray:
     return np.frombuffer(b"".join(parts), np.uint8).reshape(-1, width)
 
