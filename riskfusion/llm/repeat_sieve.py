@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from riskfusion.llm.batches import bundles, rows_of
-from riskfusion.operators.lookup import Lookup
-from riskfusion.storage import Scratch
 
 WORD_BYTES = 8
 MAX_ANCHOR_BYTES = 32
 MEAN_SEGMENT = 192
 MIN_SEGMENT = 16
-BUNDLE_BYTES = 1 << 20
+BUNDLE_BYTES = 16 << 20
 WINDOWS_AT_ONCE = 1 << 16
 
 # An odd multiplier that spreads words evenly: two to the 64th over the golden ratio.
@@ -29,33 +27,34 @@ SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
-def copied_segments(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+def copied_segments(texts: DataFrame, length: int) -> DataFrame:
     """Ranges of windows, by ``doc``, ``start`` and ``end``, that are verbatim copies of an earlier segment.
 
     The ``data`` of ``texts`` is cut where its content says so, and a segment reaches to the end of its last window.
-    Only the earliest of equal segments needs sorting, so a passage costs the same however often it is copied.
+    Only the earliest of equal segments needs sorting, so a passage costs the same however often it is copied. Copies
+    within a bundle are known at once and get no digest, which leaves even the commonest segment one row per bundle.
     """
     doc_type = texts.schema["doc"].dataType
     arrow_doc_type = to_arrow_type(doc_type)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bundle in bundles(rows_of(batches), "data", BUNDLE_BYTES):
-            edges = [_segment_edges(row["data"], length) for row in bundle]
-            digests = [
-                blake2b(row["data"][start : end + length - 1], digest_size=16).digest()
-                for row, own in zip(bundle, edges)
+            in_order = dict(sorted((tuple(row["doc"].values()), row["data"]) for row in bundle))
+            edges, firsts = [_segment_edges(data, length) for data in in_order.values()], {}
+            digests = (
+                blake2b(data[start : end + length - 1], digest_size=16).digest()
+                for data, own in zip(in_order.values(), edges)
                 for start, end in own.T.tolist()
-            ]
-            owners = np.repeat(np.arange(len(bundle)), [own.shape[1] for own in edges])
-            docs = pa.array([row["doc"] for row in bundle], arrow_doc_type).take(owners)
-            yield pa.record_batch([docs, *np.hstack(edges), digests], ["doc", "start", "end", "digest"])
+            )
+            unseen = [digest if firsts.setdefault(digest, at) == at else None for at, digest in enumerate(digests)]
+            owners = np.repeat(np.arange(len(edges)), [own.shape[1] for own in edges])
+            docs = pa.array(list(in_order), arrow_doc_type).take(owners)
+            yield pa.record_batch([docs, *np.hstack(edges), unseen], ["doc", "start", "end", "digest"])
 
-    schema = f"doc {doc_type.simpleString()}, start int, end int, digest binary"
-    with Scratch(texts.sparkSession) as own:
-        segments, place = own.store(texts.mapInArrow(cut, schema)), F.struct("doc", "start")
-        tallies = segments.groupBy("digest").agg(F.min(place), F.count("*")).toDF("key", "value", "n")
-        placed = Lookup(own.store(tallies.filter("n > 1"))).attach(segments, F.col("digest"), "earliest", place)
-        return scratch.store(placed.filter(place > F.col("earliest")).select("doc", "start", "end"))
+    segments = texts.mapInArrow(cut, f"doc {doc_type.simpleString()}, start int, end int, digest binary")
+    scattered = F.when(F.isnull("digest"), F.xxhash64("doc", "start"))
+    ranked = segments.withColumn("rank", F.rank().over(Window.partitionBy("digest", scattered).orderBy("doc", "start")))
+    return ranked.filter("digest IS NULL OR rank > 1").select("doc", "start", "end")
 
 
 def contested_windows(texts: DataFrame, length: int) -> DataFrame:
@@ -115,4 +114,8 @@ def _minimizer_runs(row: dict, length: int) -> Iterator[tuple[np.ndarray, np.nda
         places, hashes = (least[starts] & LOW_HALF).astype(np.intp), np.zeros(len(starts), np.uint64)
         for offset in range(0, anchor_bytes, WORD_BYTES):
             hashes = (hashes ^ hashes >> np.uint64(29) ^ words[places + offset]) * SCRAMBLE
-        yield starts + origin, ends + origin, hashes
+        # Periodic text has a run per period. Two of them show the repeat, so the second takes over all that follow.
+        is_needed = np.ones(len(hashes), bool)
+        is_needed[2:] = (hashes[2:] != hashes[1:-1]) | (hashes[2:] != hashes[:-2])
+        needed = np.flatnonzero(is_needed)
+        yield starts[needed] + origin, np.maximum.reduceat(ends, needed) + origin, hashes[needed]

@@ -29,7 +29,8 @@ def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES, sizes: Sizes
     A byte is removed if it lies in a string of ``length`` bytes that also starts earlier: in a document with a smaller
     id, or earlier in the same one. Occurrences may overlap, but never cross documents, and are judged on the input. A
     cut may fall inside a character. Rows equal in id and text are one document and do not remove each other, while
-    different texts under one id are ordered by their hash.
+    different texts under one id are ordered by their hash. A null text is empty, a long one is sorted in pieces that
+    overlap, an empty table stays empty, and the result columns replace their namesakes.
 
     Copies of whole segments are folded and windows that provably occur once are set aside. The suffixes of everything
     else are sorted by the difference-cover algorithm, whose neighbours show what repeats.
@@ -39,14 +40,14 @@ def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES, sizes: Sizes
     spark = docs.sparkSession
     texts = docs.filter(F.octet_length("text") >= length).select(row_key().alias("doc"), text_bytes().alias("data"))
     with overridden(spark, STEP_SETTINGS), Scratch(spark) as scratch:
-        copies = copied_segments(texts, length, scratch)
+        copies = scratch.store(_spans_by(copied_segments(texts, length), F.col("doc")))
         pieces = scratch.store(_pieces_to_sort(texts, copies, length, scratch))
         origin = F.col("owner.origin")
         sorted_out = repeated_windows(pieces, length, scratch, sizes).select(
             "owner.doc", origin + F.col("start"), origin + F.col("end")
         )
-        covering = copies.union(sorted_out).withColumn("end", F.col("end") + length - 1)
-        removed = store(_spans_by(covering, F.col("doc")))
+        windows = copies.select("key", F.inline("value")).union(sorted_out)
+        removed = store(_spans_by(windows.withColumn("end", F.col("end") + length - 1), F.col("key")))
 
     def remainder(data: Column) -> Column:
         return F.array_join(outside(data, F.col("removed")).cast("array<string>"), "").cast("binary")
@@ -58,7 +59,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES, sizes: Sizes
 def _pieces_to_sort(texts: DataFrame, copies: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """The ``data`` of the stretches that hold contested windows. An ``owner`` is a ``doc`` and the ``origin`` in it."""
     tag = F.xxhash64("doc")
-    folded = _attach(texts, F.col("doc"), scratch.store(_spans_by(copies, F.col("doc"))), "skipped")
+    folded = _attach(texts, F.col("doc"), copies, "skipped")
     contested = contested_windows(folded.select(tag.alias("tag"), "data", "skipped"), length)
     stretches = scratch.store(_spans_by(contested, F.col("tag"), gap=length - 1))
 
