@@ -15,6 +15,7 @@ from riskfusion.storage import Scratch
 UNDETERMINED = "und"
 MAX_PROFILE_CELLS = 100_000_000
 BUNDLE_BYTES = 1 << 20
+CHARS_AT_ONCE = 1 << 16
 CODE_POINT_BITS = 21
 BLANK = ord(" ")
 
@@ -27,10 +28,22 @@ def count_grams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer(f" {text.decode(errors='replace').lower()} ".encode("utf-32-le"), "<u4")
     is_letter = np.strings.isalpha(points.view("<U1"))
     follows_letter = np.concatenate([[True], is_letter[:-1]])
-    chars = np.where(is_letter, points, BLANK)[is_letter | follows_letter].astype(np.int64)
-    pairs = chars[:-1] << CODE_POINT_BITS | chars[1:]
+    chars = np.where(is_letter, points, BLANK)[is_letter | follows_letter]
+    parts = [_leading_grams(chars[start : start + CHARS_AT_ONCE + 2]) for start in range(0, len(chars), CHARS_AT_ONCE)]
+    if len(parts) == 1:
+        return parts[0]
+    grams, counts = map(np.concatenate, zip(*parts))
+    distinct, which = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(which, counts).astype(np.int64)
+
+
+def _leading_grams(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams that start within the first ``CHARS_AT_ONCE`` characters, and their counts."""
+    singles = chars[:CHARS_AT_ONCE]
+    pairs = chars[:-1].astype(np.int64) << CODE_POINT_BITS | chars[1:]
     triples = pairs[:-1] << CODE_POINT_BITS | chars[2:]
-    return np.unique(np.concatenate([chars[chars != BLANK], pairs, triples[chars[1:-1] != BLANK]]), return_counts=True)
+    grams = [singles[singles != BLANK], pairs[:CHARS_AT_ONCE], triples[chars[1:-1] != BLANK]]
+    return np.unique(np.concatenate(grams), return_counts=True)
 
 
 def fit_profiles(docs: DataFrame, label: str = "lang", size: int = 1000) -> Profiles:

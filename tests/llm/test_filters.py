@@ -1,5 +1,7 @@
 """Language ID, the quality classifier, the quality rules and line dedup."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +30,16 @@ def test_held_out_labels_teach_nothing(spark, odd_corpus, tmp_path):
         assert rows(job(spark, spoiled)) == rows(job(spark, odd_corpus))
 
 
+@pytest.mark.parametrize("chars_at_once", [1, 2, 7, 1000])
+def test_grams_are_those_of_the_padded_words_however_a_text_is_divided(monkeypatch, chars_at_once):
+    monkeypatch.setattr(language_id, "CHARS_AT_ONCE", chars_at_once)
+    padded = [f" {word} " for word in ("über", "a", "banana", "ж𐐨", "x")]
+    grams = Counter(word[at : at + n] for word in padded for n in (1, 2, 3) for at in range(len(word) - n + 1))
+    del grams[" "]
+    packed = {sum(ord(char) << 21 * place for place, char in enumerate(gram[::-1])): n for gram, n in grams.items()}
+    assert dict(zip(*language_id.count_grams("ÜBER, a  banana-Ж𐐀4x".encode()))) == packed
+
+
 def test_out_of_place_distance_by_hand(spark):
     a, b = ord("a"), ord("b")
     profiles = {"second": [b, 1, a, 2], "tied": [b, 1, a, 2], "without": [1, 2, 3, b]}
