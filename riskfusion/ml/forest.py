@@ -14,7 +14,7 @@ from riskfusion.presets import CLASSES, SEED
 
 # Every task also builds and ships statistics for all open tree nodes, which costs about as much as this many rows.
 TASK_OVERHEAD_ROWS = 2000
-MIN_TASK_ROWS = 5 * TASK_OVERHEAD_ROWS
+MIN_TASK_ROWS = 3 * TASK_OVERHEAD_ROWS
 # MLlib caches two numbers per row and tree, which bounds what one task can take on.
 MAX_TASK_ROWS = 250_000
 
