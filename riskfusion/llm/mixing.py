@@ -1,7 +1,7 @@
 """Mixes a corpus to target weights: token budgets flow down a domain, language and source tree and are then drawn."""
 
 import base64
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import tiktoken
@@ -74,24 +74,19 @@ def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
 
     A node's budget is shared among its children by weight, none getting more than its subtree can deliver. So what a
     source lacks goes to the other sources of its language and domain, and moves up only when all of them are spent.
-    Budgets are whole numbers that add up to the total, or to all there is. Ties in rounding go by name. Leaves of
-    weight 0 are left out.
+    Budgets are whole numbers that add up to the total, or to all there is. Ties in rounding go to the larger subtree,
+    and then by lot. Leaves of weight 0 are left out.
     """
     wanted = F.least(*map(recipe.weight, LEVELS)) > 0
     able = leaves.withColumn("capacity", F.when(wanted, F.col("supply") * recipe.max_epochs).otherwise(0))
     supply, capacity = able.agg(F.sum("supply"), F.sum("capacity")).fillna(0).first()
     total = min(supply if recipe.total_tokens is None else recipe.total_tokens, capacity)
 
-    able, shared = able.filter("capacity > 0"), None
-    for depth, level in enumerate(LEVELS):
+    able, shared = able.filter("capacity > 0"), leaves.sparkSession.range(1).select(F.lit(total).alias("budget"))
+    for depth in range(len(LEVELS)):
         path = LEVELS[: depth + 1]
         nodes = able if path == LEVELS else able.groupBy(*path).agg(F.sum("capacity").alias("capacity"))
-        if shared is None:
-            nodes = nodes.withColumns({"parent": F.lit(0), "to_share": F.lit(total)})
-        else:
-            parent = F.struct(*path[:-1]).alias("parent")
-            nodes = nodes.select("*", parent).join(shared.select(parent, F.col("budget").alias("to_share")), "parent")
-        shared = _share_among_siblings(nodes.withColumn("weight", recipe.weight(level)), level)
+        shared = _hand_down(shared, nodes, path, recipe)
     return shared.select(*leaves.columns, "budget")
 
 
@@ -131,41 +126,68 @@ def _mapped(mapping: Mapping[str, object], key: Column, default: object) -> Colu
     return F.coalesce(F.try_element_at(table, key), F.lit(default))
 
 
-def _share_among_siblings(nodes: DataFrame, name: str) -> DataFrame:
-    """Water-filling: all siblings get the same tokens per unit of weight, but for those whose capacity is less."""
+def _hand_down(parents: DataFrame, nodes: DataFrame, path: Sequence[str], recipe: Recipe) -> DataFrame:
+    """Add to ``nodes``, which ``path`` names, their ``budget`` out of that of their ``parents``.
+
+    A parent may have millions of children, so those of equal capacity and weight are settled together, as one kind.
+    Distinct capacities add up fast: a parent of t tokens has at most sqrt(2t) kinds, and one more per listed weight.
+    """
+    *ancestors, level = path
+    parent = F.array(*(F.col(name).cast("string") for name in ancestors)).cast("array<string>").alias("parent")
+    kinded = nodes.withColumn("kind", F.struct(parent, "capacity", recipe.weight(level).alias("weight")))
+    kinds = kinded.groupBy("kind").agg(F.count("*").alias("n_alike")).select("*", "kind.*")
+    shares = _fill_evenly(kinds.join(parents.select(parent, F.col("budget").alias("to_share")), "parent")).select(
+        F.col("kind").alias("key"), F.struct("n_alike", "whole", "n_rounded_up").alias("value")
+    )
+    parent_bytes = F.octet_length(F.array_join("key.parent", ""))
+    told = Lookup(store(shares), parent_bytes).attach(kinded, F.col("kind"), "share", F.col(level))
+    queued = _queue_up(told.select("*", "share.*"), ["kind"], "n_alike", [level], F.lit(1), recipe.seed)
+    return queued.withColumn("budget", F.col("whole") + (F.col("ahead") < F.col("n_rounded_up")).cast("long"))
+
+
+def _fill_evenly(kinds: DataFrame) -> DataFrame:
+    """Water-filling: all siblings get the same tokens per unit of weight, but for those whose capacity is less.
+
+    Each of a kind's ``n_alike`` nodes gets ``whole`` tokens, and up to ``n_rounded_up`` of them get one more.
+    """
+    capacity, weight, whole, n_alike = map(F.col, ("capacity", "weight", "whole", "n_alike"))
     siblings = Window.partitionBy("parent")
-    tightest_first = siblings.orderBy(F.col("capacity") / F.col("weight"), name)
-    spent = F.sum("capacity").over(tightest_first.rowsBetween(Window.unboundedPreceding, 0)) - F.col("capacity")
-    open_weight = F.sum("weight").over(siblings.orderBy((F.col("capacity") / F.col("weight")).desc(), F.desc(name)))
+    spent = F.sum(n_alike * capacity).over(siblings.orderBy(capacity / weight, capacity, weight)) - n_alike * capacity
+    open_weight = F.sum(n_alike * weight).over(siblings.orderBy(-capacity / weight, -capacity, -weight))
     filled = (
-        nodes.withColumn("rate", (F.col("to_share") - spent) / open_weight)
-        .withColumn("exact", F.least("capacity", F.col("weight") * F.max("rate").over(siblings)))
+        kinds.withColumn("rate", (F.col("to_share") - spent) / open_weight)
+        .withColumn("exact", F.least(capacity, weight * F.max("rate").over(siblings)))
         .withColumn("whole", F.floor("exact"))
     )
-    by_remainder = siblings.orderBy(F.col("whole") >= F.col("capacity"), F.col("whole") - F.col("exact"), name)
-    rounds_up = F.row_number().over(by_remainder) <= F.col("to_share") - F.sum("whole").over(siblings)
-    return filled.withColumn("budget", F.col("whole") + rounds_up.cast("long"))
+    by_remainder = siblings.orderBy(whole >= capacity, whole - F.col("exact"), -capacity, -weight)
+    left_over = F.col("to_share") - F.sum(n_alike * whole).over(siblings)
+    return filled.withColumn("n_rounded_up", left_over - (F.sum(n_alike).over(by_remainder) - n_alike))
 
 
 def _stream_prefixes(granted: DataFrame, seed: int) -> DataFrame:
-    """The uses that start within their leaf's budget.
-
-    An epoch of n documents is hashed into about the square root of n slots. Running sums are taken over the slots and
-    inside each, so no window sees a whole leaf.
-    """
-    slot = ["leaf", "epoch", "slot"]
-    dealt = (
-        granted.filter("budget > 0")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(budget - 1) div supply").cast("int"))))
-        .withColumn("ticket", F.xxhash64(F.lit(seed), "epoch", "doc"))
-        .withColumn("slot", F.pmod("ticket", F.ceil(F.sqrt("n_docs"))))
-    )
-    slot_sizes = dealt.groupBy(*slot).agg(F.sum("n_tokens").alias("size"))
-    slot_start = F.sum("size").over(Window.partitionBy("leaf", "epoch").orderBy("slot")) - F.col("size")
-    inside_slot = F.sum("n_tokens").over(Window.partitionBy(*slot).orderBy("ticket", "doc")) - F.col("n_tokens")
+    """The uses that start within their leaf's budget."""
+    epochs = F.sequence(F.lit(0), F.expr("(budget - 1) div supply").cast("int"))
+    dealt = granted.filter("budget > 0").withColumn("epoch", F.explode(epochs))
     return (
-        dealt.join(slot_sizes.select(*slot, slot_start.alias("slot_start")), slot)
-        .withColumn("token_offset", F.col("epoch") * F.col("supply") + F.col("slot_start") + inside_slot)
+        _queue_up(dealt, ["leaf", "epoch"], "n_docs", ["epoch", "doc"], F.col("n_tokens"), seed)
+        .withColumn("token_offset", F.col("epoch") * F.col("supply") + F.col("ahead"))
         .filter("token_offset < budget")
         .withColumn("n_taken", F.least("n_tokens", F.col("budget") - F.col("token_offset")))
     )
+
+
+def _queue_up(
+    rows: DataFrame, queue: Sequence[str], length: str, identity: Sequence[str], amount: Column, seed: int
+) -> DataFrame:
+    """Order each ``queue`` by a seeded hash of its rows' ``identity``, and sum the ``amount`` ``ahead`` of each row.
+
+    A queue of ``length`` n is hashed into about the square root of n slots. Running sums are taken over the slots and
+    inside each, so no window sees a whole queue.
+    """
+    slot, ticket = [*queue, "slot"], F.xxhash64(F.lit(seed), *identity)
+    dealt = rows.withColumns({"ticket": ticket, "slot": F.pmod(ticket, F.ceil(F.sqrt(length)))})
+    slot_sizes = dealt.groupBy(*slot).agg(F.sum(amount).alias("size"))
+    slot_start = F.sum("size").over(Window.partitionBy(*queue).orderBy("slot")) - F.col("size")
+    inside_slot = F.sum(amount).over(Window.partitionBy(*slot).orderBy("ticket", *identity)) - amount
+    started = dealt.join(slot_sizes.select(*slot, slot_start.alias("slot_start")), slot)
+    return started.select(*rows.columns, (F.col("slot_start") + inside_slot).alias("ahead"))

@@ -3,6 +3,7 @@
 import re
 import string
 from collections import Counter, defaultdict
+from fractions import Fraction
 from hashlib import sha256
 from itertools import combinations, groupby
 
@@ -150,3 +151,14 @@ def without_repeats(texts: list[str | None], length: int = 100) -> list[tuple]:
 
 def _plain_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER_ASCII))
+
+
+def fair_shares(total, capacities, weights):
+    """Share by weight, fix whoever cannot take their share at their capacity, and share the rest again."""
+    shares, waiting = {}, {name: Fraction(weights.get(name, 1)) for name in capacities}
+    while waiting:
+        rate = (total - sum(shares.values())) / sum(waiting.values())
+        full = {name: capacities[name] for name, weight in waiting.items() if capacities[name] < weight * rate}
+        shares |= full or {name: weight * rate for name, weight in waiting.items()}
+        waiting = {name: weight for name, weight in waiting.items() if name not in shares}
+    return shares

@@ -1,4 +1,6 @@
 import base64
+import random
+from collections import Counter
 from dataclasses import replace
 from itertools import accumulate
 
@@ -7,6 +9,7 @@ import pytest
 from riskfusion.llm import mixing
 from riskfusion.session import small_table
 from tests.helpers import rows
+from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
 
 WEIGHTS = {"lang": {"en": 3}, "source": {"spam": 0}}
@@ -44,6 +47,20 @@ def test_budgets_are_whole_and_end_at_the_last_epoch(spark):
     assert spent == {"blog": 3, "forum": 6, "diary": 3 * 10**12, "wiki": 2997}
 
 
+@pytest.mark.parametrize("total", [1001, 40_007])
+def test_crowds_of_alike_sources_get_their_fair_share_to_the_token(spark, no_broadcasts, total):
+    chance = random.Random(total)
+    supplies = {f"host{number}": 40 if number % 3 == 0 else chance.randint(1, 60) for number in range(3000)}
+    weights = {"host0": 7.5, "host1": 0.25, "host2": 300}
+    leaves = [("web", "en", *leaf) for leaf in supplies.items()]
+    table = small_table(spark, leaves, "domain string, lang string, source string, supply long")
+    recipe = mixing.Recipe(weights={"source": weights}, total_tokens=total, max_epochs=1)
+    granted = Counter(dict(rows(mixing.allocate(table, recipe), "source", "budget")))
+    fair = brute_force.fair_shares(total, supplies, weights)
+    assert granted.total() == total and granted <= Counter(supplies)
+    assert all(abs(granted[source] - fair[source]) < 1 for source in supplies)
+
+
 def test_a_leaf_is_a_gapless_prefix_of_differently_shuffled_epochs(spark, no_broadcasts):
     docs = documents(spark, [prose(seed, 1 + seed % 7) for seed in range(70)], lang=["en"] * 70, source=["wiki"] * 70)
     recipe = replace(RECIPE, total_tokens=703, max_epochs=3)
