@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskfusion.llm.batches import bundles, per_text, rows_of, text_bytes
 from riskfusion.llm.frames import with_fields
+from riskfusion.session import overridden
 from riskfusion.storage import Scratch
 
 UNDETERMINED = "und"
@@ -65,7 +66,9 @@ def fit_profiles(docs: DataFrame, label: str = "lang", size: int = 1000) -> Prof
     labelled = docs.select(F.col(label).cast("string").alias("lang"), text_bytes().alias("text")).dropna()
     totals = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").sum("n")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("sum(n)"), "gram"))
-    with Scratch(docs.sparkSession) as scratch:
+    # Beyond this rank Spark would not cut before the shuffle, and one task would get all n-grams of a language.
+    early_cut = {"spark.sql.optimizer.windowGroupLimitThreshold": str(size)}
+    with overridden(docs.sparkSession, early_cut), Scratch(docs.sparkSession) as scratch:
         tops = scratch.store(totals.select("lang", "gram", rank.alias("rank")).filter(F.col("rank") <= size))
         n_languages, n_grams = tops.agg(F.count_distinct("lang"), F.count_distinct("gram")).first()
         if n_languages * n_grams > MAX_PROFILE_CELLS:
