@@ -4,12 +4,17 @@ Every stage takes a session, the documents that its predecessor kept, and the fo
 last return the columns of ``documents``, so any others are dropped. An empty table stays empty through all of them.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfusion.llm import decontamination, language_id, line_dedup, mixing, simhash
+from riskfusion.llm.cli import add_locations
 from riskfusion.llm.queries import STANDARD_RECIPE, held_out, read
-from riskfusion.storage import JobOutput
+from riskfusion.session import build_session
+from riskfusion.storage import JobOutput, is_committed
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -49,11 +54,36 @@ STAGES = [
     ("benchmark_decontamination", drop_contaminated),
     ("source_mixing", mix_sources),
 ]
+STAGE_NAMES = [name for name, _ in STAGES]
+
 
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, from_stage: str = STAGE_NAMES[0]) -> DataFrame:
+    """Apply the stages to ``documents``, write each one's table to ``output_dir`` and return the mixture.
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, write each one's table to ``output_dir`` and return the mixture."""
-    output, docs = JobOutput(spark, output_dir), read(spark, sf_dir)
-    for name, stage in STAGES:
+    A stopped run goes on at ``from_stage``, provided that the stage before it finished its table in ``output_dir``.
+    """
+    if from_stage not in STAGE_NAMES:
+        raise ValueError(f"from_stage must be one of {', '.join(STAGE_NAMES)}")
+    output, first = JobOutput(spark, output_dir), STAGE_NAMES.index(from_stage)
+    docs = _finished_table(spark, output.path(STAGE_NAMES[first - 1])) if first else read(spark, sf_dir)
+    for name, stage in STAGES[first:]:
         docs = output.table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def _finished_table(spark: SparkSession, path: str) -> DataFrame:
+    if not is_committed(spark, path):
+        raise FileNotFoundError(f"{path} is missing or only partly written; start from an earlier stage")
+    return spark.read.parquet(path)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
+    add_locations(parser)
+    parser.add_argument("--from-stage", choices=STAGE_NAMES, default=STAGE_NAMES[0], help="go on with a stopped run")
+    arguments = parser.parse_args(argv)
+    run(build_session(arguments.master), arguments.input, arguments.output, arguments.from_stage)
+
+
+if __name__ == "__main__":
+    main()

@@ -122,6 +122,23 @@ def repeated_passage_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        language_predictions,
+        quality_verdicts,
+        quality_scores,
+        boilerplate_removal,
+        simhash_groups,
+        repeated_passage_report,
+        benchmark_overlap,
+        personal_data_report,
+        secret_report,
+        source_mixture,
+    )
+}
+
+
 def _span_report(scanned: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
