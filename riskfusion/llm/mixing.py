@@ -82,7 +82,7 @@ def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     supply, capacity = able.agg(F.sum("supply"), F.sum("capacity")).fillna(0).first()
     total = min(supply if recipe.total_tokens is None else recipe.total_tokens, capacity)
 
-    able, shared = able.filter("capacity > 0"), leaves.sparkSession.range(1).select(F.lit(total).alias("budget"))
+    able, shared = able.filter("capacity > 0"), total
     for depth in range(len(LEVELS)):
         path = LEVELS[: depth + 1]
         nodes = able if path == LEVELS else able.groupBy(*path).agg(F.sum("capacity").alias("capacity"))
@@ -126,8 +126,8 @@ def _mapped(mapping: Mapping[str, object], key: Column, default: object) -> Colu
     return F.coalesce(F.try_element_at(table, key), F.lit(default))
 
 
-def _hand_down(parents: DataFrame, nodes: DataFrame, path: Sequence[str], recipe: Recipe) -> DataFrame:
-    """Add to ``nodes``, which ``path`` names, their ``budget`` out of that of their ``parents``.
+def _hand_down(parents: DataFrame | int, nodes: DataFrame, path: Sequence[str], recipe: Recipe) -> DataFrame:
+    """Add to ``nodes``, which ``path`` names, their ``budget`` out of that of their ``parents``, or of a total.
 
     A parent may have millions of children, so those of equal capacity and weight are settled together, as one kind.
     Distinct capacities add up fast: a parent of t tokens has at most sqrt(2t) kinds, and one more per listed weight.
@@ -136,7 +136,11 @@ def _hand_down(parents: DataFrame, nodes: DataFrame, path: Sequence[str], recipe
     parent = F.array(*(F.col(name).cast("string") for name in ancestors)).cast("array<string>").alias("parent")
     kinded = nodes.withColumn("kind", F.struct(parent, "capacity", recipe.weight(level).alias("weight")))
     kinds = kinded.groupBy("kind").agg(F.count("*").alias("n_alike")).select("*", "kind.*")
-    shares = _fill_evenly(kinds.join(parents.select(parent, F.col("budget").alias("to_share")), "parent")).select(
+    if ancestors:
+        funded = kinds.join(parents.select(parent, F.col("budget").alias("to_share")), "parent")
+    else:
+        funded = kinds.withColumn("to_share", F.lit(parents))
+    shares = _fill_evenly(funded).select(
         F.col("kind").alias("key"), F.struct("n_alike", "whole", "n_rounded_up").alias("value")
     )
     parent_bytes = F.octet_length(F.array_join("key.parent", ""))
