@@ -7,7 +7,7 @@ from riskfusion.operators.cleaning import dedupe_first, union_tagged
 from riskfusion.session import run_concurrently
 from riskfusion.sources import advisories, web
 from riskfusion.sources.tables import Inputs, read_table
-from riskfusion.storage import JobOutput, checkpoint
+from riskfusion.storage import JobOutput, Scratch, checkpoint
 
 ADVISORY_LINK_MARK = "ukmto"
 RECORD_COLUMNS = (
@@ -19,7 +19,7 @@ RECORD_COLUMNS = (
 def web_table_scrape(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Pull the cells of all wiki tables out of the saved pages, and store them in one folder per site.
 
-    Tables that hold nothing to read are reported.
+    Tables and pages that hold nothing readable are reported.
     """
     output = JobOutput(spark, output_dir)
     tables = checkpoint(web.extract_html_tables(read_table(spark, inputs, "web_pages")))
@@ -30,9 +30,15 @@ def web_table_scrape(spark: SparkSession, inputs: Inputs, output_dir: str | None
 
 
 def news_article_scrape(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
-    """List the maritime-security headlines of the saved news pages, with date and link."""
-    articles = web.extract_articles(read_table(spark, inputs, "web_pages"))
-    return JobOutput(spark, output_dir).table("news_articles", articles)
+    """List the maritime-security headlines of the saved news pages, with date and link.
+
+    Pages that cannot be read are reported.
+    """
+    output = JobOutput(spark, output_dir)
+    with Scratch(spark) as scratch:
+        articles = scratch.store(web.scan_articles(read_table(spark, inputs, "web_pages")))
+        output.report(unreadable_news_pages=web.unreadable_pages(articles))
+        return output.table("news_articles", web.headlines(articles))
 
 
 def advisory_links(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -49,16 +55,21 @@ def advisory_detail_ingest(spark: SparkSession, inputs: Inputs, output_dir: str
     """Follow the advisory links to their saved pages, store the opening of each, and show which are still missing.
 
     A link leads to the latest page with its address, less any fragment, that has visible text. Only pages that some
-    link names are read for their text.
+    link names are read for their text. Index pages that cannot be read are reported.
     """
-    links = checkpoint(advisory_links(spark, inputs).withColumn("url", F.substring_index("link", "#", 1)))
-    named = read_table(spark, inputs, "web_pages").join(links.select("url").distinct(), "url", "left_semi")
+    output, pages = JobOutput(spark, output_dir), read_table(spark, inputs, "web_pages")
+    with Scratch(spark) as scratch:
+        scanned = scratch.store(web.scan_links(pages))
+        output.report(unreadable_index_pages=web.unreadable_pages(scanned))
+        listed = web.links_holding(scanned, ADVISORY_LINK_MARK)
+        links = checkpoint(listed.withColumn("url", F.substring_index("link", "#", 1)))
+    named = pages.join(links.select("url").distinct(), "url", "left_semi")
     texts = web.extract_body_text(checkpoint(named), carry=["url", "fetched_at"]).drop("body_text")
     latest = dedupe_first(texts, ["url"], [F.col("excerpt") == "", F.desc("fetched_at"), F.desc("page_id")])
     details = links.join(latest.where("excerpt != ''"), "url", "left").selectExpr(
         "link", "page_id IS NOT NULL AS found", "page_id", "fetched_at", "coalesce(excerpt, '') AS detail"
     )
-    return JobOutput(spark, output_dir).table("advisory_details", details)
+    return output.table("advisory_details", details)
 
 
 def advisory_html_ingest(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:

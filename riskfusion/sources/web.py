@@ -1,7 +1,8 @@
 """Tables, articles, links and visible text from saved HTML pages.
 
 Spark first strips what is never shown and skips the pages that cannot hold a match. Only the step that depends on
-how elements nest runs in Python, one page at a time; cleaning, filtering and de-duplication are Spark's again.
+how elements nest runs in Python, one page at a time; cleaning, filtering and de-duplication are Spark's again. A page
+on which that step fails gives one record with its ``problem`` and stops no other.
 """
 
 import re
@@ -21,6 +22,7 @@ from riskfusion.presets import HEADLINE_KEYWORDS
 from riskfusion.session import spread
 from riskfusion.sources.addresses import resolve
 from riskfusion.sources.markup import CELLS, ROW_GROUPS, TAG_REST, decode_entities, parse_page
+from riskfusion.sources.raw_text import NAME_END, plain_markup
 
 EXCERPT_LENGTH = 2000
 # The largest spans that the HTML standard allows.
@@ -28,14 +30,11 @@ MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
 # Elements that start and end a line of visible text.
 LINE_BREAKERS = "br|p|div|h[1-6]|ul|ol|li|table|caption|tr|nav|article|section|header|footer"
 
-_NAME_END = r"(?=[\s/>])"
-# Text and whole tags, so that nothing inside a quoted value counts, up to a comment, script, style or declaration.
-_SHOWN = rf"(?:[^<]++|<(?![!?]|(?:script|style){_NAME_END})(?:/?[a-z]{TAG_REST})?+)*+"
-_HIDDEN = rf"(?is)\G({_SHOWN})<(?:!(?=--).*?(?:--!?>|\z)|(script|style).*?(?:</\2{_NAME_END}[^>]*>|\z)|[^>]*>?)"
 # All that may come before a page's body.
 _HEAD = (
-    rf"(?is)\A(?:[\s\ufeff]|</?(?:html|head|meta|link|base|wbr){_NAME_END}{TAG_REST}>"
-    rf"|<(title|noscript|template){_NAME_END}.*?</\1\s*>)*+"
+    rf"(?is)\A(?:[\s\ufeff]|</?(?:html|head|meta|link|base|wbr){NAME_END}{TAG_REST}>"
+    rf"|<(?:title|noframes){NAME_END}{TAG_REST}[^<]*+|</(?:title|noframes){NAME_END}{TAG_REST}>"
+    rf"|<(noscript|template){NAME_END}.*?</\1\s*>)*+"
 )
 
 
@@ -53,6 +52,7 @@ def extract_html_tables(pages: DataFrame, css_class: str = "wikitable") -> DataF
     """One row per table of the class: the cells of its last ``header`` row, its data ``cells`` and any ``problem``.
 
     A cell is listed once, with the rectangle that it spans. A table that cannot be read has no cells and stops nothing.
+    A whole page that cannot be read gives one such row, without ``tabla_idx``.
     """
     blocks = "array<struct<top int, bottom int, left int, right int, text string>>"
 
@@ -60,12 +60,12 @@ def extract_html_tables(pages: DataFrame, css_class: str = "wikitable") -> DataF
         try:
             return _lay_out(table)
         except Exception as error:
-            return {"header": [], "cells": [], "problem": f"{type(error).__name__}: {error}"}
+            return {"header": [], "cells": [], "problem": _described(error)}
 
     def tables(page: Element, _url: str) -> list[dict]:
         return [read(found) for found in page.iter("table") if css_class in found.get("class", "").split()]
 
-    found = _extract(pages, "<table", tables, f"header {blocks}, cells {blocks}, problem string")
+    found = _extract(pages, "<table", tables, f"header {blocks}, cells {blocks}")
     return found.withColumnRenamed("position", "tabla_idx")
 
 
@@ -82,30 +82,50 @@ def table_cells(tables: DataFrame) -> DataFrame:
     )
 
 
-def extract_articles(pages: DataFrame, keywords: Sequence[str] = HEADLINE_KEYWORDS) -> DataFrame:
-    """The articles whose headline holds a keyword, with their first link and the date of their first time element."""
+def scan_articles(pages: DataFrame) -> DataFrame:
+    """Every article's ``heading`` in pieces, its first ``href`` and the ``datetime`` of its first time element."""
 
     def articles(page: Element, _url: str) -> list[dict]:
         return [_describe_article(article) for article in page.iter("article")]
 
-    return (
-        _extract(pages, "<article", articles, "heading array<string>, href string, datetime string")
-        .select(
-            "page_id",
-            F.col("position").alias("article_no"),
-            parse_date(F.substring("datetime", 1, len("yyyy-MM-dd"))).alias("fecha"),
-            F.array_join(F.transform("heading", strip), "").alias("titulo"),
-            F.col("href").alias("url"),
-            "site",
-        )
-        .where(any_column_contains(["titulo"], keywords))
-    )
+    return _extract(pages, "<article", articles, "heading array<string>, href string, datetime string")
+
+
+def headlines(articles: DataFrame, keywords: Sequence[str] = HEADLINE_KEYWORDS) -> DataFrame:
+    """The scanned articles whose headline holds a keyword, with their link and date."""
+    return articles.select(
+        "page_id",
+        F.col("position").alias("article_no"),
+        parse_date(F.substring("datetime", 1, len("yyyy-MM-dd"))).alias("fecha"),
+        F.array_join(F.transform("heading", strip), "").alias("titulo"),
+        F.col("href").alias("url"),
+        "site",
+    ).where(any_column_contains(["titulo"], keywords))
+
+
+def extract_articles(pages: DataFrame, keywords: Sequence[str] = HEADLINE_KEYWORDS) -> DataFrame:
+    """The ``headlines`` of all readable pages."""
+    return headlines(scan_articles(pages), keywords)
+
+
+def scan_links(pages: DataFrame) -> DataFrame:
+    """The absolute address of every ``link`` in a table row."""
+    return _extract(pages, r"<table|\srole\s*=", _row_links, "link string")
+
+
+def links_holding(links: DataFrame, text: str) -> DataFrame:
+    """The distinct scanned links that hold ``text``, in any case."""
+    return links.select("link").where(any_column_contains(["link"], [text])).distinct()
 
 
 def extract_links(pages: DataFrame, contains: str) -> DataFrame:
-    """The distinct absolute addresses linked from table rows that hold the text ``contains``, in any case."""
-    links = _extract(pages, r"<table|\srole\s*=", _row_links, "link string")
-    return links.select("link").where(any_column_contains(["link"], [contains])).distinct()
+    """The distinct addresses that the table rows of all readable pages link to and that hold the text ``contains``."""
+    return links_holding(scan_links(pages), contains)
+
+
+def unreadable_pages(scanned: DataFrame) -> DataFrame:
+    """The pages on which a scan for articles or links failed, each with its ``problem``."""
+    return scanned.where("problem IS NOT NULL").select("page_id", "site", "problem")
 
 
 def extract_body_text(pages: DataFrame, excerpt_length: int = EXCERPT_LENGTH, carry: Sequence[str] = ()) -> DataFrame:
@@ -118,7 +138,7 @@ def extract_body_text(pages: DataFrame, excerpt_length: int = EXCERPT_LENGTH, ca
     def decoded(texts: pd.Series) -> pd.Series:
         return texts.map(decode_entities, na_action="ignore")
 
-    text = F.coalesce(_shown_markup(), F.lit(""))
+    text = F.coalesce(plain_markup("html"), F.lit(""))
     for pattern, replacement in (
         (_HEAD, ""),
         ("\n", " "),
@@ -135,29 +155,34 @@ def extract_body_text(pages: DataFrame, excerpt_length: int = EXCERPT_LENGTH, ca
     return texts.withColumn("excerpt", F.substring("body_text", 1, excerpt_length))
 
 
-def _shown_markup() -> Column:
-    """The html without comments, scripts and styles. An empty element takes their place, to keep text apart."""
-    return F.regexp_replace(F.make_valid_utf8("html"), _HIDDEN, "$1<wbr>")
-
-
 def _extract(pages: DataFrame, sign: str, find: Callable[[Element, str], list[dict]], fields: str) -> DataFrame:
     """One row per record that ``find`` gives for a page that matches ``sign``, with its ``position`` in the page."""
 
+    def records(markup: str, url: str) -> list[dict]:
+        try:
+            return [record | {"position": position} for position, record in enumerate(find(parse_page(markup), url))]
+        except Exception as error:
+            return [{"problem": _described(error)}]
+
     def find_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [find(parse_page(markup), url) for markup, url in zip(batch["markup"], batch["url"])]
+            found = list(map(records, batch["markup"], batch["url"]))
             yield batch[["page_id", "site"]].assign(found=pd.Series(found, index=batch.index, dtype=object))
 
+    record = f"struct<position int, {fields}, problem string>"
     return (
         spread(pages)
-        .select("page_id", "site", "url", evaluated_once(_shown_markup()).alias("markup"))
+        .select("page_id", "site", "url", evaluated_once(plain_markup("html")).alias("markup"))
         .where(F.col("markup").rlike(f"(?i){sign}"))
-        .mapInPandas(find_all, f"page_id bigint, site string, found array<struct<{fields}>>")
-        .select("page_id", "site", F.posexplode("found").alias("position", "record"))
-        .select("page_id", "site", "position", "record.*")
+        .mapInPandas(find_all, f"page_id bigint, site string, found array<{record}>")
+        .select("page_id", "site", F.inline("found"))
     )
 
 
+def _described(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
 def _lay_out(table: Element) -> dict:
     """Place a table's cells on its grid. Rows that stand directly in the table form a group of their own."""
     rows, blocks = [], []
