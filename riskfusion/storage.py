@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfusion.session import map_concurrently
+from riskfusion.shared_files import SharedFiles
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 REPORT_PREVIEW_ROWS = 40
@@ -85,6 +86,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def shared_files(spark: SparkSession, folder: str) -> SharedFiles:
+    """``folder``, which is made if need be, under the full address by which tasks reach it."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    return SharedFiles(file_system.makeQualified(location).toUri().toASCIIString())
+
+
 class Scratch:
     """A new folder inside the shared one, for the intermediate tables of one computation.
 
@@ -108,6 +116,10 @@ class Scratch:
         df.write.options(**SCRATCH_OPTIONS).parquet(path, partitionBy=list(partition_by))
         return self._spark.read.schema(df.schema).parquet(path)
 
+    def files(self) -> SharedFiles:
+        """A new folder inside this one, for files that tasks write themselves."""
+        return shared_files(self._spark, f"{self._folder}/{uuid.uuid4().hex}")
+
 
 def store(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a compressed table whose readers get column pruning and cheap counts."""
