@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfusion.operators.neighbours import nearest_neighbours
+from riskfusion.operators.neighbours import NeighbourIndex
 from riskfusion.presets import CLASSES
 from riskfusion.storage import write_table
 
@@ -14,23 +14,23 @@ TIED_VOTES = 1e-9
 
 @dataclass(frozen=True)
 class KnnClassifier:
-    """``points`` holds ``point`` and ``target``; equally distant rows are taken in the order of its columns."""
+    """The ``index`` holds ``point`` and ``target``; equally distant rows are taken in the order of its columns."""
 
-    points: DataFrame
+    index: NeighbourIndex
     k: int
     metric: str
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Add ``predicted``, its ``vote_share`` and the ``neighbours`` that voted."""
-        return vote(nearest_neighbours(points, self.points, self.k, self.metric))
+        return vote(self.index.search(points, self.k, self.metric))
 
     def save(self, folder: str) -> dict:
-        write_table(self.points, f"{folder}/points")
+        write_table(self.index.points, f"{folder}/points")
         return {"k": self.k, "metric": self.metric}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, settings: dict) -> "KnnClassifier":
-        return cls(spark.read.parquet(f"{folder}/points"), **settings)
+        return cls(NeighbourIndex(spark.read.parquet(f"{folder}/points"), settings["k"]), **settings)
 
 
 def vote(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from riskfusion.ml.logistic import Penalty, fit_logistic
 from riskfusion.ml.model import Balance, Encoder, RiskModel
 from riskfusion.ml.moments import Moments, TrainingSet
 from riskfusion.ml.preprocessing import Scaler, fit_projection, select_by_anova, standard_scaler
+from riskfusion.operators.neighbours import NeighbourIndex
 from riskfusion.presets import AREA_DAY, CLASSES
 from riskfusion.storage import checkpoint
 
@@ -34,7 +35,8 @@ def complement_nb(train: TrainingSet) -> RiskModel:
 def knn(train: TrainingSet, k: int = 3, metric: str = "manhattan") -> RiskModel:
     """The exact nearest training days over all standardised features."""
     encoder = Encoder(standard_scaler(train.moments))
-    return RiskModel(encoder, KnnClassifier(encoder.encode(train.rows).select(*AREA_DAY, "target", "point"), k, metric))
+    index = NeighbourIndex(encoder.encode(train.rows).select(*AREA_DAY, "target", "point"), k)
+    return RiskModel(encoder, KnnClassifier(index, k, metric))
 
 
 def logistic_grid(train: TrainingSet, penalties: Sequence[Penalty]) -> list[RiskModel]:
@@ -71,7 +73,7 @@ def reduced_knn(train: TrainingSet, k: int = 7, smote_neighbours: int = KNN_SMOT
     points = oversampled(train, encoder, smote_neighbours).select(*resampling.RESAMPLED_KEY, "point")
     grown = resampling.can_grow(sizes, smote_neighbours)
     balance = _balance(dict.fromkeys(sizes, max(sizes.values())) if grown else sizes, grown)
-    return RiskModel(encoder, KnnClassifier(points, k, "manhattan"), balance)
+    return RiskModel(encoder, KnnClassifier(NeighbourIndex(points, k), k, "manhattan"), balance)
 
 
 def forest(train: TrainingSet, settings: ForestSettings = ForestSettings()) -> RiskModel:

@@ -1,7 +1,7 @@
 """Choosing a classifier's settings on validation days. Test days only ever measure the winner."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +45,17 @@ class Search:
 def knn_search(
     train: TrainingSet, val: DataFrame, distances: Sequence[str] = KNN_METRICS, sizes: Sequence[int] = KNN_SIZES
 ) -> Search:
-    """Try each distance with each neighbour count. One search per distance serves all the counts."""
+    """Try each distance with each neighbour count.
+
+    All candidates and the winner share one index, and one search per distance serves all the counts.
+    """
+    widest = recipes.knn(train, max(sizes))
+
+    def candidate(distance: str, k: int) -> RiskModel:
+        return replace(widest, classifier=replace(widest.classifier, k=k, metric=distance))
 
     def confusion_per_size(distance: str) -> list[Sequence[int]]:
-        found = recipes.knn(train, max(sizes), distance).score(val).select("target", "neighbours")
+        found = candidate(distance, max(sizes)).score(val).select("target", "neighbours")
         per_size = found.withColumn("k", F.explode(F.lit(list(sizes))))
         voted = vote(per_size.withColumn("neighbours", F.slice("neighbours", 1, F.col("k"))))
         cells = {k: counts for k, *counts in metrics.confusion_counts(voted, ["k"]).collect()}
@@ -58,7 +65,7 @@ def knn_search(
     confusions = chain.from_iterable(map_concurrently(val.sparkSession, confusion_per_size, distances))
     counts, best = _choose(val.sparkSession, candidates, "metric string, k int", confusions)
     distance, k = candidates[best]
-    return Search(counts, {"metric": distance, "k": k}, recipes.knn(train, k, distance))
+    return Search(counts, {"metric": distance, "k": k}, candidate(distance, k))
 
 
 def logistic_search(train: TrainingSet, val: DataFrame, penalties: Sequence[Penalty] = PENALTIES) -> Search:

@@ -1,30 +1,31 @@
-"""The k-nearest-neighbour join.
+"""The k-nearest-neighbour join, on an index that is built once and serves any queries and any distance.
 
-Few enough points are broadcast, and the queries are not shuffled at all. Otherwise space is cut into the leaves of a
-tree. A query first searches its own leaf, which bounds the distance of its k-th neighbour, and then only the other
-leaves that come within that bound. Crowded leaves are split on both sides, so a task holds a bounded number of rows.
+Few enough points are broadcast as one cell, and the queries are not shuffled at all. Otherwise space is cut into the
+leaves of a tree, and each leaf's points are stored as cells in the shared folder. The queries are shuffled once, so
+that those of a task lie close together. The task searches their own leaves, which bounds the distance of each query's
+k-th neighbour, and then reads only those blocks of other leaves that come within a bound.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfusion.operators.blocks import as_matrix
+from riskfusion.operators.cells import pack_cell, search_cell, tie_breaking
 from riskfusion.operators.cleaning import dedupe_first
-from riskfusion.operators.search import METRICS, KdTree, Metric, PointSet, reach_of
+from riskfusion.operators.search import METRICS, KdTree, Metric, grow_tree, keep_least, reach_of
 from riskfusion.operators.splits import bounded_sample
 from riskfusion.session import spread
-from riskfusion.storage import checkpoint
+from riskfusion.storage import Scratch
 
-QUERIES_PER_STEP = 30_000
 SAMPLE_PER_LEAF = 50
 MAX_LEAVES = 10_000
 
@@ -33,7 +34,8 @@ MAX_LEAVES = 10_000
 class SearchLimits:
     """Size bounds. They decide how the work is divided, never which neighbours are found.
 
-    A query is shuffled once per ``task_points`` in its reach, and a point once per ``task_queries`` that reach it.
+    A cell has about ``task_points``. A task holds ``task_queries`` and parts of one cell at a time, and reads a block
+    once for all those queries.
     """
 
     broadcast_points: int = 250_000
@@ -42,6 +44,69 @@ class SearchLimits:
     leaves: int = MAX_LEAVES
 
 
+class NeighbourIndex:
+    """The rows of ``points``, whose coordinates are the array ``point``, ready for searches of up to ``max_k`` rows.
+
+    The first search builds the index, which reads ``points`` more than once. All later ones share it, from any thread.
+
+    Searches are exact unless ``slack`` is above 1. Space is then cut into leaves of about ``leaf_points``, and a query
+    skips every leaf that could improve on the k-th distance in its own leaf by no more than that factor. This one rule
+    holds at every size: while all points fit one leaf, it skips nothing.
+    """
+
+    def __init__(
+        self,
+        points: DataFrame,
+        max_k: int,
+        slack: float = 1.0,
+        leaf_points: int = 100_000,
+        limits: SearchLimits = SearchLimits(),
+    ) -> None:
+        self.points, self.max_k = points, max_k
+        self._slack, self._leaf_points, self._limits = slack, leaf_points, limits
+        self._lock, self._is_built, self._cells = threading.Lock(), False, None
+
+    def search(self, queries: DataFrame, k: int, metric: str = "euclidean") -> DataFrame:
+        """Add ``neighbours`` to each query: the ``k`` points nearest to its ``point``, or all if there are fewer.
+
+        A neighbour is a struct of its ``distance``, to nine decimals, and the other columns of the points. The nearest
+        comes first, and the columns that are not nested break ties, in their order.
+        """
+        if k > self.max_k:
+            raise ValueError(f"this index keeps {self.max_k} copies of a point, too few for {k} neighbours")
+        result_type = f"array<struct<distance double, {self.points.drop('point').schema.toNullable().toDDL()}>>"
+        if (cells := self._built()) is None:
+            return queries.withColumn("neighbours", F.array().cast(result_type))
+        measure, per_step = METRICS[metric], self._limits.task_queries
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for step in _in_steps(batches, per_step):
+                yield step.append_column("neighbours", cells.nearest(as_matrix(step["point"]), k, measure))
+
+        asking = spread(queries) if len(cells.tree.leaves()) == 1 else _close_together(queries, cells.tree, per_step)
+        return asking.mapInArrow(answer, f"{queries.schema.toNullable().toDDL()}, neighbours {result_type}")
+
+    def _built(self) -> "_Cells | None":
+        with self._lock:
+            if not self._is_built:
+                self._cells, self._is_built = self._build(), True
+        return self._cells
+
+    def _build(self) -> "_Cells | None":
+        n_points, limits = self.points.count(), self._limits
+        if n_points == 0:
+            return None
+        if self._slack > 1 and n_points > self._leaf_points:
+            n_leaves, slack = min(MAX_LEAVES, n_points // self._leaf_points + 1), self._slack
+        elif n_points > limits.broadcast_points:
+            n_leaves, slack = min(limits.leaves, n_points // limits.task_points + 2), 1.0
+        else:
+            return _broadcast_cell(self.points, self.max_k)
+        sample = bounded_sample(self.points, self.points.columns, SAMPLE_PER_LEAF * n_leaves, n_points)
+        tree, _ = grow_tree(as_matrix(sample.select("point").toArrow()["point"]), SAMPLE_PER_LEAF)
+        return _Cells(tree, _store_cells(self.points, tree, self.max_k, limits.task_points), slack)
+
+
 def nearest_neighbours(
     queries: DataFrame,
     points: DataFrame,
@@ -51,172 +116,115 @@ def nearest_neighbours(
     leaf_points: int = 100_000,
     limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
-    """Add ``neighbours`` to each query: its ``k`` nearest points, nearest first, or all of them if there are fewer.
-
-    Both tables hold their coordinates in the array column ``point``, and both are read more than once. A neighbour is
-    a struct of its ``distance``, to nine decimals, and the other columns of ``points``. Those that are not nested
-    break ties, in their order.
-
-    The search is exact unless ``slack`` is above 1. Space is then cut into leaves of about ``leaf_points``, and a query
-    skips every leaf that could improve on the k-th distance in its own leaf by no more than that factor. This one rule
-    holds at every size: while all points fit one leaf, it skips nothing.
-    """
-    fields = f"distance double, {points.drop('point').schema.toNullable().toDDL()}"
-    search = _Search(k, METRICS[metric], f"array<struct<{fields}>>")
-    n_points = points.count()
-    if n_points == 0:
-        return search.unanswered(queries)
-    if slack > 1 and n_points > leaf_points:
-        n_leaves = min(MAX_LEAVES, n_points // leaf_points + 1)
-        return _search_by_leaf(queries, _Leaves(points, n_points, n_leaves, search, limits), search, slack)
-    if n_points <= limits.broadcast_points:
-        return _search_broadcast(queries, points, search)
-    n_leaves = min(limits.leaves, n_points // limits.task_points + 2)
-    return _search_by_leaf(queries, _Leaves(points, n_points, n_leaves, search, limits), search, slack=1.0)
+    """One search of a ``NeighbourIndex`` that nothing else needs."""
+    return NeighbourIndex(points, k, slack, leaf_points, limits).search(queries, k, metric)
 
 
 @dataclass(frozen=True)
-class _Search:
-    k: int
-    metric: Metric
-    result_type: str
-
-    def answer(self, points: pa.Table, queries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Append the neighbours among ``points`` to batches of queries, within their ``_radius`` if they have one."""
-        labels = [name for name in points.column_names if name != "point"]
-        points = points.sort_by([(name, "ascending") for name in labels if not pa.types.is_nested(points[name].type)])
-        searched = PointSet(as_matrix(points["point"]), self.k, self.metric)
-        for batch in _in_steps(queries):
-            radius = batch["_radius"].to_numpy() if "_radius" in batch.schema.names else np.full(len(batch), np.inf)
-            query, point, distance = searched.nearest(as_matrix(batch["point"]), radius)
-            columns = [pa.array(distance), *(points[name].take(point).combine_chunks() for name in labels)]
-            found = pa.StructArray.from_arrays(columns, ["distance", *labels])
-            yield batch.append_column("neighbours", _lists(query, len(batch), found))
-
-    def schema_after(self, queries: DataFrame) -> str:
-        return f"{queries.schema.toNullable().toDDL()}, neighbours {self.result_type}"
-
-    def unanswered(self, queries: DataFrame) -> DataFrame:
-        return queries.withColumn("neighbours", F.array().cast(self.result_type))
-
-    def improved(self, answered: DataFrame, visits: DataFrame) -> DataFrame:
-        """Merge into the ``neighbours`` of each ``_query`` those that its visits to further cells found."""
-        found = visits.select("_query", F.explode("neighbours").alias("rival"))
-        best = dedupe_first(found, ["_query"], ["rival"], self.k)
-        rivals = best.groupBy("_query").agg(F.collect_list("rival").alias("_rivals"))
-        nearest = F.coalesce(F.slice(F.sort_array(F.concat("neighbours", "_rivals")), 1, self.k), "neighbours")
-        return answered.join(rivals, "_query", "left").withColumn("neighbours", nearest).drop("_rivals")
-
-
-def _in_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join small batches, because the more queries visit a box together, the less each pays for it."""
-    waiting = []
-    for batch in filter(len, batches):
+class _Cells:
+    """What a task knows of an index: the tree of leaves, and how to open the cells of each."""
+
+    tree: KdTree
+    of_leaf: Callable[[int], Iterable[pa.NativeFile]]
+    slack: float = 1.0
+
+    def nearest(self, queries: np.ndarray, k: int, metric: Metric) -> pa.ListArray:
+        home, distances = self.tree.leaf_of(queries), np.full((len(queries), k), np.inf)
+        found = []
+
+        def visit(leaf: int, asking: np.ndarray) -> None:
+            for cell in self.of_leaf(leaf) if len(asking) else ():
+                with cell:
+                    query, rivals = search_cell(cell, queries[asking], distances[asking, -1], k, metric)
+                if len(query):
+                    keep_least(distances, asking[query], rivals["distance"].to_numpy())
+                    found.append(rivals.append_column("_query", [asking[query]]))
+
+        for leaf in np.unique(home):
+            visit(leaf, np.flatnonzero(home == leaf))
+        worth_it = distances[:, -1] / self.slack
+
+        def reach(asking: np.ndarray) -> np.ndarray:
+            return reach_of(np.minimum(worth_it[asking], distances[asking, -1]))
+
+        for leaf, asking in self.tree.leaves_near(queries, metric, reach):
+            visit(leaf, asking[home[asking] != leaf])
+        ranked = found[0] if len(found) == 1 else tie_breaking(pa.concat_tables(found), ["_query"])
+        return _leading_lists(ranked, len(queries), k)
+
+
+def _leading_lists(ranked: pa.Table, n_queries: int, k: int) -> pa.ListArray:
+    """Per query, the first ``k`` rows of a table that is sorted by ``_query``."""
+    query = ranked["_query"].to_numpy()
+    leads = np.arange(len(query)) - np.searchsorted(query, np.arange(n_queries))[query] < k
+    offsets = np.searchsorted(query[leads], np.arange(n_queries + 1)).astype(np.int32)
+    neighbours = ranked.drop_columns("_query").filter(leads).to_struct_array()
+    return pa.ListArray.from_arrays(offsets, neighbours.combine_chunks())
+
+
+def _in_steps(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Runs of ``n_rows`` rows. The more queries visit a block together, the less each pays for it."""
+    waiting, room = [], n_rows
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.concat_batches([*waiting, batch[:room]])
+            batch, waiting, room = batch[room:], [], n_rows
         waiting.append(batch)
-        if sum(map(len, waiting)) >= QUERIES_PER_STEP:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
+        room -= len(batch)
+    if room < n_rows:
         yield pa.concat_batches(waiting)
 
 
-def _lists(owners: np.ndarray, n_owners: int, values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_owners + 1)).astype(np.int32), values)
-
-
-def _search_broadcast(queries: DataFrame, points: DataFrame, search: _Search) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(points.toArrow())
-    return spread(queries).mapInArrow(lambda asked: search.answer(shared.value, asked), search.schema_after(queries))
-
-
-def _search_by_leaf(queries: DataFrame, leaves: "_Leaves", search: _Search, slack: float) -> DataFrame:
-    homes = {"_query": F.monotonically_increasing_id(), "_leaf": leaves.home_of("point")}
-    asking = checkpoint(spread(queries).withColumns(homes))
-    if leaves.any_split:
-        at_home = search.improved(search.unanswered(asking), leaves.search(asking.select("_query", "point", "_leaf")))
-    else:
-        at_home = leaves.search(asking)
-    radius = F.coalesce(F.get("neighbours", search.k - 1)["distance"], F.lit(math.inf))
-    routed = checkpoint(at_home.withColumns({"_radius": radius, "_others": leaves.others_within(radius / slack)}))
-    away = leaves.search(routed.select("_query", "point", "_radius", F.explode("_others").alias("_leaf")))
-    return search.improved(routed, away).select(*queries.columns, "neighbours")
+def _broadcast_cell(points: DataFrame, max_k: int) -> _Cells:
+    fetched = points.toArrow()
+    shared = points.sparkSession.sparkContext.broadcast(pack_cell(fetched, max_k).to_pybytes())
+    one_leaf, _ = grow_tree(as_matrix(fetched["point"]), len(fetched))
+    return _Cells(one_leaf, lambda _leaf: [pa.BufferReader(shared.value)])
 
 
-class _Leaves:
-    """The points, by leaf of a tree that is built on a bounded sample.
+def _store_cells(
+    points: DataFrame, tree: KdTree, max_k: int, cell_points: int
+) -> Callable[[int], Iterable[pa.NativeFile]]:
+    """Write the points of each leaf, fit the tree's boxes to them, and return how to open a leaf's cells.
 
-    A leaf that turns out too full for one task is dealt into several cells, and a visit to it goes to them all.
+    The tree was cut for a sample, so a leaf can turn out too full for one task. It is then dealt into several cells.
     """
-
-    def __init__(self, points: DataFrame, n_points: int, n_leaves: int, search: _Search, limits: SearchLimits) -> None:
-        self._search, self._limits = search, limits
-        sample = bounded_sample(points, points.columns, SAMPLE_PER_LEAF * n_leaves, n_points).select("point").toArrow()
-        self._tree = KdTree(as_matrix(sample["point"]), SAMPLE_PER_LEAF)
-
-        # No cut can part the copies of a point, but only the first k of them can be anyone's neighbours.
-        needed = dedupe_first(points, ["point"], points.drop("point").columns, search.k)
-        in_leaves = checkpoint(needed.withColumn("_leaf", self.home_of("point")))
-        extent = Summarizer.metrics("count", "min", "max").summary(array_to_vector("point")).alias("extent")
+    spark, files = points.sparkSession, Scratch(points.sparkSession).files()
+
+    def write(key: tuple, cell: pa.Table) -> pa.Table:
+        name = "{}-{}.arrow".format(*key)
+        files.write(name, pack_cell(cell.drop_columns(["_leaf", "_cell"]), max_k))
+        return pa.table({"leaf": [key[0]], "name": [name]})
+
+    with Scratch(spark) as scratch:
+        # No cut can part the copies of a point, but only the first few of them can be anyone's neighbours.
+        needed = dedupe_first(points, ["point"], points.drop("point").columns, max_k)
+        in_leaves = scratch.store(needed.withColumn("_leaf", _leaf_of(tree)))
+        extent = Summarizer.metrics("count", "min", "max").summary(array_to_vector("point"))
         leaves = dict(in_leaves.groupBy("_leaf").agg(extent).collect())
-        self._tree.fit_boxes({leaf: (held["min"].toArray(), held["max"].toArray()) for leaf, held in leaves.items()})
-        self._n_cells = {leaf: math.ceil(held["count"] / limits.task_points) for leaf, held in leaves.items()}
-        self._points = in_leaves.withColumn("_cell", F.pmod(F.hash(*points.columns), _by_leaf(self._n_cells)))
-        self.any_split = max(self._n_cells.values()) > 1
-
-    def home_of(self, point: str) -> Column:
-        """The leaf that a position falls in."""
-        tree = self._tree
+        tree.fit_boxes({leaf: (held["min"].toArray(), held["max"].toArray()) for leaf, held in leaves.items()})
+        n_cells = {leaf: math.ceil(held["count"] / cell_points) for leaf, held in leaves.items()}
+        listed = ", ".join(str(n_cells.get(node, 1)) for node in range(len(tree.lower)))
+        dealt = in_leaves.withColumn("_cell", F.pmod(F.hash(*points.columns), F.expr(f"array({listed})[_leaf]")))
+        cells = dealt.repartition(sum(n_cells.values()), "_leaf", "_cell").groupBy("_leaf", "_cell")
+        written = cells.applyInArrow(write, "leaf int, name string")
+        names = dict(written.groupBy("leaf").agg(F.sort_array(F.collect_list("name"))).collect())
+    return lambda leaf: map(files.open, names[leaf])
 
-        @F.arrow_udf("int")
-        def home(points: pa.Array) -> pa.Array:
-            return pa.array(tree.leaf_of(as_matrix(points)), pa.int32())
 
-        return home(point)
+def _close_together(queries: DataFrame, tree: KdTree, per_task: int) -> DataFrame:
+    """The queries in tasks of equal size, by leaf and position. A crowded leaf or position spans several tasks."""
+    n_tasks = max(math.ceil(queries.count() / per_task), queries.sparkSession.sparkContext.defaultParallelism)
+    placed = queries.withColumn("_leaf", _leaf_of(tree))
+    dealt = placed.repartitionByRange(n_tasks, "_leaf", "point", F.hash(*queries.columns))
+    return dealt.sortWithinPartitions("_leaf").drop("_leaf")
 
-    def others_within(self, radius: Column) -> Column:
-        """The leaves, other than its ``_leaf``, that come within the radius of a query's ``point``."""
-        metric, tree = self._search.metric, self._tree
 
-        @F.arrow_udf("array<int>")
-        def within(points: pa.Array, radii: pa.Array) -> pa.Array:
-            near = dict(tree.leaves_near(as_matrix(points), metric, reach_of(radii.to_numpy()).take))
-            asking = np.concatenate([np.empty(0, int), *near.values()])
-            leaves = np.repeat(np.fromiter(near, np.int32), np.fromiter(map(len, near.values()), int))
-            order = np.argsort(asking, kind="stable")
-            return _lists(asking[order], len(points), pa.array(leaves[order]))
+def _leaf_of(tree: KdTree) -> Column:
+    """The leaf that a row's ``point`` falls in."""
 
-        return F.array_remove(within("point", radius), F.col("_leaf"))
+    @F.arrow_udf("int")
+    def leaf(points: pa.Array) -> pa.Array:
+        return pa.array(tree.leaf_of(as_matrix(points)), pa.int32())
 
-    def search(self, queries: DataFrame) -> DataFrame:
-        """Each query once per cell of its ``_leaf``, with its ``neighbours`` there.
-
-        A cell is copied to several tasks only as far as their limit, or the wish to keep every core busy, demands.
-        """
-        search, demand = self._search, dict(queries.groupBy("_leaf").count().collect())
-        per_core = sum(demand.values()) / queries.sparkSession.sparkContext.defaultParallelism
-        per_task = min(self._limits.task_queries, max(per_core, QUERIES_PER_STEP))
-        copies = {leaf: math.ceil(n_queries / per_task) for leaf, n_queries in demand.items()}
-        starts = list(accumulate((copies[leaf] * self._n_cells[leaf] for leaf in copies), initial=0))
-        n_copies = _by_leaf(copies)
-        first_task = _by_leaf(dict(zip(copies, starts))) + F.col("_cell") * n_copies
-
-        visits = queries.withColumn("_cell", F.explode(F.sequence(F.lit(0), _by_leaf(self._n_cells) - 1)))
-        asking = visits.withColumn("_task", first_task + F.pmod(F.hash("_query"), n_copies)).drop("_cell")
-        held = self._points.withColumn("_task", F.explode(F.sequence(first_task, first_task + n_copies - 1)))
-
-        def by_task(side: DataFrame) -> GroupedData:
-            # Both sides may stem from one table; naming their columns afresh keeps Spark from mixing them up.
-            return side.toDF(*side.columns).repartitionById(starts[-1] or 1, "_task").groupBy("_task")
-
-        def meet(asked: pa.Table, points: pa.Table) -> pa.Table:
-            batches = asked.drop_columns("_task").to_batches(QUERIES_PER_STEP)
-            return pa.Table.from_batches(search.answer(points.drop_columns("_task"), batches))
-
-        meeting = by_task(asking).cogroup(by_task(held.drop("_leaf", "_cell")))
-        return meeting.applyInArrow(meet, search.schema_after(queries))
-
-
-def _by_leaf(values: dict[int, int]) -> Column:
-    """The value for a row's ``_leaf``; null for a leaf that has none."""
-    listed = ", ".join(str(values.get(leaf, "NULL")) for leaf in range(max(values, default=0) + 1))
-    return F.get(F.expr(f"CAST(array({listed}) AS array<int>)"), "_leaf")
+    return leaf("point")

@@ -5,10 +5,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-LEAF_POINTS = 512
 QUERIES_PER_VISIT = 512
 # Distances are compared at this precision, so that floating-point noise never decides a tie.
 DECIMALS = 9
+NO_POINT = 2**53
 
 
 def _closeness(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -62,33 +62,26 @@ def reach_of(radius: np.ndarray) -> np.ndarray:
     return radius * (1 + 10.0**-DECIMALS) + 10.0 ** (1 - DECIMALS)
 
 
-class KdTree:
-    """Cuts space at the mean of the widest dimension until each leaf is small or holds only copies of one point.
+class KdTree(NamedTuple):
+    """Nested boxes, as arrays over the nodes, which are numbered from the root, 0.
 
-    Nodes are numbered from the root, 0. Each has its ``rows`` of the points, their bounding box, and a ``lower`` child
-    that the upper one follows; a leaf is its own lower child.
+    A node is cut along an ``axis`` at a ``threshold``, and has a ``lower`` child that the upper one follows. A leaf is
+    its own lower child. ``boxes`` holds each node's least and greatest coordinates.
     """
 
-    def __init__(self, points: np.ndarray, leaf_size: int) -> None:
-        self.rows, self.boxes, cuts = [np.arange(len(points))], [], []
-        for node, rows in enumerate(self.rows):
-            held = points[rows]
-            low, high = held.min(axis=0), held.max(axis=0)
-            self.boxes.append((low, high))
-            if len(rows) > leaf_size and (low < high).any():
-                axis = np.where(low < high, held[:: len(rows) // leaf_size].var(axis=0), -1).argmax()
-                threshold = np.clip(held[:, axis].mean(), low[axis], np.nextafter(high[axis], -np.inf))
-                cuts.append((axis, threshold, len(self.rows)))
-                self.rows += [rows[held[:, axis] <= threshold], rows[held[:, axis] > threshold]]
-            else:
-                cuts.append((0, np.inf, node))
-        self._axis, self._threshold, self.lower = map(np.array, zip(*cuts))
+    axis: np.ndarray
+    threshold: np.ndarray
+    lower: np.ndarray
+    boxes: np.ndarray
+
+    def leaves(self) -> np.ndarray:
+        return np.flatnonzero(self.lower == np.arange(len(self.lower)))
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point falls in."""
         rows, node = np.arange(len(points)), np.zeros(len(points), dtype=int)
         while (self.lower[node] != node).any():
-            node = self.lower[node] + (points[rows, self._axis[node]] > self._threshold[node])
+            node = self.lower[node] + (points[rows, self.axis[node]] > self.threshold[node])
         return node
 
     def fit_boxes(self, leaf_boxes: Mapping[int, tuple[np.ndarray, np.ndarray]]) -> None:
@@ -111,41 +104,61 @@ class KdTree:
                 pending += [(self.lower[node], asking), (self.lower[node] + 1, asking)]
 
 
-class PointSet:
-    """Points in tie-breaking order, grouped into nested boxes that a search can skip."""
+def grow_tree(points: np.ndarray, leaf_size: int) -> tuple[KdTree, list[np.ndarray]]:
+    """Cut space at the mean of the widest dimension until each leaf is small or holds only copies of one point.
 
-    def __init__(self, points: np.ndarray, k: int, metric: Metric) -> None:
-        self.points, self.k, self.metric = points, k, metric
-        self.tree = KdTree(points, LEAF_POINTS)
+    Also returns each leaf's rows of the points.
+    """
+    rows_of, nodes = [np.arange(len(points))], []
+    for node, rows in enumerate(rows_of):
+        held = points[rows]
+        low, high = held.min(axis=0), held.max(axis=0)
+        if len(rows) > leaf_size and (low < high).any():
+            axis = np.where(low < high, held[:: len(rows) // leaf_size].var(axis=0), -1).argmax()
+            threshold = np.clip(held[:, axis].mean(), low[axis], np.nextafter(high[axis], -np.inf))
+            nodes.append((axis, threshold, len(rows_of), (low, high)))
+            rows_of += [rows[held[:, axis] <= threshold], rows[held[:, axis] > threshold]]
+        else:
+            nodes.append((0, np.inf, node, (low, high)))
+    tree = KdTree(*map(np.array, zip(*nodes)))
+    return tree, [rows_of[leaf] for leaf in tree.leaves()]
+
+
+class PointSet(NamedTuple):
+    """Points in nested boxes that a search can skip. ``block`` fetches a leaf's tie-breaking ranks and coordinates."""
+
+    tree: KdTree
+    block: Callable[[int], tuple[np.ndarray, np.ndarray]]
+    k: int
+    metric: Metric
 
     def nearest(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each query's k nearest points within its radius, as ``(query, point, distance)`` arrays in rank order."""
-        # Complex numbers sort by real part, then imaginary part: here by distance, then by point.
-        best = np.full((len(queries), self.k), complex(0, len(self.points)))
+        """Each query's k nearest points within its radius, as ``(query, rank, distance)`` arrays, nearest first."""
+        # Complex numbers sort by real part, then imaginary part: here by distance, then by rank.
+        best = np.full((len(queries), self.k), complex(0, NO_POINT))
         best.real = radius[:, None]
         home = self.tree.leaf_of(queries)
         for leaf in np.unique(home):
-            self._visit(leaf, queries, np.flatnonzero(home == leaf), best, first=True)
+            asking = np.flatnonzero(home == leaf)
+            is_near = self.metric.to_box(queries[asking], *self.tree.boxes[leaf]) <= reach_of(radius[asking])
+            self._visit(leaf, queries, asking[is_near], best, first=True)
         for leaf, asking in self.tree.leaves_near(queries, self.metric, lambda of: reach_of(best[of, -1].real)):
             self._visit(leaf, queries, asking[home[asking] != leaf], best, first=False)
-        query, rank = np.nonzero(best.imag < len(self.points))
+        query, rank = np.nonzero(best.imag < NO_POINT)
         return query, best[query, rank].imag.astype(int), best[query, rank].real
 
     def _visit(self, leaf: int, queries: np.ndarray, visitors: np.ndarray, best: np.ndarray, first: bool) -> None:
         """Merge a leaf's points into the ``best`` of some queries."""
-        rows = self.tree.rows[leaf]
-        # An oversized leaf holds copies of one point, of which only the first k can be anyone's neighbours.
-        rows = rows if len(rows) <= LEAF_POINTS else rows[: self.k]
         for start in range(0, len(visitors), QUERIES_PER_VISIT):
             asking = visitors[start : start + QUERIES_PER_VISIT]
-            asked, held, radius = queries[asking], self.points[rows], best[asking, -1].real
+            asked, radius, (rows, held) = queries[asking], best[asking, -1].real, self.block(leaf)
             if first and len(rows) > self.k:
                 radius = np.minimum(radius, self._reach_of_k(asked, held))
             query, column = np.divmod(np.flatnonzero(self.metric.screen(asked, held, reach_of(radius))), len(rows))
             found = self.metric.norm(asked[query] - held[column]).round(DECIMALS) + 1j * rows[column]
             better = found < best[asking, -1][query]
             if better.any():
-                _merge(best, asking[query[better]], found[better])
+                keep_least(best, asking[query[better]], found[better])
 
     def _reach_of_k(self, asked: np.ndarray, held: np.ndarray) -> np.ndarray:
         """A distance within which each query has k of the held points: that of its k nearest by Euclidean distance."""
@@ -154,10 +167,10 @@ class PointSet:
         return self.metric.norm(gaps).reshape(-1, self.k).max(axis=1)
 
 
-def _merge(best: np.ndarray, owners: np.ndarray, found: np.ndarray) -> None:
+def keep_least(best: np.ndarray, owners: np.ndarray, found: np.ndarray) -> None:
     """Keep the least of each row of ``best`` and the ``found`` values that it owns. ``owners`` is sorted."""
     improved, starts, line = np.unique(owners, return_index=True, return_inverse=True)
     place = np.arange(len(owners)) - starts[line]
-    rivals = np.full((len(improved), place.max() + 1), np.inf, dtype=complex)
+    rivals = np.full((len(improved), place.max() + 1), np.inf, best.dtype)
     rivals[line, place] = found
     best[improved] = np.sort(np.hstack([best[improved], rivals]), axis=1)[:, : best.shape[1]]

@@ -1,16 +1,23 @@
+import io
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskfusion.ml import resampling, selection
+from riskfusion.ml.features import Dataset
 from riskfusion.ml.knn import vote
-from riskfusion.operators.neighbours import SearchLimits, nearest_neighbours
-from riskfusion.operators.search import METRICS, PointSet
+from riskfusion.operators.cells import pack_cell, search_cell
+from riskfusion.operators.neighbours import NeighbourIndex, SearchLimits, nearest_neighbours
+from riskfusion.operators.search import METRICS
 from riskfusion.presets import MODEL_FEATURES
 from riskfusion.session import small_table
+from riskfusion.sources.tables import read_history
 from riskfusion.storage import checkpoint
 from tests import brute_force
-from tests.helpers import rows, run_statement
+from tests.helpers import physical_plan, rows, run_statement
 
 MANY_CELLS = SearchLimits(broadcast_points=0, task_points=100, task_queries=60)
 CROWDED_CELLS = SearchLimits(broadcast_points=0, task_points=100, task_queries=200, leaves=2)
@@ -27,6 +34,24 @@ def table(spark, points):
     return small_table(spark, list(enumerate(points.tolist()))[::-1], "id bigint, point array<double>")
 
 
+def cell_of(points, max_k):
+    return pack_cell(pa.table({"id": range(len(points)), "point": points.tolist()}), max_k)
+
+
+@pytest.fixture
+def builds(monkeypatch):
+    """The indexes that get built. All are stored by leaf, as large ones would be."""
+    built, build = [], NeighbourIndex._build
+
+    def recording(index):
+        built.append(index)
+        index._limits = MANY_CELLS
+        return build(index)
+
+    monkeypatch.setattr(NeighbourIndex, "_build", recording)
+    return built
+
+
 @settings(max_examples=40, deadline=None, database=None)
 @given(
     seed=st.integers(0, 1000),
@@ -38,9 +63,55 @@ def table(spark, points):
 def test_one_task_finds_what_brute_force_finds(seed, n, dimensions, k, metric):
     points, queries = cloud(seed, n, dimensions), cloud(seed + 1, 30, dimensions)
     all_distances = brute_force.distances(queries, points, metric)
-    _, found, distance = PointSet(points, k, METRICS[metric]).nearest(queries, np.full(len(queries), np.inf))
-    assert found.tolist() == all_distances.argsort(axis=1, kind="stable")[:, :k].ravel().tolist()
-    assert distance.tolist() == np.sort(all_distances, axis=1)[:, :k].ravel().tolist()
+    _, found = search_cell(cell_of(points, k), queries, np.full(len(queries), np.inf), k, METRICS[metric])
+    assert found["id"].to_pylist() == all_distances.argsort(axis=1, kind="stable")[:, :k].ravel().tolist()
+    assert found["distance"].to_pylist() == np.sort(all_distances, axis=1)[:, :k].ravel().tolist()
+
+
+def test_a_search_reads_only_the_blocks_in_its_reach():
+    class Metered(io.BytesIO):
+        n_read = 0
+
+        def read(self, size):
+            self.n_read += size
+            return super().read(size)
+
+    points = np.random.default_rng(0).random((50_000, 3))
+    cell = Metered(cell_of(points, 5))
+    _, found = search_cell(cell, points[:1], np.array([np.inf]), 5, METRICS["euclidean"])
+    assert found["id"].to_pylist() == brute_force.distances(points[:1], points)[0].argsort()[:5].tolist()
+    assert cell.n_read < len(cell.getvalue()) / 10
+
+
+def test_one_stored_index_serves_every_distance_and_shuffles_each_query_once(spark, builds):
+    points, queries = cloud(1, 900), cloud(2, 300) * 1.5
+    index = NeighbourIndex(table(spark, points), max_k=6)
+    for k, metric in zip((1, 4, 6), METRICS):
+        found = index.search(table(spark, queries), k, metric)
+        assert physical_plan(found).count("Exchange") == 1 and "Generate" not in physical_plan(found)
+        expected = brute_force.distances(queries, points, metric).argsort(axis=1, kind="stable")[:, :k]
+        assert rows(found.selectExpr("id", "neighbours.id AS ids")) == list(enumerate(expected.tolist()))
+    assert builds == [index]
+    with pytest.raises(ValueError, match="too few"):
+        index.search(table(spark, queries), 7)
+
+
+def test_both_searches_for_tomek_links_share_one_index(spark, builds):
+    points, targets = cloud(3, 600), np.arange(600) // 200
+    classes = zip(targets.tolist(), range(600), points.tolist())
+    marked = resampling.mark_tomek_links(small_table(spark, classes, "target int, row_no bigint, point array<double>"))
+    nearest = (brute_force.distances(points, points) + np.diag(np.full(600, np.inf))).argmin(axis=1)
+    linked = (nearest[nearest] == np.arange(600)) & (targets[nearest] != targets)
+    assert rows(marked, "row_no", "removed") == list(enumerate(linked.tolist()))
+    assert linked.any() and len(builds) == 1
+
+
+def test_all_candidates_of_a_model_search_and_its_winner_share_one_index(spark, tiny_dir, request):
+    data = Dataset.base(read_history(spark, tiny_dir))
+    with_broadcast = rows(selection.knn_search(data.train, data.val).results(data.test))
+    builds = request.getfixturevalue("builds")
+    assert rows(selection.knn_search(data.train, data.val).results(data.test)) == with_broadcast
+    assert len(builds) == 1
 
 
 @pytest.mark.parametrize(
