@@ -110,15 +110,19 @@ class Scratch:
         file_system, location = _locate(self._spark, self._folder)
         file_system.delete(location, True)
 
+    def new_path(self) -> str:
+        """A place inside this folder that nothing uses yet."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``df`` once into a table of this folder, and return it as stored."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         df.write.options(**SCRATCH_OPTIONS).parquet(path, partitionBy=list(partition_by))
         return self._spark.read.schema(df.schema).parquet(path)
 
     def files(self) -> SharedFiles:
         """A new folder inside this one, for files that tasks write themselves."""
-        return shared_files(self._spark, f"{self._folder}/{uuid.uuid4().hex}")
+        return shared_files(self._spark, self.new_path())
 
 
 def store(df: DataFrame) -> DataFrame:
