@@ -11,6 +11,12 @@ from pyspark.sql.types import DataType
 
 from riskfusion.llm.frames import text_or_empty
 
+# Where every step is stored, its shuffle files can go as soon as it ends. Small batches suit rows of a megabyte.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def text_bytes() -> Column:
     return text_or_empty().cast("binary")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfusion.llm.arrays import let, merge_spans, outside
-from riskfusion.llm.batches import text_bytes
+from riskfusion.llm.batches import STEP_SETTINGS, text_bytes
 from riskfusion.llm.difference_cover import Sizes, repeated_windows
 from riskfusion.llm.frames import row_key
 from riskfusion.llm.repeat_sieve import WORD_BYTES, contested_windows, copied_segments
@@ -16,12 +16,6 @@ MIN_REPEAT_BYTES = 100
 PIECE_WINDOWS = 1 << 16
 SPAN_BYTES = 32
 
-# Every step is stored, so its shuffle files can go as soon as it ends. Small batches suit rows of a megabyte.
-STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
-
 
 def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES, sizes: Sizes = Sizes()) -> DataFrame:
     """Every row, with the maximal ``removed`` ranges of its UTF-8 bytes and the ``kept_bytes``.

@@ -5,7 +5,9 @@ import string
 from collections import Counter, defaultdict
 from fractions import Fraction
 from hashlib import sha256
-from itertools import combinations, groupby
+from itertools import combinations, groupby, permutations, product
+from math import floor, fsum, log, log10
+from zlib import crc32
 
 import xxhash
 
@@ -162,3 +164,89 @@ def fair_shares(total, capacities, weights):
         shares |= full or {name: weight * rate for name, weight in waiting.items()}
         waiting = {name: weight for name, weight in waiting.items() if name not in shares}
     return shares
+
+
+def filter_audit(docs: list[tuple], labels: list[tuple]) -> list[tuple]:
+    """Run the five filters over the documents of each part, in every order."""
+
+    def failures(doc_id: int | None, text: str) -> set[str]:
+        words, others = words_of(text), [i for i, other, _ in docs if (other or "") == text and i is not None]
+        verdicts = (
+            len(words) < 50,
+            100 * len(set(words)) < 65 * len(words),
+            100 * sum(char in string.ascii_uppercase for char in text) > 5 * len(text),
+            any(char in "#$%&*|" for char in text),
+            any(doc_id is None or other < doc_id for other in others),
+        )
+        return {letter for letter, fails in zip("ABCDE", verdicts) if fails}
+
+    good, toxic = ({label[0] for label in labels if label[column] == 1} - {None} for column in (1, 2))
+    parts, rows, shapley = defaultdict(list), [], Counter()
+    for doc_id, text, source in docs:
+        parts[source or ""].append((doc_id, failures(doc_id, text or "")))
+    for (part, members), order in product(parts.items(), permutations("ABCDE")):
+        left, gone = members, []
+        for step, letter in enumerate(order, 1):
+            here, left = [doc for doc in left if letter in doc[1]], [doc for doc in left if letter not in doc[1]]
+            redundant, alone = sum(letter in doc[1] for doc in gone), sum(doc[1] == {letter} for doc in members)
+            lost = (sum(doc[0] in marked for doc in here) for marked in (good, toxic))
+            rows.append((part, "".join(order), step, len(left), len(here), redundant, alone, *lost))
+            shapley[part, letter] += len(here)
+            gone += here
+    return [(*row, shapley[row[0], row[1][row[2] - 1]]) for row in rows]
+
+
+def importance_ranks(docs: list[tuple], target: list[str | None], sizes=(1,), n_buckets=10_000, percent=10) -> list:
+    def buckets(text: str | None) -> list[int]:
+        words = _plain_words(text)
+        runs = (" ".join(words[start : start + size]) for size in sizes for start in range(len(words) - size + 1))
+        return [crc32(run.encode()) % n_buckets for run in runs]
+
+    def gain(bucket: int) -> int:
+        return floor(1000 * log((t[bucket] + 1) * (s_all + n_buckets) / ((s[bucket] + 1) * (t_all + n_buckets))))
+
+    def scored(doc_id: int | None, text: str | None) -> tuple:
+        weight, h = sum(map(gain, buckets(text))), int(digest("2024" if doc_id is None else f"2024:{doc_id}")[:8], 16)
+        return doc_id, len(buckets(text)), weight, weight + floor(-1000 * log(-log((h + 0.5) / 4294967296)))
+
+    s, t = (Counter(bucket for text in texts for bucket in buckets(text)) for texts in ([d[1] for d in docs], target))
+    s_all, t_all = s.total(), t.total()
+    rows = [scored(*doc) for doc in docs]
+    eligible = [at for at, (_, text) in enumerate(docs) if len(_plain_words(text)) >= 20]
+    eligible.sort(key=lambda at: (-rows[at][3], rows[at][0] is None, rows[at][0] or 0))
+    ranks = {at: rank for rank, at in enumerate(eligible[: percent * len(eligible) // 100], 1)}
+    return [(*row, ranks.get(at)) for at, row in enumerate(rows)]
+
+
+class LanguageModel:
+    """Interpolated absolute discounting on plain counters. ``keep`` is applied to every stored probability."""
+
+    def __init__(self, texts: list[str | None], order: int = 3, keep=lambda p: 10 ** (round(64 * log10(p)) / 64)):
+        self.order, self.keep, self.after = order, keep, defaultdict(Counter)
+        for text in texts:
+            for history, token in self.steps(text):
+                for start in range(len(history) + 1):
+                    self.after[history[start:]][token] += 1
+        self.totals = Counter({history: followers.total() for history, followers in self.after.items()})
+        seen = Counter((len(history), n) for history, followers in self.after.items() for n in followers.values())
+        self.discounts = [(seen[size, 1] + 1) / (seen[size, 1] + 2 * seen[size, 2] + 2) for size in range(order)]
+
+    def steps(self, text: str | None) -> list[tuple]:
+        tokens = (" begin", *words_of((text or "").translate(LOWER_ASCII)), " end")
+        return [(tokens[max(at - self.order + 1, 0) : at], tokens[at]) for at in range(1, len(tokens))]
+
+    def probability(self, history: tuple, token: str) -> float:
+        if not history:
+            return (self.after[()][token] + 1) / (self.totals[()] + len(self.after[()]) + 1)
+        lower, total = self.probability(history[1:], token), self.totals[history]
+        if not total:
+            return lower
+        followers, discount = self.after[history], self.discounts[len(history)]
+        share = self.keep((followers[token] - discount) / total) if token in followers else 0
+        return share + self.keep(discount * len(followers) / total) * lower
+
+    def scores(self, text: str | None) -> tuple:
+        steps = self.steps(text)
+        base = fsum(log10(self.probability((), token)) for _, token in steps)
+        known = sum(token in self.after[()] for _, token in steps)
+        return len(steps), known, self.totals[()], base, fsum(log10(self.probability(*step)) for step in steps)
