@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over a whole ``documents`` table, with production settings and a row per document."""
+"""Each corpus operator as a job over a whole ``documents`` table, with production settings."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from riskfusion.llm import (
     decontamination,
+    filter_audit,
+    importance,
     language_id,
     line_dedup,
     mixing,
+    ngram_model,
     pii,
     quality_classifier,
     quality_rules,
@@ -19,6 +22,7 @@ from riskfusion.llm import (
 )
 from riskfusion.llm.arrays import covered
 from riskfusion.llm.pii_kinds import KINDS
+from riskfusion.llm.saved import has_model
 from riskfusion.sources.tables import Inputs, table_path
 
 # Half of the tokens from the open web and the rest from two groups of chosen sources, with English at twice the weight
@@ -33,9 +37,9 @@ def read(spark: SparkSession, inputs: Inputs, table: str = "documents") -> DataF
     return spark.read.parquet(table_path(inputs, table))
 
 
-def held_out() -> Column:
-    """Marks the third of the documents that no model may learn from. A row without an id is not among them."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1).alias("held_out")
+def held_out(n_folds: int = 3, fold: int = 1) -> Column:
+    """Marks the fold of the documents that a model may not learn from. A row without an id is not among them."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold).alias("held_out")
 
 
 def source_mixture(
@@ -122,6 +126,24 @@ def repeated_passage_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """What each of five filters removes from each source at every step of every order, and which labels are lost."""
+    return filter_audit.audit_filters(read(spark, inputs), read(spark, inputs, "labels"))
+
+
+def language_model_scores(spark: SparkSession, inputs: Inputs, model_dir: str | None = None) -> DataFrame:
+    """Each document's probability under a trigram model, learned from the six sevenths that are not held out."""
+    docs, is_held_out = read(spark, inputs), held_out(n_folds=7, fold=2)
+    if has_model(spark, model_dir):
+        return ngram_model.score_texts(docs, ngram_model.NgramModel.load(spark, model_dir), ["doc_id", is_held_out])
+    return ngram_model.fit_and_score(docs, ~is_held_out, ["doc_id", is_held_out], model_dir)
+
+
+def importance_ranks(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each document's likeness to the benchmark's wording, and its rank if it is in the tenth that is drawn by that."""
+    return importance.rank_by_importance(read(spark, inputs), read(spark, inputs, "benchmark"))
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -134,6 +156,9 @@ JOBS = {
         benchmark_overlap,
         personal_data_report,
         secret_report,
+        filter_interactions,
+        language_model_scores,
+        importance_ranks,
         source_mixture,
     )
 }

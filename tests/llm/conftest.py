@@ -6,7 +6,8 @@ from tests.llm.corpus import QUESTION, odd_documents, write_corpus
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:
     items = [(10, QUESTION), (9, QUESTION), (9, QUESTION), (2, "Short, item"), (None, "one"), (3, "?"), (4, None)]
-    labels = [(number, int(number < 100)) for number in range(-3, 113)] + [(0, 0), (1, None), (None, 1), (999, 0)]
+    labels = [(number, int(number < 100), number % 2) for number in range(-3, 113)]
+    labels += [(0, 0, 1), (1, None, None), (None, 1, 1), (999, 0, 1)]
     return write_corpus(tmp_path_factory.mktemp("odd"), odd_documents(), items, labels)
 
 
