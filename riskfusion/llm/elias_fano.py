@@ -4,28 +4,46 @@ from functools import cached_property
 
 import numpy as np
 
-_LENGTH_BYTES = 8
+_WORD_BYTES = 8
 # Per byte, the positions of its set bits, lowest first.
 _SET_BITS = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1, bitorder="little"), stable=True)
 
 
 class FixedWidth:
-    """Natural numbers of up to 56 bits, all in as many bits as the largest needs."""
+    """Natural numbers, all in as many bits as the largest needs."""
 
     def __init__(self, encoded: bytes | memoryview) -> None:
-        self._width = encoded[0]
-        self._from_byte = np.ndarray(len(encoded) - 8, "<i8", encoded, offset=1, strides=1)
+        words = np.frombuffer(encoded, "<u8")
+        self._width, self._words, self._next_words = int(words[0]), words[1:], words[2:]
 
     @staticmethod
     def encode(values: np.ndarray) -> bytes:
         width = int(values.max(initial=0)).bit_length()
         bits = np.unpackbits(values.astype("<i8")[:, None].view(np.uint8), 1, count=width, bitorder="little")
-        # Any value is read as eight bytes, so that many follow the last.
-        return bytes([width]) + np.packbits(bits, bitorder="little").tobytes() + bytes(8)
+        # A value is read from two words, and the position after the last may be read too.
+        return _header(width) + _as_words(bits) + bytes(2 * _WORD_BYTES)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         bit = positions * self._width
-        return (self._from_byte[bit >> 3] >> (bit & 7)) & ((1 << self._width) - 1)
+        word, shift = bit >> 6, (bit & 63).view(np.uint64)
+        spliced = (self._words.take(word) >> shift) | (self._next_words.take(word) << (64 - shift))
+        return spliced.view(np.int64) & ((1 << self._width) - 1)
+
+
+class _Select:
+    """Finds the n-th set bit of some bytes in constant time, by a directory of the byte that holds each."""
+
+    def __init__(self, bits: np.ndarray) -> None:
+        counts = np.bitwise_count(bits)
+        self._byte_of = np.repeat(np.arange(len(bits), dtype=np.int32), counts)
+        self._entry_of = 8 * bits.astype(np.int32) - (np.cumsum(counts, dtype=np.int32) - counts)
+
+    def __len__(self) -> int:
+        return len(self._byte_of)
+
+    def __getitem__(self, nth: np.ndarray) -> np.ndarray:
+        byte = self._byte_of.take(nth).astype(np.int64)
+        return 8 * byte + _SET_BITS.take(self._entry_of.take(byte) + nth)
 
 
 class EliasFano:
@@ -36,10 +54,9 @@ class EliasFano:
     """
 
     def __init__(self, encoded: bytes | memoryview) -> None:
-        start = 1 + _LENGTH_BYTES
-        end = start + int.from_bytes(encoded[1:start])
-        self._n_low, self._low = encoded[0], FixedWidth(encoded[end:])
-        self._unary = np.frombuffer(encoded[start:end], np.uint8)
+        self._n_low, n_bytes = np.frombuffer(encoded, "<u8", count=2).tolist()
+        self._unary = np.frombuffer(encoded, np.uint8, n_bytes, offset=2 * _WORD_BYTES)
+        self._low = FixedWidth(encoded[2 * _WORD_BYTES + n_bytes :])
 
     @staticmethod
     def encode(values: np.ndarray) -> bytes:
@@ -47,44 +64,49 @@ class EliasFano:
         n_low = (largest // max(2 * len(values), 1)).bit_length()
         bits = np.zeros(len(values) + (largest >> n_low) + 1, bool)
         bits[(values >> n_low) + np.arange(len(values))] = True
-        unary, low = np.packbits(bits, bitorder="little").tobytes(), FixedWidth.encode(values & ((1 << n_low) - 1))
-        return bytes([n_low]) + len(unary).to_bytes(_LENGTH_BYTES) + unary + low
+        unary = _as_words(bits)
+        return _header(n_low, len(unary)) + unary + FixedWidth.encode(values & ((1 << n_low) - 1))
 
     def __len__(self) -> int:
-        return int(self._ones_before[-1])
+        return len(self._ones)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        high = self._select(self._ones_before, positions, flip=0) - positions
-        return (high << self._n_low) | self._low[positions]
+        return ((self._ones[positions] - positions) << self._n_low) | self._low[positions]
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per target, the position of the first value that is no less, and whether that value equals it."""
         high, low = targets >> self._n_low, targets & ((1 << self._n_low) - 1)
         first, end = self._count_below(high), self._count_below(high + 1)
-        undecided = np.flatnonzero(first < end)
-        left, right = first[undecided], end[undecided]
-        while len(undecided):
-            middle = (left + right) >> 1
-            is_less = self._low[middle] < low[undecided]
-            left, right = np.where(is_less, middle + 1, left), np.where(is_less, right, middle)
-            first[undecided], goes_on = left, np.flatnonzero(left < right)
-            undecided, left, right = undecided[goes_on], left[goes_on], right[goes_on]
+        # A binary search among the values of equal high part. Each target joins at the first step that fits its range.
+        n_steps = np.frexp(end - first)[1].astype(np.int8)
+        order = np.argsort(-n_steps, stable=True)
+        passed, last, wanted = first[order] - 1, end[order] - 1, low[order]
+        for step in reversed(range(n_steps.max(initial=0))):
+            joined = slice(np.count_nonzero(n_steps > step))
+            probe = np.minimum(passed[joined] + (1 << step), last[joined])
+            passed[joined] += (probe - passed[joined]) * (self._low[probe] < wanted[joined])
+        first[order] = passed + 1
         return first, (first < end) & (self._low[first] == low)
 
     @cached_property
-    def _ones_before(self) -> np.ndarray:
-        return np.cumulative_sum(np.bitwise_count(self._unary), dtype=np.int64, include_initial=True)
+    def _ones(self) -> _Select:
+        return _Select(self._unary)
 
     @cached_property
-    def _zeros_before(self) -> np.ndarray:
-        return 8 * np.arange(len(self._ones_before)) - self._ones_before
+    def _zeros(self) -> _Select:
+        return _Select(~self._unary)
 
     def _count_below(self, high: np.ndarray) -> np.ndarray:
         """How many values have a smaller high part."""
-        nth_zero = np.clip(high - 1, 0, self._zeros_before[-1] - 1)
-        return np.where(high > 0, self._select(self._zeros_before, nth_zero, flip=0xFF) - nth_zero, 0)
+        nth_zero = np.clip(high - 1, 0, len(self._zeros) - 1)
+        return (self._zeros[nth_zero] - nth_zero) * (high > 0)
+
+
+def _header(*numbers: int) -> bytes:
+    return np.array(numbers, "<u8").tobytes()
+
 
-    def _select(self, before: np.ndarray, nth: np.ndarray, flip: int) -> np.ndarray:
-        """Where the ``nth`` bit of a kind stands, given how many come ``before`` each byte."""
-        byte = np.searchsorted(before, nth, side="right") - 1
-        return 8 * byte + _SET_BITS[self._unary[byte] ^ flip, nth - before[byte]]
+def _as_words(bits: np.ndarray) -> bytes:
+    """The bits, filled up to whole words. So whatever follows stays aligned, and can be read in place."""
+    packed = np.packbits(bits, bitorder="little").tobytes()
+    return packed + bytes(-len(packed) % _WORD_BYTES)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskfusion.llm import vocabulary
 from riskfusion.llm.batches import STEP_SETTINGS, bundles, rows_of
 from riskfusion.llm.ngram_training import write_trie
-from riskfusion.llm.ngram_trie import Trie, group, restore, sort_keys
+from riskfusion.llm.ngram_trie import Trie, group, restore
 from riskfusion.llm.ngram_windows import END, TOKEN_FIELDS, Tokens, shard_runs
 from riskfusion.llm.packing import pack, unpack
 from riskfusion.llm.saved import load_description, save_description
@@ -31,7 +31,7 @@ from riskfusion.shared_files import SharedFiles
 from riskfusion.storage import Scratch, shared_files, store, write_table
 
 MODEL_KIND = "n-gram model"
-WINDOWS_AT_ONCE = 1 << 16
+WINDOWS_AT_ONCE = 1 << 15
 PARCEL_BYTES_AT_ONCE = 1 << 18
 
 
@@ -213,7 +213,7 @@ def _look_up(trie: Trie, parcels: list[np.ndarray]) -> list[np.ndarray]:
 
 def _text_scores(tokens: Tokens, codes: np.ndarray, totals: Totals) -> dict[str, np.ndarray]:
     """Interpolate each token's probability from the ``codes`` of the distinct windows, and sum over each text."""
-    which, starts = group(sort_keys(tokens.windows(len(codes) + 1)))[1], np.cumsum(tokens.lengths) - tokens.lengths
+    which, starts = group(tokens.windows(len(codes) + 1))[1], np.cumsum(tokens.lengths) - tokens.lengths
     counts = np.where(tokens.terms == END, totals.n_texts, tokens.counts.astype(int))
     probability = ((counts + 1) / (totals.n_tokens + totals.n_types + 1))[tokens.codes]
     base_score = np.add.reduceat(np.log10(probability), starts)

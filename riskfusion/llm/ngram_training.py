@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskfusion.llm.batches import bundles, rows_of
-from riskfusion.llm.ngram_trie import count_levels, encode_trie, group, sort_keys
+from riskfusion.llm.ngram_trie import count_levels, encode_trie, group
 from riskfusion.llm.ngram_windows import END, Tokens, shard_runs
 from riskfusion.llm.packing import pack, unpack
 from riskfusion.operators.lookup import Lookup
@@ -77,8 +77,8 @@ def _count(texts: DataFrame, splitters: Broadcast) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in filter(lambda row: any(row["counted"]), rows_of(batches)):
-            windows, which = Tokens.unpacked(row).only(row["counted"]).distinct_windows(order)
-            counts, runs = np.bincount(which), dict(shard_runs(windows, splitters.value))
+            windows, counts = Tokens.unpacked(row).only(row["counted"]).distinct_windows(order)
+            runs = dict(shard_runs(windows, splitters.value))
             columns = ([pack(values[..., run]) for run in runs.values()] for values in (windows, counts))
             yield pa.record_batch([list(runs), *columns], ["shard", "windows", "counts"])
 
@@ -102,7 +102,7 @@ def _merged(windows: np.ndarray, parcels: Iterable[dict]) -> tuple[np.ndarray, n
     for several in bundles(parcels, "windows", MERGE_BYTES):
         windows = np.hstack([windows, *(unpack(one["windows"]).reshape(len(windows), -1) for one in several)])
         counts = np.concatenate([counts, *(unpack(one["counts"]) for one in several)])
-        examples, which = group(sort_keys(windows))
+        examples, which = group(windows)
         windows, counts = windows[:, examples], np.bincount(which, counts).astype(int)
     return windows, counts
 

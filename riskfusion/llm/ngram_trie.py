@@ -41,25 +41,37 @@ def restore(codes: np.ndarray, absent: float) -> np.ndarray:
     return np.concatenate([[absent], 10 ** (-np.arange(codes.max(initial=0)) / STEPS_PER_DECADE)])[codes]
 
 
-def sort_keys(windows: np.ndarray) -> np.ndarray:
-    """One integer per window, which compares as the windows do."""
+def group(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position for each distinct window, in sorted order, and for every window the number of its group."""
     keys = np.zeros(windows.shape[1], np.int64)
     for terms in windows:
         span = int(terms.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * span >> 63:
-            keys = group(keys)[1]
+            keys = group(keys[None])[1]
         keys *= span
         keys += terms
-    return keys
-
-
-def group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One position for each distinct key, in the keys' order, and for every key the number of its group."""
     order = np.argsort(keys)
     opens = np.diff(keys[order], prepend=-1) != 0
-    numbers = np.empty_like(order)
-    numbers[order] = np.cumsum(opens) - 1
-    return order[opens], numbers
+    keys[order] = np.cumsum(opens) - 1
+    return order[opens], keys
+
+
+def count_distinct(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows in sorted order, and how often each occurs. Those that fit one integer sort much faster."""
+    width = int(windows.max(initial=0)).bit_length()
+    if width * len(windows) > 63:
+        examples, which = group(windows)
+        return windows[:, examples], np.bincount(which)
+    keys = np.zeros(windows.shape[1], np.int64)
+    for terms in windows:
+        keys <<= width
+        keys |= terms
+    keys, counts = np.unique(keys, return_counts=True)
+    distinct = np.empty((len(windows), len(keys)), windows.dtype)
+    for terms in distinct[::-1]:
+        np.bitwise_and(keys, (1 << width) - 1, out=terms)
+        keys >>= width
+    return distinct, counts
 
 
 def count_levels(windows: np.ndarray, counts: np.ndarray) -> list[Level]:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from riskfusion.llm.ngram_trie import group, sort_keys
+from riskfusion.llm.ngram_trie import count_distinct
 from riskfusion.llm.packing import pack, unpack
 from riskfusion.llm.vocabulary import UNLISTED, Bundle
 
@@ -56,10 +56,9 @@ class Tokens(NamedTuple):
         return self._replace(lengths=self.lengths[texts], codes=self.codes[np.repeat(texts, self.lengths)])
 
     def distinct_windows(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct windows as terms, in sorted order, and which of them each token has."""
-        windows = self.windows(order)
-        examples, which = group(sort_keys(windows))
-        return self.terms[windows[:, examples]], which
+        """The distinct windows as terms, in sorted order, and how often each occurs."""
+        windows, counts = count_distinct(self.windows(order))
+        return self.terms.astype(np.min_scalar_type(-1 - self.terms[-1]))[windows], counts
 
 
 def shard_runs(windows: np.ndarray, splitters: np.ndarray) -> Iterator[tuple[int, slice]]:

@@ -2,6 +2,7 @@
 
 import random
 from bisect import bisect_left
+from collections import Counter
 from math import log2
 
 import numpy as np
@@ -52,10 +53,11 @@ def test_a_sequence_is_as_small_as_its_theory_says():
     assert 8 * len(EliasFano.encode(values)) / len(values) < 2.1 + log2(10**9 / len(values))
 
 
-def test_windows_of_huge_terms_sort_without_overflow():
-    windows = np.random.default_rng(0).choice([0, 1, 2**40, 2**40 + 1], size=(5, 300))
-    examples, _ = ngram_trie.group(ngram_trie.sort_keys(windows))
-    assert list(map(tuple, windows.T[examples])) == sorted(set(map(tuple, windows.T)))
+@pytest.mark.parametrize("largest", [2**12 - 1, 2**40])
+def test_windows_of_any_terms_are_counted_without_overflow(largest):
+    windows = np.random.default_rng(0).choice([0, 1, largest - 1, largest], size=(5, 3000))
+    distinct, counts = ngram_trie.count_distinct(windows)
+    assert list(zip(map(tuple, distinct.T), counts)) == sorted(Counter(map(tuple, windows.T)).items())
 
 
 def test_the_smoothing_gives_distributions_and_quantising_barely_moves_them():
