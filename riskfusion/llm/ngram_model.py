@@ -161,9 +161,8 @@ def _score(encoded: DataFrame, model: NgramModel, scratch: Scratch) -> DataFrame
 
     replies = scratch.store(_ask_shards(encoded, model))
     row = encoded.select(F.col("rows")[0].alias("row")).schema.toNullable().toDDL()
-    meeting = encoded.drop("counted").groupBy("bundle").cogroup(replies.groupBy("bundle"))
-    scored = meeting.applyInArrow(add_up, f"{row}, n_tokens long, n_known long, base_score double, score double")
-    return store(scored).selectExpr(
+    schema = f"{row}, n_tokens long, n_known long, base_score double, score double"
+    return store(vocabulary.per_bundle(encoded.drop("counted"), replies, add_up, schema)).selectExpr(
         "row.*",
         "n_tokens",
         "n_known",

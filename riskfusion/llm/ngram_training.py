@@ -93,7 +93,8 @@ def _count(texts: DataFrame, splitters: Broadcast) -> DataFrame:
     nothing = F.lit(pack(np.empty(0, int)))
     every_shard = texts.sparkSession.range(n_splitters + 1, numPartitions=1).select("id", nothing, nothing)
     parcels = texts.mapInArrow(deal, "shard long, windows binary, counts binary").union(every_shard)
-    return parcels.repartition(n_splitters + 1, "shard").groupBy("shard").applyInArrow(merge, _COUNTED)
+    dealt = parcels.withColumn("shard", F.col("shard").cast("int")).repartitionById(n_splitters + 1, "shard")
+    return dealt.groupBy("shard").applyInArrow(merge, _COUNTED)
 
 
 def _merged(windows: np.ndarray, parcels: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskfusion.llm.frames import text_or_empty
@@ -21,6 +21,9 @@ BUNDLE_BYTES = 16 << 20
 # What a row adds to the size of its bundle besides its text, which bounds the number of empty texts in one.
 ROW_BYTES = 64
 UNLISTED = -1
+# The ids that Spark gives to rows hold the task's number above this many bits.
+ID_ROW_BITS = 33
+MAX_TASKS = 1 << 17
 
 
 class Bundle(NamedTuple):
@@ -116,8 +119,26 @@ def map_encoded(
 
     asked = bundles.select("bundle", F.posexplode("words")).toDF("bundle", "code", "word")
     answers = asked.join(dictionary, "word").drop("word")
-    meeting = bundles.drop("words", "counts").groupBy("bundle").cogroup(answers.groupBy("bundle"))
-    return meeting.applyInArrow(meet, f"{bundles.select(kept).schema.toNullable().toDDL()}, {fields}")
+    schema = f"{bundles.select(kept).schema.toNullable().toDDL()}, {fields}"
+    return per_bundle(bundles.drop("words", "counts"), answers, meet, schema)
+
+
+def per_bundle(
+    bundles: DataFrame, others: DataFrame, meet: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """What ``meet`` makes of each stored bundle and the rows of ``others`` that name it.
+
+    Bundles are few and large, so they are dealt to the tasks in turn. Hashing would give some tasks several.
+    """
+    task, nth = F.shiftright("bundle", ID_ROW_BITS), F.col("bundle") % (1 << ID_ROW_BITS)
+    n_tasks, per_task = bundles.agg(F.max(task) + 1, F.max(nth) + 1).fillna(1).first()
+
+    def dealt(side: DataFrame) -> GroupedData:
+        # Both sides may stem from one table; naming their columns afresh keeps Spark from mixing them up.
+        placed = side.toDF(*side.columns).withColumn("turn", (task * per_task + nth).cast("int"))
+        return placed.repartitionById(min(n_tasks * per_task, MAX_TASKS), "turn").groupBy("turn")
+
+    return dealt(bundles).cogroup(dealt(others)).applyInArrow(meet, schema)
 
 
 def one_row(**values: bytes | np.ndarray | pa.Array) -> pa.RecordBatch:
