@@ -10,6 +10,7 @@ import math
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -60,7 +61,7 @@ class Totals(NamedTuple):
 class NgramModel:
     """A stored model. Shard i + 1 of its trie starts at the window in column i of ``splitters``."""
 
-    dictionary: DataFrame
+    dictionary: vocabulary.Dictionary
     shards: SharedFiles
     splitters: np.ndarray
     totals: Totals
@@ -70,8 +71,12 @@ class NgramModel:
         """The model in ``folder``; raises FileNotFoundError if there is no complete one."""
         saved = load_description(spark, folder, MODEL_KIND)
         parts = f"{folder}/{saved['parts']}"
-        dictionary, shards = spark.read.parquet(f"{parts}/dictionary"), shared_files(spark, f"{parts}/trie")
-        return cls(dictionary, shards, np.array(saved["splitters"], int), Totals(**saved["totals"]))
+        return cls(
+            vocabulary.Dictionary(spark.read.parquet(f"{parts}/dictionary"), saved["n_slots"]),
+            shared_files(spark, f"{parts}/trie"),
+            np.array(saved["splitters"], int),
+            Totals(**saved["totals"]),
+        )
 
 
 def fit_model(docs: DataFrame, folder: str, settings: Settings = Settings()) -> NgramModel:
@@ -135,18 +140,20 @@ def _fit(
     spark, parts = docs.sparkSession, f"parts-{uuid.uuid4().hex}"
     with Scratch(spark) as cutting:
         worded = cutting.store(vocabulary.bundle_texts(docs, carry, True, learn_from, settings.bundle_bytes))
-        dictionary = write_table(vocabulary.build_dictionary(worded), f"{folder}/{parts}/dictionary")
+        dictionary = vocabulary.build_dictionary(worded, partial(write_table, path=f"{folder}/{parts}/dictionary"))
         encoded = scratch.store(_encode(worded, dictionary))
     n_texts = encoded.select(F.explode("counted").alias("counted")).where("counted").count()
-    n_words, n_distinct = dictionary.agg(F.sum("count"), F.count("*")).fillna(0).first()
+    counts = dictionary.slots.select(F.explode("counts").alias("count"))
+    n_words, n_distinct = counts.agg(F.sum("count"), F.count("*")).fillna(0).first()
     totals = Totals(n_texts, n_words + n_texts, n_distinct + (n_texts > 0))
     files = shared_files(spark, f"{folder}/{parts}/trie")
     splitters = write_trie(encoded, files, totals.n_tokens, settings.order, settings.shard_tokens)
-    save_description(spark, folder, MODEL_KIND, parts=parts, splitters=splitters.tolist(), totals=totals._asdict())
+    layout = {"parts": parts, "n_slots": dictionary.n_slots, "splitters": splitters.tolist()}
+    save_description(spark, folder, MODEL_KIND, totals=totals._asdict(), **layout)
     return NgramModel(dictionary, files, splitters, totals), encoded
 
 
-def _encode(worded: DataFrame, dictionary: DataFrame) -> DataFrame:
+def _encode(worded: DataFrame, dictionary: vocabulary.Dictionary) -> DataFrame:
     return vocabulary.map_encoded(worded, dictionary, lambda bundle: Tokens.of(bundle).packed(), TOKEN_FIELDS)
 
 

@@ -7,18 +7,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfusion.llm.vocabulary import BUNDLE_BYTES, Bundle, build_dictionary, bundle_texts, map_encoded
+from riskfusion.llm.vocabulary import BUNDLE_BYTES, Bundle, Dictionary, build_dictionary, bundle_texts, map_encoded
 from riskfusion.storage import Scratch
 
 
 class TermMatrix(NamedTuple):
-    """The ``dictionary`` names each ``word``'s column, its ``term``, which is the same in all ``shards``.
+    """The ``dictionary`` names each word's column, its term, which is the same in all ``shards``.
 
     A shard lists its documents in ``rows``. The i-th has the terms ``indices[indptr[i]:indptr[i + 1]]``, in ascending
     order, and that slice of ``data`` says how often. Libraries for sparse matrices take the three arrays as they are.
     """
 
-    dictionary: DataFrame
+    dictionary: Dictionary
     shards: DataFrame
 
     def row_totals(self) -> DataFrame:
@@ -41,7 +41,7 @@ def build_term_matrix(
     ``carry`` columns. That of a null or empty text has no entries, and an empty table has no shards.
     """
     bundles = scratch.store(bundle_texts(docs, carry, bundle_bytes=shard_bytes))
-    dictionary = scratch.store(build_dictionary(bundles))
+    dictionary = build_dictionary(bundles, scratch.store)
     arrays = "indptr array<int>, indices array<long>, data array<int>"
     return TermMatrix(dictionary, map_encoded(bundles, dictionary, _compress_rows, arrays).drop("bundle", "counted"))
 

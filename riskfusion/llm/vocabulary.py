@@ -1,29 +1,52 @@
 """Global dictionary encoding: every distinct word of a corpus gets one number, its term, which holds in all texts.
 
 The dictionary grows with the corpus, so it is never broadcast. Texts are first packed into bundles that each have a
-small dictionary of their own. Only those words meet the global one, in a join, so even the commonest word is shuffled
-once per bundle. Words are maximal runs of anything but ASCII white space, and are compared byte by byte.
+small dictionary of their own. Only those words travel, in one parcel per slot of the global dictionary, so even the
+commonest word is shuffled once per bundle. Words lie between ASCII white space and are compared byte by byte.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from riskfusion.llm.batches import rows_of
 from riskfusion.llm.frames import text_or_empty
 from riskfusion.llm.packing import pack, unpack
 
 BUNDLE_BYTES = 16 << 20
 # What a row adds to the size of its bundle besides its text, which bounds the number of empty texts in one.
 ROW_BYTES = 64
-UNLISTED = -1
+# The words of this many bundles, in parcels from any number of them, are what one task looks up.
+BUNDLES_PER_TASK = 4
+MAX_PARCELS_PER_TASK = 100_000
+MAX_TASKS = 1 << 17
 # The ids that Spark gives to rows hold the task's number above this many bits.
 ID_ROW_BITS = 33
-MAX_TASKS = 1 << 17
+UNLISTED = -1
+
+
+class Dictionary(NamedTuple):
+    """Each of the ``slots`` lists the ``words`` in one range of hashes by falling count, and their ``counts``.
+
+    The slots take turns in numbering their words. So common words get small terms, although nothing is sorted as a
+    whole, and only the highest terms leave gaps.
+    """
+
+    slots: DataFrame
+    n_slots: int
+
+    def entries(self) -> DataFrame:
+        """One row per ``word``, with its ``term`` and ``count``."""
+        listed = self.slots.select("slot", F.posexplode(F.arrays_zip("words", "counts")))
+        term = F.col("pos").cast("long") * self.n_slots + F.col("slot")
+        return listed.select("col.words", term, "col.counts").toDF("word", "term", "count")
 
 
 class Bundle(NamedTuple):
@@ -33,7 +56,6 @@ class Bundle(NamedTuple):
     is ``UNLISTED`` and has count 0.
     """
 
-    number: int
     lengths: np.ndarray
     codes: np.ndarray
     terms: np.ndarray
@@ -42,11 +64,11 @@ class Bundle(NamedTuple):
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, one after the other, and how many each text has."""
-    pieces = pc.ascii_split_whitespace(texts)
-    is_word = pc.not_equal(pieces.values, "")
-    blanks = np.flatnonzero(~is_word.to_numpy(zero_copy_only=False))
-    ends = pieces.offsets.to_numpy()
-    return pieces.values.filter(is_word), np.diff(ends - np.searchsorted(blanks, ends))
+    pieces = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    # A blank text is split into one empty piece.
+    is_blank = pc.equal(pc.list_element(pieces, 0), "")
+    words = pa.ListArray.from_arrays(pieces.offsets, pieces.values, mask=is_blank)
+    return words.flatten(), words.value_lengths().fill_null(0).to_numpy()
 
 
 def bundle_texts(
@@ -58,87 +80,81 @@ def bundle_texts(
 ) -> DataFrame:
     """One row per ``bundle`` of whole texts, with their ``carry`` columns in ``rows``. Store it before any use.
 
-    Its ``counts`` say how often each of its ``words`` stands in the rows that are ``counted``. A null text is empty.
-    With ``lower``, A to Z are lower-cased first.
+    A null text is empty, and with ``lower``, A to Z are lower-cased. A bundle's words are in the order of their hashes,
+    and its ``counts`` say how often each stands in the rows that are ``counted``.
     """
 
     def encode(bundle: pa.RecordBatch) -> pa.RecordBatch:
         words, lengths = split_words(pc.ascii_lower(bundle["text"]) if lower else bundle["text"])
         coded, is_counted = words.dictionary_encode(), bundle["counted"].to_numpy(zero_copy_only=False)
-        codes, n_words = coded.indices.to_numpy(), len(coded.dictionary)
-        counts = np.bincount(codes[np.repeat(is_counted, lengths)], minlength=n_words)
-        # Common words get small codes, which pack better.
-        order = np.argsort(-counts, kind="stable")
+        codes, distinct = coded.indices.to_numpy(), coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
+        counts = np.bincount(codes[np.repeat(is_counted, lengths)], minlength=len(distinct))
+        hashes = np.fromiter(map(crc32, distinct), np.int64)
+        order = np.argsort(hashes)
         return one_row(
             rows=bundle["row"],
             counted=is_counted,
-            words=coded.dictionary.take(order),
-            counts=counts[order],
+            words=b" ".join(distinct[order]),
+            hash_gaps=pack(np.diff(hashes[order], prepend=0)),
+            counts=pack(counts[order]),
             lengths=pack(lengths),
             codes=pack(np.argsort(order).astype(np.int32)[codes]),
         )
 
     texts = docs.select(
-        F.struct(*carry).alias("row"),
-        text_or_empty().alias("text"),
-        F.lit(counted).eqNullSafe(True).alias("counted"),
+        F.struct(*carry).alias("row"), text_or_empty().alias("text"), F.lit(counted).eqNullSafe(True).alias("counted")
     )
     schema = f"""{texts.select(F.array("row").alias("rows")).schema.toNullable().toDDL()}, counted array<boolean>,
-                 words array<string>, counts array<long>, lengths binary, codes binary"""
+                 words binary, hash_gaps binary, counts binary, lengths binary, codes binary"""
     bundles = texts.mapInArrow(lambda batches: map(encode, _cut(batches, bundle_bytes)), schema)
     return bundles.withColumn("bundle", F.monotonically_increasing_id())
 
 
-def build_dictionary(bundles: DataFrame) -> DataFrame:
-    """Each counted ``word`` with its ``term`` and its ``count`` in all bundles. Common words get small terms.
+def build_dictionary(bundles: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> Dictionary:
+    """The dictionary of all counted words, whose table is stored by ``keep``."""
+    n_slots = bundles.count() // BUNDLES_PER_TASK + 1
 
-    The words are hashed into as many slots as there are bundles, and the slots take turns in numbering their own. So
-    nothing is sorted as a whole, and only the highest terms leave gaps.
-    """
-    n_slots = max(bundles.count(), 1)
-    listed = bundles.select(F.inline(F.arrays_zip("words", "counts")).alias("word", "count")).where("count > 0")
-    totals = listed.groupBy("word").agg(F.sum("count").alias("count"))
-    slot = F.pmod(F.xxhash64("word"), F.lit(n_slots))
-    turn = F.row_number().over(Window.partitionBy(slot).orderBy(F.desc("count"), "word")).cast("long") - 1
-    return totals.select("word", (turn * n_slots + slot).alias("term"), "count")
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = []
+        for parcels in batches:
+            counts = np.concatenate(list(map(unpack, parcels["counts"].to_pylist())), dtype=np.int64)
+            listed = pa.table({"word": _words_in(parcels["words"])[0], "count": counts}).filter(counts > 0)
+            by_word = pa.concat_tables([*totals, listed]).group_by("word", use_threads=False)
+            totals = [by_word.aggregate([("count", "sum")]).rename_columns(["word", "count"])]
+        words, counts = totals[0].sort_by([("count", "descending"), ("word", "ascending")]).columns
+        yield one_row(words=words.combine_chunks(), counts=counts.combine_chunks()).add_column(0, "slot", [key[0]])
+
+    by_slot = _dealt(_parcels(bundles, n_slots).drop("bundle"), F.col("slot"), n_slots)
+    return Dictionary(keep(by_slot.applyInArrow(add_up, "slot int, words array<string>, counts array<long>")), n_slots)
 
 
 def map_encoded(
-    bundles: DataFrame, dictionary: DataFrame, convert: Callable[[Bundle], dict], fields: str
+    bundles: DataFrame, dictionary: Dictionary, convert: Callable[[Bundle], dict], fields: str
 ) -> DataFrame:
     """Per ``bundle``, its ``rows``, which are ``counted``, and the ``fields`` that ``convert`` makes of its texts."""
     kept = ["bundle", "rows", "counted"]
 
-    def meet(own: pa.Table, entries: pa.Table) -> pa.Table:
+    def meet(own: pa.Table, answers: pa.Table) -> pa.Table:
         lengths, codes = (unpack(own[name][0].as_py()) for name in ("lengths", "codes"))
-        n_words = codes.max(initial=-1) + 1
-        terms, counts, listed = np.full(n_words, UNLISTED), np.zeros(n_words, int), entries["code"].to_numpy()
-        terms[listed], counts[listed] = entries["term"].to_numpy(), entries["count"].to_numpy()
-        converted = one_row(**convert(Bundle(own["bundle"][0].as_py(), lengths, codes, terms, counts)))
+        terms, counts = (
+            np.concatenate([np.empty(0, int), *map(unpack, answers.sort_by("slot")[name].to_pylist())])
+            for name in ("terms", "counts")
+        )
+        converted = one_row(**convert(Bundle(lengths, codes, terms + UNLISTED, counts)))
         return pa.table([*own.select(kept).columns, *converted.columns], [*kept, *converted.column_names])
 
-    asked = bundles.select("bundle", F.posexplode("words")).toDF("bundle", "code", "word")
-    answers = asked.join(dictionary, "word").drop("word")
     schema = f"{bundles.select(kept).schema.toNullable().toDDL()}, {fields}"
-    return per_bundle(bundles.drop("words", "counts"), answers, meet, schema)
+    return per_bundle(bundles.select(*kept, "lengths", "codes"), _look_up(bundles, dictionary), meet, schema)
 
 
 def per_bundle(
     bundles: DataFrame, others: DataFrame, meet: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """What ``meet`` makes of each stored bundle and the rows of ``others`` that name it.
-
-    Bundles are few and large, so they are dealt to the tasks in turn. Hashing would give some tasks several.
-    """
+    """What ``meet`` makes of each stored bundle and the rows of ``others`` that name it."""
     task, nth = F.shiftright("bundle", ID_ROW_BITS), F.col("bundle") % (1 << ID_ROW_BITS)
     n_tasks, per_task = bundles.agg(F.max(task) + 1, F.max(nth) + 1).fillna(1).first()
-
-    def dealt(side: DataFrame) -> GroupedData:
-        # Both sides may stem from one table; naming their columns afresh keeps Spark from mixing them up.
-        placed = side.toDF(*side.columns).withColumn("turn", (task * per_task + nth).cast("int"))
-        return placed.repartitionById(min(n_tasks * per_task, MAX_TASKS), "turn").groupBy("turn")
-
-    return dealt(bundles).cogroup(dealt(others)).applyInArrow(meet, schema)
+    own, named = (_dealt(side, task * per_task + nth, n_tasks * per_task) for side in (bundles, others))
+    return own.cogroup(named).applyInArrow(meet, schema)
 
 
 def one_row(**values: bytes | np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -150,6 +166,55 @@ def one_row(**values: bytes | np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch({name: cell(value) for name, value in values.items()})
 
 
+def _look_up(bundles: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Per ``bundle`` and ``slot``, the packed ``terms``, counted from ``UNLISTED``, and ``counts`` of its words.
+
+    A slot is copied to as many lanes as keep each task's parcels bounded, however small the dictionary is.
+    """
+    n_slots = dictionary.n_slots
+    n_lanes = max(math.ceil(bundles.count() / min(BUNDLES_PER_TASK * n_slots, MAX_PARCELS_PER_TASK)), 1)
+
+    def answer(parcels: pa.Table, slot: pa.Table) -> pa.Table:
+        words, lengths = _words_in(parcels["words"].combine_chunks())
+        rank = pc.index_in(words, pc.list_flatten(slot["words"])).fill_null(-1).to_numpy().astype(int)
+        terms = np.where(rank < 0, UNLISTED, rank * n_slots + np.repeat(parcels["slot"].to_numpy(), lengths))
+        counts, ends = np.append(pc.list_flatten(slot["counts"]).to_numpy(), 0)[rank], np.cumsum(lengths)
+        packed = (pa.array(map(pack, np.split(each, ends)[:-1]), pa.binary()) for each in (terms - UNLISTED, counts))
+        return pa.table([parcels["bundle"], parcels["slot"], *packed], ["bundle", "slot", "terms", "counts"])
+
+    asked = _parcels(bundles, n_slots).drop("counts").withColumn("lane", F.pmod(F.hash("bundle"), F.lit(n_lanes)))
+    copies = dictionary.slots.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    asked, copies = (_dealt(side, F.expr(f"slot * {n_lanes} + lane"), n_slots * n_lanes) for side in (asked, copies))
+    return asked.cogroup(copies).applyInArrow(answer, "bundle long, slot long, terms binary, counts binary")
+
+
+def _parcels(bundles: DataFrame, n_slots: int) -> DataFrame:
+    """The ``words`` of each ``bundle`` that fall to one ``slot``, joined by blanks, and their packed ``counts``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in filter(lambda row: row["words"], rows_of(batches)):
+            words, counts, hashes = row["words"], unpack(row["counts"]), np.cumsum(unpack(row["hash_gaps"]))
+            slots, firsts = np.unique(hashes * n_slots >> 32, return_index=True)
+            starts = np.flatnonzero(np.frombuffer(b" " + words, np.uint8) == ord(" "))[firsts]
+            parts = [words[start:end] for start, end in zip(starts, [*starts[1:], None])]
+            columns = [pa.repeat(row["bundle"], len(slots)), slots, parts, [*map(pack, np.split(counts, firsts[1:]))]]
+            yield pa.record_batch(columns, ["bundle", "slot", "words", "counts"])
+
+    worded = bundles.select("bundle", "words", "hash_gaps", "counts")
+    return worded.mapInArrow(cut, "bundle long, slot long, words binary, counts binary")
+
+
+def _words_in(parcels: pa.BinaryArray) -> tuple[pa.Array, np.ndarray]:
+    return split_words(parcels.view(pa.string()))
+
+
+def _dealt(rows: DataFrame, turn: Column, n_turns: int) -> GroupedData:
+    """Groups that are few and large go to the tasks in turn. Hashing would give some tasks several."""
+    # Two sides may stem from one table; naming their columns afresh keeps Spark from mixing them up.
+    placed = rows.toDF(*rows.columns).withColumn("turn", turn.cast("int"))
+    return placed.repartitionById(min(n_turns, MAX_TASKS), "turn").groupBy("turn")
+
+
 def _cut(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that end with the row at which they reach ``n_bytes``."""
     waiting, room = [], n_bytes

@@ -86,10 +86,10 @@ def test_a_saved_model_is_mapped_and_prefers_unseen_text_in_the_right_order(spar
     model = NgramModel.load(spark, str((tmp_path / "new").rename(folder)))
     assert model.splitters.shape[1] >= 3 and isinstance(model.shards.open("0.arrow"), pa.MemoryMappedFile)
 
-    texts = [fluent, " ".join(random.Random(0).sample(fluent.split(), 300)), prose(1, 300), None]
-    scored = ngram_model.score_texts(documents(spark, texts), model)
+    texts = [fluent, " ".join(random.Random(0).sample(fluent.split(), 300)), prose(1, 300), None, " ", "W0"]
+    scored = ngram_model.score_texts(documents(spark, texts), model, bundle_bytes=1)
     assert_scores(scored, LanguageModel(training), texts)
-    in_order, shuffled, foreign, _ = (perplexity for _, perplexity in rows(scored, "doc_id", "perplexity"))
+    in_order, shuffled, foreign, *_ = (perplexity for _, perplexity in rows(scored, "doc_id", "perplexity"))
     assert in_order < 5 and 10 * in_order < shuffled < foreign
 
 
