@@ -1,5 +1,6 @@
 """Parquet tables that jobs keep current from run to run. Every step can be repeated after a stop."""
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,7 +14,9 @@ from riskfusion.functions.text import any_of
 from riskfusion.operators.cleaning import dedupe_first
 from riskfusion.operators.splits import distinct_days
 from riskfusion.session import small_table
-from riskfusion.storage import cached, exists, is_committed, write_table
+from riskfusion.sources.manifest import FULL_FILE_ROWS, Manifest
+from riskfusion.sources.versioned import VersionedTable
+from riskfusion.storage import cached, is_committed, write_table
 
 SEED_GENERATION = 0
 # Up to this many keys of a batch are broadcast, so that the stored keys are filtered in place and not shuffled.
@@ -21,15 +24,19 @@ BROADCAST_KEYS = 1_000_000
 # Keys that start with the same characters form a range. A scan is given up to this many ranges, or else their span.
 KEY_PREFIX = 4
 MAX_KEY_RANGES = 64
+COMPACT_EVERY = 8
 
 
 @dataclass(frozen=True, eq=False)
 class EventStore:
     """An append-only event table in which a stored ``key`` always wins over a later row with that key.
 
-    It is partitioned by ``generation``, the load that brought a row, and by the month of the row's ``day``, and each
-    file is sorted by key, which makes Parquet's statistics an index of the keys. So "what is new", "what happened on
-    these days" and "which of these keys are known" all read a small part of it. One job writes to it at a time.
+    Each load is a folder with files per month of the rows' ``day``, sorted by key. A manifest says what every file can
+    hold. So "what is new", "what happened on these days" and "which of these keys are known" open only the files that
+    can match, and no folder is listed. A load counts once the manifest names it. One job writes at a time.
+
+    Every few loads, small files are merged into a folder that only the manifest knows of. The loads stay as they are,
+    so the store can also be read as a plain Parquet table.
     """
 
     spark: SparkSession
@@ -38,59 +45,94 @@ class EventStore:
     key: str
     day: Column
 
+    def manifest(self) -> Manifest:
+        """The files that make up the store now."""
+        return Manifest(self._contents.read())
+
     def read(self) -> DataFrame:
-        """All stored rows, with their ``day``, ``generation`` and ``month``."""
-        schema = f"{self.schema.toNullable().toDDL()}, day date, generation int, month date"
-        if not exists(self.spark, self.path):
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        """All stored rows, with their ``day`` and the ``generation`` that brought them."""
+        return self._rows(self.manifest().files())
 
     def on_days(self, days: Collection[date]) -> DataFrame:
         """The stored rows of some days."""
-        return self.read().where(is_any_day("month", {day.replace(day=1) for day in days}) & is_any_day("day", days))
+        return self._rows(self.manifest().on_days(days).files()).where(is_any_day("day", days))
 
-    def near_keys(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the ranges of keys that ``rows`` occupy, so that a stray old key widens no range."""
-        text = F.col(self.key).cast("string")
-        ranges = rows.groupBy(F.length(text), F.substring(text, 1, KEY_PREFIX)).agg(F.min(self.key), F.max(self.key))
-        found = ranges.dropna().take(MAX_KEY_RANGES + 1)
-        if len(found) > MAX_KEY_RANGES:
-            return self.read()
-        return self.read().where(any_of(F.col(self.key).between(lowest, highest) for *_, lowest, highest in found))
+    def of_generation(self, generation: int) -> DataFrame:
+        """The rows that one generation brought."""
+        files = self.manifest().spanning("generation", generation, generation).files()
+        return self._rows(files).where(F.col("generation") == generation)
 
     def days_of(self, generation: int) -> list[date]:
-        """The days for which a load brought rows."""
-        return distinct_days(self.read().where(F.col("generation") == generation), "day")
+        """The days for which a generation brought rows."""
+        return distinct_days(self.of_generation(generation), "day")
+
+    def near_keys(self, rows: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+        """The stored rows, perhaps of some ``days`` only, in the files and ranges where keys of ``rows`` could be."""
+        keys, text = rows.select(self.key).dropna(), F.col(self.key).cast("string")
+        extremes = F.min(self.key).alias("lowest"), F.max(self.key).alias("highest")
+        ranges = keys.groupBy(F.length(text), F.substring(text, 1, KEY_PREFIX)).agg(*extremes).take(MAX_KEY_RANGES + 1)
+        if len(ranges) > MAX_KEY_RANGES:
+            ranges = keys.agg(*extremes).collect()
+        if not ranges:
+            return self._rows([])
+        files = self.manifest().spanning("key", min(one.lowest for one in ranges), max(one.highest for one in ranges))
+        wanted = any_of(F.col(self.key).between(one.lowest, one.highest) for one in ranges)
+        if days is not None:
+            files, wanted = files.on_days(days), wanted & is_any_day("day", days)
+        return self._rows(files.holding(keys).files()).where(wanted)
 
     def seed(self, rows: DataFrame) -> None:
-        """Start the store with ``rows`` as they are, unless an earlier run has done so."""
-        folder = f"{self.path}/generation={SEED_GENERATION}"
-        if not is_committed(self.spark, folder):
-            write_table(self._by_month(rows), folder, ["month"])
+        """Start the store with ``rows`` as they are, unless an earlier run has started it."""
+        if not self._contents.version():
+            self._commit("load=", self._dated(rows, SEED_GENERATION).repartitionByRange("month", self.key))
 
     def append_new(
-        self, rows: DataFrame, order: Sequence[str], generation: int = 1, among: DataFrame | None = None
+        self, rows: DataFrame, order: Sequence[str], generation: int = 1, days: Collection[date] | None = None
     ) -> None:
         """Append the first of ``rows`` in ``order`` for each key that is not stored yet.
 
-        ``among`` is the part of the store in which those keys could be; by default, all of it.
+        If stored rows with those keys can only be of certain ``days``, naming them spares the files of all others.
         """
         with cached(rows):
-            n_keys, lowest, highest = rows.select(F.count(self.key), F.min(self.key), F.max(self.key)).first()
-            if not n_keys:
-                return
-            known = self.near_keys(rows) if among is None else among
-            known = known.where(F.col(self.key).between(lowest, highest))
-            if n_keys <= BROADCAST_KEYS:
-                known = known.join(F.broadcast(rows.select(self.key).dropna()), self.key, "left_semi")
-            first = dedupe_first(rows.dropna(subset=self.key), [self.key], order)
-            unseen = first.join(known.select(self.key).distinct(), self.key, "left_anti")
-            self._by_month(unseen).write.parquet(f"{self.path}/generation={generation}", "append", "month")
-
-    def _by_month(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers a month's rows into few files, and splits a month that is too large for one task."""
-        dated = rows.select(*self.schema.names, self.day.alias("day")).withColumn("month", F.trunc("day", "month"))
-        return dated.hint("rebalance", "month").sortWithinPartitions("month", self.key)
+            unseen = dedupe_first(rows.dropna(subset=self.key), [self.key], order)
+            if self._contents.version() and (known := self.near_keys(rows, days)).inputFiles():
+                if rows.count() <= BROADCAST_KEYS:
+                    known = known.join(F.broadcast(rows.select(self.key)), self.key, "left_semi")
+                unseen = unseen.join(known.select(self.key).distinct(), self.key, "left_anti")
+            # Rebalancing gathers a month's rows into few files, and splits a month that is too large for one task.
+            self._commit("load=", self._dated(unseen, generation).hint("rebalance", "month"))
+        if self._contents.version() % COMPACT_EVERY == 0:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the small files that have gathered, into files with ranges of keys that do not overlap."""
+        if files := self.manifest().mergeable().files():
+            rows = self._rows(files).withColumn("month", F.trunc("day", "month"))
+            n_files = math.ceil(rows.count() / FULL_FILE_ROWS)
+            self._commit("_merged/load=", rows.repartitionByRange(n_files, "month", self.key), replaced=files)
+
+    @property
+    def _contents(self) -> VersionedTable:
+        key_type = self.schema[self.key].dataType.simpleString()
+        return VersionedTable(self.spark, f"{self.path}/_manifest", Manifest.schema(key_type))
+
+    def _rows(self, files: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema.toNullable().toDDL()}, day date, generation bigint"
+        if not files:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{file}" for file in files))
+
+    def _dated(self, rows: DataFrame, generation: int) -> DataFrame:
+        dated = rows.select(*self.schema.names, self.day.alias("day"))
+        return dated.withColumns({"generation": F.lit(generation).cast("bigint"), "month": F.trunc("day", "month")})
+
+    def _commit(self, prefix: str, rows: DataFrame, replaced: Sequence[str] = ()) -> None:
+        """The folder is named for the coming version, so the next attempt overwrites what a stopped one left."""
+        folder = f"{prefix}{self._contents.version() + 1}"
+        written = write_table(rows.sortWithinPartitions("month", self.key), f"{self.path}/{folder}", ["month"])
+        if written.inputFiles():
+            contents = self.manifest().replacing(replaced, Manifest.of(written, self.key, folder))
+            self._contents.replace(contents.entries.hint("rebalance"))
 
 
 @dataclass(frozen=True)

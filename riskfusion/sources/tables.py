@@ -1,6 +1,7 @@
 """Batch and stream readers for the input tables."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -32,11 +33,18 @@ def read_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return read_table(spark, inputs, "area_days")
 
 
-def stream_table(spark: SparkSession, inputs: Inputs, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of its Parquet files, in the order in which they landed."""
+def stream_files(
+    spark: SparkSession, folder: str, files: Iterable[str], table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Some Parquet files of an input table as a stream, in the order in which they landed. No folder is listed."""
     reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFileAge", NO_EXPIRY)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder, whereas a glob may also match a table that is a single file.
-    parent, slash, name = table_path(inputs, table).rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    # Hadoop expands alternatives that hold a slash into paths of their own, and reads each as a pattern once more.
+    alternatives = ",".join(literal_pattern(literal_pattern(f"./{file}")) for file in files)
+    return reader.parquet(f"{literal_pattern(folder)}{{{alternatives}}}")
+
+
+def literal_pattern(name: str) -> str:
+    """A glob pattern that matches only ``name``."""
+    return re.sub(r"[\\{},\[\]*?]", r"\\\g<0>", name)

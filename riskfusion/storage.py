@@ -21,6 +21,8 @@ REPORT_PREVIEW_ROWS = 40
 WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # Small row groups, measured from the first row on, keep tasks lean even where a row is megabytes wide.
 SCRATCH_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+# Markers, checksums and files that are still being copied.
+_NOT_DATA = re.compile(r"^\.|^_[^=]*$|\._COPYING_$")
 
 log = logging.getLogger(__name__)
 _folder_lock = threading.Lock()
@@ -80,6 +82,40 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def names_starting(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in a small folder that start with ``prefix``; none if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location)) if exists(spark, folder) else ()
+    return [name for name in names if name.startswith(prefix)]
+
+
+def list_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files that Spark would read at or below ``path``, named from its parent folder.
+
+    The file system hands them over a page at a time, so the whole list is never in memory.
+    """
+    file_system, location = _locate(spark, path)
+
+    def below(entry: object, name: str) -> Iterator[str]:
+        if not entry.isDirectory():
+            yield name
+            return
+        children = file_system.listStatusIterator(entry.getPath())
+        while children.hasNext():
+            child = children.next()
+            if not _NOT_DATA.search(child_name := child.getPath().getName()):
+                yield from below(child, f"{name}/{child_name}")
+
+    if file_system.exists(location):
+        yield from below(file_system.getFileStatus(location), location.getName())
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table and return it as stored, so that later steps do not compute it again."""
     df.write.options(**WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by))

@@ -8,7 +8,7 @@ from riskfusion.schemas import MEDIA_EVENTS, ddl
 from riskfusion.session import spread
 from riskfusion.sources import archives, media
 from riskfusion.sources.stores import EventStore
-from riskfusion.sources.tables import Inputs, stream_table
+from riskfusion.sources.tables import Inputs
 from riskfusion.storage import JobOutput, Scratch
 from riskfusion.streaming.runner import drain
 
@@ -25,14 +25,14 @@ def media_file_stream(
     schema = StructType.fromDDL(f"{ddl(MEDIA_EVENTS)}, file_id bigint, line_no int")
     store = EventStore(spark, output.path("media_live"), schema, "global_event_id", media.event_date())
 
-    def store_new_events(files: DataFrame, _batch_id: int) -> None:
+    def store_new_events(files: DataFrame, number: int) -> None:
         with Scratch(spark) as filing:
             batches = archives.in_batches(media.exports(files), "file_id", files_per_batch, filing)
             for first_id, batch in batches.items():
                 with Scratch(spark) as scratch:
                     decoded = scratch.store(media.decode(spread(batch), LATEST_NEWS))
-                    store.append_new(media.export_events(decoded), media.ARRIVAL)
+                    store.append_new(media.export_events(decoded), media.ARRIVAL, number)
                     output.table(f"reports/damaged_live_archives/batch={first_id}", media.damaged_exports(decoded))
 
-    drain(stream_table(spark, inputs, "media_files"), store_new_events, output.path("progress/media_live"))
+    drain(spark, inputs, "media_files", store_new_events, output.path("progress/media_live"), order="file_id")
     return store.read().select(*schema.names)

@@ -2,19 +2,50 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskfusion.sources.tables import Inputs, stream_files, table_path
+from riskfusion.streaming.ledger import FileLedger
 
-def drain(stream: DataFrame, handle: Callable[[DataFrame, int], object], progress_folder: str) -> None:
-    """Pass everything that landed since the last run to ``handle``, batch by batch, then stop.
+# A batch's number holds that of its leg above this many bits.
+BATCH_BITS = 32
 
-    A batch that was cut short is handed over again on the next run, so ``handle`` must be repeatable. The jobs get
-    that from their stored tables, not from stream state: a watermark would let a late copy through or lose a late
-    record, and state without one would grow for ever.
+
+def drain(
+    spark: SparkSession,
+    inputs: Inputs,
+    table: str,
+    handle: Callable[[DataFrame, int], object],
+    progress_folder: str,
+    files_per_batch: int | None = None,
+    order: str | None = None,
+) -> None:
+    """Pass everything that landed in a table since the last run to ``handle``, batch by batch, then stop.
+
+    Batch numbers rise from run to run. With ``order`` in place of ``files_per_batch``, the batches of one run follow
+    each other in that column.
+
+    A batch that was cut short is handed over again on the next run, under the same number, so ``handle`` must be
+    repeatable. The jobs get that from their stored tables, not from stream state: a watermark would let a late copy
+    through or lose a late record, and state without one would grow for ever.
     """
+    ledger = FileLedger(spark, progress_folder)
+    ledger.admit(table_path(inputs, table), order)
+    for leg in ledger.pending():
+        stream = stream_files(spark, leg.folder, leg.files, table, files_per_batch)
+        if leg.lowest is not None:
+            stream = stream.where(F.col(order) >= leg.lowest)
+        if leg.below is not None:
+            stream = stream.where(F.col(order) < leg.below)
+        _run(stream, handle, leg.number << BATCH_BITS, ledger.progress_folder(leg.number))
+        ledger.finish(leg)
+
+
+def _run(stream: DataFrame, handle: Callable[[DataFrame, int], object], first_number: int, checkpoints: str) -> None:
     query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", progress_folder)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, first_number + batch_id))
+        .option("checkpointLocation", checkpoints)
         .trigger(availableNow=True)
         .start()
     )

@@ -1,21 +1,21 @@
 """The live ship-tracking feed."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfusion.functions.dates import is_any_day, utc_day
+from riskfusion.functions.dates import utc_day
 from riskfusion.functions.geo import within_box
-from riskfusion.operators import rollups
 from riskfusion.operators.splits import distinct_days
 from riskfusion.presets import FOCUS_BOX, Box
-from riskfusion.session import spread
-from riskfusion.sources.stores import EventStore, Snapshot
-from riskfusion.sources.tables import Inputs, stream_table
+from riskfusion.schemas import TABLES, ddl
+from riskfusion.session import small_table, spread
+from riskfusion.sources.stores import EventStore
+from riskfusion.sources.tables import Inputs
 from riskfusion.sources.vessels import decode_vessels
 from riskfusion.storage import JobOutput, cached
 from riskfusion.streaming.runner import drain
+from riskfusion.streaming.ship_counts import ShipCounts
 
+FEED = "vessel_messages"
 # A backlog is worked off in steps of this size, each of which is kept if a later one fails.
 FILES_PER_BATCH = 1000
 
@@ -29,9 +29,15 @@ def vessel_capture_stream(
 ) -> DataFrame:
     """Capture the decoded ship messages inside the box, each once however late or often it comes, across restarts."""
     output = JobOutput(spark, output_dir)
-    landed = stream_table(spark, inputs, "vessel_messages", files_per_batch)
-    store = _capture_store(landed, output.path("vessel_capture"))
-    drain(landed, lambda messages, _batch_id: _capture(store, messages, box), output.path("progress/vessel_capture"))
+    schema = decode_vessels(small_table(spark, [], ddl(TABLES[FEED]))).schema
+    store = EventStore(spark, output.path("vessel_capture"), schema, "message_id", utc_day("received_at"))
+
+    def capture(messages: DataFrame, batch: int) -> None:
+        # A copy carries its original's time, so only the stored messages of the batch's days need to be looked at.
+        with cached(_inside(messages, box)) as inside:
+            store.append_new(inside, ["received_at"], batch, distinct_days(inside, store.day))
+
+    drain(spark, inputs, FEED, capture, output.path("progress/vessel_capture"), files_per_batch)
     return store.read().select(*store.schema.names)
 
 
@@ -44,35 +50,18 @@ def vessels_daily_stream(
 ) -> DataFrame:
     """Keep daily counts of ships, tankers and anchored ships inside the box current from the live feed.
 
-    Each batch is captured, and the days that it touches are counted afresh from the capture. So distinct counts are
-    exact, a late message counts for its own day, and a batch that is handed over twice counts once.
+    A batch adds only what is new to a day, whose earlier messages are never counted again. Distinct counts
+    are exact, a late message counts for its own day, and a batch that is handed over twice counts once.
     """
     output = JobOutput(spark, output_dir)
-    landed = stream_table(spark, inputs, "vessel_messages", files_per_batch)
-    store = _capture_store(landed, output.path("vessel_capture"))
-    table = Snapshot(spark, output.path("vessels_daily"))
-
-    def recount(messages: DataFrame, _batch_id: int) -> None:
-        if touched := _capture(store, messages, box):
-            untouched = table.read().where(~is_any_day("fecha", touched))
-            table.replace(untouched.unionByName(rollups.vessels_daily(store.on_days(touched))))
+    counts = ShipCounts(spark, output.path("vessels_daily"), output.path("vessels_daily_facts"))
 
-    if table.read() is None:
-        table.replace(rollups.vessels_daily(store.read()))
-    drain(landed, recount, output.path("progress/vessels_daily"))
-    return table.read()
+    def count(messages: DataFrame, batch: int) -> None:
+        counts.add(_inside(messages, box), batch)
 
+    drain(spark, inputs, FEED, count, output.path("progress/vessels_daily"), files_per_batch)
+    return counts.read()
 
-def _capture_store(landed: DataFrame, path: str) -> EventStore:
-    return EventStore(landed.sparkSession, path, decode_vessels(landed).schema, "message_id", utc_day("received_at"))
 
-
-def _capture(store: EventStore, messages: DataFrame, box: Box) -> list[date]:
-    """Store a batch's unseen messages inside the box, and return the days of all its messages there.
-
-    A copy carries its original's time, so only the stored messages of those days need to be looked at.
-    """
-    with cached(decode_vessels(spread(messages)).where(within_box(box))) as inside:
-        days = distinct_days(inside, store.day)
-        store.append_new(inside, ["received_at"], among=store.on_days(days))
-    return days
+def _inside(messages: DataFrame, box: Box) -> DataFrame:
+    return decode_vessels(spread(messages)).where(within_box(box))

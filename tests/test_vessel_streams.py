@@ -1,9 +1,12 @@
+from datetime import UTC, date, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskfusion.session import small_table
 from riskfusion.sources.stores import EventStore
-from riskfusion.streaming import vessels
-from tests.helpers import assert_same_rows, land, run_statement, stop_on_call, stored_records
+from riskfusion.streaming import ship_counts, vessels
+from tests.helpers import assert_same_rows, land, rows, run_statement, stop_on_call, stored_records
 
 
 def test_late_and_repeated_messages_across_a_stop(spark, tiny_dir, tmp_path, monkeypatch):
@@ -32,3 +35,21 @@ def test_a_resumed_capture_takes_a_file_that_is_a_month_old(spark, tiny_dir, tmp
 def test_a_feed_without_usable_messages_gives_an_empty_table(spark, tmp_path):
     inputs = land(tmp_path, "vessel_messages", [{"message_id": 1, "payload": "ping"}])
     assert vessels.vessels_daily_stream(spark, inputs).isEmpty()
+
+
+def test_a_batch_adds_only_its_new_facts_and_counts_once(spark, tmp_path, monkeypatch):
+    def batch(*messages):
+        dated = [(number, datetime(2024, 1, day, tzinfo=UTC), *rest) for number, day, *rest in messages]
+        columns = "message_id bigint, received_at timestamp, mmsi bigint, sog double, nav_status int, ship_type int"
+        return small_table(spark, dated, columns)
+
+    counts = ship_counts.ShipCounts(spark, f"{tmp_path}/days", f"{tmp_path}/facts")
+    counts.add(batch(*((number, 9, 7, 2.0, 0, None) for number in range(100)), (100, 1, 8, None, None, 80)), 0)
+
+    as_days, summed = ship_counts._as_days, []
+    monkeypatch.setattr(ship_counts, "_as_days", lambda facts: summed.append(rows(facts, "fact")) or as_days(facts))
+    later = batch((5, 9, 7, 2.0, 0, None), (101, 9, 7, 103.0, 1, None), (102, 1, None, 4.0, 1, None))
+    for _ in range(2):
+        counts.add(later, 1)
+        assert rows(counts.read()) == [(date(2024, 1, 1), 1, 1, 0, 4.0), (date(2024, 1, 9), 1, 0, 1, 3.0)]
+    assert summed == [[("2024-01-01 message 102",), ("2024-01-09 anchored 7",), ("2024-01-09 message 101",)]]
