@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from riskfusion.functions.dates import SECONDS_PER_DAY, day_number, epoch_seconds, midnight_stamp, stamp_range
 from riskfusion.functions.geo import region_of, within_box
+from riskfusion.operators.cleaning import union_sources
 from riskfusion.operators.lookup import Lookup
 from riskfusion.presets import DAYTIME_HOURS, Box, Period
 from riskfusion.session import small_table
+from riskfusion.storage import store
 
 GRID_DEGREES = 2
 
@@ -24,12 +26,12 @@ def date_spine(spark: SparkSession, period: Period, series: DataFrame | None = N
 def fuse_daily(spine: DataFrame, rollups: Iterable[DataFrame]) -> DataFrame:
     """Lay rollups side by side on the spine's rows. Days off the spine vanish and missing numbers become 0.
 
-    A day without data thus looks like a calm one; ``profiling.source_coverage`` tells the two apart.
+    A day without data thus looks like a calm one; ``profiling.source_coverage`` tells the two apart. Each rollup has
+    one row per key and its own columns. So they are stacked and folded by one aggregate, however many there are.
     """
-    fused = spine
-    for rollup in rollups:
-        fused = fused.join(rollup, spine.columns, "left")
-    return fused.fillna(0)
+    stacked = union_sources([spine.withColumn("_on_spine", F.lit(True)), *rollups])
+    folded = (F.expr(f"max({column}) AS {column}") for column in stacked.columns if column not in spine.columns)
+    return stacked.groupBy(*spine.columns).agg(*folded).where("_on_spine").drop("_on_spine").fillna(0)
 
 
 def overwrite_days(days: DataFrame, recount: DataFrame) -> DataFrame:
@@ -69,7 +71,8 @@ class BoxGrid:
     """A table of prioritised boxes, filed under the grid squares that they touch.
 
     Placing points is then an equi-join that never multiplies a point and tests it against nearby boxes only. The grid
-    is measured and broadcast. If it is too large for that, the points of a busy square are spread over all tasks.
+    is built and stored once, for any number of tables of points, and is measured before it is broadcast. If it is too
+    large for that, the points of a busy square are spread over all tasks.
     """
 
     def __init__(self, boxes: DataFrame) -> None:
@@ -80,7 +83,7 @@ class BoxGrid:
             .groupBy(_square(F.col("row"), F.col("column")).alias("key"))
             .agg(F.sort_array(F.collect_list(F.struct("priority", "region", *Box._fields))).alias("value"))
         )
-        self._squares = Lookup(squares, F.octet_length(F.to_json("value")))
+        self._squares = Lookup(store(squares), F.octet_length(F.to_json("value")))
 
     def place(self, points: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
         """Set ``region`` to the box with the lowest priority, then name, that holds the point; null if none does."""

@@ -69,7 +69,7 @@ def fuse_feeds(
     focus_region: str = FOCUS_REGION,
     thresholds: Thresholds | None = None,
 ) -> DataFrame:
-    """The daily risk table as one plan. Each feed is rolled up before any join, so only days are ever joined."""
+    """The daily risk table as one plan. Each feed is rolled up first, so only days are ever brought together."""
     per_feed = (
         rollups.conflict_daily(feeds.conflict, box=box),
         rollups.media_daily(feeds.media),

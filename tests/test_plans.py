@@ -52,8 +52,9 @@ def test_a_store_reads_only_the_days_asked_for_and_needs_no_broadcast(spark, tmp
     store.seed(events.where("id < 3"))
     store.append_new(events.union(events), ["at"])
     assert rows(store.read(), "id", "generation") == [(1, 0), (2, 0), (3, 1)]
-    plan = physical_plan(store.on_days([date(2024, 2, 9)]))
-    assert re.search(r"PartitionFilters: \[.*2024-02-01.*\], PushedFilters: \[.*2024-02-09", plan)
+    one_day = store.on_days([date(2024, 2, 9)])
+    assert ["month=2024-02-01" in file for file in one_day.inputFiles()] == [True]
+    assert re.search(r"PushedFilters: \[.*2024-02-09", physical_plan(one_day))
 
 
 def test_a_store_is_asked_only_for_the_key_ranges_of_a_batch(spark, tmp_path):
@@ -71,7 +72,7 @@ def test_period_and_box_reach_the_scan_and_the_grid_is_broadcast_on_any_session(
         in_focus = physical_plan(Feeds(spark, tiny_dir).conflict_within(FOCUS_BOX))
     pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", plan))
     assert all(f"GreaterThanOrEqual({column}," in pushed for column in ("event_date", "fecha", "latitude", "longitude"))
-    assert plan.count("BroadcastHashJoin") == 5
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 5 and "collect_list" not in plan
     assert "GreaterThanOrEqual(latitude,25.0)" in in_focus
 
 
