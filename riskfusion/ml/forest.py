@@ -44,6 +44,18 @@ class _Estimator(RandomForestClassifier):
         return _Model(java_model)
 
 
+def lay_out(points: DataFrame, key: Sequence[str], n_rows: int, usual_rows: int | None = None) -> DataFrame:
+    """The ``n_rows`` rows in sorted buckets, as many as suit a fit on ``usual_rows`` of them, by default on all.
+
+    MLlib's bootstrap depends on how rows are partitioned and ordered, so both are fixed by the rows alone: the same
+    rows give the same forest on any cluster. Sorting also sends similar rows down the trees together.
+    """
+    usual_rows = usual_rows or n_rows
+    worthwhile = min(math.ceil(math.sqrt(usual_rows / TASK_OVERHEAD_ROWS)), usual_rows // MIN_TASK_ROWS)
+    n_buckets = max(worthwhile, math.ceil(n_rows / MAX_TASK_ROWS), 1)
+    return points.repartition(n_buckets, *key).sortWithinPartitions("target", "point")
+
+
 @dataclass(frozen=True)
 class Forest:
     model: RandomForestClassificationModel
@@ -52,22 +64,17 @@ class Forest:
     def fit(
         cls, points: DataFrame, key: Sequence[str], n_rows: int, settings: ForestSettings = ForestSettings()
     ) -> "Forest":
-        """Grow bootstrapped Gini trees on the ``point`` and ``target`` of ``n_rows`` rows that ``key`` tells apart.
+        """Grow bootstrapped Gini trees on the ``point`` and ``target`` of ``n_rows`` rows that ``key`` tells apart."""
+        return cls.grow(lay_out(points, key, n_rows), settings)
 
-        MLlib's bootstrap depends on how rows are partitioned and ordered, so both are fixed by the rows alone: the
-        same rows give the same forest on any cluster. Sorting also sends similar rows down the trees together.
-        """
-        n_tasks = math.ceil(max(math.sqrt(n_rows / TASK_OVERHEAD_ROWS), n_rows / MAX_TASK_ROWS))
-        n_tasks = max(min(n_tasks, n_rows // MIN_TASK_ROWS), 1)
+    @classmethod
+    def grow(cls, laid_out: DataFrame, settings: ForestSettings = ForestSettings()) -> "Forest":
+        """Like ``fit``, on any rows of a table from ``lay_out``, which are neither shuffled nor sorted again."""
         all_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
-        instances = (
-            points.repartition(n_tasks, *key)
-            .sortWithinPartitions("target", "point")
-            .select(
-                array_to_vector("point").alias("_features"),
-                F.col("target").cast("double").alias("label", metadata=all_classes),
-                F.get(F.lit(list(settings.class_weights)), "target").alias("weight"),
-            )
+        instances = laid_out.select(
+            array_to_vector("point").alias("_features"),
+            F.col("target").cast("double").alias("label", metadata=all_classes),
+            F.get(F.lit(list(settings.class_weights)), "target").alias("weight"),
         )
         estimator = _Estimator(
             featuresCol="_features",

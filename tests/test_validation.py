@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 
 from riskfusion.ml import validation
-from riskfusion.ml.forest import ForestSettings
+from riskfusion.ml.forest import Forest, ForestSettings
+from riskfusion.plans.features.history import shock_features
 from riskfusion.plans.models import comparison, tuned
 from riskfusion.presets import LEVELS, MODEL_FEATURES, SHOCK_FEATURES
 from riskfusion.session import small_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows, run_statement
+from tests.helpers import assert_same_rows, physical_plan, rows, run_statement
 
 # For the test of bookkeeping around the forest.
 FEW_TREES = ForestSettings(n_trees=10)
@@ -53,6 +54,16 @@ def test_learning_curve_trains_on_leading_shares(shock):
     assert last.gap == pytest.approx(last.train_accuracy - last.test_accuracy)
 
 
+def test_the_fits_of_a_fold_share_one_layout_and_shuffle_nothing(spark, tiny_dir, monkeypatch):
+    layouts, plans, lay_out, grow = [], [], validation.lay_out, Forest.grow
+    monkeypatch.setattr(validation, "lay_out", lambda *given: layouts.append(given) or lay_out(*given))
+    monkeypatch.setattr(Forest, "grow", lambda *given: plans.append(physical_plan(given[0])) or grow(*given))
+    days = shock_features(spark, tiny_dir)
+    validation.learning_curve(days, SHOCK_FEATURES, percents=(30, 60, 100), n_folds=2, settings=FEW_TREES)
+    assert (len(layouts), len(plans)) == (2, 6)
+    assert not any("Exchange" in plan or "Sort " in plan for plan in plans)
+
+
 def test_each_share_is_exactly_its_leading_rows(spark):
     days = [(area, date(2024, 1, day), (area + day) % 3) for day in range(1, 8) for area in range(5)]
     folded = small_table(spark, days, "area_id int, fecha date, fold int")
