@@ -16,6 +16,11 @@ from riskfusion.schemas import Schema
 from riskfusion.storage import Scratch
 
 CHUNK_BYTES = 4 << 20
+# Parsing takes many times as long as inflating, so the text of an archive beyond this size is worth a shuffle.
+LARGE_BYTES = 32 << 20
+# Where a ZIP file states the size of its first member, highest byte first, and how far text usually inflates.
+_SIZE_BYTES = (26, 25, 24, 23)
+USUAL_RATIO = 5
 _CHUNK = pa.struct([("first_line", pa.int32()), ("text", pa.string()), ("error", pa.string())])
 
 
@@ -44,6 +49,18 @@ def inflate(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     return archives.mapInArrow(inflate_batches, f"{carried}, first_line int, text string, error string")
 
 
+def inflate_evenly(archives: DataFrame, large_bytes: int = LARGE_BYTES, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Like ``inflate``, but the chunks of large archives are dealt out by bytes, so that many tasks share their lines.
+
+    The text of all other archives stays in the task that inflates it.
+    """
+    stated = F.conv(F.hex(F.concat(*(F.substring("content", place, 1) for place in _SIZE_BYTES))), 16, 10)
+    # An archive that was written as a stream states no size.
+    expected = F.greatest(stated.try_cast("bigint"), F.length("content").cast("bigint") * USUAL_RATIO, F.lit(0))
+    small, large = archives.where(expected <= large_bytes), archives.where(expected > large_bytes)
+    return inflate(small, chunk_bytes).union(inflate(large, chunk_bytes).hint("rebalance"))
+
+
 def _chunks(content: bytes | None, chunk_bytes: int) -> Iterator[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))

@@ -45,7 +45,8 @@ def exports(files: DataFrame) -> DataFrame:
 
 def decode(landed: DataFrame, relevance: Relevance | None = None) -> DataFrame:
     """The typed events of exports, perhaps only the relevant ones, and a row with the ``error`` of each damaged one."""
-    records = archives.tsv_records(archives.inflate(landed), MEDIA_EVENTS).withColumn("damaged", F.isnotnull("error"))
+    chunks = archives.inflate_evenly(landed)
+    records = archives.tsv_records(chunks, MEDIA_EVENTS).withColumn("damaged", F.isnotnull("error"))
     return records if relevance is None else records.where(F.col("damaged") | _is_relevant(relevance))
 
 

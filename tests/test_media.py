@@ -8,11 +8,13 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from riskfusion import presets
 from riskfusion.plans.daily import risk
 from riskfusion.plans.ingest import media as jobs
 from riskfusion.schemas import MEDIA_EVENTS
+from riskfusion.session import overridden
 from riskfusion.sources import archives, media
 from riskfusion.sources.stores import EventStore, Snapshot
 from riskfusion.streaming.media import media_file_stream
@@ -179,6 +181,19 @@ def test_line_numbers_do_not_depend_on_the_chunk_size(spark):
     assert rows(records, "line_no", "n", "e") == [(number, number, "é") for number in range(1, 200) if number % 7]
 
 
+def test_one_very_large_archive_is_parsed_by_many_tasks_and_a_small_one_by_its_own(spark):
+    contents = {1: zipped(b"".join(b"%d\n" % n for n in range(1, 60_001))), 2: zipped(b"1\n2\n" * 3000), 3: None}
+    landed = input_table(spark, "media_files", [{"file_id": key, "content": value} for key, value in contents.items()])
+    by_bytes = {"advisoryPartitionSizeInBytes": "32k", "coalescePartitions.minPartitionSize": "1k"}
+    with overridden(spark, {f"spark.sql.adaptive.{name}": value for name, value in by_bytes.items()}):
+        chunks = archives.inflate_evenly(landed.select("file_id", "content"), large_bytes=100_000, chunk_bytes=4000)
+        records = archives.tsv_records(chunks, {"n": "int"}).withColumn("task", F.spark_partition_id()).collect()
+    large, small, damaged = ([record for record in records if record.file_id == key] for key in contents)
+    assert sorted((record.line_no, record.n) for record in large) == [(n, n) for n in range(1, 60_001)]
+    assert len({record.task for record in large}) >= 6 and len({record.task for record in small}) == 1
+    assert len(small) == 6000 and [record.error is not None for record in damaged] == [True]
+
+
 def test_a_snapshot_recovers_from_its_staged_copy(spark, tmp_path):
     table = Snapshot(spark, str(tmp_path / "table"))
     assert table.read() is None
