@@ -79,9 +79,9 @@ class Regimes:
 
     @cached_property
     def members(self) -> DataFrame:
-        """The profiles with ``k``, their ``cluster`` and their ``distance`` to its mean."""
+        """The profiles with ``k``, their ``cluster`` and their ``distance`` to its mean; none if too few differ."""
         if self._chosen is None:
-            raise ValueError("there are too few distinct months to form regimes")
+            return self._points.withColumns({"k": F.lit(0), "cluster": F.lit(0), "distance": F.lit(0.0)}).limit(0)
         clustering = self._chosen.clustering
         return clustering.assign(self._points, AREA_MONTH).withColumn("k", F.lit(clustering.k))
 

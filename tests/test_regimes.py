@@ -1,3 +1,5 @@
+from datetime import date
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,7 @@ from riskfusion.plans.models import regimes
 from riskfusion.presets import MONTH_NAMES, REGIME_FEATURES
 from riskfusion.session import small_table
 from tests import brute_force
-from tests.helpers import run_statement
+from tests.helpers import land, run_statement
 
 
 def silhouette(points, labels):
@@ -87,3 +89,9 @@ def test_k_stays_below_the_number_of_distinct_points(spark):
     (found,) = clustering.kmeans_sweep(table(spark, points), ["id"], [2, 3, 4])
     assert sorted(found.clustering.sizes) == [1, 21]
     assert found.silhouette == pytest.approx(silhouette(points, (points[:, 0] > 5).astype(int)))
+
+
+def test_two_months_form_no_regimes(spark, tmp_path):
+    days = [{"area_id": 1, "fecha": date(2024, n, 1), "gdelt_n_eventos": n, "nivel_riesgo": "BAJO"} for n in (1, 2)]
+    inputs = land(tmp_path, "area_days", days)
+    assert regimes.monthly_regimes(spark, inputs).isEmpty() and regimes.regime_profiles(spark, inputs).isEmpty()
