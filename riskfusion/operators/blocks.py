@@ -22,7 +22,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) ->
 
 
 class Blocks:
-    """A table's vectors of one ``width``, which tasks see as dense matrices."""
+    """A table's vectors of one ``width``, which tasks see as dense matrices. A row may hold several."""
 
     def __init__(self, df: DataFrame, vector: Column | str, width: int) -> None:
         self._vectors, self._width = df.select(vector).toDF("values"), width
@@ -33,7 +33,7 @@ class Blocks:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                yield pa.record_batch({"values": [as_matrix(batch["values"]).ravel()]})
+                yield pa.record_batch({"values": [as_matrix(batch["values"], 1).ravel()]})
 
         return Blocks(checkpoint(self._vectors.mapInArrow(pack, "values array<double>")), "values", self._width)
 
