@@ -1,45 +1,73 @@
 """Finds passages of benchmarks in a corpus, with one Aho-Corasick automaton and one scan of every text."""
 
-import re
-import string
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-import ahocorasick
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from riskfusion.llm.arrays import covered, let, merge_spans
-from riskfusion.llm.batches import per_text
-from riskfusion.operators.lookup import fresh_name
-from riskfusion.storage import Scratch, store
+from riskfusion.llm.automaton import OTHER_WORD, Automaton, build_automaton
+from riskfusion.llm.batches import text_bytes
+from riskfusion.llm.frames import with_fields
+from riskfusion.llm.vocabulary import split_words
 
 # Words are runs of digits, ASCII letters and all characters beyond ASCII. Only A to Z are lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 NORMAL_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
 WINDOW_WORDS = 10
-AUTOMATON_BYTES = 4 << 20
-_RANGES = "array<struct<start: int, end: int>>"
+# The automaton takes about 25 times the benchmark's size in every Python worker, and twice that while it is built.
+MAX_BENCHMARK_BYTES = 32 << 20
+SCAN_BYTES = 4 << 20
 
+_FINDINGS = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start int, end int>>"
 
-def benchmark_windows(benchmark: DataFrame, fields: Sequence[str], n_words: int) -> DataFrame:
-    """Each ``item_id`` with every ``window`` of ``n_words`` normalised words in one of its ``fields``.
 
-    A field with fewer words, but not none, is one window.
-    """
+class BenchmarkIndex(NamedTuple):
+    """The automaton of all windows over the benchmark's ``vocabulary``, and whose windows they are.
 
-    def windows(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - n_words + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, n_words), " "))
+    The window with the i-th of the ascending ``states`` belongs to the item ``item_ids[owners[i]]``.
+    """
 
-    lowered = F.translate("field", string.ascii_uppercase, string.ascii_lowercase)
-    return (
-        benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("field"))
-        .select("item_id", F.explode(let(F.regexp_extract_all(lowered, F.lit(WORD), 0), windows)).alias("window"))
-        .filter(F.col("window") != "")
-        .distinct()
-    )
+    vocabulary: pa.Array
+    automaton: Automaton
+    states: np.ndarray
+    owners: np.ndarray
+    item_ids: pa.Array
+
+    @classmethod
+    def of(cls, item_ids: pa.Array, texts: Sequence[bytes], n_words: int) -> "BenchmarkIndex":
+        words, lengths = _normal_words(texts)
+        coded, n_windows = words.dictionary_encode(), np.minimum(lengths, np.maximum(lengths - n_words + 1, 1))
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), n_windows)
+        starts = _runs(np.cumsum(lengths) - lengths, n_windows)
+        automaton, states = build_automaton(coded.indices.to_numpy(), starts, np.minimum(lengths, n_words)[owners])
+        order = np.argsort(states)
+        return cls(coded.dictionary, automaton, states[order].astype(np.int32), owners[order], item_ids)
+
+    def scan(self, texts: Sequence[bytes]) -> list[tuple]:
+        """Per text: its words, those that are hit, the items that hit them, and where they stand."""
+        words, lengths = _normal_words(texts)
+        numbered = pc.index_in(words, self.vocabulary).fill_null(OTHER_WORD).to_numpy()
+        hits = np.stack(self.automaton.matches(np.insert(numbered, np.cumsum(lengths), OTHER_WORD)))
+        hits, origins = hits[:, np.argsort(hits[0])], np.cumulative_sum(lengths + 1, include_initial=True)
+        findings, bounds = [(length, 0, [], []) for length in lengths.tolist()], np.searchsorted(hits[0], origins)
+        for text in np.flatnonzero(np.diff(bounds)):
+            starts, ends, states = hits[:, bounds[text] : bounds[text + 1]]
+            starts, ends = _merged(starts - origins[text], ends - origins[text])
+            places = _places(texts[text], starts, ends)
+            findings[text] = lengths[text], (ends - starts).sum(), self._items(states), places
+        return findings
+
+    def _items(self, states: np.ndarray) -> list[str]:
+        distinct = np.unique(states).astype(self.states.dtype)
+        first, end = (np.searchsorted(self.states, distinct, side) for side in ("left", "right"))
+        named = self.item_ids.take(np.unique(self.owners[_runs(first, end - first)]))
+        return sorted(named.drop_null().unique().to_pylist())
 
 
 def find_contamination(
@@ -47,68 +75,65 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     n_words: int = WINDOW_WORDS,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Every row, with what it shares with the ``fields`` of the benchmark's items, such as question and answer.
 
+    A window is ``n_words`` consecutive normalised words of a field, or all of them if there are fewer but not none.
     Adds ``n_words``; ``n_hit``, the words inside any occurrence of a window; ``item_ids``, as sorted strings;
     ``spans``, where the occurrences stand in the original text, in code points and merged; and ``contaminated``.
     An item counts once however often it is listed. One without an id hits words but is not named. A null or empty
-    text, of a document or an item, has no words. Each row is scanned alone and whole, an empty benchmark hits nothing,
-    an empty table stays empty, and the result columns replace their namesakes.
+    text, of a document or an item, has no words. Each row is scanned whole and no match crosses rows, an empty
+    benchmark hits nothing, an empty table stays empty, and the result columns replace their namesakes.
 
-    The windows are measured before they are fetched. Beyond ``automaton_bytes``, each of which takes up to about 60
-    bytes of a task's memory, they are dealt to several automata that scan in turn, with the same result.
+    The corpus is read once, and neither shuffled nor stored. The benchmark is measured before it is fetched, and one
+    beyond ``max_benchmark_bytes`` is refused.
     """
-    scans = []
-    with Scratch(docs.sparkSession) as scratch:
-        windows = scratch.store(benchmark_windows(benchmark, fields, n_words))
-        n_bytes = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))).first()[0] or 0
-        n_automata = n_bytes // automaton_bytes + 1
-        for turn in range(n_automata):
-            dealt = windows.filter(F.pmod(F.xxhash64("window", "item_id"), F.lit(n_automata)) == turn)
-            scans.append(fresh_name())
-            docs = (store(docs) if turn else docs).withColumn(scans[-1], _scan(dealt))
-
-    def gathered(field: str) -> Column:
-        return reduce(F.concat, (F.col(scan)[field] for scan in scans))
-
-    results = {
-        "n_words": F.col(scans[0])["n_words"],
-        "n_hit": covered(merge_spans(gathered("words"))),
-        "item_ids": F.sort_array(F.array_distinct(gathered("item_ids"))),
-        "spans": merge_spans(gathered("spans")),
-        "contaminated": F.size(gathered("words")) > 0,
-    }
-    return docs.withColumns(results).drop(*scans)
-
-
-def _scan(windows: DataFrame) -> Column:
-    """The occurrences of ``windows`` in each text, as ranges of words and of code points, and their items."""
-    owners = windows.groupBy(F.col("window").cast("binary")).agg(F.collect_list("item_id")).collect()
-    # One character per byte keeps the automaton's alphabet small. The blanks make windows match whole words only.
-    patterns = {f" {window.decode('latin-1')} ": items for window, items in owners}
-    shared = windows.sparkSession.sparkContext.broadcast(patterns)
-
-    def make_kernel() -> Callable[[bytes], tuple]:
-        automaton, items_of = ahocorasick.Automaton(), shared.value
-        for pattern in items_of:
-            automaton.add_word(pattern, pattern)
-        automaton.make_automaton()
-
-        def scan(text: bytes) -> tuple:
-            blanked = text.translate(NORMAL_BYTES)
-            words = blanked.split()
-            normalised = f" {b' '.join(words).decode('latin-1')} "
-            hits, seen, n_before, cursor = [], set(), 0, 0
-            for end, pattern in automaton.iter(normalised) if items_of else ():
-                n_before, cursor = n_before + normalised.count(" ", cursor, end), end
-                hits.append((n_before - pattern.count(" ") + 1, n_before))
-                seen.add(pattern)
-            places = [word.span() for word in re.finditer("[^ ]+", blanked.decode(errors="replace"))] if hits else []
-            spans = [(places[first][0], places[after - 1][1]) for first, after in hits]
-            return len(words), hits, spans, list({item for pattern in seen for item in items_of[pattern]})
-
-        return scan
-
-    return per_text(make_kernel, f"n_words long, words {_RANGES}, spans {_RANGES}, item_ids array<string>")
+    items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")).distinct()
+    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
+    if n_bytes > max_benchmark_bytes:
+        raise ValueError(
+            f"the benchmark has {n_bytes} bytes of text, and its automaton would take about 25 times that in every "
+            "Python worker; raise max_benchmark_bytes if they and the driver have the memory"
+        )
+    item_ids, texts = items.select("item_id", text_bytes().alias("text")).toArrow().columns
+    index = BenchmarkIndex.of(item_ids.combine_chunks(), texts.to_pylist(), n_words)
+    # As plain tuples, which a worker can load without this package. It does so once, for all its tasks.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(index._replace(automaton=tuple(index.automaton))))
+    result = DataType.fromDDL(_FINDINGS)
+
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary, automaton, *rest = shared.value
+        own = BenchmarkIndex(vocabulary, Automaton(*automaton), *rest)
+        for batch in batches:
+            cuts = np.flatnonzero(np.diff(np.cumsum(pc.binary_length(batch).to_numpy()) // SCAN_BYTES)) + 1
+            parts = (batch[start:end].to_pylist() for start, end in zip([0, *cuts], [*cuts, len(batch)]))
+            yield pa.array([found for part in parts for found in own.scan(part)], to_arrow_type(result))
+
+    # Without this mark, a filter on the result would make Spark scan a second time.
+    scanned = with_fields(docs, F.arrow_udf(scan, result).asNondeterministic()(text_bytes()))
+    return scanned.withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def _normal_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    return split_words(pa.array([text.translate(NORMAL_BYTES) for text in texts], pa.binary()).view(pa.string()))
+
+
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of consecutive runs, one after the other."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges that are sorted by their starts, with those that overlap made one."""
+    reach = np.maximum.accumulate(ends)
+    is_apart = starts[1:] >= reach[:-1]
+    return starts[np.append(True, is_apart)], reach[np.append(is_apart, True)]
+
+
+def _places(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """Where ranges of words stand in the original text, in code points."""
+    data = np.frombuffer(text.translate(NORMAL_BYTES), np.uint8)
+    in_word = data[(data & 0xC0) != 0x80] != ord(" ")
+    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    return list(zip(edges[2 * starts].tolist(), edges[2 * ends - 1].tolist()))

@@ -8,27 +8,55 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from riskfusion.llm import decontamination, pii, secret_scan, trigrams
+from riskfusion.llm import decontamination, pii, queries, secret_scan, trigrams
+from riskfusion.llm.automaton import OTHER_WORD, build_automaton
 from riskfusion.llm.label_model import fit_span_classifier
 from riskfusion.llm.spans import redact
 from riskfusion.session import small_table
-from tests.helpers import rows
-from tests.llm.corpus import QUESTION, documents
+from tests.helpers import physical_plan, rows
+from tests.llm import brute_force
+from tests.llm.corpus import QUESTION, documents, prose, write_corpus
 
 
 def redacted(scanned):
     return [text for _, text in rows(scanned.select("doc_id", redact(F.col("text"), F.col("spans"), "█")))]
 
 
-@pytest.mark.parametrize("automaton_bytes", [decontamination.AUTOMATON_BYTES, 150])
-def test_questions_and_answers_are_located_in_the_original_text(spark, automaton_bytes):
+def test_questions_and_answers_are_located_in_the_original_text(spark):
     items = small_table(spark, [(1, QUESTION, "Port Ébène")], "item_id int, question string, answer string")
     docs = documents(spark, [f"😀 é: {QUESTION.upper().replace(' ', ',  ')} port\tÉbène!", "airport Ébène", None])
-    scanned = decontamination.find_contamination(docs, items, ["question", "answer"], automaton_bytes=automaton_bytes)
+    scanned = decontamination.find_contamination(docs, items, ["question", "answer"])
     assert redacted(scanned) == ["😀 é: █? █!", "airport Ébène", None]
     assert rows(scanned, "doc_id", "n_hit", "item_ids") == [(0, 16, ["1"]), (1, 0, []), (2, 0, [])]
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(patterns=st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=7), min_size=1), seed=st.integers(0, 99))
+def test_the_automaton_finds_every_occurrence_of_nested_and_overlapping_patterns(patterns, seed):
+    lengths, words = np.array(list(map(len, patterns))), np.concatenate(patterns)
+    automaton, states = build_automaton(words, np.cumsum(lengths) - lengths, lengths)
+    text = np.random.default_rng(seed).choice([*words, OTHER_WORD], 400).tolist()
+    expected = {
+        (start, start + len(pattern), state)
+        for pattern, state in zip(patterns, states)
+        for start in range(len(text))
+        if text[start : start + len(pattern)] == pattern
+    }
+    assert sorted(zip(*automaton.matches(np.array(text)))) == sorted(expected)
+
+
+def test_a_large_benchmark_still_takes_one_scan_of_the_input_itself(spark, tmp_path):
+    items = [(number, prose(number, 60)) for number in range(10_000)]
+    texts = [f"{prose(-n, 30)} {items[n * 300][1][: 8 * n]} {prose(10**6 + n, 30)}" for n in range(1, 30)]
+    corpus = write_corpus(tmp_path, [(at, text, None, None) for at, text in enumerate(texts)], items, [])
+    found, windows = queries.benchmark_overlap(spark, corpus), brute_force.benchmark_windows(items)
+    assert rows(found) == [(at, *brute_force.overlap(text, windows)) for at, text in enumerate(texts)]
+    assert physical_plan(found).count("ArrowEvalPython") == 1 and "Exchange" not in physical_plan(found)
+    assert found.inputFiles() == queries.read(spark, corpus).inputFiles()
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        decontamination.find_contamination(found, queries.read(spark, corpus, "benchmark"), max_benchmark_bytes=10**6)
+
+
 def test_votes_add_spans_that_the_strict_patterns_miss_and_spare_look_alikes(spark):
     cases = {
         "Dear Maria Lopez, thanks": "Dear █, thanks",
