@@ -26,9 +26,13 @@ def pick_rows(docs: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
     """For each row of ``picks``, one row of ``docs`` with its ``key``, and its other columns beside that.
 
     The documents are shuffled once. Repeats of a key are dropped on both sides of that shuffle, and the join finds them
-    where it left them. Spark only sees this for a flat key, so keys are compared as JSON.
+    where it left them. Spark only sees this for a flat key, so keys are compared by the 128-bit digests of their JSON.
     """
+
+    def digest(nested: Column) -> Column:
+        return F.unhex(F.left(F.sha2(F.to_json(nested), 256), F.lit(32)))
+
     flat, pick = fresh_name(), fresh_name()
-    distinct = docs.withColumn(flat, F.to_json(key)).dropDuplicates([flat])
-    wanted = picks.select(F.to_json("key").alias(flat), F.struct(*picks.drop("key").columns).alias(pick))
+    distinct = docs.withColumn(flat, digest(key)).dropDuplicates([flat])
+    wanted = picks.select(digest(F.col("key")).alias(flat), F.struct(*picks.drop("key").columns).alias(pick))
     return with_fields(distinct.join(wanted, flat), F.col(pick)).drop(flat, pick)

@@ -1,22 +1,24 @@
 """Mixes a corpus to target weights: token budgets flow down a domain, language and source tree and are then drawn."""
 
 import base64
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-import tiktoken
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfusion.llm.batches import per_text
-from riskfusion.llm.frames import row_key, with_fields
-from riskfusion.operators.lookup import Lookup, fresh_name
+from riskfusion.llm.frames import pick_rows, row_key
+from riskfusion.operators.lookup import Lookup
 from riskfusion.storage import store
 
 LEVELS = ("domain", "lang", "source")
 
 # How byte-level BPE vocabularies cut a text into pieces before merging.
 BPE_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+MAX_VOCABULARY = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -52,21 +54,46 @@ class Recipe:
         return _mapped(self.weights.get(level, {}), F.col(level), 1).cast("double")
 
 
-def word_tokens() -> Column:
-    """A text's length in words between ASCII white space."""
-    return per_text(lambda: lambda text: len(text.split()), "long")
+class Tokenizer(NamedTuple):
+    """The ``length`` of a row's text in tokens, and how to cut any text to a ``prefix`` of some number of them."""
 
+    length: Column
+    prefix: Callable[[Column, Column], Column]
 
-def bpe_tokens(spark: SparkSession, ranks_path: str) -> Column:
-    """A text's length in tokens of a byte-level BPE vocabulary, given as a file of base64 tokens and their ranks."""
-    lines = spark.read.csv(ranks_path, "token string, rank int", sep=" ").collect()
+
+def word_tokens() -> Tokenizer:
+    """Words between ASCII white space."""
+
+    def prefix(text: Column, n_words: Column) -> Column:
+        return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"\G\s*+\S++"), 0), 1, n_words.cast("int")), "")
+
+    return Tokenizer(per_text(lambda: lambda text: len(text.split()), "long"), prefix)
+
+
+def bpe_tokens(spark: SparkSession, ranks_path: str) -> Tokenizer:
+    """Tokens of a byte-level BPE vocabulary, given as a file of base64 tokens and their ranks. Needs ``tiktoken``."""
+    import tiktoken
+
+    lines = spark.read.csv(ranks_path, "token string, rank int", sep=" ").take(MAX_VOCABULARY + 1)
+    if len(lines) > MAX_VOCABULARY:
+        raise ValueError(f"{ranks_path} has more than {MAX_VOCABULARY} tokens")
     ranks = spark.sparkContext.broadcast({base64.b64decode(token): rank for token, rank in lines})
 
+    def encoding() -> tiktoken.Encoding:
+        return tiktoken.Encoding("mixture", pat_str=BPE_PIECES, mergeable_ranks=ranks.value, special_tokens={})
+
     def make_kernel() -> Callable[[bytes], int]:
-        encoding = tiktoken.Encoding("mixture", pat_str=BPE_PIECES, mergeable_ranks=ranks.value, special_tokens={})
-        return lambda text: len(encoding.encode_ordinary(text.decode(errors="replace")))
+        encode = encoding().encode_ordinary
+        return lambda text: len(encode(text.decode(errors="replace")))
 
-    return per_text(make_kernel, "long")
+    @F.arrow_udf("string")
+    def prefix(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        own = encoding()
+        for texts, lengths in batches:
+            rows = zip(texts.to_pylist(), lengths.to_pylist())
+            yield pa.array([text and own.decode(own.encode_ordinary(text)[:n], "ignore") for text, n in rows], "string")
+
+    return Tokenizer(per_text(make_kernel, "long"), prefix)
 
 
 def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
@@ -90,18 +117,20 @@ def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     return shared.select(*leaves.columns, "budget")
 
 
-def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
+def mix(docs: DataFrame, recipe: Recipe, tokens: Tokenizer | None = None) -> DataFrame:
     """One row per use of a document, with its ``domain``, ``epoch``, ``token_offset``, ``n_tokens`` and ``n_taken``.
 
     A leaf's stream is its documents in one seeded order per epoch, and the mixture takes the prefix of that stream that
-    ``allocate`` grants. Texts stay whole: ``n_taken`` is below ``n_tokens`` only where the prefix ends, and its sum is
-    exactly the budget. ``tokens`` measures a document, by default in words. A null or empty text is never drawn. A
-    null language or source is a branch of its own. Rows equal in id, text, language and source count once. An empty
-    table gives an empty mixture, and the result columns replace their namesakes.
+    ``allocate`` grants. ``n_taken`` is below ``n_tokens`` only where the prefix ends, and sums to the budget.
+    ``text`` stays whole, and on those rows alone ``cut_text`` has the part that is taken. Tokens are words by default.
+
+    A null or empty text is never drawn, and a long one is measured whole. A null language or source is a branch of its
+    own. Rows equal in id, text, language and source count once. An empty table gives an empty mixture, and the result
+    columns replace their namesakes.
     """
     unit = F.struct(recipe.leaf().alias("leaf"), row_key().alias("doc"))
-    n_tokens = (word_tokens() if tokens is None else tokens).cast("long").alias("n_tokens")
-    measured = docs.select(unit.alias("unit"), n_tokens).filter("n_tokens > 0")
+    tokens = tokens or word_tokens()
+    measured = docs.select(unit.alias("unit"), tokens.length.cast("long").alias("n_tokens")).filter("n_tokens > 0")
     units = store(measured.groupBy("unit.leaf", "unit.doc").agg(F.max("n_tokens").alias("n_tokens")))
     leaves = units.groupBy("leaf").agg(F.sum("n_tokens").alias("supply"), F.count("*").alias("n_docs"))
     budgets = allocate(store(leaves.select("leaf.*", "supply", "n_docs")), recipe).select(
@@ -110,13 +139,11 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     leaf_bytes = F.octet_length(F.concat_ws("", *(F.col("key")[level] for level in LEVELS)))
     granted = Lookup(store(budgets), leaf_bytes).attach(units, F.col("leaf"), "grant", F.col("doc"))
 
-    unit_name, use = fresh_name(), fresh_name()
     uses = _stream_prefixes(granted.select(*units.columns, "grant.*"), recipe.seed).select(
-        F.struct("leaf", "doc").alias(unit_name),
-        F.struct("leaf.domain", "epoch", "token_offset", "n_tokens", "n_taken").alias(use),
+        F.struct("leaf", "doc").alias("key"), "leaf.domain", "epoch", "token_offset", "n_tokens", "n_taken"
     )
-    drawn = docs.withColumn(unit_name, unit).dropDuplicates([unit_name]).join(uses, unit_name)
-    return with_fields(drawn, F.col(use)).drop(unit_name, use)
+    overlong = F.when(F.col("n_taken") < F.col("n_tokens"), F.col("text"))
+    return pick_rows(docs, unit, uses).withColumn("cut_text", tokens.prefix(overlong, F.col("n_taken")))
 
 
 def _mapped(mapping: Mapping[str, object], key: Column, default: object) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from riskfusion.llm.batches import per_text
 from riskfusion.llm.components import connected_components
-from riskfusion.llm.frames import row_key
+from riskfusion.llm.frames import pick_rows, row_key
 from riskfusion.llm.pivots import N_BITS, near_links
-from riskfusion.operators.lookup import Lookup, fresh_name
+from riskfusion.operators.lookup import Lookup
 from riskfusion.storage import Scratch, store
 
 SHINGLE_WORDS = 3
@@ -59,9 +59,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The first document of each of the ``near_duplicate_groups``, as one row even if that row is repeated."""
-    key = fresh_name()
-    firsts = _with_leaders(docs, shingle_words, max_distance).select(F.col("leader").alias(key)).distinct()
-    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
+    firsts = _with_leaders(docs, shingle_words, max_distance).select(F.col("leader").alias("key")).distinct()
+    return pick_rows(docs, row_key(), firsts)
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import replace
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskfusion.llm import mixing
 from riskfusion.session import small_table
@@ -76,8 +77,9 @@ def test_a_leaf_is_a_gapless_prefix_of_differently_shuffled_epochs(spark, no_bro
 def test_tokens_can_be_those_of_a_vocabulary(spark, tmp_path):
     tokens = [bytes([byte]) for byte in range(256)] + [b"ab", b"abab"]
     (tmp_path / "ranks").write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(t), at) for at, t in enumerate(tokens)))
-    counted = documents(spark, ["ababab é", None]).select("doc_id", mixing.bpe_tokens(spark, str(tmp_path / "ranks")))
-    assert rows(counted) == [(0, 5), (1, 0)]
+    length, prefix = mixing.bpe_tokens(spark, str(tmp_path / "ranks"))
+    counted = documents(spark, ["ababab é", None]).select("doc_id", length, prefix(F.col("text"), F.lit(4)))
+    assert rows(counted) == [(0, 5, "ababab "), (1, 0, None)]
 
 
 @pytest.mark.parametrize("wrong", [{"weights": {"host": {}}}, {"weights": {"lang": {"en": -1}}}, {"max_epochs": 0}])
