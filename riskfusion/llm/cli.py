@@ -33,6 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=inspect.getdoc(job), description=inspect.getdoc(job))
         add_locations(command)
+        if "model_dir" in inspect.signature(job).parameters:
+            command.add_argument("--model-dir", metavar="FOLDER", help="apply the model there, or fit and save one")
         if job is source_mixture:
             command.add_argument("--recipe", type=recipe, metavar="FILE", default=argparse.SUPPRESS)
             command.add_argument("--vocabulary", dest="ranks_path", metavar="FILE", help="count tokens, not words")

@@ -14,18 +14,27 @@ PADDING = " \t\x0b\x0c\r"
 
 
 def boilerplate_lines(
-    docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    host: str = "source",
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """The lines on more than ``max_ratio`` of a host's pages: ``host``, ``line_hash``, ``n_pages`` and ``ratio``.
 
     A line must also be on ``min_pages`` pages, or a host with few pages would lose all its text. It counts once per
     page, padding is ignored, and a blank line never counts. Only hashes are shuffled, after partial counting.
+
+    Unless ``count_copies``, a host's equal pages count as one, so that a repeated article is not its own boilerplate.
     """
-    site = _site(F.col(host))
-    totals = store(docs.select(site.alias("key")).groupBy("key").agg(F.count("*").alias("value")))
     hashes = F.array_distinct(F.array_compact(F.transform(F.split(text_or_empty(), "\n"), _line_hash)))
+    pages = docs.select(F.col(host).alias("host"), F.xxhash64("text").alias("page_hash"), hashes.alias("hashes"))
+    if not count_copies:
+        pages = store(pages.distinct())
+    totals = store(pages.groupBy(_site(F.col("host")).alias("key")).agg(F.count("*").alias("value")))
     frequent = (
-        docs.select(F.col(host).alias("host"), F.explode(hashes).alias("line_hash"))
+        pages.select("host", F.explode_outer("hashes").alias("line_hash"))
+        .dropna(subset="line_hash")
         .groupBy("host", "line_hash")
         .agg(F.count("*").alias("n_pages"))
         .filter(F.col("n_pages") >= min_pages)
@@ -36,22 +45,27 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    host: str = "source",
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Every row, with its host's ``boilerplate_lines`` cut out of ``text``, and with ``n_lines`` and ``n_dropped``.
 
     The other lines keep their order and padding. A page of nothing but boilerplate becomes empty. A null text stays
-    null and has no lines, but counts as a page. So does every repeat of a row. Rows without a host form one site. A
-    line at exactly ``max_ratio`` stays. An empty table stays empty, and the result columns replace their namesakes.
+    null and has no lines, but counts as a page. So does every repeat of a row, if ``count_copies``. A long text is read
+    whole. Rows without a host form one site. A line at exactly ``max_ratio`` stays. An empty table stays empty, and the
+    result columns replace their namesakes.
 
     However many pages a host has, its list is no longer than its mean number of lines per page over ``max_ratio``.
     """
     lists = store(
-        boilerplate_lines(docs, host, max_ratio, min_pages)
+        boilerplate_lines(docs, host, max_ratio, min_pages, count_copies)
         .groupBy(_site(F.col("host")).alias("key"))
         .agg(F.sort_array(F.collect_list("line_hash")).alias("value"))
     )
-    banned, page = fresh_name(), F.struct("doc_id", "text")
+    banned, page = fresh_name(), F.col("doc_id")
     listed = Lookup(lists, _site_bytes() + 8 * F.size("value")).attach(docs, _site(F.col(host)), banned, page)
 
     def stays(line: Column) -> Column:

@@ -8,6 +8,7 @@ import math
 import operator
 import string
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from riskfusion.llm.batches import per_text
 from riskfusion.llm.regression import fit_logistic, sigmoid
 from riskfusion.operators.blocks import as_matrix
 from riskfusion.operators.ranking import top_rows
-from riskfusion.storage import store
+from riskfusion.storage import Scratch, store
 
 BYTE_CLASSES = (
     string.ascii_lowercase.encode(),
@@ -38,6 +39,13 @@ SEED = 42
 STRENGTH_STEP = 0.01
 
 
+class Ranker(NamedTuple):
+    """The features' weights, and the strength from which a document counts as good."""
+
+    weights: list[float]
+    threshold: float
+
+
 def text_features(text: bytes) -> list[float]:
     """Measures of length, repetition, line structure and character use, each from 0 to 1. None needs a vocabulary."""
     words, lines = text.split(), list(filter(None, map(bytes.strip, text.split(b"\n"))))
@@ -135,6 +143,24 @@ def strength_quantile(ranked: DataFrame, share: float) -> float:
     return float(cuts[np.abs(np.concatenate([[0], counts.cumsum()]) - share * counts.sum()).argmin()])
 
 
+def fit_quality(
+    described: DataFrame, labels: DataFrame, drop_share: float | None = None, max_per_label: int = MAX_PER_LABEL
+) -> Ranker:
+    """The ranker that ``score_quality`` applies."""
+    weights = fit_ranker(described, preference_pairs(labels, max_per_label), RIVALS * max_per_label)
+    with Scratch(described.sparkSession) as scratch:
+        ranked = scratch.store(described.select("doc_id", strength(weights).alias("strength")))
+        share = poor_share(ranked, labels) if drop_share is None else drop_share
+        return Ranker(weights, strength_quantile(ranked, share))
+
+
+def apply_ranker(described: DataFrame, ranker: Ranker) -> DataFrame:
+    """The rows of ``score_quality`` by a ranker that may stem from another corpus. No labels are needed."""
+    ranked = described.select("doc_id", strength(ranker.weights).alias("strength"))
+    scored = ranked.withColumn("score", 1 / (1 + F.exp(ranker.threshold - F.col("strength"))))
+    return scored.selectExpr("doc_id", "score", "int(score >= 0.5) AS predicted", "strength")
+
+
 def score_quality(
     docs: DataFrame, labels: DataFrame, drop_share: float | None = None, max_per_label: int = MAX_PER_LABEL
 ) -> DataFrame:
@@ -143,16 +169,13 @@ def score_quality(
     The score is the chance of being preferred to a document at the ``drop_share`` quantile of the corpus, by default
     the ``poor_share``. ``predicted`` is 1 from a score of one half. Scores depend on the text alone, so equal texts tie
     and fall on the same side. A null text scores as an empty one, and a long one counts whole. Unless both labels
-    occur, every score is one half. An empty table stays empty, and no other column is read.
+    occur, every score is one half. A repeated label counts once, and a document with both labels plays on both sides.
+    An empty table stays empty, and no other column is read.
 
     The weights are fitted on at most ``max_per_label`` documents of each label. The threshold comes from all documents.
     """
     described = describe(docs)
-    weights = fit_ranker(described, preference_pairs(labels, max_per_label), RIVALS * max_per_label)
-    ranked = store(described.select("doc_id", strength(weights).alias("strength")))
-    threshold = strength_quantile(ranked, poor_share(ranked, labels) if drop_share is None else drop_share)
-    score = 1 / (1 + F.exp(threshold - F.col("strength")))
-    return ranked.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "strength")
+    return apply_ranker(described, fit_quality(described, labels, drop_share, max_per_label))
 
 
 def _histogram(ranked: DataFrame, *by: str) -> np.ndarray:

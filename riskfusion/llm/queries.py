@@ -1,6 +1,10 @@
-"""Each corpus operator as a job over a whole ``documents`` table, with production settings."""
+"""Each corpus operator as a job over a whole ``documents`` table, with production settings.
+
+A job that takes a ``model_dir`` applies the model saved there. If there is none yet, it fits one and saves it there.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +25,9 @@ from riskfusion.llm import (
     substring_dedup,
 )
 from riskfusion.llm.arrays import covered
+from riskfusion.llm.label_model import SpanClassifier
 from riskfusion.llm.pii_kinds import KINDS
-from riskfusion.llm.saved import has_model
+from riskfusion.llm.saved import has_model, load_or_fit
 from riskfusion.sources.tables import Inputs, table_path
 
 # Half of the tokens from the open web and the rest from two groups of chosen sources, with English at twice the weight
@@ -67,10 +72,13 @@ def simhash_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
-def personal_data_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def personal_data_report(spark: SparkSession, inputs: Inputs, model_dir: str | None = None) -> DataFrame:
     """Each document's personal data: counts and a digest of the certain spans, and a list of all."""
     kinds = [name for name, kind in KINDS.items() if kind.strict]
-    return _span_report(pii.find_pii(read(spark, inputs)), F.filter("spans", lambda one: one["certain"]), kinds)
+    docs = read(spark, inputs)
+    saved = load_or_fit(spark, model_dir, "personal data classifiers", lambda: pii.fit_pii_model(docs))
+    scanned = pii.find_pii(docs, {kind: SpanClassifier(*fields) for kind, fields in saved.items()})
+    return _span_report(scanned, F.filter("spans", lambda one: one["certain"]), kinds)
 
 
 def boilerplate_removal(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -95,17 +103,28 @@ def quality_verdicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
-def language_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def language_predictions(spark: SparkSession, inputs: Inputs, model_dir: str | None = None) -> DataFrame:
     """Each document's language, by profiles learned from the documents that are not held out."""
     docs = read(spark, inputs)
-    identified = language_id.identify_language(docs, language_id.fit_profiles(docs.filter(~held_out())))
+    identified = language_id.identify_language(docs, language_profiles(docs, model_dir))
     return identified.select("doc_id", held_out(), "lang_pred", "score")
 
 
-def quality_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def language_profiles(docs: DataFrame, model_dir: str | None = None) -> language_id.Profiles:
+    """The saved profiles, or else those of the labelled documents that are not held out."""
+    fit = partial(language_id.fit_profiles, docs.filter(~held_out()))
+    return load_or_fit(docs.sparkSession, model_dir, "language profiles", fit)
+
+
+def quality_scores(spark: SparkSession, inputs: Inputs, model_dir: str | None = None) -> DataFrame:
     """Each document's quality, by a ranker learned from the labels that are not held out."""
-    scored = quality_classifier.score_quality(read(spark, inputs), read(spark, inputs, "labels").filter(~held_out()))
-    return scored.select("doc_id", held_out(), "score", "predicted")
+    described = quality_classifier.describe(read(spark, inputs))
+
+    def fit() -> quality_classifier.Ranker:
+        return quality_classifier.fit_quality(described, read(spark, inputs, "labels").filter(~held_out()))
+
+    ranker = quality_classifier.Ranker(*load_or_fit(spark, model_dir, "quality ranker", fit))
+    return quality_classifier.apply_ranker(described, ranker).select("doc_id", held_out(), "score", "predicted")
 
 
 def secret_report(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,6 +1,8 @@
 """Keeps fitted corpus models, so that they can be applied to other corpora, labelled or not."""
 
 import json
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +29,13 @@ def load_description(spark: SparkSession, folder: str, kind: str) -> dict:
     if (found := fields.pop("kind")) != kind:
         raise ValueError(f"{folder} holds a model of the kind '{found}', not '{kind}'")
     return fields
+
+
+def load_or_fit(spark: SparkSession, folder: str | None, kind: str, fit: Callable[[], Any]) -> Any:
+    """The small model in ``folder``, in JSON's types. Without one it is fitted, and saved if a folder is given."""
+    if has_model(spark, folder):
+        return load_description(spark, folder, kind)["model"]
+    model = fit()
+    if folder is not None:
+        save_description(spark, folder, kind, model=model)
+    return model

@@ -7,6 +7,7 @@ from fractions import Fraction
 from hashlib import sha256
 from itertools import combinations, groupby, permutations, product
 from math import floor, fsum, log, log10
+from statistics import fmean, variance
 from zlib import crc32
 
 import xxhash
@@ -110,12 +111,13 @@ def span_summary(spans: list[tuple], kinds: list[str]) -> tuple:
     return *(sum(span[0] == kind for span in spans) for kind in kinds), digest(listed(spans))
 
 
-def without_boilerplate(pages: list[tuple], max_ratio: float, min_pages: int) -> list[str | None]:
+def without_boilerplate(pages: list[tuple], max_ratio: float, min_pages: int, count_copies=True) -> list[str | None]:
     def bare(line: str) -> str:
         return line.strip(" \t\v\f\r")
 
-    totals = Counter(host for host, _ in pages)
-    counts = Counter((host, line) for host, text in pages for line in set(map(bare, (text or "").split("\n"))) if line)
+    seen = pages if count_copies else set(pages)
+    totals = Counter(host for host, _ in seen)
+    counts = Counter((host, line) for host, text in seen for line in set(map(bare, (text or "").split("\n"))) if line)
     banned = {key for key, n in counts.items() if n >= min_pages and n / totals[key[0]] > max_ratio}
     return [text and "\n".join(x for x in text.split("\n") if (host, bare(x)) not in banned) for host, text in pages]
 
@@ -250,3 +252,63 @@ class LanguageModel:
         base = fsum(log10(self.probability((), token)) for _, token in steps)
         known = sum(token in self.after[()] for _, token in steps)
         return len(steps), known, self.totals[()], base, fsum(log10(self.probability(*step)) for step in steps)
+
+
+def tree_budgets(total, capacities: dict[tuple, int], weights: list[dict], depth: int = 0) -> dict[tuple, Fraction]:
+    """Hand a budget down the tree whose leaves are the paths in ``capacities``."""
+    if depth == len(weights):
+        return dict.fromkeys(capacities, total)
+    branches = defaultdict(dict)
+    for path, capacity in capacities.items():
+        branches[path[depth]][path] = capacity
+    shares = fair_shares(total, {name: sum(own.values()) for name, own in branches.items()}, weights[depth])
+    handed = (tree_budgets(shares[name], own, weights, depth + 1) for name, own in branches.items())
+    return {path: budget for budgets in handed for path, budget in budgets.items()}
+
+
+def language_predictions(examples: list[tuple], texts: list[str | None]) -> list[tuple]:
+    def ranked(text: str | None, size: int) -> dict[str, int]:
+        words = Counter("".join(char if char.isalpha() else " " for char in (text or "").lower()).split())
+        grams = Counter()
+        for (word, n), length in product(words.items(), (1, 2, 3)):
+            for start in range(len(word) + 3 - length):
+                grams[f" {word} "[start : start + length]] += n
+        del grams[" "]
+        return {gram: at for at, gram in enumerate(sorted(grams, key=lambda g: (-grams[g], len(g), g))[:size])}
+
+    def nearest(own: dict[str, int]) -> tuple:
+        if not (own and profiles):
+            return "und", 0.0
+        worst = max(map(len, profiles.values()))
+        distance, lang = min(
+            (sum(min(abs(profile[gram] - at), worst) if gram in profile else worst for gram, at in own.items()), lang)
+            for lang, profile in profiles.items()
+        )
+        return lang, 1 - distance / (worst * len(own))
+
+    languages = {lang for lang, _ in examples} - {None}
+    profiles = {lang: ranked(" ".join(text or "" for own, text in examples if own == lang), 1000) for lang in languages}
+    return [nearest(ranked(text, 300)) for text in texts]
+
+
+def host_verdicts(pages: list[tuple]) -> list[tuple]:
+    """Per page, whether it is kept, and its host's failure rate under the beta prior that fits all hosts' rates."""
+
+    def fails(text: str | None) -> bool:
+        n_words, n_chars, n_symbols, n_dup_lines, _, base_failed = rule_measures(text)
+        n_lines = sum(bool(words_of(line)) for line in (text or "").split("\n"))
+        n_shouts = sum(is_upper and len(list(run)) > 1 for is_upper, run in groupby(text or "", str.isupper))
+        limits = (n_symbols <= 0.1 * n_words, n_dup_lines <= 0.3 * n_lines, n_shouts <= 0.5 * n_words)
+        return base_failed or not (2 * n_words <= n_chars <= 12 * n_words and all(limits))
+
+    outcomes, of_host = [(host, fails(text)) for host, text in pages], defaultdict(list)
+    for host, failed in outcomes:
+        of_host[host].append(failed)
+    if not pages:
+        return []
+    rates, noise = list(map(fmean, of_host.values())), fmean(1 / len(own) for own in of_host.values())
+    mean = fmean(rates)
+    true_variance = (variance(rates) - mean * (1 - mean) * noise) / (1 - noise)
+    strength = min(max(mean * (1 - mean) / true_variance - 1, 2), 1000) if true_variance > 0 else 1000
+    shrunk = {host: (sum(own) + strength * mean) / (len(own) + strength) for host, own in of_host.items()}
+    return [(not failed and shrunk[host] <= 0.5, shrunk[host]) for host, failed in outcomes]

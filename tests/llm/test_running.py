@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from riskfusion.llm import cli
+from riskfusion.llm import cli, queries
 from riskfusion.storage import JobOutput
 from tests.helpers import rows, stop_on_call
 
@@ -29,6 +29,18 @@ def test_a_faulty_recipe_is_refused_before_any_work(tmp_path, text):
         cli.main(["source_mixture", "--input=nowhere", "--output=nowhere", f"--recipe={tmp_path}/recipe.toml"])
 
 
+@pytest.mark.parametrize("job", ["language_predictions", "quality_scores", "language_model_scores"])
+def test_a_saved_model_judges_a_part_of_its_corpus_alike_without_any_labels(spark, tiny_dir, tmp_path, job):
+    unlabelled = queries.read(spark, tiny_dir).select("doc_id", "text")
+    unlabelled.where("doc_id < 9").write.parquet(f"{tmp_path}/documents.parquet")
+    for output, inputs in (("fitted", tiny_dir), ("applied", tmp_path)):
+        cli.main([job, f"--input={inputs}", f"--output={tmp_path}/{output}", f"--model-dir={tmp_path}/model"])
+    fitted, applied = (rows(spark.read.parquet(f"{tmp_path}/{output}/{job}")) for output in ("fitted", "applied"))
+    assert applied == fitted[:9]
+    with pytest.raises(ValueError, match="kind"):
+        queries.personal_data_report(spark, tiny_dir, f"{tmp_path}/model")
+
+
 def test_a_stopped_pipeline_goes_on_from_its_last_finished_stage(spark, tiny_dir, tmp_path, monkeypatch):
     def signing(name):
         return name, lambda _spark, docs, _folder: docs.withColumn("source", F.concat("source", F.lit(name)))
