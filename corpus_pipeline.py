@@ -1,10 +1,12 @@
 """From raw documents to a training mixture in five stages, each stored as Parquet before the next one starts.
 
 Every stage takes a session, the documents that its predecessor kept, and the folder of the input tables. All but the
-last return the columns of ``documents``, so any others are dropped. An empty table stays empty through all of them.
+last return the columns of ``documents``, so any others are dropped. Texts of any length are read whole, repeated rows
+are treated alike until one stage keeps the first, and an empty table stays empty through all stages.
 """
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +14,38 @@ from pyspark.sql import functions as F
 
 from riskfusion.llm import decontamination, language_id, line_dedup, mixing, simhash
 from riskfusion.llm.cli import add_locations
-from riskfusion.llm.queries import STANDARD_RECIPE, held_out, read
+from riskfusion.llm.queries import STANDARD_RECIPE, language_profiles, read
+from riskfusion.llm.saved import has_model
 from riskfusion.session import build_session
 from riskfusion.storage import JobOutput, is_committed
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+SAVED_PROFILES = "language_profiles"
+
+log = logging.getLogger(__name__)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or fit no language learned from ``lang``. Fill in a missing ``lang``."""
-    identified = language_id.identify_language(docs, language_id.fit_profiles(docs.filter(~held_out())))
-    accepted = identified.filter(language_id.is_accepted())
+    """Drop texts that are null, have no letter or fit no known language. Fill in a missing ``lang``.
+
+    The profiles are those saved beside the input tables, in ``SAVED_PROFILES``, or else are learned from ``lang``. With
+    neither, no language can be ruled out: a warning is logged, and every text with a letter stays as it is.
+    """
+    saved = f"{sf_dir}/{SAVED_PROFILES}"
+    if not (profiles := language_profiles(docs, saved if has_model(spark, saved) else None)):
+        log.warning("languages are not checked: no document to learn from has a lang, and %s holds no profiles", saved)
+        return docs.filter(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    accepted = language_id.identify_language(docs, profiles).filter(language_id.is_accepted())
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each source's boilerplate lines out of its texts, and count ``n_chars`` anew. Every row stays."""
-    return line_dedup.drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    """Cut each source's boilerplate lines out of its texts, and count ``n_chars`` anew. Every row stays, null or not.
+
+    Equal pages count once, so a repeated article reaches the next stage whole and one copy of it can stay.
+    """
+    trimmed = line_dedup.drop_boilerplate(docs, count_copies=False)
+    return trimmed.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +60,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mixture: one row per use of a document, with its epoch and its place in its source's token stream."""
+    """Draw the mixture: one row per use of a document, with its epoch and its place in its source's token stream.
+
+    Null and empty texts are never drawn, a null language or source is one of its own, and repeated rows count once.
+    """
     return mixing.mix(docs.select(*COLUMNS), STANDARD_RECIPE)
 
 
