@@ -89,7 +89,7 @@ class BoxGrid:
         """Set ``region`` to the box with the lowest priority, then name, that holds the point; null if none does."""
         square = _square(_grid_line(lat, 90), _grid_line(lon, 180))
         winner = F.get(F.filter("_boxes", lambda box: within_box(box, lat, lon)), 0)
-        nearby = self._squares.attach(points, square, "_boxes", F.struct(*points.columns))
+        nearby = self._squares.attach(points, square, "_boxes", F.struct("*"))
         return nearby.withColumn("region", winner["region"]).drop("_boxes")
 
 

@@ -11,7 +11,7 @@ from riskfusion.operators import joins, rollups
 from riskfusion.operators.cleaning import union_tagged
 from riskfusion.operators.ranking import carry_forward
 from riskfusion.presets import STUDY_PERIOD, Box, Period
-from riskfusion.session import run_concurrently
+from riskfusion.session import map_concurrently, run_concurrently
 from riskfusion.sources import media
 from riskfusion.sources.advisories import advisory_type
 from riskfusion.sources.feeds import Feeds
@@ -131,22 +131,22 @@ def region_day_features(spark: SparkSession, inputs: Inputs, period: Period = ST
     feeds = Feeds(spark, inputs)
     boxes = feeds.table("watch_boxes")
     extent = boxes.agg(F.min("lat_min"), F.max("lat_max"), F.min("lon_min"), F.max("lon_max"))
-    grid, covered = run_concurrently(spark, lambda: joins.BoxGrid(boxes), lambda: Box(*extent.first()))
+    grid, *sources = run_concurrently(
+        spark,
+        lambda: joins.BoxGrid(boxes),
+        lambda: (rollups.conflict_types_daily, feeds.conflict_within(Box(*extent.first()))),
+        lambda: (rollups.media_tone_daily, feeds.media, *media.POSITION),
+        lambda: (rollups.flights_daily, feeds.flights),
+        lambda: (rollups.vessels_daily, feeds.vessels),
+        lambda: (rollups.hotspots_daily, feeds.hotspots),
+    )
 
     def per_box(rollup: Callable[..., DataFrame], records: DataFrame, *position: str) -> DataFrame:
         placed = grid.place(records, *position).where("region IS NOT NULL")
         return rollup(placed, ["region"]).where(F.col("fecha").between(*period))
 
-    fused = joins.fuse_daily(
-        joins.date_spine(spark, period, boxes.select("region")),
-        (
-            per_box(rollups.conflict_types_daily, feeds.conflict_within(covered)),
-            per_box(rollups.media_tone_daily, feeds.media, *media.POSITION),
-            per_box(rollups.flights_daily, feeds.flights),
-            per_box(rollups.vessels_daily, feeds.vessels),
-            per_box(rollups.hotspots_daily, feeds.hotspots),
-        ),
-    )
+    per_feed = map_concurrently(spark, lambda source: per_box(*source), sources)
+    fused = joins.fuse_daily(joins.date_spine(spark, period, boxes.select("region")), per_feed)
     return fused.select("*", _window_id(F.col("fecha"))).selectExpr(
         "ventana_id",
         "fecha",
