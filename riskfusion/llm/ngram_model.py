@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from riskfusion.llm import vocabulary
 from riskfusion.llm.batches import STEP_SETTINGS, bundles, rows_of
 from riskfusion.llm.ngram_training import write_trie
-from riskfusion.llm.ngram_trie import Trie, group, restore
+from riskfusion.llm.ngram_trie import ABSENT, Trie, group, restore
 from riskfusion.llm.ngram_windows import END, TOKEN_FIELDS, Tokens, shard_runs
 from riskfusion.llm.packing import pack, unpack
 from riskfusion.llm.saved import load_description, save_description
@@ -221,16 +221,20 @@ def _text_scores(tokens: Tokens, codes: np.ndarray, totals: Totals) -> dict[str,
     """Interpolate each token's probability from the ``codes`` of the distinct windows, and sum over each text."""
     which, starts = group(tokens.windows(len(codes) + 1))[1], np.cumsum(tokens.lengths) - tokens.lengths
     counts = np.where(tokens.terms == END, totals.n_texts, tokens.counts.astype(int))
-    probability = ((counts + 1) / (totals.n_tokens + totals.n_types + 1))[tokens.codes]
+    probability = ((counts + 1) / (totals.n_tokens + totals.n_types + 1)).take(tokens.codes)
     base_score = np.add.reduceat(np.log10(probability), starts)
-    place = np.arange(len(which)) - np.repeat(starts, tokens.lengths)
-    for back, (weights, shares) in enumerate(codes):
-        window = np.roll(which, back)
-        interpolated = restore(shares[window], absent=0.0) + restore(weights[window], absent=1.0) * probability
-        np.copyto(probability, interpolated, where=place >= back)
+    own_codes = np.ascontiguousarray(codes.transpose(2, 0, 1)).take(which, axis=0)
+    for back, (weights, shares) in enumerate(own_codes.transpose(1, 2, 0)):
+        # A longer context is in the window of an earlier token, and says nothing about the next text.
+        for step in range(back):
+            beyond = (starts + tokens.lengths - 1 - step)[tokens.lengths > step]
+            weights[beyond] = shares[beyond] = ABSENT
+        later = probability[back:]
+        later *= restore(weights[: len(later)], absent=1.0)
+        later += restore(shares[: len(later)], absent=0.0)
     return {
         "n_tokens": tokens.lengths.astype(int),
-        "n_known": np.add.reduceat((counts > 0)[tokens.codes], starts, dtype=int),
+        "n_known": np.add.reduceat((counts > 0).take(tokens.codes), starts, dtype=int),
         "base_score": base_score,
-        "score": np.add.reduceat(np.log10(probability), starts),
+        "score": np.add.reduceat(np.log10(probability, out=probability), starts),
     }

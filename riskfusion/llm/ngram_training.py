@@ -59,7 +59,8 @@ def _sample(texts: DataFrame, order: int, share: float) -> DataFrame:
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             tokens, chance = Tokens.unpacked(row).only(row["counted"]), np.random.default_rng(row["bundle"])
-            drawn = tokens.terms[tokens.windows(order)[:, chance.random(len(tokens.codes)) < share]]
+            places = chance.random(chance.binomial(len(tokens.codes), min(share, 1))) * len(tokens.codes)
+            drawn = tokens.terms[tokens.windows(order)[:, places.astype(int)]]
             yield pa.record_batch({"window": pa.array(drawn.T.tolist(), pa.list_(pa.int64()))})
 
     return texts.mapInArrow(draw, "window array<long>").withColumn("serial", F.monotonically_increasing_id())
@@ -104,7 +105,7 @@ def _merged(windows: np.ndarray, parcels: Iterable[dict]) -> tuple[np.ndarray, n
         windows = np.hstack([windows, *(unpack(one["windows"]).reshape(len(windows), -1) for one in several)])
         counts = np.concatenate([counts, *(unpack(one["counts"]) for one in several)])
         examples, which = group(windows)
-        windows, counts = windows[:, examples], np.bincount(which, counts).astype(int)
+        windows, counts = windows.take(examples, axis=1), np.bincount(which, counts).astype(int)
     return windows, counts
 
 

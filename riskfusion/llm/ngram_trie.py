@@ -45,14 +45,18 @@ def group(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position for each distinct window, in sorted order, and for every window the number of its group."""
     keys = np.zeros(windows.shape[1], np.int64)
     for terms in windows:
-        span = int(terms.max(initial=0)) + 1
+        highest = int(terms.max(initial=0))
+        lowest = int(terms.min(initial=highest))
+        span = highest - lowest + 1
         if (int(keys.max(initial=0)) + 1) * span >> 63:
             keys = group(keys[None])[1]
         keys *= span
-        keys += terms
+        keys += terms - lowest if lowest else terms
     order = np.argsort(keys)
-    opens = np.diff(keys[order], prepend=-1) != 0
-    keys[order] = np.cumsum(opens) - 1
+    ordered, opens = keys.take(order), np.zeros(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=opens[1:])
+    keys[order] = np.cumsum(opens, out=ordered)
+    opens[:1] = True
     return order[opens], keys
 
 
@@ -127,7 +131,7 @@ class Trie:
         codes = np.full((len(windows) - 1, 2, windows.shape[1]), ABSENT, np.int16)
         nodes = np.zeros(1, int)
         for depth, (first, parent) in enumerate(_nodes(windows)):
-            nodes = self._successors(depth, nodes[parent], windows[depth, first])
+            nodes = self._successors(depth, nodes, parent, windows[depth].take(first))
             found, n_alike = np.flatnonzero(nodes >= 0), np.diff(first, append=windows.shape[1])
             for context, column, stored in ((depth, 0, self._weights), (depth - 1, 1, self._shares)):
                 if 0 <= context < len(codes):
@@ -136,18 +140,18 @@ class Trie:
                     codes[context, column] = np.repeat(own, n_alike)
         return codes
 
-    def _successors(self, depth: int, contexts: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        """The node of each term after its context, a node of the level above. -1 stands for no node."""
-        known, values = np.flatnonzero(contexts >= 0), self._terms[depth]
+    def _successors(self, depth: int, contexts: np.ndarray, parent: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """The node of each term after its ``parent`` among ``contexts``, nodes of the level above. -1 is no node."""
+        values = self._terms[depth]
         if depth:
-            start, end = (self._pointers[depth - 1][contexts[known] + step] for step in (0, 1))
-            base = np.where(start > 0, values[np.maximum(start - 1, 0)], 0)
+            # For no node, both pointers are the first one, and nothing lies between them.
+            start, end = (self._pointers[depth - 1][edge] for edge in (np.maximum(contexts, 0), contexts + 1))
+            base = np.zeros_like(start)
+            base[start > 0] = values[start[start > 0] - 1]
         else:
-            base, end = np.zeros(len(known), int), len(values)
-        position, is_equal = values.successor(base + terms[known] + 1)
-        nodes = np.full(len(terms), -1)
-        nodes[known] = np.where(is_equal & (position < end), position, -1)
-        return nodes
+            base, end = np.array([[0], [len(values)]])
+        position, is_equal = values.successor(base.take(parent) + terms + 1)
+        return np.where(is_equal & (position < end.take(parent)), position, -1)
 
 
 def _nodes(windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -58,7 +58,7 @@ class Tokens(NamedTuple):
     def distinct_windows(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct windows as terms, in sorted order, and how often each occurs."""
         windows, counts = count_distinct(self.windows(order))
-        return self.terms.astype(np.min_scalar_type(-1 - self.terms[-1]))[windows], counts
+        return self.terms.astype(np.min_scalar_type(-1 - self.terms[-1])).take(windows), counts
 
 
 def shard_runs(windows: np.ndarray, splitters: np.ndarray) -> Iterator[tuple[int, slice]]:
