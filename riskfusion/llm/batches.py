@@ -1,5 +1,7 @@
 """Ways to hand Arrow batches to the small Python kernels of the corpus operators."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -17,6 +19,21 @@ STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+# The numbers of two options of the GNU allocator.
+_TRIM_THRESHOLD, _MMAP_THRESHOLD = -1, -3
+
+
+def reuse_memory() -> None:
+    """Let this worker keep up to 256 MB of freed memory, and take new memory in small pages.
+
+    A kernel that works through arrays of tens of megabytes would otherwise get fresh pages for nearly each one. On a
+    virtual machine that can take longer than the arithmetic.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).mallopt(_MMAP_THRESHOLD, 32 << 20)
+        ctypes.CDLL(None).mallopt(_TRIM_THRESHOLD, 256 << 20)
+        np._core.multiarray._set_madvise_hugepage(False)
+
 
 def text_bytes() -> Column:
     return text_or_empty().cast("binary")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfusion.llm import vocabulary
-from riskfusion.llm.batches import STEP_SETTINGS, bundles, rows_of
+from riskfusion.llm.batches import STEP_SETTINGS, bundles, reuse_memory, rows_of
 from riskfusion.llm.ngram_training import write_trie
 from riskfusion.llm.ngram_trie import ABSENT, Trie, group, restore
 from riskfusion.llm.ngram_windows import END, TOKEN_FIELDS, Tokens, shard_runs
@@ -161,6 +161,7 @@ def _score(encoded: DataFrame, model: NgramModel, scratch: Scratch) -> DataFrame
     order, totals = len(model.splitters), model.totals
 
     def add_up(own: pa.Table, replies: pa.Table) -> pa.Table:
+        reuse_memory()
         tokens = Tokens.unpacked({name: own[name][0].as_py() for name in Tokens._fields})
         parts = [unpack(part.as_py()).reshape(order - 1, 2, -1) for part in replies.sort_by("shard")["codes"]]
         scores = _text_scores(tokens, np.concatenate(parts, axis=2, dtype=np.int16), totals)
@@ -186,6 +187,7 @@ def _ask_shards(encoded: DataFrame, model: NgramModel) -> DataFrame:
     splitters = context.broadcast(model.splitters)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_memory()
         for row in rows_of(batches):
             windows = Tokens.unpacked(row).distinct_windows(order)[0]
             runs = shard_runs(windows, splitters.value)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskfusion.llm.batches import bundles, rows_of
+from riskfusion.llm.batches import bundles, reuse_memory, rows_of
 from riskfusion.llm.ngram_trie import count_levels, encode_trie, group
 from riskfusion.llm.ngram_windows import END, Tokens, shard_runs
 from riskfusion.llm.packing import pack, unpack
@@ -77,6 +77,7 @@ def _count(texts: DataFrame, splitters: Broadcast) -> DataFrame:
     (order, n_splitters), result = splitters.value.shape, to_arrow_schema(StructType.fromDDL(_COUNTED))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_memory()
         for row in filter(lambda row: any(row["counted"]), rows_of(batches)):
             windows, counts = Tokens.unpacked(row).only(row["counted"]).distinct_windows(order)
             runs = dict(shard_runs(windows, splitters.value))
@@ -100,6 +101,7 @@ def _count(texts: DataFrame, splitters: Broadcast) -> DataFrame:
 
 def _merged(windows: np.ndarray, parcels: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
     """Add up the parcels a few at a time, so that a window that every bundle sends takes no more room than another."""
+    reuse_memory()
     counts = np.zeros(windows.shape[1], int)
     for several in bundles(parcels, "windows", MERGE_BYTES):
         windows = np.hstack([windows, *(unpack(one["windows"]).reshape(len(windows), -1) for one in several)])
@@ -134,6 +136,7 @@ def _write_shards(informed: DataFrame, files: SharedFiles, discounts: list[float
     """Write the trie of each counted shard, whose ``edges`` now hold the totals over all shards."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_memory()
         for row in rows_of(batches):
             windows = unpack(row["windows"]).reshape(len(discounts) + 1, -1)
             levels = count_levels(windows, unpack(row["counts"]).astype(int))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from riskfusion.llm.batches import rows_of
+from riskfusion.llm.batches import reuse_memory, rows_of
 from riskfusion.llm.frames import text_or_empty
 from riskfusion.llm.packing import pack, unpack
 
@@ -85,6 +85,7 @@ def bundle_texts(
     """
 
     def encode(bundle: pa.RecordBatch) -> pa.RecordBatch:
+        reuse_memory()
         words, lengths = split_words(pc.ascii_lower(bundle["text"]) if lower else bundle["text"])
         coded, is_counted = words.dictionary_encode(), bundle["counted"].to_numpy(zero_copy_only=False)
         codes, distinct = coded.indices.to_numpy(), coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
