@@ -20,7 +20,7 @@ from riskfusion.llm.vocabulary import split_words
 NORMAL_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
 WINDOW_WORDS = 10
-# The automaton takes about 25 times the benchmark's size in every Python worker, and twice that while it is built.
+# The automaton takes about 20 times the benchmark's size in every Python worker, and twice that while it is built.
 MAX_BENCHMARK_BYTES = 32 << 20
 SCAN_BYTES = 4 << 20
 
@@ -93,7 +93,7 @@ def find_contamination(
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
     if n_bytes > max_benchmark_bytes:
         raise ValueError(
-            f"the benchmark has {n_bytes} bytes of text, and its automaton would take about 25 times that in every "
+            f"the benchmark has {n_bytes} bytes of text, and its automaton would take about 20 times that in every "
             "Python worker; raise max_benchmark_bytes if they and the driver have the memory"
         )
     item_ids, texts = items.select("item_id", text_bytes().alias("text")).toArrow().columns

@@ -18,18 +18,24 @@ PRIOR_VOTES = np.array([[0.8, 3.1, 0.1], [0.1, 2.1, 1.8]])
 MAX_STEPS = 500
 TOLERANCE = 1e-9
 RIDGE = 1.0
+# The log-odds of a candidate without votes, until the corpus shows better.
+UNVOTED_ODDS = -4.0
 
 
 class SpanClassifier(NamedTuple):
     """A candidate's log-odds are ``bias``, plus a weight for each vote of each labeler, plus its weighted traits.
 
-    ``reliability`` holds, for false and for true candidates, each labeler's chances of the three ``VOTES``.
+    ``reliability`` holds, for false and for true candidates, each labeler's chances of the three ``VOTES``. The
+    ``unvoted`` bias and weights are for candidates on which all abstain. They are fitted without sight of the votes, so
+    they accept a candidate whose traits mostly belong to ones that the labelers vouch for.
     """
 
     bias: float
     vote_weights: list[list[float]]
     trait_weights: list[float]
     reliability: list[list[list[float]]]
+    unvoted_bias: float
+    unvoted_weights: list[float]
 
 
 def fit_span_classifier(
@@ -53,4 +59,8 @@ def fit_span_classifier(
     features = np.column_stack([np.ones(len(votes)), cast.reshape(len(votes), evidence.size), traits])
     centre = np.concatenate([[prior_odds], evidence.ravel(), np.zeros(traits.shape[1])])
     bias, of_votes, of_traits = np.split(fit_logistic(features, truth, counts, RIDGE, centre), [1, 1 + evidence.size])
-    return SpanClassifier(bias.item(), of_votes.reshape(-1, 3).tolist(), of_traits.tolist(), reliability.tolist())
+    doubt = np.concatenate([[UNVOTED_ODDS], np.zeros(traits.shape[1])])
+    unvoted = fit_logistic(np.column_stack([np.ones(len(votes)), traits]), truth, counts, RIDGE, doubt).tolist()
+    return SpanClassifier(
+        bias.item(), of_votes.reshape(-1, 3).tolist(), of_traits.tolist(), reliability.tolist(), unvoted[0], unvoted[1:]
+    )

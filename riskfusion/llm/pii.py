@@ -12,25 +12,30 @@ from pyspark.sql import functions as F
 from riskfusion.llm.arrays import let, running
 from riskfusion.llm.frames import text_or_empty
 from riskfusion.llm.label_model import SpanClassifier, fit_span_classifier
-from riskfusion.llm.pii_kinds import KINDS, MARKS, UNMARKED_KINDS
+from riskfusion.llm.pii_kinds import MARKS, UNMARKED_KINDS, Gazetteers, Kind, kinds
 from riskfusion.llm.spans import matches
 
 # A span's traits are how often these occur in it, each in five steps from 0 to 1 that the second number spaces.
 TRAITS = (("(?s).", 8), ("[0-9]", 4), (r"[^\p{L}0-9]", 2))
+# Further traits tell whether the text next to a span has a verb of speech, a comma or line end, or an article.
+CONTEXT_TRAITS = (
+    ("after", r"^ (?:said|says|wrote|told|asked|sagte|schrieb|dit|écrit|dijo|escribió)\b"),
+    ("after", r"^[,\n]"),
+    ("before", r"(?i)\b(?:the|an?|der|die|das|l[ae]s?|el|los) \z"),
+)
 
 Model = Mapping[str, SpanClassifier]
 """One classifier per kind of personal data."""
 
 
-def candidates(text: Column) -> Column:
+def candidates(text: Column, sought: Mapping[str, Kind]) -> Column:
     """The proposed spans: ``kind``, ``start``, ``end``, whether ``certain``, the labelers' ``votes`` and ``traits``.
 
     A loose match that lies inside a certain span is left out, because it would add nothing.
     """
-    marked = F.concat(*(_proposals(text, name) for name in KINDS if name not in UNMARKED_KINDS))
-    proposed = F.concat(
-        F.when(text.rlike(MARKS), marked).otherwise(F.array()), *(_proposals(text, name) for name in UNMARKED_KINDS)
-    )
+    of_kind = {name: _proposals(text, name, kind) for name, kind in sought.items()}
+    marked = F.concat(*(spans for name, spans in of_kind.items() if name not in UNMARKED_KINDS))
+    proposed = F.concat(F.when(text.rlike(MARKS), marked).otherwise(F.array()), *map(of_kind.get, UNMARKED_KINDS))
 
     def uncovered(ordered: Column) -> Column:
         reach = running(F.transform(ordered, lambda one: F.when(one["certain"], one["end"]).otherwise(0)), F.greatest)
@@ -40,60 +45,65 @@ def candidates(text: Column) -> Column:
     return let(F.sort_array(keyed)["candidate"], uncovered)
 
 
-def fit_pii_model(docs: DataFrame) -> Model:
-    """Learn from the votes on all candidates of all texts. At most 3^5 x 5^3 x 2 patterns per kind are fetched."""
-    found = docs.select(F.inline(candidates(text_or_empty())))
+def fit_pii_model(docs: DataFrame, gazetteers: Gazetteers = Gazetteers()) -> Model:
+    """Learn from the votes on all candidates of all texts. At most 192,000 patterns per kind exist to be fetched."""
+    sought = kinds(gazetteers)
+    found = docs.select(F.inline(candidates(text_or_empty(), sought)))
     patterns = sorted(found.groupBy("kind", "votes", "traits", "certain").count().collect())
 
     def fit(name: str) -> SpanClassifier:
         own = [pattern for pattern in patterns if pattern["kind"] == name]
         return fit_span_classifier(
-            np.array([pattern["votes"] for pattern in own]).reshape(-1, len(KINDS[name].labelers)),
-            np.array([pattern["traits"] for pattern in own]).reshape(-1, len(TRAITS)),
+            np.array([pattern["votes"] for pattern in own]).reshape(-1, len(sought[name].labelers)),
+            np.array([pattern["traits"] for pattern in own]).reshape(-1, len(TRAITS + CONTEXT_TRAITS)),
             np.array([pattern["certain"] for pattern in own], bool),
             np.array([pattern["count"] for pattern in own], float),
         )
 
-    return {name: fit(name) for name in KINDS}
+    return {name: fit(name) for name in sought}
 
 
-def find_pii(docs: DataFrame, model: Model | None = None, min_probability: float = 0.5) -> DataFrame:
+def find_pii(
+    docs: DataFrame, model: Model | None = None, min_probability: float = 0.5, gazetteers: Gazetteers = Gazetteers()
+) -> DataFrame:
     """Every row, with its personal data as ``spans`` of ``kind``, ``start``, ``end``, ``certain`` and ``probability``.
 
-    Spans are ordered by kind, as in ``KINDS``, and then by start. Certain ones always stay. The others need a vote in
-    their favour and more than ``min_probability`` from the ``model``, which by default is fitted on ``docs``, repeated
-    rows included. Spans may overlap. A null or empty text has none, and a long one is scanned whole. An empty table
-    stays empty, and ``spans`` replaces a column of that name.
+    Spans are ordered by kind, as in ``kinds``, and then by start. Certain ones always stay. The others need more than
+    ``min_probability`` from the ``model``, which by default is fitted on ``docs``, repeated rows included. They also
+    need a vote in their favour, or else no vote at all and one of the ``CONTEXT_TRAITS``, which is how it finds names
+    that no gazetteer holds. Spans may overlap. A null or empty text has none, and a long one is scanned whole. An empty
+    table stays empty, and ``spans`` replaces a column of that name.
     """
-    model = fit_pii_model(docs) if model is None else model
+    model, sought = fit_pii_model(docs, gazetteers) if model is None else model, kinds(gazetteers)
 
     def judge(one: Column) -> Column:
-        log_odds = F.coalesce(*(F.when(one["kind"] == name, _log_odds(model[name], one)) for name in KINDS))
-        probability = F.when(one["certain"], 1.0).when(F.array_max(one["votes"]) > 0, 1 / (1 + F.exp(-log_odds)))
+        log_odds = F.coalesce(*(F.when(one["kind"] == name, _log_odds(model[name], one)) for name in sought))
+        has_context = F.array_contains(F.slice(one["traits"], len(TRAITS) + 1, len(CONTEXT_TRAITS)), 1.0)
+        is_open = (F.array_max(one["votes"]) > 0) | ((F.array_min(one["votes"]) == 0) & has_context)
+        probability = F.when(one["certain"], 1.0).when(is_open, 1 / (1 + F.exp(-log_odds)))
         return F.struct(
-            F.array_position(F.lit(list(KINDS)), one["kind"]).alias("order"),
+            F.array_position(F.lit(list(sought)), one["kind"]).alias("order"),
             *(one[name].alias(name) for name in ("kind", "start", "end", "certain")),
             probability.alias("probability"),
         )
 
-    judged = F.transform(candidates(text_or_empty()), judge)
+    judged = F.transform(candidates(text_or_empty(), sought), judge)
     accepted = F.filter(judged, lambda one: one["certain"] | (one["probability"] > min_probability))
     return docs.withColumn("spans", F.transform(F.sort_array(accepted), lambda one: one.dropFields("order")))
 
 
-def _proposals(text: Column, name: str) -> Column:
-    kind = KINDS[name]
-
+def _proposals(text: Column, name: str, kind: Kind) -> Column:
     def tagged(found: Column, certain: bool) -> Column:
         return F.transform(found, lambda match: match.withField("certain", F.lit(certain)))
 
     def describe(match: Column) -> Column:
         counts = (F.floor(F.regexp_count(match["value"], F.lit(pattern)) / step) for pattern, step in TRAITS)
+        context = (match[side].rlike(pattern).cast("double") for side, pattern in CONTEXT_TRAITS)
         return F.struct(
             F.lit(name).alias("kind"),
             *(match[field].alias(field) for field in ("start", "end", "certain")),
             F.array(*(labeler(match) for labeler in kind.labelers.values())).alias("votes"),
-            F.transform(F.array(*counts), lambda count: F.least(count, F.lit(4)) / 4).alias("traits"),
+            F.array(*(F.least(count, F.lit(4)) / 4 for count in counts), *context).alias("traits"),
         )
 
     found = tagged(matches(text, kind.loose), False)
@@ -106,5 +116,10 @@ def _proposals(text: Column, name: str) -> Column:
 
 def _log_odds(classifier: SpanClassifier, candidate: Column) -> Column:
     of_votes = (F.lit(weights)[candidate["votes"][i] + 1] for i, weights in enumerate(classifier.vote_weights))
-    of_traits = (weight * candidate["traits"][i] for i, weight in enumerate(classifier.trait_weights))
-    return sum(of_votes, sum(of_traits, F.lit(classifier.bias)))
+
+    def of_traits(bias: float, weights: list[float]) -> Column:
+        return sum((weight * candidate["traits"][i] for i, weight in enumerate(weights)), F.lit(bias))
+
+    voted = sum(of_votes, of_traits(classifier.bias, classifier.trait_weights))
+    unvoted = of_traits(classifier.unvoted_bias, classifier.unvoted_weights)
+    return F.when(F.exists(candidate["votes"], lambda vote: vote != 0), voted).otherwise(unvoted)

@@ -4,7 +4,8 @@ A labeler sees a match with its context and votes 1 (personal), -1 (not personal
 possessive repeats and start only where a run starts, so that long runs of letters or digits take linear time.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -34,6 +35,10 @@ IBAN_COUNTRIES = "AT BE CH DE ES FR GB IE IT LU NL PL PT".split()
 NAME_CUES = "mr mrs ms dr prof dear name contact signed herr frau monsieur madame señor señora".split()
 IMPERSONAL_CUES = "version release build isbn order invoice serial model part ticket".split()
 
+# Words that are capitalised because they open a sentence, and words that end the name of a place or a body.
+OPENERS = "a after and as at but by for from if in on the then this to today when with yesterday".split()
+INSTITUTIONS = "Avenue Bank City Company County Inc Institute License Ltd River Road Sea Street University".split()
+
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
@@ -46,6 +51,16 @@ class Kind(NamedTuple):
     check: Check | None = None
 
 
+class Gazetteers(NamedTuple):
+    """The word lists behind the votes on names. Those of names and institutions are hashed, so they may be long."""
+
+    given_names: Sequence[str] = GIVEN_NAMES
+    family_names: Sequence[str] = FAMILY_NAMES
+    cues: Sequence[str] = NAME_CUES
+    openers: Sequence[str] = OPENERS
+    institutions: Sequence[str] = INSTITUTIONS
+
+
 def is_card_number(value: Column) -> Column:
     """Whether there are 13 to 19 digits that pass Luhn's check."""
 
@@ -80,8 +95,8 @@ def _n_digits(value: Column) -> Column:
     return F.regexp_count(value, F.lit("[0-9]"))
 
 
-def _one_of(entries: list[str]) -> str:
-    return f"(?:{'|'.join(entries)})"
+def _one_of(entries: Iterable[str]) -> str:
+    return f"(?:{'|'.join(entries) or '(?!)'})"
 
 
 def _votes_for(pattern: str) -> Labeler:
@@ -112,7 +127,7 @@ def _context(cues: list[str]) -> dict[str, Labeler]:
     return {"cue": cue, "embedded": embedded}
 
 
-KINDS = {
+IDENTIFIERS = {
     "email": Kind(
         strict=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         loose=r"(?<![\w.%+-])[\w.%+-]++ ?[\[(](?i:at)[\])] ?[\w-]++(?:(?:\.| ?[\[(](?i:dot)[\])] ?)[\w-]++)++",
@@ -169,19 +184,32 @@ KINDS = {
             **_context("ssn security".split()),
         },
     ),
-    "name": Kind(
+}
+
+
+def kinds(gazetteers: Gazetteers = Gazetteers()) -> dict[str, Kind]:
+    """The ``IDENTIFIERS``, and names: runs of two to four capitalised words, less any cue or opener before them."""
+    cues, openers = (list(map(re.escape, words)) for words in (gazetteers.cues, gazetteers.openers))
+
+    def listed(entries: Sequence[str], end: int, vote: int = 1) -> Labeler:
+        return lambda match: vote * F.substring_index(match["value"], " ", end).isin(*entries).cast("int")
+
+    name = Kind(
         loose=(
-            rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}{{1,20}}+(?= \p{{Lu}})(?<!\b(?iu:{_one_of(NAME_CUES)}))"
+            rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}{{1,20}}+(?= \p{{Lu}})(?<!\b(?iu:{_one_of(cues + openers)}))"
             r"(?: \p{Lu}\p{Ll}{1,20}+){1,3}(?!\p{L})"
         ),
         labelers={
             "stutter": _votes_against(r"^(\S+) \1\b"),
-            "given_name": _votes_for(rf"\b{_one_of(GIVEN_NAMES)} "),
-            "family_name": _votes_for(f" {_one_of(FAMILY_NAMES)}$"),
-            **_context(NAME_CUES),
+            "given_name": listed(gazetteers.given_names, end=1),
+            "family_name": listed(gazetteers.family_names, end=-1),
+            "institution": listed(gazetteers.institutions, end=-1, vote=-1),
+            "addressed": lambda match: match["before"].rlike(rf"(?iU)\b{_one_of(cues)}[.:]? \z").cast("int"),
+            **_context(cues),
         },
-    ),
-}
+    )
+    return IDENTIFIERS | {"name": name}
+
 
 # Every kind but these needs one of the marks, so most texts are spared most patterns.
 UNMARKED_KINDS = ("name",)

@@ -26,7 +26,7 @@ from riskfusion.llm import (
 )
 from riskfusion.llm.arrays import covered
 from riskfusion.llm.label_model import SpanClassifier
-from riskfusion.llm.pii_kinds import KINDS
+from riskfusion.llm.pii_kinds import IDENTIFIERS
 from riskfusion.llm.saved import has_model, load_or_fit
 from riskfusion.sources.tables import Inputs, table_path
 
@@ -74,7 +74,7 @@ def simhash_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def personal_data_report(spark: SparkSession, inputs: Inputs, model_dir: str | None = None) -> DataFrame:
     """Each document's personal data: counts and a digest of the certain spans, and a list of all."""
-    kinds = [name for name, kind in KINDS.items() if kind.strict]
+    kinds = [name for name, kind in IDENTIFIERS.items() if kind.strict]
     docs = read(spark, inputs)
     saved = load_or_fit(spark, model_dir, "personal data classifiers", lambda: pii.fit_pii_model(docs))
     scanned = pii.find_pii(docs, {kind: SpanClassifier(*fields) for kind, fields in saved.items()})

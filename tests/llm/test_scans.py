@@ -1,5 +1,6 @@
 """Decontamination, personal data and secrets. Every name, number and credential here is made up for the test."""
 
+import random
 import re
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from riskfusion.llm import decontamination, pii, queries, secret_scan, trigrams
 from riskfusion.llm.automaton import OTHER_WORD, build_automaton
 from riskfusion.llm.label_model import fit_span_classifier
+from riskfusion.llm.pii_kinds import Gazetteers
 from riskfusion.llm.spans import redact
 from riskfusion.session import small_table
 from tests.helpers import physical_plan, rows
@@ -71,6 +73,33 @@ def test_votes_add_spans_that_the_strict_patterns_miss_and_spare_look_alikes(spa
     assert redacted(pii.find_pii(documents(spark, list(cases) * 5))) == list(cases.values()) * 5
 
 
+def test_planted_names_are_found_by_the_callers_lists_by_cues_and_by_context_alone(spark):
+    def invented(number, ending):
+        return f"{prose(number, 1)}{ending} {prose(10**6 + number, 1)}{ending}s".title()
+
+    chance, known = random.Random(0), [invented(number, "n") for number in range(1, 30)]
+    # A sentence, how often its name is a listed one, and whether it is a person's at all.
+    frames = [
+        ("Yesterday {} left", 1.0, True),
+        ("so dear {} we hope", 0.3, True),
+        ("as {} said before", 0.7, True),
+        ("near the {} we anchored", 0.0, False),
+        ("a bottle of {} fell", 0.0, False),
+        ("at {} Road, where", 0.1, False),
+    ]
+    texts, planted = [], {}
+    for number, (frame, listed_share, is_person) in enumerate(frames * 60):
+        name = chance.choice(known) if chance.random() < listed_share else invented(number, "x")
+        texts.append(frame.format(name))
+        if is_person:
+            planted[number, frame.index("{"), frame.index("{") + len(name)] = name in known
+    lists = Gazetteers(*zip(*map(str.split, known)))
+    spans = pii.find_pii(documents(spark, texts), gazetteers=lists).select("doc_id", F.inline("spans"))
+    found, unlisted = set(rows(spans, "doc_id", "start", "end")), {span for span in planted if not planted[span]}
+    assert len(found & set(planted)) >= 0.9 * max(len(found), len(planted))
+    assert len(found & unlisted) >= 0.9 * len(unlisted) > 40
+
+
 def test_expectation_maximisation_recovers_reliabilities_and_beats_the_majority():
     chance, accuracies = np.random.default_rng(0), np.array([0.97, 0.8, 0.65, 0.6, 0.55])
     truth = chance.random(20_000) < 0.4
