@@ -34,5 +34,5 @@ def media_file_stream(
                     store.append_new(media.export_events(decoded), media.ARRIVAL, number)
                     output.table(f"reports/damaged_live_archives/batch={first_id}", media.damaged_exports(decoded))
 
-    drain(spark, inputs, "media_files", store_new_events, output.path("progress/media_live"), order="file_id")
+    drain(spark, "media_files", inputs, store_new_events, output.path("progress/media_live"), order="file_id")
     return store.read().select(*schema.names)

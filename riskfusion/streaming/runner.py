@@ -14,8 +14,8 @@ BATCH_BITS = 32
 
 def drain(
     spark: SparkSession,
-    inputs: Inputs,
     table: str,
+    inputs: Inputs,
     handle: Callable[[DataFrame, int], object],
     progress_folder: str,
     files_per_batch: int | None = None,

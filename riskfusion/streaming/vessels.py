@@ -37,7 +37,7 @@ def vessel_capture_stream(
         with cached(_inside(messages, box)) as inside:
             store.append_new(inside, ["received_at"], batch, distinct_days(inside, store.day))
 
-    drain(spark, inputs, FEED, capture, output.path("progress/vessel_capture"), files_per_batch)
+    drain(spark, FEED, inputs, capture, output.path("progress/vessel_capture"), files_per_batch)
     return store.read().select(*store.schema.names)
 
 
@@ -59,7 +59,7 @@ def vessels_daily_stream(
     def count(messages: DataFrame, batch: int) -> None:
         counts.add(_inside(messages, box), batch)
 
-    drain(spark, inputs, FEED, count, output.path("progress/vessels_daily"), files_per_batch)
+    drain(spark, FEED, inputs, count, output.path("progress/vessels_daily"), files_per_batch)
     return counts.read()
 
 

@@ -20,7 +20,7 @@ def test_a_stream_only_ever_knows_one_leg_and_every_file_is_in_one_batch(spark,
             handed.append((number, sorted({key for (key,) in batch.select("message_id").collect()})))
             assert len(handed) != stop_at
 
-        drain(spark, inputs, "vessel_messages", handle, f"{tmp_path}/progress", files_per_batch=2)
+        drain(spark, "vessel_messages", inputs, handle, f"{tmp_path}/progress", files_per_batch=2)
 
     handed, feeds = [], tmp_path / "feeds [1]"
     for key in range(7):
@@ -50,5 +50,5 @@ def test_legs_follow_the_order_of_the_rows_however_files_interleave(spark, tmp_p
     for part in parts:
         inputs = land(tmp_path, "media_files", [{"file_id": key} for key in part])
     (tmp_path / "media_files.parquet/part-001.parquet").rename(tmp_path / "media_files.parquet/a+b é%.parquet")
-    drain(spark, inputs, "media_files", handle, f"{tmp_path}/progress", order="file_id")
+    drain(spark, "media_files", inputs, handle, f"{tmp_path}/progress", order="file_id")
     assert handed == [[1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11, 12, 13, 14]]
