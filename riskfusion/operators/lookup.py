@@ -23,7 +23,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, extra_bytes: Column | int = 0) -> None:
         self._table = table
-        self._is_small = (table.agg(F.sum(F.lit(extra_bytes) + ROW_BYTES)).first()[0] or 0) <= BROADCAST_BYTES
+        self.is_small = (table.agg(F.sum(F.lit(extra_bytes) + ROW_BYTES)).first()[0] or 0) <= BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, key: Column, into: str, spread_by: Column | None) -> DataFrame:
         """Add as ``into`` the value for each row's ``key``, or null if there is none.
@@ -34,8 +34,8 @@ class Lookup:
         key_name, salt = fresh_name(), fresh_name()
         keyed = rows.withColumn(key_name, key).drop(into)
         values = self._table.select(F.col("key").alias(key_name), F.col("value").alias(into))
-        if self._is_small or spread_by is None:
-            return keyed.join(F.broadcast(values) if self._is_small else values, key_name, "left").drop(key_name)
+        if self.is_small or spread_by is None:
+            return keyed.join(F.broadcast(values) if self.is_small else values, key_name, "left").drop(key_name)
         n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salted = keyed.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
         asked_for = salted.select(key_name, salt).distinct().join(values, key_name)
