@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from riskfusion.llm.frames import text_or_empty
 from riskfusion.llm.spans import matches
+from riskfusion.llm.sparse_lookup import attach_sparse
 from riskfusion.llm.trigrams import ANYTHING, build_index, required_trigrams, search_index, text_key
-from riskfusion.operators.lookup import Lookup, fresh_name
-from riskfusion.storage import store
+from riskfusion.operators.lookup import fresh_name
+from riskfusion.storage import Scratch, store
 
 
 class Rule(NamedTuple):
@@ -47,16 +48,19 @@ def find_secrets(
     Each rule gives its leftmost non-overlapping matches, and spans of different rules may overlap. A rule runs only on
     the texts whose postings satisfy its trigram query, or on all texts if it has no mandatory trigram. By default
     just these rules' trigrams are indexed. Pass an ``index`` of all, from ``build_index``, to share it among rule sets.
+    Where the candidates are too many to broadcast, only the texts that are likely to be among them are shuffled.
 
     A null or empty text has no spans, a long one is scanned whole, and repeated rows get equal results. An empty table
     stays empty, and ``spans`` replaces a column of that name.
     """
     derived = {str(number): required_trigrams(rule.pattern) for number, rule in enumerate(rules)}
     queries = {name: query for name, query in derived.items() if query != ANYTHING}
-    if index is None:
-        index = build_index(docs, {trigram for query in queries.values() for trigram in query.trigrams()})
-    candidates, due = store(search_index(index, queries).toDF("key", "value")), fresh_name()
-    marked = Lookup(candidates, 16 * F.size("value")).attach(docs, text_key(), due, F.col("doc_id"))
+    with Scratch(docs.sparkSession) as scratch:
+        if index is None:
+            index = build_index(docs, {trigram for query in queries.values() for trigram in query.trigrams()}, scratch)
+        candidates = store(search_index(index, queries).withColumnRenamed("names", "value"))
+    due = fresh_name()
+    marked = attach_sparse(docs, text_key(), candidates, due, 16 * F.size("value"))
 
     def verified(number: int) -> Column:
         runs = F.array_contains(due, str(number)) if str(number) in queries else F.lit(True)

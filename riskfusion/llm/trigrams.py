@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfusion.storage import store
+from riskfusion.storage import Scratch
 
 MAX_ALTERNATIVES = 16
 
@@ -53,26 +53,27 @@ def text_key() -> Column:
     return F.xxhash64("text")
 
 
-def build_index(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+def build_index(docs: DataFrame, only: Collection[str] | None = None, scratch: Scratch | None = None) -> DataFrame:
     """Stored postings of ``trigram`` and text ``key``, for all trigrams of the texts or ``only`` the given ones.
 
     Each task writes its own segment, sorted by trigram. Nothing is shuffled, so a trigram that most texts hold is no
-    burden, and readers skip the pages of other trigrams.
+    burden, and readers skip the pages of other trigrams. The index lasts as long as ``scratch``, if one is given.
     """
     shape = "".join(f"[{re.escape(''.join(sorted(set(chars))))}]" for chars in zip(*only)) if only else "..."
     trigrams = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"(?s)(?=({shape}))"), 1))
     keyed = docs.select(text_key().alias("key"), trigrams.alias("trigrams"))
     postings = keyed.select(F.explode_outer("trigrams").alias("trigram"), "key")
     wanted = F.col("trigram").isNotNull() if only is None else F.col("trigram").isin(*only)
-    return store(postings.filter(wanted).sortWithinPartitions("trigram", "key"))
+    return (scratch or Scratch(docs.sparkSession)).store(postings.filter(wanted).sortWithinPartitions("trigram", "key"))
 
 
 def search_index(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
-    """Each text ``key`` whose postings satisfy some query, with the ``names`` of those that they satisfy."""
+    """Each text ``key`` whose postings satisfy some query, with those queries' ``names`` and the text's ``n_rows``."""
     postings = index.filter(F.col("trigram").isin(*Query(False, tuple(queries.values())).trigrams()))
-    present = postings.groupBy("key").agg(F.collect_set("trigram").alias("present"))
+    present = postings.groupBy("key").agg(F.collect_set("trigram").alias("present"), F.count("*").alias("n_postings"))
     names = F.array(*(F.when(query.holds(F.col("present")), name) for name, query in queries.items()))
-    return present.select("key", F.array_compact(names.cast("array<string>")).alias("names")).filter("size(names) > 0")
+    satisfied = F.array_compact(names.cast("array<string>")).alias("names")
+    return present.select("key", satisfied, F.expr("n_postings div size(present) AS n_rows")).filter("size(names) > 0")
 
 
 def _all_of(parts: Iterable[str | Query]) -> Query:
