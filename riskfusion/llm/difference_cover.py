@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskfusion.llm.batches import bundles, rows_of
-from riskfusion.llm.sample_sort import Layout, SampleSort
+from riskfusion.llm.sample_sort import Answers, Layout, SampleSort
 from riskfusion.storage import Scratch
 
 # Prefixes of up to this many symbols are sorted as they are, which ends the recursion.
@@ -65,24 +65,21 @@ class BlockSuffixes:
         fits[(ends[:, None] - np.arange(1, depth)).clip(0)] = False
         self.positions = np.flatnonzero(fits)
 
-    def leads(self) -> np.ndarray:
-        return _windows(self._symbols, ">u2").astype(np.uint16).take(self.positions)
-
     def records(self, positions: np.ndarray) -> np.ndarray:
         layout = self._layout
         records = np.ones((len(positions), layout.width), np.uint8)
 
-        def fill(start: int, n_bytes: int, source: np.ndarray) -> None:
-            records[:, start : start + n_bytes].view(f"V{n_bytes}")[:, 0] = _windows(source, f"V{n_bytes}")[positions]
+        def fill(start: int, n_bytes: int, source: np.ndarray, at: np.ndarray = positions) -> None:
+            records[:, start : start + n_bytes].view(f"V{n_bytes}")[:, 0] = _windows(source, f"V{n_bytes}")[at]
 
         tail_start = self._depth - layout.tail_bytes // self._symbols.shape[1]
         fill(layout.width - 1 - layout.tail_bytes, layout.tail_bytes, self._symbols[tail_start:])
         if layout.rank_bytes:
-            ranks = np.zeros((-(-len(self._symbols) // 3), 3), f"V{layout.rank_bytes}")
-            halves = np.frombuffer(self._ranks.ljust(ranks[:, 1:].nbytes, b"\0"), ranks.dtype)
-            ranks[:, 1], ranks[:, 2] = halves.reshape(2, -1)
+            ranks = np.empty((-(-len(self._symbols) // 3), 2), f"V{layout.rank_bytes}")
+            halves = np.frombuffer(self._ranks.ljust(ranks.nbytes, b"\0"), ranks.dtype)
+            ranks[:, 0], ranks[:, 1] = halves.reshape(2, -1)
             fill(0, 2 * layout.symbol_bytes, self._symbols)
-            fill(2 * layout.symbol_bytes, 3 * layout.rank_bytes, ranks.reshape(-1, 1).view(np.uint8))
+            fill(2 * layout.symbol_bytes, 2 * layout.rank_bytes, ranks.reshape(-1, 1).view(np.uint8), 2 * positions // 3)
             records[:, -1] = positions - positions // 3 * 3
         return records
 
@@ -110,7 +107,9 @@ def repeated_windows(texts: DataFrame, length: int, scratch: Scratch, sizes: Siz
         if not (size := blocks.agg(F.sum(F.array_max("ends"))).first()[0]):
             return texts.sparkSession.createDataFrame(arrow_runs.empty_table(), runs)
         text = Level(blocks.select("block", "data", "ends"), partial(_symbols, 1), 1, size)
-        flagged = own.store(blocks.drop("data").join(_sort(text, length, sizes, own).repeats(own), "block"))
+        with Scratch(texts.sparkSession) as routed:
+            flags = _sort(text, length, sizes, routed).repeats(own)
+        flagged = own.store(flags.attach(blocks.drop("data")))
         return scratch.store(flagged.mapInArrow(locate, runs))
 
 
@@ -132,16 +131,24 @@ def _blocks(texts: DataFrame, owner_type: str, block_bytes: int) -> DataFrame:
 def _sort(level: Level, depth: int, sizes: Sizes, scratch: Scratch) -> SampleSort:
     """The sort of a level's suffixes by their first ``depth`` symbols, with all that it needs stored in ``scratch``."""
     blocks, layout = level.blocks, Layout(0, 0, depth * level.width)
-    if depth > DIRECT_DEPTH:
-        inner_depth = (depth - 2) // 3
-        with Scratch(blocks.sparkSession) as answers:
-            with Scratch(blocks.sparkSession) as inner:
-                sample = _sort(_named_triples(level, sizes, inner), inner_depth, sizes, inner)
-                ranks = sample.names(answers)
-            blocks = scratch.store(blocks.join(ranks, "block"))
-        layout = Layout(level.width, sample.name_bytes, (depth - 3 * inner_depth) * level.width)
-    read = partial(BlockSuffixes, level.decode, level.n_samplings, layout, depth)
-    return SampleSort(blocks, read, layout, level.size, sizes.bucket_rows)
+    with Scratch(blocks.sparkSession) as ranked:
+        if depth > DIRECT_DEPTH:
+            inner_depth = (depth - 2) // 3
+            with Scratch(blocks.sparkSession) as answers:
+                ranks = _sampled_ranks(level, inner_depth, sizes, answers)
+                blocks = ranked.store(ranks.attach(blocks))
+            layout = Layout(level.width, ranks.width, (depth - 3 * inner_depth) * level.width)
+        read = partial(BlockSuffixes, level.decode, level.n_samplings, layout, depth)
+        return SampleSort(blocks, read, layout, level.size, sizes.bucket_rows, scratch)
+
+
+def _sampled_ranks(level: Level, depth: int, sizes: Sizes, scratch: Scratch) -> Answers:
+    """The ranks of the sampled suffixes by their first ``depth`` triples. Each table goes once it has been used."""
+    spark = level.blocks.sparkSession
+    with Scratch(spark) as routed:
+        with Scratch(spark) as named:
+            order = _sort(_named_triples(level, sizes, named), depth, sizes, routed)
+        return order.names(scratch)
 
 
 def _named_triples(level: Level, sizes: Sizes, scratch: Scratch) -> Level:
@@ -154,10 +161,9 @@ def _named_triples(level: Level, sizes: Sizes, scratch: Scratch) -> Level:
     if triples.width <= SHORTEST_NAME_BYTES:
         return triples
     with Scratch(level.blocks.sparkSession) as answers:
-        order = _sort(triples, 1, sizes, answers)
-        names = order.names(answers).withColumnRenamed("answers", "data")
-        blocks = scratch.store(level.blocks.drop("data").join(names, "block"))
-    return triples._replace(blocks=blocks, decode=partial(_symbols, order.name_bytes), width=order.name_bytes)
+        names = _sort(triples, 1, sizes, answers).names(answers)
+        blocks = scratch.store(names.attach(level.blocks.drop("data")).withColumnRenamed("answers", "data"))
+    return triples._replace(blocks=blocks, decode=partial(_symbols, names.width), width=names.width)
 
 
 def _symbols(width: int, data: bytes) -> np.ndarray:

@@ -2,6 +2,9 @@
 
 Suffixes are rows of byte matrices, and travel in compressed parcels, one per block of text and bucket of the order.
 Spark shuffles the parcels to their buckets and the answers back to their blocks. A task holds one block or one bucket.
+
+Positions do not travel. Each block keeps the route of every position, and puts its answers back by it. A route is
+twice the number of a bucket, from 1, and one more for the block's own lane. It is 0 where no suffix starts.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from riskfusion.llm.batches import rows_of
+from riskfusion.llm.batches import reuse_memory, rows_of
+from riskfusion.llm.packing import pack, unpack
 from riskfusion.storage import Scratch
 
 OVERSAMPLING = 32
@@ -28,7 +33,7 @@ SHIFT = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]], np.uint8)
 
 
 class Layout(NamedTuple):
-    """A suffix record: its first two symbols, the ranks at its first three positions, a tail, and its position mod 3.
+    """A suffix record: its first two symbols, the first two ranks that it reaches, a tail, and its position mod 3.
 
     Two records compare by the symbols before their shift, the rank at the shift, and the tail. Records that are
     nothing but a tail have both widths 0.
@@ -40,15 +45,24 @@ class Layout(NamedTuple):
 
     @property
     def width(self) -> int:
-        return 2 * self.symbol_bytes + 3 * self.rank_bytes + self.tail_bytes + 1
+        return 2 * self.symbol_bytes + 2 * self.rank_bytes + self.tail_bytes + 1
 
     def keys(self, records: np.ndarray, rows: np.ndarray, shift: int) -> np.ndarray:
         """Byte strings, at least a word long, that order some ``rows`` of records which have a rank at ``shift``."""
         sizes = [shift * self.symbol_bytes, self.rank_bytes, self.tail_bytes]
-        offsets = [0, 2 * self.symbol_bytes + shift * self.rank_bytes, self.width - 1 - self.tail_bytes]
+        first, second = 2 * self.symbol_bytes, 2 * self.symbol_bytes + self.rank_bytes
         fields = {"names": ["head", "rank", "tail"], "formats": [f"V{size}" for size in sizes]}
         keys = np.zeros(len(rows), fields | {"itemsize": max(sum(sizes), 8)})
-        keys[:] = records.take(rows, axis=0).view(fields | {"offsets": offsets, "itemsize": self.width}).ravel()
+        taken = records.take(rows, axis=0)
+
+        def with_rank_at(offset: int) -> np.ndarray:
+            offsets = [0, offset, self.width - 1 - self.tail_bytes]
+            return taken.view(fields | {"offsets": offsets, "itemsize": self.width}).ravel()
+
+        keys[:] = with_rank_at(second if shift else first)
+        if shift == 1 and self.rank_bytes:
+            # A suffix that is not sampled itself only reaches its first rank here.
+            np.copyto(keys["rank"], with_rank_at(first)["rank"], where=taken[:, -1] == 0)
         return keys.view(f"S{keys.itemsize}")
 
     def count_not_above(self, ordered: np.ndarray, records: np.ndarray) -> np.ndarray:
@@ -83,143 +97,200 @@ class Layout(NamedTuple):
 
 
 class Suffixes(Protocol):
-    """The suffixes of one block: where they start, their first two bytes as a number, and their records."""
+    """The suffixes of one block: where they start, and their records."""
 
     positions: np.ndarray
 
-    def leads(self) -> np.ndarray: ...
-
     def records(self, positions: np.ndarray) -> np.ndarray: ...
 
 
+class Answers(NamedTuple):
+    """A number of ``width`` bytes for every suffix: the base of its bucket, plus what the bucket replied."""
+
+    routes: DataFrame
+    replies: DataFrame
+    bases: np.ndarray
+    width: int
+
+    def attach(self, blocks: DataFrame) -> DataFrame:
+        """Add to each ``block`` the ``answers`` by position. It meets the replies in the shuffle that returns them."""
+        bases, width = self.bases, self.width
+
+        def gather(block: pa.Table, replies: pa.Table) -> pa.Table:
+            reuse_memory()
+            routes, replies = _routes(block["routes"][0].as_py()), replies.sort_by("route")
+            parts = list(map(unpack, replies["answers"].to_pylist()))
+            numbers = np.repeat(bases[replies["route"].to_numpy() // 2], list(map(len, parts))) + np.concatenate(parts)
+            narrowed = numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, -width:].view(f"V{width}")[:, 0]
+            answers = np.zeros(len(routes), narrowed.dtype)
+            answers[np.argsort(routes, kind="stable")[-len(numbers) :]] = narrowed
+            return block.drop_columns("routes").append_column("answers", pa.array([answers.tobytes()]))
+
+        met = blocks.join(self.routes, "block").groupBy("block").cogroup(self.replies.groupBy("block"))
+        return met.applyInArrow(gather, _with_binary(blocks.schema, "answers"))
+
+
 class SampleSort:
     """Sorts the suffixes, about ``size`` in all, that ``read`` finds in the rows of the stored table ``blocks``.
 
     Only a sample of ``OVERSAMPLING`` records per bucket is fetched, to choose the splitters. Buckets hold about
-    ``bucket_rows`` suffixes, and more only beyond ``MAX_BUCKETS``.
+    ``bucket_rows`` suffixes, and more only beyond ``MAX_BUCKETS``. The blocks are stored anew in ``scratch``, with
+    their routes, so the given table can go.
     """
 
     def __init__(
-        self, blocks: DataFrame, read: Callable[[dict], Suffixes], layout: Layout, size: int, bucket_rows: int
+        self,
+        blocks: DataFrame,
+        read: Callable[[dict], Suffixes],
+        layout: Layout,
+        size: int,
+        bucket_rows: int,
+        scratch: Scratch,
     ) -> None:
-        self._blocks, self._read, self._layout = blocks, read, layout
-        n_buckets = min(size // bucket_rows + 1, MAX_BUCKETS)
-        sample = self._sample(OVERSAMPLING * n_buckets / size) if n_buckets > 1 else _matrix([], layout.width)
-        self._splitters = sample[OVERSAMPLING::OVERSAMPLING]
-        # Ranges of the first two bytes are sorted one after the other, so that only a part of the shuffle is on disk.
-        waves = np.array_split(sample, min(n_buckets // BUCKETS_PER_WAVE + 1, MAX_WAVES))
-        self._wave_edges = sorted({0, 1 << 16, *(int.from_bytes(wave[0, :2]) for wave in waves[1:] if len(wave))})
-        self._names_per_bucket = OVERSAMPLING * max(size // n_buckets, bucket_rows)
-        self.name_bytes = -(-((len(self._splitters) + MAX_WAVES) * self._names_per_bucket).bit_length() // 8)
-
-    def names(self, scratch: Scratch) -> DataFrame:
-        """Per ``block``, the ``answers``: for each position ``name_bytes`` bytes that order and tie as suffixes do."""
-        room, width = self._names_per_bucket, self.name_bytes
-
-        def name(order: np.ndarray, is_new: np.ndarray, bucket: int, _lane: int) -> np.ndarray:
-            if np.count_nonzero(is_new) > room:
-                raise RuntimeError(f"bucket {bucket} is over {OVERSAMPLING} times as large as planned")
-            names = np.empty(len(order), ">u8")
-            names[order] = bucket * room + np.cumsum(is_new) - 1
-            return names.view(np.uint8).reshape(-1, 8)[:, -width:]
-
-        return self._answers(name, width, scratch)
-
-    def repeats(self, scratch: Scratch) -> DataFrame:
-        """Per ``block``, the ``answers``: for each position a 1 if an equal suffix has a lower block or position."""
-
-        def flag(order: np.ndarray, is_new: np.ndarray, _bucket: int, lane: int) -> np.ndarray:
-            flags = np.ones((len(order), 1), np.uint8)
+        self._read, self._layout = read, layout
+        planned = min(size // bucket_rows + 1, MAX_BUCKETS)
+        sample = self._sample(blocks, OVERSAMPLING * planned / size) if planned > 1 else _matrix([], layout.width)
+        splitters = sample[OVERSAMPLING::OVERSAMPLING]
+        self._n_buckets = len(splitters) + 1
+        self._routed = scratch.store(self._with_routes(blocks, splitters))
+        # Ranges of buckets are sorted one after the other, so that only a part of the shuffle is on disk.
+        n_waves = min(planned // BUCKETS_PER_WAVE + 1, MAX_WAVES)
+        self._wave_edges = [2 * (self._n_buckets * wave // n_waves + 1) for wave in range(n_waves + 1)]
+
+    def names(self, scratch: Scratch) -> Answers:
+        """For each suffix, how many different ones are smaller. One count per bucket is fetched."""
+
+        def name(order: np.ndarray, is_new: np.ndarray, _lane: int) -> np.ndarray:
+            names = np.empty(len(order), np.uint32)
+            names[order] = np.cumsum(is_new) - 1
+            return names
+
+        routes, replies = self._exchange(name, scratch)
+        counts = np.zeros(self._n_buckets + 1, np.int64)
+        for route, n_different in replies.filter("route % 2 = 0").groupBy("route").max("n_different").collect():
+            counts[route // 2] = n_different
+        width = max(-(-int(counts.sum()).bit_length() // 8), 1)
+        return Answers(routes, replies.drop("n_different"), np.cumsum(counts) - counts, width)
+
+    def repeats(self, scratch: Scratch) -> Answers:
+        """For each suffix, a 1 if an equal one has a lower block or position."""
+
+        def flag(order: np.ndarray, is_new: np.ndarray, lane: int) -> np.ndarray:
+            flags = np.ones(len(order), np.uint8)
             if lane == COMMON_LANE:
                 flags[np.minimum.reduceat(order, np.flatnonzero(is_new))] = 0
             return flags
 
-        return self._answers(flag, 1, scratch)
+        routes, replies = self._exchange(flag, scratch)
+        return Answers(routes, replies.drop("n_different"), np.zeros(self._n_buckets + 1, np.int32), 1)
 
-    def _sample(self, rate: float) -> np.ndarray:
+    def _sample(self, blocks: DataFrame, rate: float) -> np.ndarray:
         read = self._read
 
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reuse_memory()
             for row in rows_of(batches):
                 suffixes, random = read(row), np.random.default_rng(row["block"])
                 if n_drawn := random.poisson(rate * len(suffixes.positions)):
                     drawn = suffixes.records(random.choice(suffixes.positions, n_drawn))
                     yield pa.record_batch({"records": [drawn.tobytes()]})
 
-        parts = self._blocks.mapInArrow(draw, "records binary").collect()
+        parts = blocks.mapInArrow(draw, "records binary").collect()
         sample = _matrix([part["records"] for part in parts], self._layout.width)
         return sample[self._layout.order(sample)]
 
-    def _answers(self, answer: Callable[..., np.ndarray], width: int, scratch: Scratch) -> DataFrame:
+    def _with_routes(self, blocks: DataFrame, splitters: np.ndarray) -> DataFrame:
+        """The blocks that have suffixes, with their ``routes``.
+
+        A suffix that would fill buckets by itself shows as a repeated splitter, and is the least of its bucket. Each
+        block sends one copy of it the common way and the rest down a lane of its own, where they get the same name.
+        """
+        read, layout = self._read, self._layout
+        shared = blocks.sparkSession.sparkContext.broadcast(splitters)
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reuse_memory()
+            edges = shared.value
+            is_hot = np.concatenate([[False, False], layout.same(edges[:-1], edges[1:])])
+            for batch in batches:
+                for index, suffixes in enumerate(map(read, rows_of([batch]))):
+                    if not len(positions := suffixes.positions):
+                        continue
+                    records = suffixes.records(positions)
+                    buckets = layout.count_not_above(edges, records)
+                    hot = np.flatnonzero(is_hot.take(buckets))
+                    hot = hot[layout.same(records[hot], edges[buckets[hot] - 1])]
+                    routes = np.zeros(positions[-1] + 1, np.uint32)
+                    routes[positions] = 2 * (buckets + 1)
+                    routes[positions[np.delete(hot, np.unique(buckets[hot], return_index=True)[1])]] += 1
+                    yield batch.slice(index, 1).append_column("routes", pa.array([pack(routes)]))
+
+        return blocks.mapInArrow(route, _with_binary(blocks.schema, "routes"))
+
+    def _exchange(self, answer: Callable[..., np.ndarray], scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """Sort every bucket. The blocks' routes and the buckets' replies to them are stored in ``scratch``."""
         layout = self._layout
 
-        def sort(key: tuple, parcels: pa.Table) -> pa.Table:
+        def sort(parcels: pa.Table) -> pa.Table:
+            reuse_memory()
             parcels = parcels.sort_by("block")
             parts = _inflate(parcels["records"])
             records = _matrix(parts, layout.width)
             order = layout.order(records)
             ordered = records.take(order, axis=0)
             is_new = np.concatenate([[True], ~layout.same(ordered[:-1], ordered[1:])])
-            answers = answer(order, is_new, *(part.as_py() for part in key))
+            answers = answer(order, is_new, parcels["lane"][0].as_py())
             replies = np.split(answers, np.cumsum([len(part) // layout.width for part in parts[:-1]], dtype=int))
-            return parcels.select(["block", "gaps"]).append_column("answers", _deflate(replies))
-
-        def gather(parcels: pa.Table) -> pa.Table:
-            positions = np.concatenate([np.frombuffer(gaps, np.uint32).cumsum() for gaps in _inflate(parcels["gaps"])])
-            answers = np.zeros(int(positions.max()) + 1, f"V{width}")
-            answers[positions] = np.frombuffer(b"".join(_inflate(parcels["answers"])), answers.dtype)
-            return pa.table({"block": parcels["block"][:1], "answers": [answers.tobytes()]})
+            return pa.table(
+                {
+                    "block": parcels["block"],
+                    "route": parcels["route"],
+                    "n_different": np.full(len(parcels), np.count_nonzero(is_new)),
+                    "answers": list(map(pack, replies)),
+                }
+            )
 
+        schema = "block long, route long, n_different long, answers binary"
         waves = [
-            scratch.store(
-                self._parcels(wave, *edges)
-                .groupBy("bucket", "lane")
-                .applyInArrow(sort, "block long, gaps binary, answers binary")
-            )
-            for wave, edges in enumerate(pairwise(self._wave_edges))
+            scratch.store(self._parcels(*edges).groupBy("route", "lane").applyInArrow(sort, schema))
+            for edges in pairwise(self._wave_edges)
         ]
-        return reduce(DataFrame.union, waves).groupBy("block").applyInArrow(gather, "block long, answers binary")
+        return scratch.store(self._routed.select("block", "routes")), reduce(DataFrame.union, waves)
 
-    def _parcels(self, wave: int, low: int, high: int) -> DataFrame:
-        """The records of one wave by bucket, with the ``gaps`` between their positions.
-
-        A suffix that would fill buckets by itself shows as a repeated splitter, and is the least of its bucket. Each
-        block sends one copy of it the common way and the rest down a lane of its own, where they get the same name.
-        """
-        read, layout = self._read, self._layout
-        shared = self._blocks.sparkSession.sparkContext.broadcast(self._splitters)
+    def _parcels(self, low: int, high: int) -> DataFrame:
+        """Each block's records for each of the routes from ``low`` up to ``high``, in the order of their positions."""
+        read = self._read
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            splitters = shared.value
-            hot_buckets = np.flatnonzero(layout.same(splitters[:-1], splitters[1:])) + 2
+            reuse_memory()
             for row in rows_of(batches):
-                suffixes = read(row)
-                leads = suffixes.leads()
-                positions = suffixes.positions[(low <= leads) & (leads <= high - 1)]
-                if not len(positions):
+                routes = _routes(row["routes"])
+                if not len(positions := np.flatnonzero((low <= routes) & (routes < high))):
                     continue
-                records = suffixes.records(positions)
-                buckets = layout.count_not_above(splitters, records)
-                hot = np.flatnonzero(np.isin(buckets, hot_buckets))
-                hot = hot[layout.same(records[hot], splitters[buckets[hot] - 1])]
-                routes = (2 * buckets).astype(np.min_scalar_type(2 * len(splitters) + 1))
-                routes[np.delete(hot, np.unique(buckets[hot], return_index=True)[1])] += 1
+                routes = routes.take(positions)
                 order = np.argsort(routes, kind="stable")
                 cuts = np.flatnonzero(np.diff(routes[order])) + 1
                 taken = routes[order[np.concatenate([[0], cuts])]].astype(np.int64)
-                gaps = np.diff(positions[order], prepend=0)
-                gaps[cuts] = positions[order[cuts]]
                 yield pa.record_batch(
                     {
-                        "bucket": taken // 2 + wave,
+                        "route": taken,
                         "lane": np.where(taken % 2, row["block"], COMMON_LANE),
                         "block": np.full(len(taken), row["block"]),
-                        "gaps": _deflate(np.split(gaps.astype(np.uint32), cuts)),
-                        "records": _deflate(np.split(records.take(order, axis=0), cuts)),
+                        "records": _deflate(np.split(read(row).records(positions).take(order, axis=0), cuts)),
                     }
                 )
 
-        return self._blocks.mapInArrow(deal, "bucket long, lane long, block long, gaps binary, records binary")
+        return self._routed.mapInArrow(deal, "route long, lane long, block long, records binary")
+
+
+def _with_binary(schema: StructType, name: str) -> StructType:
+    return StructType([*schema, StructField(name, BinaryType())])
+
+
+def _routes(packed: bytes) -> np.ndarray:
+    """A block's routes in the narrowest type. NumPy sorts those of two bytes by radix."""
+    routes = unpack(packed)
+    return routes.astype(np.min_scalar_type(routes.max()))
 
 
 def _first_words(keys: np.ndarray) -> np.ndarray:
