@@ -3,6 +3,9 @@
 Spark's own file source keeps every name that it has ever seen in memory, or else skips files that look old. Here the
 landing folder is listed a page at a time and compared with the ledger by a join. What is new, however old it looks, is
 cut into legs, and a stream only ever knows the files of one leg.
+
+Only the recent entries are rewritten when files are added. Once there are enough of them, they are sealed into a volume
+that is never written again. So what a run writes does not grow with the stream's history.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,9 +20,10 @@ from riskfusion.operators.ranking import number_rows
 from riskfusion.session import small_table
 from riskfusion.sources.tables import literal_pattern
 from riskfusion.sources.versioned import VersionedTable
-from riskfusion.storage import Scratch, exists, list_files, touch
+from riskfusion.storage import Scratch, exists, is_committed, list_files, touch, write_table
 
 FILES_PER_LEG = 10_000
+VOLUME_ENTRIES = 100_000
 
 _ENTRY = "folder string, file string, leg bigint, lowest bigint, below bigint"
 
@@ -42,37 +46,41 @@ class FileLedger:
     path: str
 
     @property
-    def _table(self) -> VersionedTable:
+    def _recent(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/ledger", _ENTRY)
 
+    @property
+    def _volumes(self) -> str:
+        return f"{self.path}/volumes"
+
     def admit(self, table_path: str, order: str | None = None) -> None:
         """Enter the table's new files as further legs, all of them or none.
 
         With ``order``, an integer column, each leg gets a range of it. So legs are in order even if files are not.
         """
         parent, slash, _ = table_path.rstrip("/").rpartition("/")
+        unsealed = self._seal_if_full()
         with Scratch(self.spark) as scratch:
             pages = _pages((parent + slash, file) for file in list_files(self.spark, table_path))
             landed = _gathered((small_table(self.spark, page, "folder string, file string") for page in pages), scratch)
-            new = landed.join(self._table.read(), ["folder", "file"], "left_anti")
+            new = landed.join(self._entries(), ["folder", "file"], "left_anti")
             if not (n_new := len(new.take(FILES_PER_LEG + 1))):
                 return
             if n_new <= FILES_PER_LEG:
                 legs, n_legs = new.withColumn("leg", F.lit(0)), 1
             else:
                 legs, n_legs = _cut_into_legs(_with_extents(new, order, scratch))
-            numbered = legs.withColumn("leg", F.col("leg") + self._table.version())
-            entries = self._table.read().unionByName(numbered, allowMissingColumns=True)
-            self._table.replace(entries.hint("rebalance"), n_legs)
+            numbered = legs.withColumn("leg", F.col("leg") + self._recent.version())
+            self._recent.replace(unsealed.unionByName(numbered, allowMissingColumns=True).hint("rebalance"), n_legs)
 
     def pending(self) -> Iterator[Leg]:
         """The legs that are not finished, in order and one at a time."""
-        first = n_legs = self._table.version()
+        first = n_legs = self._recent.version()
         while first and not exists(self.spark, f"{self.progress_folder(first - 1)}/_finished"):
             first -= 1
         for number in range(first, n_legs):
-            entries = self._table.read().where(F.col("leg") == number).collect()
-            yield Leg(number, entries[0].folder, sorted(entry.file for entry in entries), *entries[0][-2:])
+            entries = self._entries().where(F.col("leg") == number).collect()
+            yield Leg(number, entries[0].folder, sorted({entry.file for entry in entries}), *entries[0][-2:])
 
     def finish(self, leg: Leg) -> None:
         touch(self.spark, f"{self.progress_folder(leg.number)}/_finished")
@@ -80,6 +88,22 @@ class FileLedger:
     def progress_folder(self, number: int) -> str:
         return f"{self.path}/leg-{number}"
 
+    def _entries(self) -> DataFrame:
+        """All entries. From their sealing until further files are added, the recent ones are in it twice."""
+        if not exists(self.spark, self._volumes):
+            return self._recent.read()
+        sealed = self.spark.read.schema(_ENTRY).parquet(self._volumes, recursiveFileLookup=True)
+        return self._recent.read().union(sealed)
+
+    def _seal_if_full(self) -> DataFrame:
+        """Copy the recent entries into a volume if they fill one, and return those that are in no volume."""
+        recent, version = self._recent.read(), self._recent.version()
+        if not version or recent.count() < VOLUME_ENTRIES:
+            return recent
+        if not is_committed(self.spark, volume := f"{self._volumes}/{version}"):
+            write_table(recent, volume)
+        return recent.limit(0)
+
 
 def _pages(items: Iterable) -> Iterator[list]:
     """The items in lists of bounded length. There is always a first one."""

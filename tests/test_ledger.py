@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from riskfusion.streaming import ledger
 from riskfusion.streaming.runner import drain
-from tests.helpers import land
+from tests.helpers import land, stop_on_call
 
 
 @pytest.fixture(autouse=True)
@@ -52,3 +52,46 @@ def test_legs_follow_the_order_of_the_rows_however_files_interleave(spark, tmp_p
     (tmp_path / "media_files.parquet/part-001.parquet").rename(tmp_path / "media_files.parquet/a+b é%.parquet")
     drain(spark, "media_files", inputs, handle, f"{tmp_path}/progress", order="file_id")
     assert handed == [[1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11, 12, 13, 14]]
+
+
+def admit(book, landing, *names):
+    """Land empty files, enter them, and return the files of every unfinished leg."""
+    landing.mkdir(exist_ok=True)
+    for name in names:
+        (landing / name).touch()
+    book.admit(str(landing))
+    return {leg.number: "".join(leg.files).replace("landing/", "") for leg in book.pending()}
+
+
+@pytest.fixture
+def book(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "VOLUME_ENTRIES", 3)
+    return ledger.FileLedger(spark, str(tmp_path / "progress"))
+
+
+def test_sealed_entries_are_never_written_again_and_their_files_stay_known(book, tmp_path):
+    def written():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("progress/volumes/*/*.parquet")}
+
+    landing = tmp_path / "landing"
+    admit(book, landing, *"ab")
+    book.finish(next(book.pending()))
+    admit(book, landing, "c")
+    assert admit(book, landing, *"def") == {1: "c", 2: "def"}
+    first_volume = written()
+    assert admit(book, landing, "g") == admit(book, landing) == {1: "c", 2: "def", 3: "g"}
+    assert first_volume and first_volume.items() < written().items()
+    assert book._recent.read().count() == 1
+
+
+@pytest.mark.parametrize("is_complete", [True, False])
+def test_a_stop_while_sealing_loses_and_repeats_no_file(book, tmp_path, monkeypatch, is_complete):
+    landing = tmp_path / "landing"
+    admit(book, landing, *"abc")
+    stop_on_call(monkeypatch, ledger, "write_table", 1)
+    with pytest.raises(InterruptedError):
+        admit(book, landing, "d")
+    if not is_complete:
+        (tmp_path / "progress/volumes/1/_SUCCESS").unlink()
+    assert [leg.files for leg in book.pending()] == [["landing/a", "landing/b", "landing/c"]]
+    assert admit(book, landing, "e") == {0: "abc", 1: "de"}
