@@ -14,6 +14,10 @@ from riskfusion.storage import JobOutput
 TABLE = "dashboard_counts"
 FILTERS = ("fecha", "region", "category", "source")
 NO_FILTERS = "none"
+SCHEMA = (
+    "filters string, fecha date, region string, category string, source string, "
+    "n_records bigint, n_days bigint, first_day date, last_day date"
+)
 
 
 def dashboard_filter_counts(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +51,7 @@ def dashboard_answer(spark: SparkSession, output_dir: str, by: Sequence[str] = (
     if unknown := {*by, *chosen} - set(FILTERS):
         raise ValueError(f"the dashboard has no filters {sorted(unknown)}")
     applied = ",".join(name for name in FILTERS if name in by or name in chosen) or NO_FILTERS
-    answer = spark.read.parquet(f"{output_dir}/{TABLE}").where(F.col("filters") == applied)
+    answer = spark.read.schema(SCHEMA).parquet(f"{output_dir}/{TABLE}").where(F.col("filters") == applied)
     for name, value in chosen.items():
         answer = answer.where(F.col(name).eqNullSafe(value))
     return answer

@@ -15,6 +15,7 @@ def test_a_choice_of_filters_is_answered_from_the_stored_table(spark, tmp_path):
     for table in TABLES:
         inputs = land(feeds, table, [])
     assert dashboard_filter_counts(spark, inputs, output).isEmpty()
+    assert answer() == answer("region", category="fire") == []
 
     edges = {"lat_min": 0.0, "lat_max": 1.0, "lon_min": 0.0, "lon_max": 1.0}
     land(feeds, "watch_boxes", [{"region": "bay", "priority": 1} | edges])
