@@ -8,6 +8,7 @@ from riskfusion.ml.features import Dataset
 from riskfusion.operators import lookup
 from riskfusion.session import build_session, overridden
 from riskfusion.sources.tables import read_history
+from tests import mishaps
 from tests.helpers import land
 from tests.odd_history import odd_history
 
@@ -44,6 +45,13 @@ def no_broadcasts(spark, monkeypatch) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def rough_cluster(monkeypatch) -> None:
+    """Tasks run twice, and the shared folder is not mounted."""
+    mishaps.repeat_tasks(monkeypatch)
+    mishaps.unmount_storage(monkeypatch)
+
+
 def _tables(scale: str) -> str:
     if not (folder := os.environ.get("TEST_DATA_DIR")):
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)

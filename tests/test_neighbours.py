@@ -124,6 +124,13 @@ def test_the_join_is_exact_however_the_work_is_divided(spark, metric, limits):
     assert rows(found.selectExpr("id", "neighbours.id AS ids")) == list(enumerate(expected.tolist()))
 
 
+def test_the_join_is_exact_when_tasks_run_twice_and_cells_are_remote(spark, rough_cluster):
+    points, queries = cloud(1, 400), cloud(2, 100) * 1.5
+    found = nearest_neighbours(table(spark, queries), table(spark, points), 5, limits=CROWDED_CELLS)
+    expected = brute_force.distances(queries, points).argsort(axis=1, kind="stable")[:, :5]
+    assert rows(found.selectExpr("id", "neighbours.id AS ids")) == list(enumerate(expected.tolist()))
+
+
 def test_a_table_can_be_searched_for_its_own_rows(spark):
     points = cloud(1, 300)
     both_sides = checkpoint(table(spark, points))
