@@ -4,7 +4,7 @@ import json
 import math
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from zlib import crc32
 
 import numpy as np
@@ -15,6 +15,7 @@ from tokenizers.pre_tokenizers import Split
 
 from riskfusion.llm.batches import per_text
 from riskfusion.llm.frames import pick_rows, row_key
+from riskfusion.llm.saved import has_model, load_or_fit
 from riskfusion.operators.ranking import number_rows
 from riskfusion.storage import Scratch, store
 
@@ -78,7 +79,11 @@ class Draw:
 
 
 def rank_by_importance(
-    docs: DataFrame, target: DataFrame, features: Features = Features(), draw: Draw = Draw()
+    docs: DataFrame,
+    target: DataFrame | None,
+    features: Features = Features(),
+    draw: Draw = Draw(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_features``, ``weight``, ``score``, ``rank`` and ``n_words``.
 
@@ -90,14 +95,23 @@ def rank_by_importance(
     text has no features and weight 0, and a long one counts whole. Repeated rows count each time and take consecutive
     ranks. Rows without an id share one noise and lose ties. An empty target is uniform over the buckets, an empty table
     stays empty, and no other columns are read.
+
+    The gains are saved in ``model_dir``, if one is given. Once it holds some, they are applied and ``target`` may be
+    None, so that every later part of a crawl is weighed on the same scale.
     """
-    ranked = _ranked(docs, target, features, draw)
+    ranked = _ranked(docs, target, features, draw, model_dir)
     return ranked.select("key.doc_id", "n_features", "weight", "score", "rank", "n_words")
 
 
-def resample(docs: DataFrame, target: DataFrame, features: Features = Features(), draw: Draw = Draw()) -> DataFrame:
+def resample(
+    docs: DataFrame,
+    target: DataFrame | None,
+    features: Features = Features(),
+    draw: Draw = Draw(),
+    model_dir: str | None = None,
+) -> DataFrame:
     """The rows that ``rank_by_importance`` draws. Their ``weight``, ``score`` and ``rank`` replace their namesakes."""
-    drawn = _ranked(docs, target, features, draw).where("rank IS NOT NULL")
+    drawn = _ranked(docs, target, features, draw, model_dir).where("rank IS NOT NULL")
     return pick_rows(docs, row_key(), drawn.select("key", "weight", "score", "rank"))
 
 
@@ -108,14 +122,16 @@ def bucket_gains(in_target: np.ndarray, in_source: np.ndarray) -> list[int]:
     return [math.floor(UNITS * math.log(ratio)) for ratio in ratios]
 
 
-def _ranked(docs: DataFrame, target: DataFrame, features: Features, draw: Draw) -> DataFrame:
+def _ranked(
+    docs: DataFrame, target: DataFrame | None, features: Features, draw: Draw, model_dir: str | None
+) -> DataFrame:
     """The texts are tokenised once. Their stored histograms give first the corpus's, and then their own weights."""
+    if target is None and not has_model(docs.sparkSession, model_dir):
+        raise ValueError("resampling needs a target, or a folder with saved gains")
     with Scratch(docs.sparkSession) as scratch:
         counted = docs.select(row_key().alias("key"), features.of_text().alias("own")).select("key", "own.*")
         source = scratch.store(counted.withColumn("serial", F.monotonically_increasing_id()))
-        wanted = target.select(features.of_text().alias("own")).select("own.*")
-        gains = bucket_gains(_total(wanted, features.n_buckets), _total(source, features.n_buckets))
-        gain_of = F.from_json(F.lit(json.dumps(gains)), "array<long>")
+        gain_of = F.from_json(F.lit(json.dumps(_gains(source, target, features, model_dir))), "array<long>")
         earned = F.zip_with("buckets", "counts", lambda bucket, count: gain_of[bucket] * count)
         weighted = source.withColumn("weight", F.aggregate(earned, F.lit(0).cast("long"), lambda a, b: a + b))
         score, eligible = F.col("weight") + draw.noise(F.col("key.doc_id")), F.col("n_words") >= draw.min_words
@@ -125,6 +141,20 @@ def _ranked(docs: DataFrame, target: DataFrame, features: Features, draw: Draw)
         return store(queued.withColumn("rank", F.when(is_drawn, F.col("rank"))))
 
 
+def _gains(source: DataFrame, target: DataFrame | None, features: Features, model_dir: str | None) -> list[int]:
+    """The saved gains, or else those of the ``target`` texts over the ``source`` histograms."""
+
+    def fit() -> dict:
+        wanted = target.select(features.of_text().alias("own")).select("own.*")
+        gains = bucket_gains(_total(wanted, features.n_buckets), _total(source, features.n_buckets))
+        return {"features": asdict(features), "gains": gains}
+
+    model = load_or_fit(source.sparkSession, model_dir, "importance gains", fit)
+    if (fitted_for := Features(**model["features"])) != features:
+        raise ValueError(f"the gains in {model_dir} are those of {fitted_for}, not of {features}")
+    return model["gains"]
+
+
 def _total(histograms: DataFrame, n_buckets: int) -> np.ndarray:
     sums = histograms.select(F.inline(F.arrays_zip("buckets", "counts"))).groupBy("buckets").sum("counts").toArrow()
     total = np.zeros(n_buckets, np.int64)

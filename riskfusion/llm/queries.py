@@ -158,9 +158,10 @@ def language_model_scores(spark: SparkSession, inputs: Inputs, model_dir: str |
     return ngram_model.fit_and_score(docs, ~is_held_out, ["doc_id", is_held_out], model_dir)
 
 
-def importance_ranks(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def importance_ranks(spark: SparkSession, inputs: Inputs, model_dir: str | None = None) -> DataFrame:
     """Each document's likeness to the benchmark's wording, and its rank if it is in the tenth that is drawn by that."""
-    return importance.rank_by_importance(read(spark, inputs), read(spark, inputs, "benchmark"))
+    target = None if has_model(spark, model_dir) else read(spark, inputs, "benchmark")
+    return importance.rank_by_importance(read(spark, inputs), target, model_dir=model_dir)
 
 
 JOBS = {

@@ -34,6 +34,22 @@ def test_the_drawn_rows_resemble_the_target_and_keep_their_columns(spark):
     assert dict(drawn.dtypes)["score"] == "bigint"
 
 
+def test_saved_gains_weigh_a_later_part_on_the_same_scale_without_the_target(spark, tmp_path):
+    texts, target, folder = [None, *(prose(seed, 30) for seed in range(30))], [prose(1, 300)], str(tmp_path / "gains")
+    part = documents(spark, texts[:11])
+    with pytest.raises(ValueError, match="needs a target"):
+        importance.rank_by_importance(part, None, model_dir=folder)
+    whole = importance.rank_by_importance(documents(spark, texts), documents(spark, target), model_dir=folder)
+    expected = brute_force.importance_ranks(list(enumerate(texts)), target)
+    assert rows(whole, "doc_id", "n_features", "weight", "score") == [row[:4] for row in expected]
+
+    later = importance.rank_by_importance(part, None, model_dir=folder)
+    assert rows(later, "doc_id", "n_features", "weight", "score") == [row[:4] for row in expected[:11]]
+    assert rows(later.dropna(subset="rank"), "score", "rank") == [(max(row[3] for row in expected[1:11]), 1)]
+    with pytest.raises(ValueError, match="max_words=2"):
+        importance.rank_by_importance(part, None, Features(max_words=2), model_dir=folder)
+
+
 def test_the_noise_picks_rivals_in_proportion_to_their_importance(spark):
     rivals = spark.range(40_000).selectExpr("id AS doc_id", "id div 2 AS duel", "id % 2 AS favoured")
     score = F.col("favoured") * importance.UNITS * F.log(F.lit(3)) + Draw().noise(F.col("doc_id"))
