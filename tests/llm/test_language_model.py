@@ -93,6 +93,14 @@ def test_a_saved_model_is_mapped_and_prefers_unseen_text_in_the_right_order(spar
     assert in_order < 5 and 10 * in_order < shuffled < foreign
 
 
+def test_scores_hold_when_tasks_run_twice_and_shards_are_remote(spark, rough_cluster, tmp_path):
+    texts, layout = [None, *(chained(seed, seed) for seed in range(50))], Settings(bundle_bytes=1500, shard_tokens=400)
+    scored = ngram_model.fit_and_score(documents(spark, texts), F.col("doc_id") < 40, ["doc_id"], str(tmp_path), layout)
+    assert_scores(scored, LanguageModel(texts[:40]), texts)
+    with NgramModel.load(spark, str(tmp_path)).shards.open("1.arrow") as shard:
+        assert not isinstance(shard, pa.MemoryMappedFile)
+
+
 def test_a_model_that_has_seen_nothing_scores_zero(spark):
     scored = ngram_model.fit_and_score(documents(spark, ["a b", None]), F.lit(None))
     assert rows(scored, *SCORES) == [(0, 3, 0, 0, 0.0, 0.0), (1, 1, 0, 0, 0.0, 0.0)]

@@ -26,6 +26,15 @@ def test_the_sort_alone_finds_every_repeat_across_blocks_buckets_and_waves(spark
     assert [(owner, at) for owner, start, end in runs for at in range(start, end)] == expected
 
 
+def test_the_sort_finds_the_same_repeats_when_tasks_run_twice(spark, rough_cluster):
+    texts = [prose(seed % 5, 20 + seed).encode() for seed in range(12)] + [b"ab" * 400]
+    with Scratch(spark) as scratch:
+        table = small_table(spark, enumerate(texts), "owner int, data binary")
+        runs = rows(repeated_windows(table, 12, scratch, Sizes(block_bytes=500, bucket_rows=600)))
+    expected = [(owner, start) for owner, own in enumerate(brute_force.repeated_starts(texts, 12)) for start in own]
+    assert [(owner, at) for owner, start, end in runs for at in range(start, end)] == expected
+
+
 def test_cuts_are_exact_to_the_byte_however_texts_are_divided(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(substring_dedup, "PIECE_WINDOWS", 50)
     monkeypatch.setattr(repeat_sieve, "WINDOWS_AT_ONCE", 70)
