@@ -35,6 +35,25 @@ def test_the_sort_finds_the_same_repeats_when_tasks_run_twice(spark, rough_clust
     assert [(owner, at) for owner, start, end in runs for at in range(start, end)] == expected
 
 
+def test_parcels_keep_their_size_as_the_text_grows():
+    def suffixes_per_parcel(n_bytes):
+        sizes = Sizes().for_text(n_bytes)
+        return sizes.block_bytes * sizes.bucket_rows / n_bytes
+
+    assert Sizes().for_text(1 << 20) == Sizes()
+    assert suffixes_per_parcel(8 << 30) == suffixes_per_parcel(2 << 30) == suffixes_per_parcel(1 << 29)
+    assert Sizes().for_text(1 << 50) == Sizes().for_text(8 << 30)
+
+
+def test_grown_blocks_and_buckets_find_the_same_repeats(spark):
+    texts = [prose(seed % 5, 20 + seed).encode() for seed in range(12)]
+    with Scratch(spark) as scratch:
+        table = small_table(spark, enumerate(texts), "owner int, data binary")
+        runs = rows(repeated_windows(table, 9, scratch, Sizes(block_bytes=90, bucket_rows=70, grow_beyond_bytes=300)))
+    expected = [(owner, start) for owner, own in enumerate(brute_force.repeated_starts(texts, 9)) for start in own]
+    assert [(owner, at) for owner, start, end in runs for at in range(start, end)] == expected
+
+
 def test_cuts_are_exact_to_the_byte_however_texts_are_divided(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(substring_dedup, "PIECE_WINDOWS", 50)
     monkeypatch.setattr(repeat_sieve, "WINDOWS_AT_ONCE", 70)
