@@ -64,6 +64,15 @@ def test_the_fits_of_a_fold_share_one_layout_and_shuffle_nothing(spark, tiny_dir
     assert not any("Exchange" in plan or "Sort " in plan for plan in plans)
 
 
+def test_all_folds_share_one_stored_layout_and_never_train_on_their_own_rows(spark, odd_dir, monkeypatch):
+    stored, trained, checkpoint, grow = [], [], validation.checkpoint, Forest.grow
+    monkeypatch.setattr(validation, "checkpoint", lambda table: stored.append(table) or checkpoint(table))
+    monkeypatch.setattr(Forest, "grow", lambda *given: trained.append(set(rows(given[0], "fold"))) or grow(*given))
+    validation.learning_curve(shock_features(spark, odd_dir), SHOCK_FEATURES, [100], 3, FEW_TREES)
+    assert len(stored) == 2
+    assert sorted(map(sorted, trained)) == [[(0,), (1,)], [(0,), (2,)], [(1,), (2,)]]
+
+
 def test_each_share_is_exactly_its_leading_rows(spark):
     days = [(area, date(2024, 1, day), (area + day) % 3) for day in range(1, 8) for area in range(5)]
     folded = small_table(spark, days, "area_id int, fecha date, fold int")
