@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from riskfusion.operators import neighbours
-from riskfusion.operators.cells import pack_cell
+from riskfusion.operators.cells import pack_cell, tie_breaking
 from riskfusion.operators.search import METRICS, grow_tree
 
 
@@ -14,3 +14,14 @@ def test_one_step_answers_with_a_few_tens_of_megabytes_even_for_wide_neighbours(
     index = neighbours._Cells(grow_tree(points, 8)[0], lambda _leaf: [pa.BufferReader(cell)])
     found = index.nearest(np.zeros((neighbours.SearchLimits().task_queries, 15)), 6, METRICS["euclidean"])
     assert len(found.values) == 6 * len(found) and found.nbytes < 32 << 20
+
+
+def test_candidates_do_not_pile_up_with_the_number_of_cells(monkeypatch):
+    # Each cell is nearer to the queries than the one before, so all of them offer candidates.
+    cells = [pack_cell(pa.table({"id": [at, -at], "point": [[float(at)]] * 2}), 2) for at in range(40, 0, -1)]
+    queries, held = np.zeros((50, 1)), []
+    monkeypatch.setattr(neighbours, "tie_breaking", lambda rows, by: held.append(len(rows)) or tie_breaking(rows, by))
+    index = neighbours._Cells(grow_tree(queries, 50)[0], lambda _leaf: map(pa.BufferReader, cells))
+    found = index.nearest(queries, 2, METRICS["euclidean"])
+    assert found.to_pylist() == [[{"distance": 1.0, "id": -1}, {"distance": 1.0, "id": 1}]] * 50
+    assert len(held) > 1 and max(held) <= 3 * len(found.values)
