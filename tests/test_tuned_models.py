@@ -90,6 +90,13 @@ def test_stress_checks_react_to_what_they_alter(shock, ensemble):
     assert (quiet.measure, quiet.passed, loud.passed) == (0.0, True, False)
 
 
+def test_the_noise_check_stores_only_what_the_model_reads(shock, ensemble, monkeypatch):
+    stored, checkpoint = [], stress.checkpoint
+    monkeypatch.setattr(stress, "checkpoint", lambda table: stored.extend(table.columns) or checkpoint(table))
+    assert stress.noise_sensitivity(shock.val, ensemble.forest).n_rows == shock.val.count()
+    assert set(stored) & set(SHOCK_FEATURES) == set(ensemble.forest.encoder.scaler.features)
+
+
 def test_the_chain_can_be_rerun_from_its_last_stage(spark, tiny_dir, tmp_path):
     whole = rows(alerts.feeds_to_alerts(spark, tiny_dir, str(tmp_path)))
     assert [row[1] for row in whole] == ["train"] * 214 + ["val"] * 71 + ["test"] * 73
