@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from riskfusion.ml import resampling, selection
 from riskfusion.ml.features import Dataset
 from riskfusion.ml.knn import vote
+from riskfusion.operators import neighbours
 from riskfusion.operators.cells import pack_cell, search_cell
 from riskfusion.operators.neighbours import NeighbourIndex, SearchLimits, nearest_neighbours
 from riskfusion.operators.search import METRICS
@@ -131,6 +132,16 @@ def test_the_join_is_exact_when_tasks_run_twice_and_cells_are_remote(spark, roug
     assert rows(found.selectExpr("id", "neighbours.id AS ids")) == list(enumerate(expected.tolist()))
 
 
+def test_only_crowded_leaves_are_shuffled_to_drop_copies(spark, monkeypatch):
+    thinned, dedupe = [], neighbours.dedupe_first
+    monkeypatch.setattr(neighbours, "dedupe_first", lambda *given: thinned.append(given[0].count()) or dedupe(*given))
+    points, queries = cloud(1, 900), cloud(2, 30)
+    found = nearest_neighbours(table(spark, queries), table(spark, points), 3, limits=MANY_CELLS)
+    expected = brute_force.distances(queries, points).argsort(axis=1, kind="stable")[:, :3]
+    assert rows(found.selectExpr("id", "neighbours.id AS ids")) == list(enumerate(expected.tolist()))
+    assert 300 <= sum(thinned) < 600
+
+
 def test_a_table_can_be_searched_for_its_own_rows(spark):
     points = cloud(1, 300)
     both_sides = checkpoint(table(spark, points))
